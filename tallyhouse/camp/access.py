@@ -1,9 +1,8 @@
 """What camp users may do through their roles."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import fold
+from tallyhouse.camp.views import camp_access
 from tallyhouse.model import CAMP_MODEL
 from tallyhouse.plans.raw_lines import LOAD_TIME
 from tallyhouse.plans.verdicts import accepted, judge_lines
@@ -19,17 +18,4 @@ def user_access_matrix(spark: SparkSession, source: Source) -> DataFrame:
     """
     lines = open_tables(spark, source)["load_rows"]
     verdicts = judge_lines(lines, CAMP_MODEL, LOAD_TIME, ACCESS_TABLES)
-    users, roles, memberships, grants = (accepted(verdicts[name]) for name in ACCESS_TABLES)
-    active_grants = (
-        grants.where("is_active")
-        .join(roles.where("is_active"), "role_id", "left_semi")
-        .select("role_id", fold("object_name").alias("object_name"))
-    )
-    return (
-        memberships.select("user_id", "role_id")
-        .distinct()
-        .join(users.where("is_active"), "user_id", "left_semi")
-        .join(active_grants, "role_id")
-        .groupBy("user_id", "object_name")
-        .agg(F.sort_array(F.collect_set("role_id")).alias("role_ids"))
-    )
+    return camp_access({name: accepted(verdict) for name, verdict in verdicts.items()})

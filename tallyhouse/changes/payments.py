@@ -5,15 +5,24 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.expenses.claims import claims
 from tallyhouse.functions.clock import moment
 from tallyhouse.functions.money import total
 from tallyhouse.functions.text import full_name
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.mutations import delete, update
-from tallyhouse.sources import Source, open_store
+from tallyhouse.operators.ordering import number_rows
+from tallyhouse.sources import Source, open_store, open_tables
 from tallyhouse.sources.folders import materialize
 
 
+def payment_vouchers(spark: SparkSession, source: Source, start: int = 1) -> DataFrame:
+    """Give every paid report a voucher number, without gaps and in order of payment."""
+    paid = claims(open_tables(spark, source)["expense_reports"]).where("paid_date IS NOT NULL")
+    payments = paid.select("paid_date", "report_id", "employee_id", "reimbursement")
+    return number_rows(payments, "voucher", ["paid_date", "report_id"], start)
+
+
 def reimbursement_payment_run(
     spark: SparkSession,
     source: Source,

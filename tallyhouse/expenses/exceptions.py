@@ -10,11 +10,13 @@ from tallyhouse.functions.text import fold
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources import Source, Tables, open_tables
 
+MAX_CLAIM_AGE_DAYS = 365
+
 POLICY = {
     "missing_receipt": "is_receipt_required AND NOT receipt_attach",
     "over_budget": "amount_usd > budget",
     "unsupported_currency": "NOT has_rate",
-    "stale_transaction": "creation_date - transaction_date > INTERVAL 365 DAYS",
+    "stale_transaction": f"creation_date - transaction_date > INTERVAL {MAX_CLAIM_AGE_DAYS} DAYS",
 }
 
 

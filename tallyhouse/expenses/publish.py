@@ -11,16 +11,59 @@ from pyspark.sql import functions as F
 from tallyhouse.expenses.claims import claims, priced
 from tallyhouse.functions.clock import moment, month_of
 from tallyhouse.functions.labels import first_label
+from tallyhouse.functions.literals import render
 from tallyhouse.functions.text import fold, full_name
-from tallyhouse.model.expense import REPORT
+from tallyhouse.model import Field, Kind
+from tallyhouse.model.expense import EXPENSE, REPORT
+from tallyhouse.operators.conform import fit_by_position
+from tallyhouse.operators.constraints import reconcile_counts, row_counts
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources import Source, Tables, open_store, open_tables
 from tallyhouse.sources.delimited import read_delimited, write_delimited
 from tallyhouse.sources.folders import fresh_folder
+from tallyhouse.sources.tables import EXPENSE_TABLES
 
+EMPLOYEE_LAYOUT = (
+    Field("employee_code", Kind.CHAR, 5),
+    Field("employee", Kind.CHAR, 25),
+    Field("cost_center", Kind.CHAR, 6),
+)
 CLAIM_STATES = {"paid": "paid_date IS NOT NULL", "approved": "approve_date IS NOT NULL"}
 
 
+def snapshot_tables(
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    names: Sequence[str] = EXPENSE_TABLES,
+) -> DataFrame:
+    """Copy tables into a store as one version, and compare their sizes before and after."""
+    tables = open_tables(spark, source)
+    store = open_store(spark, {}, target)
+    with store.change() as draft:
+        for name in names:
+            draft.replace(name, tables[name])
+        expected = dict(row_counts(tables, names).collect())
+    return reconcile_counts(store, expected)
+
+
+def expenses_as_literals(spark: SparkSession, source: Source) -> DataFrame:
+    """Render expenses as the text that the feed accepts, to send them to another site.
+
+    Literals have no fractions of a second, so those are dropped.
+    """
+    literals = {field.name: render(F.col(field.name), field.kind) for field in EXPENSE.value_fields}
+    return open_tables(spark, source)["expenses"].withColumns(literals)
+
+
+def fixed_width_employees(spark: SparkSession, source: Source, strict: bool = False) -> DataFrame:
+    """Pad the employee list into fixed-width text columns, showing what does not fit."""
+    employees = open_tables(spark, source)["employees"].select(
+        "employee_id", F.col("employee_id").alias("code"), full_name().alias("name"), "cost_center"
+    )
+    return fit_by_position(employees, EMPLOYEE_LAYOUT, keep=["employee_id"], strict=strict)
+
+
 def export_and_scan_reports(
     spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
@@ -65,12 +108,17 @@ def _created_in(first_day: date) -> Column:
 
 
 def _claim_facts(reports: DataFrame, tables: Tables) -> DataFrame:
-    exceptions = tables["expense_exceptions"].groupBy("expense_id").agg(
-        F.count("*").alias("exceptions"),
-        F.sort_array(F.collect_set(fold("exception_code"))).alias("exception_codes"),
+    exceptions = (
+        tables["expense_exceptions"]
+        .where("expense_id IS NOT NULL")
+        .groupBy("expense_id")
+        .agg(
+            F.count("*").alias("exceptions"),
+            F.sort_array(F.collect_set(fold("exception_code"))).alias("exception_codes"),
+        )
     )
     # Exceptions count even where their expense is unknown, hence the full join.
-    expenses = priced(tables["expenses"]).join(exceptions.dropna(subset="expense_id"), "expense_id", "full")
+    expenses = priced(tables["expenses"]).join(exceptions, "expense_id", "full")
     with_claimant = lookup(claims(reports), tables["employees"], "employee_id", "left")
     return lookup(with_claimant, expenses, "expense_id", "left").select(
         "report_id",

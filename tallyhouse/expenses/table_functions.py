@@ -95,6 +95,12 @@ def sql_table_functions(
     return spark.sql(_REIMBURSEMENTS_OF_EVERYONE, args={"start": str(start), "end": str(end)})
 
 
+def frequent_expense_types_from_sql(spark: SparkSession, source: Source) -> DataFrame:
+    """Register the table functions and read the frequent categories through theirs."""
+    register_table_functions(spark, source)
+    return spark.sql("SELECT * FROM frequent_expense_types()")
+
+
 def expense_types_declared_shape(
     spark: SparkSession, source: Source, strict: bool = False
 ) -> DataFrame:

@@ -88,3 +88,15 @@ def misfit(text: Column, kind: Kind) -> Column:
     if kind in _BOUNDED_NUMBERS:
         return F.when(_has_form(text, _FORMS[kind]), "out_of_range").otherwise("unconvertible")
     return F.lit("unconvertible")
+
+
+def render(value: Column, kind: Kind) -> Column:
+    """The literal that ``convert`` turns back into a typed value, to the whole second."""
+    if kind is Kind.BIT:
+        return value.cast("int").cast("string")
+    if kind is Kind.TIME:
+        parts = (F.floor(value / 3600), F.floor(value / 60) % 60, value % 60)
+        return F.when(value.isNotNull(), F.format_string("%02d:%02d:%02d", *parts))
+    if kind is Kind.DATETIME:
+        return F.substring_index(value.cast("string"), ".", 1)
+    return value.cast("string")

@@ -19,7 +19,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = (
         edges.selectExpr("explode(array(a, b)) AS node", "least(a, b) AS parent")
         .groupBy("node")
-        .agg(F.min("parent").alias("parent"))
+        .agg(F.expr("nullif(min(parent), node) AS parent"))
     )
     roots = Hierarchy(links).chains().select("node", "root")
     ends = lookup(lookup(edges, roots.toDF("a", "root_a"), "a"), roots.toDF("b", "root_b"), "b")

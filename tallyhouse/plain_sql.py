@@ -15,7 +15,16 @@ _INCLUDE = re.compile(r"-- include: (\w+)/(\w+)")
 
 def plain_sql(job: Callable) -> str:
     """The statement that gives the same rows as ``job`` with its default parameters."""
-    return _expand(Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql")
+    return _expand(_path_of(job))
+
+
+def has_plain_sql(job: Callable) -> bool:
+    """False for estimates, fitted models and other results that SQL cannot state exactly."""
+    return _path_of(job).exists()
+
+
+def _path_of(job: Callable) -> Path:
+    return Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
 
 
 def _expand(path: Path) -> str:

@@ -12,6 +12,7 @@ from tallyhouse.plans.load import load_tables, start_quarantine
 from tallyhouse.plans.raw_lines import LOAD_TIME, pin_clock
 from tallyhouse.sources import Source, Store, Tables, open_store
 from tallyhouse.sources.folders import fresh_folder
+from tallyhouse.sources.tables import INPUT_NAMES
 
 REPORTS = {
     "spend_by_cost_center": reports.spend_by_cost_center,
@@ -21,14 +22,6 @@ REPORTS = {
     "employee_reimbursements": reports.employee_reimbursements,
 }
 
-# The name under which the jobs know each table of the loaded model.
-INPUT_NAMES = {
-    "employee": "employees",
-    "expense": "expenses",
-    "exception": "expense_exceptions",
-    "report": "expense_reports",
-}
-
 _STAGES_MARK = "deploy.finished_stages"
 _CLOCK_MARK = "deploy.load_time"
 

@@ -119,6 +119,16 @@ def load_expense_model(
     )
 
 
+def refresh_expense_model(
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    load_time: datetime | None = LOAD_TIME,
+) -> DataFrame:
+    """Rebuild the four expense tables from raw lines, replacing whatever they held."""
+    return refresh_model(open_store(spark, source, target), EXPENSE_MODEL, load_time)
+
+
 def refresh_camp_model(
     spark: SparkSession,
     source: Source,

@@ -1,9 +1,3 @@
 WITH
--- include: plans/verdicts
-SELECT table_name, count(line_id) FILTER (reason IS NULL) AS loaded,
-       count(*) FILTER (reason IN ('malformed', 'missing', 'bad_literal')) AS bad_value,
-       count(*) FILTER (reason = 'orphan') AS orphan,
-       count(*) FILTER (reason LIKE 'duplicate%') AS duplicate
-FROM declarations LEFT JOIN verdicts USING (model_name, table_name)
-WHERE model_name = 'camp'
-GROUP BY table_name
+-- include: plans/summary
+SELECT table_name, loaded, bad_value, orphan, duplicate FROM summary WHERE model_name = 'camp'

@@ -1,4 +1,4 @@
-"""Audits of stored rows against rules that no declaration enforces yet."""
+"""Audits of stored rows against declared rules and against rules that nothing enforces yet."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.labels import first_label
+from tallyhouse.model import EXPENSE_MODEL
 from tallyhouse.operators.constraints import (
     Check,
     ForeignKey,
@@ -14,12 +15,16 @@ from tallyhouse.operators.constraints import (
     Unique,
     audit,
     broken_checks,
+    declared_checks,
+    declared_foreign_keys,
+    declared_keys,
     max_width,
     required,
     within,
 )
 from tallyhouse.operators.joins import union_all
 from tallyhouse.sources import Source, open_store, open_tables
+from tallyhouse.sources.tables import INPUT_NAMES
 
 PROPOSED_RULES = (
     ForeignKey("employees", "manager_exists", "manager_id", Parents("employees", "employee_id")),
@@ -32,6 +37,15 @@ PROPOSED_RULES = (
     Unique("expense_reports", "expense_unique", ("expense_id",)),
 )
 
+WARNING_SIGNS = (
+    Check("employees", "negative_budget", broken_if="employee_given_budget < 0"),
+    Check("employees", "own_manager", broken_if="manager_id = employee_id"),
+    Check("expenses", "negative_attendees", broken_if="attendees_count < 0"),
+    Check("expense_reports", "paid_to_nobody", "paid_date IS NOT NULL AND employee_id IS NULL"),
+)
+
+NEEDED_FOR_PAYMENT = ("employee_id", "approve_date", "employee_amount_reimbursement")
+
 # Per table and rule, the column that should come first and the one that should not precede it.
 _AUDIT_DATES = {"updated_before_created": ("created_date", "updated_date")}
 DATE_ORDER = {
@@ -53,6 +67,32 @@ BATCH_STATUSES = {
 }
 
 
+def audit_declared_constraints(spark: SparkSession, source: Source) -> DataFrame:
+    """Check the typed expense tables against every rule that their model declares."""
+    tables = open_tables(spark, source)
+    rules: list[Rule] = []
+    for table in EXPENSE_MODEL.tables:
+        rules += declared_checks(table) + declared_keys(table)
+        rules += declared_foreign_keys(EXPENSE_MODEL, table)
+    return audit({table: tables[name] for table, name in INPUT_NAMES.items()}, rules)
+
+
+def incomplete_reports(
+    spark: SparkSession, source: Source, columns: Sequence[str] = NEEDED_FOR_PAYMENT
+) -> DataFrame:
+    """List each report with every value it lacks, of those that are optional but needed to pay."""
+    checks = [required("expense_reports", column, name=column) for column in columns]
+    reports = open_tables(spark, source)["expense_reports"]
+    return broken_checks(reports, checks).selectExpr("report_id", "rule AS column_name")
+
+
+def warning_signs(spark: SparkSession, source: Source) -> DataFrame:
+    """Answer yes or no to a few questions that should all be no before the books are closed."""
+    return audit(open_tables(spark, source), WARNING_SIGNS).selectExpr(
+        "table_name", "rule AS sign", "violations > 0 AS is_present"
+    )
+
+
 def audit_new_constraints(
     spark: SparkSession, source: Source, rules: Sequence[Rule] = PROPOSED_RULES
 ) -> DataFrame:

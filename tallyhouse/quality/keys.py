@@ -12,6 +12,7 @@ from tallyhouse.operators.constraints import (
     comparable,
     count_referrers,
     flag_orphans,
+    orphans,
     repeated_keys,
 )
 from tallyhouse.operators.joins import lookup, union_all
@@ -75,6 +76,12 @@ def check_schedule_unique(spark: SparkSession, source: Source) -> DataFrame:
     ).withColumnRenamed("copies", "sessions")
 
 
+def shared_user_uids(spark: SparkSession, source: Source) -> DataFrame:
+    """Find identifiers that several stored camp users hold, which no declared key prevents."""
+    users = open_tables(spark, source)["camp_users"]
+    return repeated_keys(users, ["uid"], F.min("user_id").alias("first_user_id"))
+
+
 def shared_email_addresses(spark: SparkSession, source: Source) -> DataFrame:
     """Find employees who share an email address, ignoring case and trailing spaces."""
     employees = open_tables(spark, source)["employees"].withColumn("folded", fold("email_address"))
@@ -124,6 +131,15 @@ def _orphan_rows(tables: Tables, child: str) -> DataFrame:
     return orphaned.withColumn("orphaned_columns", all_labels(flags)).drop(*flags.values())
 
 
+def reports_without_active_claimant(spark: SparkSession, source: Source) -> DataFrame:
+    """List the reports that name an employee who is unknown or no longer active."""
+    tables = open_tables(spark, source)
+    active = Parents("employees", "employee_id", where="is_active_flag").keys(tables)
+    return orphans(tables["expense_reports"], "employee_id", active).select(
+        "report_id", "employee_id", "creation_date", "paid_date"
+    )
+
+
 def check_delete_restrict(spark: SparkSession, source: Source) -> DataFrame:
     """Tell which inactive camp users cannot be removed because other rows refer to them."""
     tables = open_tables(spark, source)

@@ -1,18 +1,51 @@
-"""Column profiles, to judge which constraints a table could bear."""
+"""Profiles of what the tables hold, to judge which constraints they could bear."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import union_all
+from tallyhouse.functions.text import fold
+from tallyhouse.model import Field, Kind
+from tallyhouse.operators.conform import fit_by_position
+from tallyhouse.operators.constraints import row_counts
+from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.sources import Source, open_tables
-
-EXPENSE_TABLES = ("employees", "expenses", "expense_exceptions", "expense_reports")
+from tallyhouse.sources.tables import EXPENSE_TABLES, SCHEMAS
 
 # 2^13 registers give a standard error of about 1%.
 SKETCH_BITS = 13
 
 
+def table_sizes(
+    spark: SparkSession, source: Source, names: Sequence[str] = tuple(SCHEMAS)
+) -> DataFrame:
+    """Count the rows of each table."""
+    return row_counts(open_tables(spark, source), names)
+
+
+def category_spellings(spark: SparkSession, source: Source) -> DataFrame:
+    """List every spelling of a category with its uses and the label that reports show it under."""
+    spellings = (
+        open_tables(spark, source)["expenses"]
+        .groupBy(F.col("expense_category").alias("spelling"))
+        .agg(F.count("*").alias("expenses"))
+        .withColumn("folded", fold("spelling"))
+    )
+    labels = spellings.groupBy("folded").agg(F.min(F.rtrim("spelling")).alias("label"))
+    return lookup(spellings, labels, "folded").drop("folded")
+
+
+def attendee_count_types(spark: SparkSession, source: Source) -> DataFrame:
+    """Show what would be left of each attendee count if the column had another numeric type."""
+    kinds = (Kind.BIT, Kind.TINYINT, Kind.SMALLINT, Kind.MONEY)
+    fields = [Field(f"as_{kind}", kind) for kind in kinds]
+    copies = open_tables(spark, source)["expenses"].selectExpr(
+        "expense_id", *[f"attendees_count AS {field.name}" for field in fields]
+    )
+    return fit_by_position(copies, fields, keep=["expense_id"])
+
+
 def approx_column_profile(
     spark: SparkSession, source: Source, names: Sequence[str] = EXPENSE_TABLES
 ) -> DataFrame:

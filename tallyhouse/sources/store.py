@@ -102,6 +102,7 @@ class Draft(Mapping[str, DataFrame]):
     """
 
     def __init__(self, store: Store, pool: JobPool):
+        self.root = store.root
         self.marks = dict(store.marks)
         self._store = store
         self._pool = pool
@@ -182,7 +183,7 @@ class Draft(Mapping[str, DataFrame]):
 
     def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> TableFiles:
         folder = f"write=w{uuid4().hex}"
-        location = f"{self._store.root}/{name}/{folder}"
+        location = f"{self.root}/{name}/{folder}"
         arranged_by(rows, partition_by).parquet(location)
         if partition_by is None:
             return TableFiles(dict(rows.dtypes), [folder])

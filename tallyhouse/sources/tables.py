@@ -6,17 +6,23 @@ import pyarrow
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.model import CAMP_MODEL
-from tallyhouse.model.expense import EMPLOYEE, EXCEPTION, EXPENSE, REPORT
+from tallyhouse.model import CAMP_MODEL, EXPENSE_MODEL
+from tallyhouse.model.expense import EMPLOYEE, EXPENSE
 
 Tables = Mapping[str, DataFrame]
 Source = str | Tables
 
+# The name under which the jobs know each table of the expense model.
+INPUT_NAMES = {
+    "employee": "employees",
+    "expense": "expenses",
+    "exception": "expense_exceptions",
+    "report": "expense_reports",
+}
+EXPENSE_TABLES = tuple(INPUT_NAMES.values())
+
 SCHEMAS = {
-    "employees": EMPLOYEE.schema,
-    "expenses": EXPENSE.schema,
-    "expense_exceptions": EXCEPTION.schema,
-    "expense_reports": REPORT.schema,
+    **{name: EXPENSE_MODEL[table].schema for table, name in INPUT_NAMES.items()},
     "employee_changes": (
         "change_id bigint, statement_id bigint, issued_at timestamp_ntz, change_kind string, "
         "employee_id bigint, assigned_columns array<string>, "
