@@ -12,7 +12,7 @@ from tallyhouse.changes.feed import (
     valid,
     winning_corrections,
 )
-from tallyhouse.changes.ledger import append_unseen, next_id, retire_ids, unseen
+from tallyhouse.changes.ledger import append_unseen, next_id, retire_ids, stored_rows, unseen
 from tallyhouse.model.expense import EXPENSE
 from tallyhouse.operators.constraints import (
     count_referrers,
@@ -23,7 +23,7 @@ from tallyhouse.operators.constraints import (
 )
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import number_rows
-from tallyhouse.sources import Source, Store, open_store
+from tallyhouse.sources import Draft, Source, Store, open_store
 from tallyhouse.sources.folders import materialize
 from tallyhouse.sources.store import overlay
 
@@ -86,8 +86,8 @@ def apply_batches_atomic(
     """Apply each feed batch whole or not at all, and return the resulting expense table.
 
     One invalid record, or one correction of an unknown expense, discards its batch; the violations
-    are kept in ``discarded_batches``. The new table is adopted only after the written files have
-    passed every declared rule.
+    are kept in ``discarded_batches``. The new table is adopted only after its written files have
+    been validated.
     """
     store = open_store(spark, source, target)
     stored = store["expenses"]
@@ -101,17 +101,27 @@ def apply_batches_atomic(
     clean = lookup(records, violations.select("batch_id").distinct(), "batch_id", "left_anti")
     corrections = materialize(winning_corrections(clean, store))
     additions = _number_new_expenses(clean, store)
+    changed = corrections.select(EXPENSE.columns).union(additions.select(EXPENSE.columns))
 
     with store.change() as draft:
-        candidate = _with_rows(stored, corrections).unionByName(additions.select(EXPENSE.columns))
-        draft.replace("expenses", candidate)
+        draft.replace("expenses", _with_rows(stored, changed))
         draft.append(ISSUED_IDS, additions.select("feed_id", "expense_id"))
         record_versions(draft, corrections)
         append_unseen(draft, "discarded_batches", violations, violations.columns)
-        enforce(draft, declared_checks(EXPENSE, "expenses") + declared_keys(EXPENSE, "expenses"))
+        _validate(draft, changed)
     return store["expenses"]
 
 
+def _validate(draft: Draft, changed: DataFrame) -> None:
+    """Check the whole candidate's key, and every rule on its changed rows.
+
+    Flaws of rows that were stored before are not the batches' doing and do not stop them.
+    """
+    written = stored_rows(draft, "expenses", changed, ["expense_id"])
+    rules = declared_keys(EXPENSE, "expenses") + declared_checks(EXPENSE, "changed_expenses")
+    enforce({"expenses": draft["expenses"], "changed_expenses": written}, rules)
+
+
 def purge_deleted_expenses(
     spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:

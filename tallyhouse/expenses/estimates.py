@@ -70,7 +70,9 @@ def approx_frequent_purposes(spark: SparkSession, source: Source, share: float =
         .agg(F.expr(f"approx_top_k_accumulate(purpose, {counters}) sketch"), F.expr("count(*) n"))
     )
     return (
-        sketches.selectExpr(f"approx_top_k_combine(sketch, {counters}) AS sketch", "sum(n) AS n")
+        # Under a constant key an empty table has no group, where it would have an invalid sketch.
+        sketches.groupBy(F.lit("all"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {counters}) sketch"), F.expr("sum(n) n"))
         .selectExpr("n", f"inline(approx_top_k_estimate(sketch, {ceil(2 / cut)}))")
         .where(F.col("count") >= F.col("n") * cut)
         .selectExpr("item AS purpose", "count AS reports")

@@ -121,6 +121,16 @@ def broken_checks(rows: DataFrame, checks: Iterable[Check]) -> DataFrame:
     return offending.withColumn("rule", F.explode(all_labels(conditions)))
 
 
+def count_outcomes(rows: DataFrame, checks: Iterable[Check]) -> DataFrame:
+    """Per check the rows it could be ``checked`` on and its ``violations``, from one scan."""
+    outcomes = ", ".join(
+        f"""struct('{check.table}' AS table_name, '{check.name}' AS rule,
+            count({check.broken_if}) AS checked, count_if({check.broken_if}) AS violations)"""
+        for check in checks
+    )
+    return rows.selectExpr(f"array({outcomes}) AS outcomes").selectExpr("inline(outcomes)")
+
+
 def repeated_keys(rows: DataFrame, columns: Sequence[str], *aggregates: Column) -> DataFrame:
     """The key values held by several rows, with their ``copies`` and any further aggregates."""
     counted = rows.groupBy(*comparable(rows, columns)).agg(F.expr("count(*) copies"), *aggregates)
@@ -189,12 +199,7 @@ def audit(tables: Tables, rules: Iterable[Rule]) -> DataFrame:
             labels = (f"'{rule.table}' AS table_name", f"'{rule.name}' AS rule")
             results.append(_count_key_violations(tables, rule).selectExpr(*labels, "violations"))
     for table, its_checks in checks.items():
-        counts = ", ".join(f"'{check.name}', count_if({check.broken_if})" for check in its_checks)
-        results.append(
-            tables[table]
-            .selectExpr(f"map({counts}) AS counts")
-            .selectExpr(f"'{table}' AS table_name", "explode(counts) AS (rule, violations)")
-        )
+        results.append(count_outcomes(tables[table], its_checks).drop("checked"))
     return union_all(results)
 
 

@@ -15,6 +15,7 @@ from tallyhouse.operators.constraints import (
     Unique,
     audit,
     broken_checks,
+    count_outcomes,
     declared_checks,
     declared_foreign_keys,
     declared_keys,
@@ -107,23 +108,13 @@ def check_date_order(spark: SparkSession, source: Source, target: str | None = N
     The rows themselves are published as ``<table>_out_of_order``, with their ``rule``.
     """
     store = open_store(spark, source, target)
+    summaries = []
     with store.change() as draft:
         for table, rules in DATE_ORDER.items():
-            checks = [Check(table, rule, f"{then} < {first}") for rule, (first, then) in rules.items()]
+            checks = [Check(table, rule, f"{b} < {a}") for rule, (a, b) in rules.items()]
             draft.replace(f"{table}_out_of_order", broken_checks(store[table], checks))
-
-    def outcomes(table: str) -> DataFrame:
-        rules = DATE_ORDER[table]
-        tests = ", ".join(f"'{rule}', {then} < {first}" for rule, (first, then) in rules.items())
-        return store[table].selectExpr(
-            f"'{table}' AS table_name", f"stack({len(rules)}, {tests}) AS (rule, backwards)"
-        )
-
-    return (
-        union_all(map(outcomes, DATE_ORDER))
-        .groupBy("table_name", "rule")
-        .agg(F.count("backwards").alias("checked"), F.count_if("backwards").alias("violations"))
-    )
+            summaries.append(count_outcomes(store[table], checks))
+    return union_all(summaries)
 
 
 def reconcile_batch_counts(spark: SparkSession, source: Source) -> DataFrame:

@@ -141,7 +141,7 @@ class Draft(Mapping[str, DataFrame]):
         """Add rows without rewriting the stored ones."""
 
         def write(old: TableFiles | None) -> TableFiles:
-            old = old or self._copy_base(name)
+            old = self._files_to_extend(name, old, rows)
             new = self._write(name, rows)
             return replace(old, folders=old.folders + new.folders) if old else new
 
@@ -155,7 +155,7 @@ class Draft(Mapping[str, DataFrame]):
         """
 
         def write(old: TableFiles | None) -> TableFiles:
-            old = old or self._copy_base(name)
+            old = self._files_to_extend(name, old, rows)
             if old is None:
                 return self._write(name, rows)
             if old.upserts >= UPSERTS_BETWEEN_REWRITES:
@@ -178,8 +178,15 @@ class Draft(Mapping[str, DataFrame]):
     def _start(self, name: str, write: Callable[[TableFiles | None], TableFiles]) -> None:
         self._writes[name] = self._pool.submit(write, self._files(name))
 
-    def _copy_base(self, name: str) -> TableFiles | None:
-        return self._write(name, self._store.base[name]) if name in self._store.base else None
+    def _files_to_extend(
+        self, name: str, old: TableFiles | None, rows: DataFrame
+    ) -> TableFiles | None:
+        """The table that rows are added to, copied from the base if this is its first change."""
+        if old is None and name in self._store.base:
+            old = self._write(name, self._store.base[name])
+        if old and old.types != dict(rows.dtypes):
+            raise ValueError(f"{name} has the columns {old.types}, not {dict(rows.dtypes)}")
+        return old
 
     def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> TableFiles:
         folder = f"write=w{uuid4().hex}"

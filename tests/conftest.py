@@ -5,8 +5,9 @@ import pytest
 from hypothesis import HealthCheck, settings
 
 from tallyhouse.session import build_session
+from tests.company import COMPANY
 from tests.odd_tables import odd_tables
-from tests.support import session_settings, write_tables
+from tests.support import session_settings, tables_of, write_tables
 
 settings.register_profile(
     "spark", deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
@@ -62,6 +63,11 @@ def empty_folder(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def company(spark):
+    return tables_of(spark, **COMPANY)
+
+
 @pytest.fixture
 def target(tmp_path) -> str:
     return str(tmp_path / "store")
