@@ -42,16 +42,15 @@ _FUNCTIONS = (
     """,
 )
 
+# Grouping by greatest(id, id) keeps the join splittable, for the reason given at ``lookup``.
 _REIMBURSEMENTS_OF_EVERYONE = """
-    WITH totals AS (
-        SELECT calls.employee_id, count(*) AS reports, sum(calls.reimbursement) AS reimbursed
+    WITH totals (employee_id, reports, reimbursed) AS (
+        SELECT greatest(e.employee_id, e.employee_id), count(*), sum(reimbursement)
         FROM expense_employees AS e
         JOIN LATERAL employee_reimbursements(
-            CAST(:start AS TIMESTAMP_NTZ),
-            CAST(:end AS TIMESTAMP_NTZ),
-            e.employee_id
-        ) AS calls
-        GROUP BY calls.employee_id
+            CAST(:start AS TIMESTAMP_NTZ), CAST(:end AS TIMESTAMP_NTZ), e.employee_id
+        )
+        GROUP BY ALL
     )
     SELECT employee_id,
            zeroifnull(reports) AS reports,

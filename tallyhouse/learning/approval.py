@@ -44,7 +44,8 @@ def predict_report_approval(
     measured on the scored reports. Without both outcomes to learn from, all get the same chance.
     """
     store = open_store(spark, source, target)
-    examples = materialize(_examples(store)).withColumn("features", array_to_vector("features"))
+    features = array_to_vector(F.array(*[f"feature_{n}" for n in range(len(FEATURES))]))
+    examples = materialize(_examples(store)).withColumn("features", features)
     is_past = F.col("creation_date") < moment(cutoff)
     training, later = examples.where(is_past), examples.where(~is_past)
     seen, approved = training.selectExpr("count(*)", "count_if(label = 1)").first()
@@ -69,17 +70,18 @@ def _examples(tables: Tables) -> DataFrame:
         .join(recorded_exceptions(tables), "expense_id", "left")
     )
     reports = lookup(tables["expense_reports"], budgets(tables), "employee_id", "left")
-    values = ", ".join(f"zeroifnull(double({feature}))" for feature in FEATURES)
     return lookup(reports, expenses, "expense_id", "left").selectExpr(
         "report_id",
         "creation_date",
         "double(approve_date IS NOT NULL) AS label",
-        f"array({values}) AS features",
+        *[f"zeroifnull(double({feature})) AS feature_{n}" for n, feature in enumerate(FEATURES)],
     )
 
 
 def _quality(scores: DataFrame, training_reports: int) -> DataFrame:
-    area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(scores)
+    # Three digits leave a thousand distinct scores to sort instead of one per report.
+    coarse = scores.select("label", F.round("probability", 3).alias("rawPrediction"))
+    area = BinaryClassificationEvaluator().evaluate(coarse)
     return scores.agg(
         F.lit(training_reports).cast("bigint").alias("training_reports"),
         F.count("*").alias("scored_reports"),

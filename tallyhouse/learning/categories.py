@@ -41,8 +41,9 @@ def suggest_missing_category(
     is_training = (F.col("category") != "") & (F.col("transaction_date") < moment(cutoff))
     expenses = (
         priced(store["expenses"])
-        .withColumns({"category": fold("expense_category"), "terms": F.expr(_PURCHASE_TERMS)})
-        .select("expense_id", "category", is_training.alias("is_training"), "terms")
+        .withColumn("category", fold("expense_category"))
+        .withColumn("is_training", is_training)
+        .select("expense_id", "category", "is_training", "amount_usd", "attendees_count")
     )
     usage = expenses.where("is_training").groupBy("category").count()
     labels = [row.category for row in usage.orderBy(F.desc("count"), "category").take(choices)]
@@ -70,8 +71,9 @@ def _examples(expenses: DataFrame, reports: DataFrame) -> DataFrame:
     """A row of ``features`` per report on an expense, and one for each unclaimed expense."""
     wording = F.lower(F.concat_ws(" ", "report_name", "report_purpose"))
     words = F.array_distinct(F.regexp_extract_all(wording, F.lit(r"\p{L}+"), 0))
-    claimed = lookup(reports, expenses, "expense_id").withColumn("terms", F.concat("terms", words))
+    claimed = lookup(reports, expenses, "expense_id")
     unclaimed = expenses.join(reports.select("expense_id").distinct(), "expense_id", "left_anti")
-    examples = union_all([claimed.select(expenses.columns), unclaimed])
+    terms = F.concat(words, F.expr(_PURCHASE_TERMS))
+    examples = union_all([claimed, unclaimed]).withColumn("terms", terms)
     hashing = HashingTF(numFeatures=HASHED_TERMS, inputCol="terms", outputCol="features")
     return hashing.transform(examples)

@@ -207,7 +207,8 @@ def _count_key_violations(tables: Tables, rule: Unique | ForeignKey) -> DataFram
     rows = tables[rule.table]
     if isinstance(rule, Unique):
         return repeated_keys(rows, rule.columns).selectExpr("zeroifnull(sum(copies)) violations")
-    return orphans(rows, rule.column, rule.parents.keys(tables)).selectExpr("count(*) violations")
+    missing = orphans(rows.groupBy(rule.column).count(), rule.column, rule.parents.keys(tables))
+    return missing.selectExpr("zeroifnull(sum(count)) AS violations")
 
 
 def enforce(tables: Tables, rules: Sequence[Rule]) -> None:

@@ -3,12 +3,17 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_LANE = 1000
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    """Over how many tasks the session spreads a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames. A column that a frame lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
@@ -56,13 +61,12 @@ def join_in_lanes(
     if crowded.isEmpty():
         return left.join(right, list(on))
 
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lanes = F.coalesce("_lanes", F.lit(1))
     keys = [*on, "_lane"]
 
-    def salted(side: DataFrame, lane) -> DataFrame:
+    def salted(side: DataFrame, lane: Column) -> DataFrame:
         side = lookup(side, crowded, on, "left").withColumn("_lane", lane).drop("_lanes")
-        return side.repartition(tasks, *keys)
+        return side.repartition(shuffle_tasks(side), *keys)
 
     every_lane = salted(left, F.explode(F.sequence(F.lit(0), lanes - 1)))
     one_lane = salted(right, F.pmod(F.xxhash64(right_id), lanes))

@@ -1,8 +1,8 @@
 """Window functions for groups that are too large for one task.
 
-A plain window sends a whole group to one task. Here the rows are cut into blocks of even size
-along their order, so a hot group spans many blocks. Each block runs its own window, and the little
-that must cross a block border (a count, a sum, one neighbouring value) is passed on separately.
+A plain window sends a whole group to one task. Here a sample finds the hot groups and cuts each
+into blocks along its order. Every block runs its own window, and the little that must cross a
+block border (a count, a sum, one neighbouring value) is passed on separately.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,11 +10,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, shuffle_tasks
 from tallyhouse.sources.folders import materialize
 
+# A group is cut when it exceeds half of a task's fair share of the rows, but never below this.
+MIN_BLOCK_ROWS = 20_000
+
+_SAMPLES_PER_BLOCK = 20
 _BLOCK = "_block"
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
@@ -48,7 +54,7 @@ def position() -> Scan:
     return Scan(
         summary=lambda order: F.count("*"),
         carry=lambda summary, blocks: F.sum(summary).over(_earlier(blocks)),
-        result=lambda rows, carry: F.row_number().over(rows) + F.zeroifnull(carry),
+        result=lambda rows, carry: F.row_number().over(rows) + F.zeroifnull(carry).cast("bigint"),
     )
 
 
@@ -93,40 +99,63 @@ def scan_groups(
 ) -> DataFrame:
     """Add a column per scan, computed along the ascending ``order`` of each ``group``.
 
-    The order must have no ties within a group. Range borders come from a sample, so the blocks
-    are written down before they are used twice.
+    The order must have no ties within a group. Hot groups or not, the rows are shuffled once.
     """
-    blocks = materialize(
-        rows.repartitionByRange(*group, *order).withColumn(_BLOCK, F.spark_partition_id())
+    rows = materialize(rows)
+    block = _block_of_hot_rows(rows, group, order)
+    if block is None:
+        window = Window.partitionBy(*group).orderBy(*order)
+        results = {name: scan.result(window, F.lit(None)) for name, scan in scans.items()}
+        return rows.withColumns(results)
+
+    blocks = rows.withColumn(_BLOCK, block)
+    across = Window.partitionBy(*group).orderBy(_BLOCK)
+    # One row per block of a hot group: a few per task, however large the input is.
+    carries = F.broadcast(
+        blocks.where(F.isnotnull(_BLOCK))
+        .groupBy(_BLOCK, *group)
+        .agg(*[scan.summary(F.struct(*order)).alias(name) for name, scan in scans.items()])
+        .withColumns({name: scan.carry(F.col(name), across) for name, scan in scans.items()})
+    )
+    window = Window.partitionBy(_BLOCK, *group).orderBy(*order)
+    return (
+        lookup(blocks, carries, [_BLOCK, *group], "left", nulls_match=True)
+        .withColumns({name: scan.result(window, F.col(name)) for name, scan in scans.items()})
+        .drop(_BLOCK)
     )
-    carries = F.broadcast(_carries(blocks, group, order, scans))
-    within_block = Window.partitionBy(_BLOCK, *group).orderBy(*order)
-    results = [
-        scan.result(within_block, F.col(f"_{name}")).alias(name) for name, scan in scans.items()
-    ]
-    carried = lookup(blocks, carries, [_BLOCK, *group], "left", nulls_match=True)
-    return carried.select(*rows.columns, *results)
 
 
-def _carries(
-    blocks: DataFrame, group: Sequence[str], order: Sequence[str], scans: dict[str, Scan]
-) -> DataFrame:
-    """What crosses block borders: at most two rows per block, for its first and last group."""
-    key = F.struct(*group)
-    border_groups = (
-        blocks.groupBy(_BLOCK)
-        .agg(F.array_distinct(F.array(F.min(key), F.max(key))).alias("groups"))
-        .select(_BLOCK, F.inline("groups"))
-    )
-    summaries = (
-        lookup(blocks, F.broadcast(border_groups), [_BLOCK, *group], nulls_match=True)
-        .groupBy(_BLOCK, *group)
-        .agg(*[scan.summary(F.struct(*order)).alias(f"_{name}") for name, scan in scans.items()])
-    )
-    across = Window.partitionBy(*group).orderBy(_BLOCK)
-    return summaries.withColumns(
-        {f"_{name}": scan.carry(F.col(f"_{name}"), across) for name, scan in scans.items()}
+def _block_of_hot_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> Column | None:
+    """A number that grows along the order of each hot group, and is null for all other groups.
+
+    It counts the cut points at or before the row. They are fixed in the plan, so a retried task
+    puts every row into the same block again. None if no group is hot.
+    """
+    size = rows.count()
+    block_rows = max(size / (2 * shuffle_tasks(rows)), MIN_BLOCK_ROWS)
+    if size <= block_rows:
+        return None
+    key = F.struct(*group, *order)
+    cuts = (
+        rows.sample(min(_SAMPLES_PER_BLOCK / block_rows, 1.0), seed=0)
+        .withColumn("_place", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+        .where(F.col("_place") % _SAMPLES_PER_BLOCK == 0)
+        .select(F.xxhash64(*group).alias("group"), F.to_json(key, _EXACT_TIMES).alias("key"))
+        .collect()
     )
+    if not cuts:
+        return None
+
+    listed = F.lit(f"[{', '.join(cut.key for cut in cuts)}]")
+    key_list = ArrayType(rows.select(*group, *order).schema)
+    keys = F.sort_array(F.from_json(listed, key_list, _EXACT_TIMES))
+
+    def bisect(passed: Column, step: Column) -> Column:
+        return F.when(F.try_element_at(keys, passed + step) <= key, passed + step).otherwise(passed)
+
+    steps = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
+    is_hot = F.xxhash64(*group).isin({cut.group for cut in cuts})
+    return F.when(is_hot, F.aggregate(steps, F.lit(0), bisect))
 
 
 def number_rows(

@@ -1,27 +1,48 @@
-"""Exact quantiles that never hold a group in memory or in one task."""
+"""Exact quantiles without sorting the groups or holding any of them in one task."""
 
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.ordering import group_sum, running_sum, scan_groups
+from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.ordering import running_sum, scan_groups
+
+# Each bin spans about 3% of its values' magnitude, so a group has a few thousand bins at most.
+_BINS_PER_LOG = 32
 
 
 def exact_quantiles(
     rows: DataFrame, group: Sequence[str], value: str, **quantiles: Fraction
 ) -> DataFrame:
-    """Per group, its ``size`` n and for each quantile q the value at position ceil(q * n).
+    """Per group, its ``size`` n and for each quantile q the number at position ceil(q * n).
 
-    Equal values are counted first, so only the distinct ones are sorted.
+    A first pass counts the values into logarithmic bins, which tells the bin of each quantile. The
+    second pass keeps only the rows of those bins, and sorts their distinct values.
     """
-    frequencies = rows.groupBy(*group, value).count()
-    ranked = scan_groups(
-        frequencies, group, [value], rank=running_sum("count"), size=group_sum("count")
+    rows = rows.withColumn("bin", F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BINS_PER_LOG))
+    so_far = Window.partitionBy(*group).orderBy("bin")
+    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    positions = {
+        name: f"(size * {q.numerator} + {q.denominator - 1}) div {q.denominator}"
+        for name, q in quantiles.items()
+    }
+    wanted_bins = (
+        rows.groupBy(*group, "bin")
+        .agg(F.count("*").alias("in_bin"))
+        .withColumn("below", F.sum("in_bin").over(so_far) - F.col("in_bin"))
+        .withColumn("size", F.sum("in_bin").over(whole))
+        .where(" OR ".join(f"{place} - below BETWEEN 1 AND in_bin" for place in positions.values()))
+    )
+    frequencies = (
+        lookup(rows, wanted_bins, [*group, "bin"], nulls_match=True)
+        .groupBy(*group, "bin", "below", "size", value)
+        .count()
     )
     picks = [
-        F.expr(f"min({value}) FILTER (WHERE rank * {q.denominator} >= size * {q.numerator}) {name}")
-        for name, q in quantiles.items()
+        F.expr(f"min({value}) FILTER (WHERE below + rank >= {place}) AS {name}")
+        for name, place in positions.items()
     ]
+    ranked = scan_groups(frequencies, [*group, "bin"], [value], rank=running_sum("count"))
     return ranked.groupBy(*group).agg(F.max("size").alias("size"), *picks)

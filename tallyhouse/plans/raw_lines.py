@@ -82,20 +82,28 @@ def well_formed(lines: DataFrame, models: Sequence[Model] = MODELS) -> DataFrame
     return _with_declarations(lines, models).where(_WELL_FORMED)
 
 
-def cells(lines: DataFrame, models: Sequence[Model] = MODELS) -> DataFrame:
-    """A row per well-formed line and declared ``field``, with the literal's ``text``."""
-    return (
-        well_formed(lines, models)
-        .withColumn("field", F.explode("declared.fields"))
-        .select("line_id", "table_name", "field", literal_of(F.col("field.name")).alias("text"))
+def _cells() -> Column:
+    """For each declared ``field`` of a line, the ``text`` of its literal."""
+    return F.transform(
+        "declared.fields",
+        lambda field: F.struct(field.alias("field"), literal_of(field["name"]).alias("text")),
     )
 
 
+def missing_values(lines: DataFrame, models: Sequence[Model] = MODELS) -> DataFrame:
+    """A row per well-formed line and required ``field`` that it leaves out or gives as null."""
+    missing = F.filter(
+        "declared.fields", lambda field: field["required"] & literal_of(field["name"]).isNull()
+    )
+    return well_formed(lines, models).withColumn("field", F.explode(missing))
+
+
 def misfits(lines: DataFrame, models: Sequence[Model] = MODELS) -> DataFrame:
-    """The cells whose literal does not convert or fit, with the ``rule`` it breaks."""
+    """A row per literal that does not convert or fit, with its ``field`` and the broken ``rule``."""
     text, field = F.col("text"), F.col("field")
     return (
-        cells(lines, models)
+        well_formed(lines, models)
+        .select("line_id", "table_name", F.inline(_cells()))
         .where(text.isNotNull() & _canonical(text, field, LOAD_TIME).isNull())
         .withColumn("rule", _for_kind_of(field, lambda kind: misfit(text, kind)))
     )
@@ -104,15 +112,12 @@ def misfits(lines: DataFrame, models: Sequence[Model] = MODELS) -> DataFrame:
 def convert_lines(lines: DataFrame, model: Model, load_time: datetime) -> DataFrame:
     """Each line's canonical ``values`` in declared order, and the first fault as its ``reason``."""
 
-    def cell(field: Column) -> Column:
-        return F.struct(field.alias("field"), literal_of(field["name"]).alias("text"))
-
     def value(cell: Column) -> Column:
         return _canonical(cell["text"], cell["field"], load_time)
 
     return (
         _with_declarations(lines, [model])
-        .withColumn("cells", F.transform("declared.fields", cell))
+        .withColumn("cells", _cells())
         .withColumn("values", F.transform("cells", value))
         .select("line_id", "table_name", "values", first_label(LINE_FAULTS).alias("reason"))
     )

@@ -11,10 +11,10 @@ from tallyhouse.model import CAMP_MODEL, EXPENSE_MODEL, Kind, Model
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.raw_lines import (
     LOAD_TIME,
-    cells,
     lines_of,
     literal_of,
     misfits,
+    missing_values,
     pin_clock,
     well_formed,
 )
@@ -34,10 +34,8 @@ def _converted(name: str, kind: Kind, load_time: datetime | None = None) -> Colu
 
 def check_required_values(spark: SparkSession, source: Source) -> DataFrame:
     """Find every required value that a raw line leaves out or gives as null. Empty text passes."""
-    return (
-        cells(open_tables(spark, source)["load_rows"])
-        .where("field.required AND text IS NULL")
-        .selectExpr("line_id", "table_name", "field.name AS column_name")
+    return missing_values(open_tables(spark, source)["load_rows"]).selectExpr(
+        "line_id", "table_name", "field.name AS column_name"
     )
 
 

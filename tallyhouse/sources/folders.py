@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Write options for folders that nobody looks at until their write has returned.
+UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -33,8 +36,8 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = fresh_folder(spark, "scratch")
-    rows.write.partitionBy(*partition_by).parquet(folder)
-    file_system, path = _locate(spark, folder)
+    rows.write.options(**UNMARKED).partitionBy(*partition_by).parquet(folder)
+    file_system, path = locate(spark, folder)
     file_system.deleteOnExit(path)
     return spark.read.schema(rows.schema).parquet(folder)
 
@@ -47,7 +50,7 @@ def arranged_by(rows: DataFrame, column: str | None) -> DataFrameWriter:
     return rows.hint("rebalance", column).write.partitionBy(column) if column else rows.write
 
 
-def _locate(spark: SparkSession, location: str):
+def locate(spark: SparkSession, location: str):
     """The Hadoop file system and path of a location, so that any URI Spark can read works."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
@@ -55,14 +58,14 @@ def _locate(spark: SparkSession, location: str):
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder, sorted. A missing folder has none."""
-    file_system, path = _locate(spark, folder)
+    file_system, path = locate(spark, folder)
     if not file_system.exists(path):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
 def read_text(spark: SparkSession, location: str) -> str:
-    file_system, path = _locate(spark, location)
+    file_system, path = locate(spark, location)
     stream = file_system.open(path)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -72,7 +75,7 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 def publish_text(spark: SparkSession, location: str, text: str) -> bool:
     """Create a small file that appears whole or not at all. False if it exists already."""
-    file_system, path = _locate(spark, location)
+    file_system, path = locate(spark, location)
     if file_system.exists(path):
         return False
     unfinished = path.suffix(f".{uuid4().hex}.tmp")

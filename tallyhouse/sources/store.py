@@ -20,7 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import ConcurrentChange
 from tallyhouse.session import JobPool
-from tallyhouse.sources.folders import arranged_by, fresh_folder, list_names, publish_text, read_text
+from tallyhouse.sources.folders import (
+    UNMARKED,
+    arranged_by,
+    fresh_folder,
+    list_names,
+    publish_text,
+    read_text,
+)
 from tallyhouse.sources.tables import Source, Tables, open_tables
 
 UPSERTS_BETWEEN_REWRITES = 16
@@ -191,7 +198,7 @@ class Draft(Mapping[str, DataFrame]):
     def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> TableFiles:
         folder = f"write=w{uuid4().hex}"
         location = f"{self.root}/{name}/{folder}"
-        arranged_by(rows, partition_by).parquet(location)
+        arranged_by(rows, partition_by).options(**UNMARKED).parquet(location)
         if partition_by is None:
             return TableFiles(dict(rows.dtypes), [folder])
         partitions = [entry for entry in list_names(self._store.spark, location) if "=" in entry]

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.changes.ledger import stored_rows
 from tallyhouse.expenses.claims import approved_claims, budgets
-from tallyhouse.functions.money import TOTAL
+from tallyhouse.functions.money import TOTAL, total
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import running_sum, scan_groups
 from tallyhouse.sources import Draft, Store, Tables
@@ -16,23 +16,23 @@ from tallyhouse.streaming.increments import follow
 ALERTS = "budget_alerts"
 # Every counted report, kept because a late one can move or withdraw an alert.
 CHARGES = "budget_charges"
+# Per account the sum of its positive charges, which no running sum can exceed.
+CEILINGS = "budget_ceilings"
 _ACCOUNT = ["employee_id", "year"]
 
 
 def raise_budget_alerts(streams: Tables, store: Store, interval: str | None = None) -> StreamingQuery:
     """Keep ``budget_alerts`` current: per employee and year, the report that passed the budget.
 
-    Reports are added up in order of creation, not of arrival. Only accounts with a new report are
-    added up again, and not even those if their alert lies before all of the new reports.
+    Reports are added up in order of creation, not of arrival. An account is added up again only if
+    it has a new report, could have passed its budget at all, and has no alert before that report.
     """
 
     def apply(increment: DataFrame, draft: Draft) -> None:
         draft.append(CHARGES, increment)
-        accounts = materialize(_accounts_to_review(increment, store))
-        alerts = _first_crossings(lookup(draft[CHARGES], accounts, _ACCOUNT))
-        if ALERTS in store:
-            alerts = alerts.unionByName(store[ALERTS].join(accounts, _ACCOUNT, "left_anti"))
-        draft.replace(ALERTS, alerts)
+        charged = materialize(_charged_accounts(increment, store))
+        draft.upsert(CEILINGS, charged.select(*_ACCOUNT, "ceiling"), _ACCOUNT)
+        draft.replace(ALERTS, _revised_alerts(charged.where("ceiling > budget"), draft))
 
     charges = (
         approved_claims(streams["expense_reports"])
@@ -43,15 +43,27 @@ def raise_budget_alerts(streams: Tables, store: Store, interval: str | None = No
     return follow(charges, store, "raise_budget_alerts", apply, interval)
 
 
-def _accounts_to_review(charges: DataFrame, store: Store) -> DataFrame:
-    """The accounts whose alert the new charges can change, with their ``budget``."""
-    accounts = charges.groupBy(_ACCOUNT).agg(F.min("creation_date").alias("earliest"))
-    if ALERTS in store:
-        raised = stored_rows(store, ALERTS, accounts, _ACCOUNT)
-        accounts = accounts.join(raised, _ACCOUNT, "left").where(
-            "crossed_at IS NULL OR crossed_at >= earliest"
-        )
-    return accounts.select(_ACCOUNT).join(budgets(store), "employee_id")
+def _charged_accounts(charges: DataFrame, store: Store) -> DataFrame:
+    """The accounts with new charges, with the ``earliest`` of them, ``ceiling`` and ``budget``."""
+    entries = charges.selectExpr(*_ACCOUNT, "creation_date", "greatest(reimbursement, 0) ceiling")
+    if CEILINGS in store:
+        accounts = charges.select(_ACCOUNT).distinct()
+        entries = union_all([entries, stored_rows(store, CEILINGS, accounts, _ACCOUNT)])
+    return (
+        entries.groupBy(_ACCOUNT)
+        .agg(F.min("creation_date").alias("earliest"), total("ceiling").alias("ceiling"))
+        .join(budgets(store), "employee_id")
+    )
+
+
+def _revised_alerts(accounts: DataFrame, tables: Tables) -> DataFrame:
+    standing = []
+    if ALERTS in tables:
+        alerts = tables[ALERTS]
+        accounts = accounts.join(alerts, _ACCOUNT, "left").where("nvl(crossed_at >= earliest, true)")
+        standing.append(alerts.join(accounts, _ACCOUNT, "left_anti"))
+    charges = lookup(tables[CHARGES], accounts.select(*_ACCOUNT, "budget"), _ACCOUNT)
+    return union_all([_first_crossings(charges), *standing])
 
 
 def _first_crossings(charges: DataFrame) -> DataFrame:

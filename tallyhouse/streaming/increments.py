@@ -14,7 +14,7 @@ from tallyhouse.sources.tables import SCHEMAS, ParquetFolder
 
 
 class Inbox(ParquetFolder):
-    """A folder in which the Parquet files of each table arrive under ``<name>/``."""
+    """A folder in which the Parquet files of each table arrive anywhere under ``<name>/``."""
 
     def __init__(self, spark: SparkSession, folder: str, max_files: int | None):
         super().__init__(spark, folder)
@@ -22,7 +22,7 @@ class Inbox(ParquetFolder):
 
     def __getitem__(self, name: str) -> DataFrame:
         reader = self.spark.readStream.schema(SCHEMAS[name]).options(**self.options)
-        return reader.parquet(f"{self.folder}/{name}")
+        return reader.parquet(f"{self.folder}/{name}", recursiveFileLookup=True)
 
 
 def open_inbox(spark: SparkSession, folder: str, max_files: int | None = None) -> Tables:

@@ -33,8 +33,9 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def spread_out(spark):
+def spread_out(spark, monkeypatch):
     """Make small tables behave like large ones: shuffled over all tasks and never broadcast."""
+    monkeypatch.setattr("tallyhouse.operators.ordering.MIN_BLOCK_ROWS", 1)
     cluster_like = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
