@@ -9,6 +9,7 @@ from tallyhouse.functions.clock import day_of
 from tallyhouse.functions.money import total
 from tallyhouse.functions.text import fold
 from tallyhouse.operators.joins import union_all
+from tallyhouse.session import spread
 from tallyhouse.sources import Source, Store, open_store
 from tallyhouse.sources.folders import materialize
 
@@ -63,7 +64,8 @@ def refresh_category_totals(
     if TOTALS not in store:
         build_totals(store)
     feed = store["expense_feed"].where("expense_id IS NOT NULL")
-    records = materialize(convert_records(feed).withColumn("day", F.unix_date(day_of("sent_at"))))
+    day = F.unix_date(day_of("sent_at"))
+    records = materialize(convert_records(spread(feed)).withColumn("day", day))
     first_day, last_day = records.agg(F.min("day"), F.max("day")).first()
     if first_day is not None:
         days = (last_day - first_day) // instalments + 1

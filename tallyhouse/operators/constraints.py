@@ -4,7 +4,7 @@ Parquet enforces nothing, so rules are stated as data and checked against any na
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +16,7 @@ from tallyhouse.functions.text import fold
 from tallyhouse.model import Kind, Model, Table
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.sources import Tables
+from tallyhouse.sources.tables import literal_table
 
 # The kinds whose Spark type is wider than their range.
 _RANGES = {Kind.TINYINT: (0, 255), Kind.TIME: (0, 86399)}
@@ -219,12 +220,11 @@ def enforce(tables: Tables, rules: Sequence[Rule]) -> None:
         raise ConstraintViolation("; ".join(sorted(details)))
 
 
-def row_counts(tables: Tables, names: Iterable[str]) -> DataFrame:
-    """The ``row_count`` of each named table, 0 if it is empty."""
-    return union_all(
-        tables[name].selectExpr(f"'{name}' AS table_name", "count(*) AS row_count")
-        for name in names
-    )
+def row_counts(tables: Tables, names: Collection[str]) -> DataFrame:
+    """The ``row_count`` of each named table, 0 if it is empty. All are counted in one stage."""
+    ones = union_all(tables[name].selectExpr(f"'{name}' table_name", "1 AS n") for name in names)
+    zeros = literal_table(ones.sparkSession, [(name, 0) for name in names], "name string, n int")
+    return ones.union(zeros).groupBy("table_name").agg(F.sum("n").alias("row_count"))
 
 
 def reconcile_counts(tables: Tables, expected: Mapping[str, int]) -> DataFrame:

@@ -6,12 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_LANE = 1000
-
+from tallyhouse.session import shuffle_tasks
 
-def shuffle_tasks(rows: DataFrame) -> int:
-    """Over how many tasks the session spreads a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+ROWS_PER_LANE = 1000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

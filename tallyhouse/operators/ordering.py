@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tallyhouse.operators.joins import lookup, shuffle_tasks
+from tallyhouse.operators.joins import lookup
+from tallyhouse.session import shuffle_tasks
 from tallyhouse.sources.folders import materialize
 
 # A group is cut when it exceeds half of a task's fair share of the rows, but never below this.

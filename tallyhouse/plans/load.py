@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import ConstraintViolation
 from tallyhouse.functions.money import total
-from tallyhouse.model import CAMP_MODEL, EXPENSE_MODEL, MODELS, Kind, Model
+from tallyhouse.model import CAMP_MODEL, EXPENSE_MODEL, MODELS, Kind, Model, Table
 from tallyhouse.operators.constraints import reconcile_counts
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.ordering import number_rows
@@ -40,15 +40,16 @@ def load_tables(
     Raises unless every line ended up in its written table or in the written quarantine. Returns
     how many lines of each table were loaded and refused.
     """
-    lines = lines_of(lines, model, *names)
-    verdicts = judge_lines(lines, model, load_time, names, loaded=draft)
-    reasons = refusals(verdicts).drop("table_name")
-    draft.append(quarantine_of(model), lines.join(reasons, "line_id"))
-    for name in sorted(names, key=lambda name: model[name].identity):
-        table, rows = model[name], accepted(verdicts[name])
+
+    def write(table: Table, verdict: DataFrame) -> None:
+        rows = accepted(verdict)
         if table.identity:
             rows = number_rows(rows, table.key[0], ["line_id"])
-        draft.replace(name, rows.select(table.columns))
+        draft.replace(table.name, rows.select(table.columns))
+
+    lines = lines_of(lines, model, *names)
+    verdicts = judge_lines(lines, model, load_time, names, loaded=draft, on_verdict=write)
+    draft.append(quarantine_of(model), lines.join(refusals(verdicts).drop("table_name"), "line_id"))
 
     given = Counter(dict(lines.groupBy("table_name").count().collect()))
     quarantined = lines_of(draft[quarantine_of(model)], model, *names)

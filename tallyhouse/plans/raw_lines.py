@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.labels import first_label
 from tallyhouse.functions.literals import convert, misfit
 from tallyhouse.model import MODELS, Kind, Model
+from tallyhouse.session import spread
 
 # The clock that relative dates are read against unless a job is given another.
 LOAD_TIME = datetime(2025, 1, 6, 9)
@@ -29,11 +30,12 @@ _DECLARATIONS = """map<string, map<string, struct<
 _WELL_FORMED = """size(literals) = size(column_names)
     AND size(array_intersect(column_names, declared.columns)) = size(column_names)"""
 
+# Only cells without a value can be at fault, and most lines have none of those.
 LINE_FAULTS = {
     "unknown_table": "declared IS NULL",
     "malformed": f"NOT ({_WELL_FORMED})",
-    "missing": "exists(cells, cell -> cell.field.required AND cell.text IS NULL)",
-    "bad_literal": "size(array_compact(values)) < size(array_compact(cells.text))",
+    "missing": "exists(valueless, cell -> cell.field.required AND cell.text IS NULL)",
+    "bad_literal": "exists(valueless, cell -> cell.text IS NOT NULL)",
 }
 
 
@@ -102,7 +104,7 @@ def misfits(lines: DataFrame, models: Sequence[Model] = MODELS) -> DataFrame:
     """A row per literal that does not convert or fit, with its ``field`` and the broken ``rule``."""
     text, field = F.col("text"), F.col("field")
     return (
-        well_formed(lines, models)
+        well_formed(spread(lines), models)
         .select("line_id", "table_name", F.inline(_cells()))
         .where(text.isNotNull() & _canonical(text, field, LOAD_TIME).isNull())
         .withColumn("rule", _for_kind_of(field, lambda kind: misfit(text, kind)))
@@ -116,8 +118,9 @@ def convert_lines(lines: DataFrame, model: Model, load_time: datetime) -> DataFr
         return _canonical(cell["text"], cell["field"], load_time)
 
     return (
-        _with_declarations(lines, [model])
+        _with_declarations(spread(lines), [model])
         .withColumn("cells", _cells())
         .withColumn("values", F.transform("cells", value))
+        .withColumn("valueless", F.expr("filter(cells, (cell, n) -> values[n] IS NULL)"))
         .select("line_id", "table_name", "values", first_label(LINE_FAULTS).alias("reason"))
     )

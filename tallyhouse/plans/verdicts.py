@@ -5,7 +5,8 @@ a refusal cascades to the rows that depend on it; tables that do not depend on e
 by side.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import as_completed
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -28,10 +29,12 @@ def judge_lines(
     load_time: datetime,
     names: Sequence[str] | None = None,
     loaded: Tables | None = None,
+    on_verdict: Callable[[Table, DataFrame], None] | None = None,
 ) -> Verdicts:
     """Per table its lines, with ``line_id``, typed columns and a ``reason`` if they are refused.
 
     ``names`` limits the work to some tables; their other parents must be in ``loaded``.
+    ``on_verdict`` is called for each table as soon as it is judged, while others still are.
     """
     names = names or [table.name for table in model.tables]
     converted = materialize(
@@ -57,6 +60,10 @@ def judge_lines(
             for table in generation:
                 if table.name in names:
                     verdicts[table.name] = pool.submit(judge, table)
+        if on_verdict:
+            tables = {verdict: model[name] for name, verdict in verdicts.items()}
+            for verdict in as_completed(tables):
+                on_verdict(tables[verdict], verdict.result())
     return {name: verdict.result() for name, verdict in verdicts.items()}
 
 

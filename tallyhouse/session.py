@@ -1,10 +1,10 @@
-"""The Spark session that jobs run in, and a pool for running independent jobs side by side."""
+"""The Spark session that jobs run in, and ways to keep all of its cores busy."""
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     # Adaptive execution is what splits the hot keys of a join across tasks.
@@ -25,6 +25,17 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("tallyhouse").config(map=config).getOrCreate()
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    """Over how many tasks the session spreads a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out before costly per-row work, if they come from fewer files than there are cores."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores else rows
+
+
 class JobPool(ThreadPoolExecutor):
     """Submits Spark jobs concurrently, so that small tables do not wait behind large ones.
 

@@ -16,22 +16,21 @@ def ingest_expense_feed(streams: Tables, store: Store, interval: str | None = No
     """Store each feed record once: typed in ``feed_records``, or else in the quarantine."""
 
     def apply(increment: DataFrame, draft: Draft) -> None:
-        records = materialize(increment.distinct())
+        records = materialize(feed.convert_records(increment.distinct()))
         append_unseen(draft, TYPED_RECORDS, feed.valid(records).drop("batch_id"), ["feed_id"])
         feed.quarantine_invalid(draft, records)
 
-    records = feed.convert_records(streams["expense_feed"])
-    return follow(records, store, "ingest_expense_feed", apply, interval)
+    return follow(streams["expense_feed"], store, "ingest_expense_feed", apply, interval)
 
 
 def upsert_expenses(streams: Tables, store: Store, interval: str | None = None) -> StreamingQuery:
     """Keep ``expenses`` current from corrections that may arrive late and more than once."""
 
     def apply(increment: DataFrame, draft: Draft) -> None:
-        records = materialize(increment)
+        records = materialize(feed.convert_records(increment.distinct()))
         feed.upsert_corrections(draft, materialize(feed.winning_corrections(records, store)))
 
-    corrections = feed.convert_records(streams["expense_feed"].where("expense_id IS NOT NULL"))
+    corrections = streams["expense_feed"].where("expense_id IS NOT NULL")
     return follow(corrections, store, "upsert_expenses", apply, interval)
 
 

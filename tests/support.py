@@ -14,6 +14,13 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.sources.tables import SCHEMAS
 
+# Settings under which a few kilobytes count as a hot key.
+SMALL_SKEW = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.shuffle.partitions": "32",
+}
+
 
 def arrow_table(name: str, rows: Iterable[dict]) -> pyarrow.Table:
     """Rows of an input table under its declared types. Values that are left out are null."""
@@ -69,10 +76,14 @@ def values(result: DataFrame, column: str) -> list:
     return sorted(row[0] for row in result.select(column).collect())
 
 
+def physical_plan(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def executed_plan(result: DataFrame) -> str:
-    """The physical plan as it finally ran."""
+    """The physical plan after adaptive execution has had its say."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return physical_plan(result)
 
 
 @contextmanager

@@ -1,10 +1,12 @@
 """Every job that has a plain SQL statement returns the same rows as that statement."""
 
+import re
+
 import pytest
 
 from tallyhouse.catalog import batch_jobs
 from tallyhouse.plain_sql import has_plain_sql, plain_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan
 
 every_job = pytest.mark.parametrize(
     "job", [job for job in batch_jobs().values() if has_plain_sql(job)]
@@ -13,7 +15,9 @@ every_job = pytest.mark.parametrize(
 
 @every_job
 def test_on_sample_tables(spark, sample_folder, job):
-    assert_matches_sql(job(spark, sample_folder), plain_sql(job), sample_folder)
+    result = job(spark, sample_folder)
+    assert_matches_sql(result, plain_sql(job), sample_folder)
+    assert not re.search("Python|Pandas|CartesianProduct|NestedLoopJoin", physical_plan(result))
 
 
 @every_job

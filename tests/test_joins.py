@@ -8,16 +8,10 @@ from tallyhouse.operators.intervals import overlapping_pairs
 from tallyhouse.operators.joins import join_in_lanes, lookup
 from tallyhouse.operators.similarity import one_edit_apart
 from tallyhouse.sources.tables import literal_table
-from tests.support import assert_rows, executed_plan, session_settings
+from tests.support import SMALL_SKEW, assert_rows, executed_plan, session_settings
 
 pytestmark = pytest.mark.usefixtures("spread_out")
 
-SMALL_SKEW = {
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    "spark.sql.shuffle.partitions": "32",
-}
-
 
 @pytest.fixture
 def facts(spark):
