@@ -95,4 +95,11 @@ def camp_access(camp: Tables) -> DataFrame:
     )
 
 
-VIEWS = (camp_timetable, camp_students, camp_enrolments, camp_unpaid_fees, camp_consents, camp_access)
+VIEWS = (
+    camp_timetable,
+    camp_students,
+    camp_enrolments,
+    camp_unpaid_fees,
+    camp_consents,
+    camp_access,
+)

@@ -42,7 +42,9 @@ def _number_new_expenses(records: DataFrame, store: Store) -> DataFrame:
     ).drop("sent_at")
 
 
-def append_new_expenses(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def append_new_expenses(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
     """Append the feed's valid new expenses under consecutive ids, and return those appended.
 
     Invalid records go to the quarantine and use up no id.

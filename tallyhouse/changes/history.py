@@ -12,7 +12,7 @@ from tallyhouse.sources import Source, Tables, open_store, open_tables
 
 
 def _moves(tables: Tables) -> DataFrame:
-    """Each assigned ``cost_center`` with its ``valid_from``. At equal times the last change wins."""
+    """Each assigned ``cost_center`` with its ``valid_from``. At equal times the last one wins."""
     return (
         permitted(tables["employee_changes"], "update")
         .where(assigns("cost_center"))
@@ -21,7 +21,9 @@ def _moves(tables: Tables) -> DataFrame:
     )
 
 
-def cost_center_history(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def cost_center_history(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
     """Publish ``cost_center_history``: each employee's periods, without gaps or overlaps.
 
     The first period has the stored cost center and no start. Assigning the current one again

@@ -34,7 +34,7 @@ def of_kind(changes: DataFrame, kind: str) -> DataFrame:
 
 
 def _value_faults(kind: str) -> dict[str, str]:
-    """Each reason for refusing an insert or an update, with the condition on a row that gives it."""
+    """Each reason for refusing an insert or an update, with the condition that gives it."""
     faults = {}
     for field in EMPLOYEE.value_fields:
         name = field.name
@@ -75,7 +75,7 @@ def assignments(updates: DataFrame) -> DataFrame:
 
 
 def last_assignments(stamped: DataFrame) -> DataFrame:
-    """Reduce assignments to one row per employee. The results can be reduced again, in any order."""
+    """Reduce assignments to one row per employee. Results can be reduced again in any order."""
     latest = [F.max(f"set_{name}").alias(f"set_{name}") for name in UPDATABLE]
     return stamped.groupBy("employee_id").agg(*latest, F.sum("updates").alias("updates"))
 
@@ -95,11 +95,11 @@ def delete_targets(changes: DataFrame) -> DataFrame:
 
 def judge_deletes(changes: DataFrame, tables: Tables) -> DataFrame:
     """Per delete statement the employees it matches, those that have reports, and its outcome."""
-    claimants = tables["expense_reports"].selectExpr("employee_id", "true AS has_reports").distinct()
+    claimants = tables["expense_reports"].selectExpr("employee_id", "true AS has_reports")
     employees = (
         tables["employees"]
         .selectExpr("employee_id", "true AS is_known")
-        .join(claimants, "employee_id", "left")
+        .join(claimants.distinct(), "employee_id", "left")
     )
     return (
         lookup(delete_targets(changes), employees, "employee_id", "left")

@@ -47,7 +47,8 @@ def approx_distinct_claimants(spark: SparkSession, source: Source) -> DataFrame:
 
 def approx_amount_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate typical and high dollar amounts per category, to set spending limits."""
-    quantiles = F.percentile_approx(in_dollars().cast("double"), [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
+    dollars = in_dollars().cast("double")
+    quantiles = F.percentile_approx(dollars, [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return (
         open_tables(spark, source)["expenses"]
         .groupBy(fold("expense_category").alias("category"))
@@ -56,7 +57,9 @@ def approx_amount_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def approx_frequent_purposes(spark: SparkSession, source: Source, share: float = 0.005) -> DataFrame:
+def approx_frequent_purposes(
+    spark: SparkSession, source: Source, share: float = 0.005
+) -> DataFrame:
     """Find the purposes given on at least ``share`` of all reports, with estimated counts.
 
     The cut is made a tenth lower, which is more than the sketch can be off, so none is missed.

@@ -1,7 +1,6 @@
 """The management hierarchy. ``manager_id`` has no constraint, so chains can break or loop."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.expenses.claims import approved_claims, budgets
 from tallyhouse.functions.labels import first_label

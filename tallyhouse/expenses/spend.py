@@ -80,7 +80,7 @@ def monthly_spend_trend(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def budget_utilization(spark: SparkSession, source: Source, year: int = 2024) -> DataFrame:
-    """Compare each employee's approved reimbursements and open claims of a year with their budget."""
+    """Compare each employee's approved spend and open claims of a year with their budget."""
     tables = open_tables(spark, source)
     created = F.col("creation_date")
     reports = claims(tables["expense_reports"]).where(
@@ -137,7 +137,8 @@ def currency_exposure(spark: SparkSession, source: Source) -> DataFrame:
     """Show per month and currency how much is converted and how much passes at par."""
     return (
         open_tables(spark, source)["expenses"]
-        .groupBy(month_of("transaction_date").alias("month"), fold("expense_currency").alias("currency"))
+        .withColumns({"month": month_of("transaction_date"), "currency": fold("expense_currency")})
+        .groupBy("month", "currency")
         .agg(F.count("*").alias("expenses"), total("expense_amount").alias("amount"))
         .withColumn("amount_usd", in_dollars("amount", "currency").cast(DOLLAR_TOTAL))
         .withColumn("has_rate", has_rate("currency"))

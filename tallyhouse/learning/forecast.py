@@ -16,7 +16,10 @@ from tallyhouse.sources.folders import materialize
 HISTORY_MONTHS = 36
 
 # A linear trend and yearly and half-yearly waves in t, the months since the first forecast month.
-TERMS = ("t / 12", "sin(t * pi() / 6)", "cos(t * pi() / 6)", "sin(t * pi() / 3)", "cos(t * pi() / 3)")
+TERMS = (
+    "t / 12",
+    *[f"{wave}(2 * pi() * t / {period})" for period in (12, 6) for wave in ("sin", "cos")],
+)
 # The mean of the trend term over the twelve months before the forecast. The waves average zero.
 _LAST_YEAR_TREND = -6.5 / 12
 

@@ -23,6 +23,21 @@ PRIOR_CLAIMS = 10
 MIN_SHARE = 0.001
 # Amounts beyond this are treated as equal to it when describing what is usual.
 _USUAL_SIZE = "least(size, ln(1e6))"
+# The claim itself is taken out of the claimant's counts, so it cannot vouch for itself.
+_OWN_SHARE = f"""(nvl(own_alike - 1, 0) + {PRIOR_CLAIMS} * category_share)
+    / (nvl(own_claims - 1, 0) + {PRIOR_CLAIMS})"""
+
+
+def _tail_surprise(deviation: str, spread: str) -> str:
+    """Surprise under Student's t with 9 degrees of freedom, which grows slowly far out."""
+    return f"5 * log1p(pow(({deviation}) / greatest({spread}, {MIN_SPREAD}), 2) / 9)"
+
+
+SIGNALS = {
+    "amount": _tail_surprise("greatest(size - size_mean, 0)", "size_spread"),
+    "claimant": f"-ln(greatest({_OWN_SHARE}, {MIN_SHARE}))",
+    "timing": _tail_surprise("delay - delay_mean", "delay_spread"),
+}
 
 
 def score_unusual_claims(spark: SparkSession, source: Source) -> DataFrame:
@@ -32,43 +47,35 @@ def score_unusual_claims(spark: SparkSession, source: Source) -> DataFrame:
     ``claimant``, and the ``timing``, the days from purchase to report, for its category.
     """
     claims = materialize(_claims(open_tables(spark, source)))
-    categories = claims.groupBy("category").agg(
+    compared = lookup(claims, _category_norms(claims), "category")
+    compared = lookup(compared, _claimant_habits(claims), ["employee_id", "category"], "left")
+    surprises = {f"{signal}_surprise": F.round(F.expr(nats), 4) for signal, nats in SIGNALS.items()}
+    greatest = f"greatest({', '.join(surprises)})"
+    largest = {signal: f"{signal}_surprise = {greatest}" for signal in SIGNALS}
+    scored = (
+        compared.withColumns(surprises)
+        .select("report_id", "employee_id", "category", "amount_usd", *surprises)
+        .withColumn("score", F.round(F.expr(" + ".join(surprises)), 4))
+        .withColumns({"main_reason": first_label(largest), "usualness": -F.col("score")})
+    )
+    return number_rows(scored, "rank", ["usualness", "report_id"]).drop("usualness")
+
+
+def _category_norms(claims: DataFrame) -> DataFrame:
+    return claims.groupBy("category").agg(
         (F.count("*") / max(claims.count(), 1)).alias("category_share"),
         F.expr(f"avg({_USUAL_SIZE}) AS size_mean"),
         F.expr(f"stddev_pop({_USUAL_SIZE}) AS size_spread"),
         F.avg("delay").alias("delay_mean"),
         F.stddev_pop("delay").alias("delay_spread"),
     )
+
+
+def _claimant_habits(claims: DataFrame) -> DataFrame:
     known = claims.where("is_known")
-    habits = lookup(
-        known.groupBy("employee_id", "category").agg(F.count("*").alias("own_alike")),
-        known.groupBy("employee_id").agg(F.count("*").alias("own_claims")),
-        "employee_id",
-    )
-    compared = lookup(lookup(claims, categories, "category"), habits, ["employee_id", "category"], "left")
-
-    # The claim itself is taken out of the claimant's counts, so it cannot vouch for itself.
-    alike = f"nvl(own_alike - 1, 0) + {PRIOR_CLAIMS} * category_share"
-    own_share = f"({alike}) / (nvl(own_claims - 1, 0) + {PRIOR_CLAIMS})"
-    surprises = {
-        "amount": _tail_surprise("greatest(size - size_mean, 0)", "size_spread"),
-        "claimant": f"-ln(greatest({own_share}, {MIN_SHARE}))",
-        "timing": _tail_surprise("delay - delay_mean", "delay_spread"),
-    }
-    parts = [f"{signal}_surprise" for signal in surprises]
-    largest = {signal: f"{signal}_surprise = greatest({', '.join(parts)})" for signal in surprises}
-    scored = (
-        compared.selectExpr(
-            "report_id",
-            "employee_id",
-            "category",
-            "amount_usd",
-            *[f"round({surprise}, 4) AS {part}" for surprise, part in zip(surprises.values(), parts)],
-        )
-        .withColumn("score", F.expr(f"round({' + '.join(parts)}, 4)"))
-        .withColumns({"main_reason": first_label(largest), "usualness": -F.col("score")})
-    )
-    return number_rows(scored, "rank", ["usualness", "report_id"]).drop("usualness")
+    per_category = known.groupBy("employee_id", "category").agg(F.count("*").alias("own_alike"))
+    overall = known.groupBy("employee_id").agg(F.count("*").alias("own_claims"))
+    return lookup(per_category, overall, "employee_id")
 
 
 def _claims(tables: Tables) -> DataFrame:
@@ -85,8 +92,3 @@ def _claims(tables: Tables) -> DataFrame:
         F.expr("log1p(abs(amount_usd)) AS size"),
         F.expr(f"signum({days}) * log1p(abs({days})) AS delay"),
     )
-
-
-def _tail_surprise(deviation: str, spread: str) -> str:
-    """Surprise under Student's t with 9 degrees of freedom, which grows slowly far out."""
-    return f"5 * log1p(pow(({deviation}) / greatest({spread}, {MIN_SPREAD}), 2) / 9)"

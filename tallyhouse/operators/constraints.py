@@ -78,7 +78,7 @@ def within(table: str, column: str, low: int, high: int, name: str | None = None
 
 
 def declared_checks(declaration: Table, table: str | None = None) -> list[Check]:
-    """The required values, widths and ranges of a declaration, for the table stored as ``table``."""
+    """A declaration's required values, widths and ranges, for the rows stored as ``table``."""
     table = table or declaration.name
     checks = []
     for field in declaration.fields:

@@ -126,7 +126,9 @@ def scan_groups(
     )
 
 
-def _block_of_hot_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> Column | None:
+def _block_of_hot_rows(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str]
+) -> Column | None:
     """A number that grows along the order of each hot group, and is null for all other groups.
 
     It counts the cut points at or before the row. They are fixed in the plan, so a retried task

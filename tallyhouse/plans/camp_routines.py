@@ -19,7 +19,7 @@ from tallyhouse.sources.tables import literal_table
 
 @dataclass(frozen=True)
 class TableFunction:
-    """A SQL table function. Parameters start with ``p_``, as a column of the same name would win."""
+    """A SQL table function. Parameters start with ``p_`` so that no column shadows them."""
 
     name: str
     parameters: str

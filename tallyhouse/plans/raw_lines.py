@@ -101,7 +101,7 @@ def missing_values(lines: DataFrame, models: Sequence[Model] = MODELS) -> DataFr
 
 
 def misfits(lines: DataFrame, models: Sequence[Model] = MODELS) -> DataFrame:
-    """A row per literal that does not convert or fit, with its ``field`` and the broken ``rule``."""
+    """A row per literal that does not convert or fit, with its ``field`` and ``rule``."""
     text, field = F.col("text"), F.col("field")
     return (
         well_formed(spread(lines), models)

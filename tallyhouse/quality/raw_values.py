@@ -82,7 +82,7 @@ def stamp_report_dates(
     With a ``load_time`` of None that clock is the current local time, read once.
     """
     load_time = pin_clock(load_time)
-    stamped = [F.zeroifnull(is_relative_time(literal_of(name)).cast("int")) for name in REPORT_DATES]
+    stamped = [F.when(is_relative_time(literal_of(name)), 1).otherwise(0) for name in REPORT_DATES]
     return _lines(spark, source, EXPENSE_MODEL, "report").select(
         "line_id",
         *[_converted(name, Kind.DATETIME, load_time) for name in REPORT_DATES],

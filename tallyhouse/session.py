@@ -31,7 +31,7 @@ def shuffle_tasks(rows: DataFrame) -> int:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out before costly per-row work, if they come from fewer files than there are cores."""
+    """Deal rows out for costly per-row work, if they lie in fewer files than there are cores."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores else rows
 

@@ -1,7 +1,9 @@
 """Working folders on the cluster's shared storage, and the few small files kept beside tables."""
 
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -11,6 +13,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Write options for folders that nobody looks at until their write has returned.
 UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -32,16 +36,27 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute rows once and continue from a table written to the shared folder.
 
     The result survives the loss of any executor, and its true size is known when later joins are
-    planned. The table is removed when the application ends.
+    planned. The table is removed when the application, or an enclosing ``scratch_scope``, ends.
     """
     spark = rows.sparkSession
     folder = fresh_folder(spark, "scratch")
     rows.write.options(**UNMARKED).partitionBy(*partition_by).parquet(folder)
     file_system, path = locate(spark, folder)
-    file_system.deleteOnExit(path)
+    if (cleanup := _cleanup.get()) is None:
+        file_system.deleteOnExit(path)
+    else:
+        cleanup.callback(file_system.delete, path, True)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables that ``materialize`` writes within the block as soon as it ends."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
 def arranged_by(rows: DataFrame, column: str | None) -> DataFrameWriter:
     """A writer that makes a folder per value of ``column``, if one is given.
 

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.changes.ledger import stored_rows
 from tallyhouse.expenses.claims import approved_claims, budgets
 from tallyhouse.functions.money import TOTAL, total
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.operators.ordering import running_sum, scan_groups
 from tallyhouse.sources import Draft, Store, Tables
 from tallyhouse.sources.folders import materialize
@@ -21,7 +21,9 @@ CEILINGS = "budget_ceilings"
 _ACCOUNT = ["employee_id", "year"]
 
 
-def raise_budget_alerts(streams: Tables, store: Store, interval: str | None = None) -> StreamingQuery:
+def raise_budget_alerts(
+    streams: Tables, store: Store, interval: str | None = None
+) -> StreamingQuery:
     """Keep ``budget_alerts`` current: per employee and year, the report that passed the budget.
 
     Reports are added up in order of creation, not of arrival. An account is added up again only if
@@ -60,7 +62,8 @@ def _revised_alerts(accounts: DataFrame, tables: Tables) -> DataFrame:
     standing = []
     if ALERTS in tables:
         alerts = tables[ALERTS]
-        accounts = accounts.join(alerts, _ACCOUNT, "left").where("nvl(crossed_at >= earliest, true)")
+        can_change = "crossed_at IS NULL OR crossed_at >= earliest"
+        accounts = accounts.join(alerts, _ACCOUNT, "left").where(can_change)
         standing.append(alerts.join(accounts, _ACCOUNT, "left_anti"))
     charges = lookup(tables[CHARGES], accounts.select(*_ACCOUNT, "budget"), _ACCOUNT)
     return union_all([_first_crossings(charges), *standing])

@@ -25,27 +25,33 @@ def apply_employee_changes(
     """
 
     def apply(increment: DataFrame, draft: Draft) -> None:
-        updates = statements.permitted(increment, "update").where("employee_id IS NOT NULL")
-        named = increment.select("employee_id").distinct()
-        assigned = statements.assignments(updates)
-        if ASSIGNMENTS in store:
-            assigned = assigned.unionByName(stored_rows(store, ASSIGNMENTS, named, _KEY))
-
-        deletes = statements.delete_targets(increment)
-        existing = stored_rows(store, "employees", named, _KEY)
-        matching = lookup(deletes, existing, _KEY, "left_semi").select("statement_id").distinct()
-        refused = statements.refusals(increment, "update").union(statements.delete_refusals(matching))
-        draft.append(statements.REFUSALS, refused)
-
-        latest = materialize(statements.last_assignments(assigned))
-        updated = statements.apply_assignments(stored_rows(store, "employees", latest, _KEY), latest)
+        draft.append(statements.REFUSALS, _refusals(increment, store))
+        latest = materialize(_latest_assignments(increment, store))
+        employees = stored_rows(store, "employees", latest, _KEY)
         draft.upsert(ASSIGNMENTS, latest, _KEY)
-        draft.upsert("employees", updated, _KEY)
+        draft.upsert("employees", statements.apply_assignments(employees, latest), _KEY)
 
     changes = streams["employee_changes"].where("change_kind != 'insert'")
     return follow(changes, store, "apply_employee_changes", apply, interval)
 
 
+def _refusals(changes: DataFrame, store: Store) -> DataFrame:
+    deletes = statements.delete_targets(changes)
+    existing = stored_rows(store, "employees", deletes.select(_KEY).distinct(), _KEY)
+    matching = lookup(deletes, existing, _KEY, "left_semi").select("statement_id").distinct()
+    return statements.refusals(changes, "update").union(statements.delete_refusals(matching))
+
+
+def _latest_assignments(changes: DataFrame, store: Store) -> DataFrame:
+    """The new assignments merged with the stored ones of the employees that the changes name."""
+    updates = statements.permitted(changes, "update").where("employee_id IS NOT NULL")
+    assigned = statements.assignments(updates)
+    if ASSIGNMENTS in store:
+        named = changes.select(_KEY).distinct()
+        assigned = assigned.unionByName(stored_rows(store, ASSIGNMENTS, named, _KEY))
+    return statements.last_assignments(assigned)
+
+
 def updated_employees(store: Store) -> DataFrame:
     """The current employees with the number of permitted ``updates`` that named each."""
     counts = store[ASSIGNMENTS].select("employee_id", "updates")

@@ -19,7 +19,9 @@ _KEY = ["student_id", "schedule_id"]
 _REASONS = {"unknown_student": "no_student", "unknown_session": "no_session"}
 
 
-def count_session_heads(streams: Tables, store: Store, interval: str | None = None) -> StreamingQuery:
+def count_session_heads(
+    streams: Tables, store: Store, interval: str | None = None
+) -> StreamingQuery:
     """Keep ``session_headcounts`` current. A student counts once, however often they enrol.
 
     Enrolments without a student or a session are quarantined with their reason.

@@ -12,7 +12,9 @@ from tallyhouse.streaming.increments import follow
 TYPED_RECORDS = "feed_records"
 
 
-def ingest_expense_feed(streams: Tables, store: Store, interval: str | None = None) -> StreamingQuery:
+def ingest_expense_feed(
+    streams: Tables, store: Store, interval: str | None = None
+) -> StreamingQuery:
     """Store each feed record once: typed in ``feed_records``, or else in the quarantine."""
 
     def apply(increment: DataFrame, draft: Draft) -> None:

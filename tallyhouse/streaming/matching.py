@@ -26,7 +26,8 @@ def match_claims(
     """
 
     def apply(increment: DataFrame, draft: Draft) -> None:
-        draft.append(ARRIVED_EXPENSES, increment.where("report_id IS NULL").select(expenses.columns))
+        new_expenses = increment.where("report_id IS NULL").select(expenses.columns)
+        draft.append(ARRIVED_EXPENSES, new_expenses)
         open_reports = increment.where("report_id IS NOT NULL").select(reports.columns)
         if WAITING_REPORTS in store:
             open_reports = open_reports.unionByName(store[WAITING_REPORTS])

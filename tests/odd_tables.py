@@ -15,10 +15,14 @@ from tallyhouse.model.expense import EMPLOYEE, EXPENSE
 HOT = 7
 FIRST_NAMES = ["Ana", "ANA", "Ana ", "Bo", "Éli", "éli", "", "𝒵oe", "ｚoe"]
 LAST_NAMES = ["Ray", "ray  ", "Rey", "Rày", " Ray", "", "Ra"]
-CATEGORIES = ["Meal", "meal ", "MEAL", "Meals", " Meal", "Café", "CAFÉ", "", " ", "x" * 21, "Meal\t"]
+MEALS = ["Meal", "meal ", "MEAL", "Meals", " Meal"]
+CATEGORIES = [*MEALS, "Café", "CAFÉ", "", " ", "x" * 21, "Meal\t"]
 CURRENCIES = ["USD", "USD", "usd ", "EUR", "eur  ", " EUR", "INR", "SYP", "", "far too wide a name"]
-PURPOSES = ["Trip", "trip ", "", "NULL", r"\N", 'a "b", c', "two\r\nlines", "\\", "é" * 25, "y" * 26]
+HARD_TO_EXPORT = ["", "NULL", r"\N", 'a "b", c', "two\r\nlines", "\\"]
+PURPOSES = ["Trip", "trip ", *HARD_TO_EXPORT, "é" * 25, "y" * 26]
 AMOUNTS = ["0", "0.25", "-0.25", "10", "10", "11.60", "50", "-70.10", "999999999999999999.99"]
+CAMP_YEARS = ["2023", "2024", "2024 ", " 2024", "2024\n", "24  ", "Y", "y"]
+MEANINGLESS_ASSIGNMENTS = [[], [None], ["COST_CENTER", "employee_id"]]
 INSTANTS = [
     datetime(2022, 12, 30, 23),
     datetime(2023, 3, 12, 2, 30),
@@ -160,7 +164,7 @@ def _expense_tables(dice: Dice) -> dict[str, list[dict]]:
             "issued_at": dice.instant(),
             "change_kind": kind,
             "employee_id": dice.maybe(dice.key(people)),
-            "assigned_columns": assigned + dice.choice([[], [None], ["COST_CENTER", "employee_id"]]),
+            "assigned_columns": assigned + dice.choice(MEANINGLESS_ASSIGNMENTS),
             **given,
         }
 
@@ -228,18 +232,19 @@ def _camp_tables(dice: Dice) -> dict[str, list[dict]]:
             "payment_status_id": dice.choice([0, 1, 2, 2, 3]),
             "payment_date": dice.maybe(dice.day()),
             "payment_due_date": dice.day(),
-            "camp_year": dice.choice(["2023", "2024", "2024 ", " 2024", "2024\n", "24  ", "Y", "y"]),
+            "camp_year": dice.choice(CAMP_YEARS),
             **dice.audit(),
         }
 
     def consent() -> dict:
         start = dice.day()
+        near_ends = [start + timedelta(days) for days in (-1, 0, 0, 1)]
         return {
             "student_id": dice.key(people[:20]),
             "consent_kind": dice.choice(["permission", "release"]),
             "type_id": dice.randrange(1, 5),
             "start_date": start,
-            "end_date": dice.choice([None, date.max, *[start + timedelta(n) for n in (-1, 0, 0, 1)]]),
+            "end_date": dice.choice([None, date.max, *near_ends]),
             **dice.audit(),
         }
 

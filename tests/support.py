@@ -28,13 +28,15 @@ def arrow_table(name: str, rows: Iterable[dict]) -> pyarrow.Table:
 
 
 def tables_of(spark: SparkSession, **rows: list[dict]) -> dict[str, DataFrame]:
-    return {name: spark.createDataFrame(arrow_table(name, rows[name]), SCHEMAS[name]) for name in rows}
+    tables = {name: arrow_table(name, its_rows) for name, its_rows in rows.items()}
+    return {name: spark.createDataFrame(table, SCHEMAS[name]) for name, table in tables.items()}
 
 
 def write_tables(folder: Path, **rows: list[dict]) -> str:
     """Write all input tables into a folder. Those without rows are empty."""
     for name in SCHEMAS:
-        pyarrow.parquet.write_table(arrow_table(name, rows.get(name, [])), folder / f"{name}.parquet")
+        table = arrow_table(name, rows.get(name, []))
+        pyarrow.parquet.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
 

@@ -172,7 +172,8 @@ def test_assignments_read_the_old_values(company):
 
 def test_a_guarded_delete_succeeds_only_if_it_matches_nothing(company):
     rows = company["employees"]
-    guards = ({"reports": company["expense_reports"].select("employee_id")}, EMPLOYEE.delete_refusal)
+    referrers = {"reports": company["expense_reports"].select("employee_id")}
+    guards = (referrers, EMPLOYEE.delete_refusal)
     assert delete(rows, F.expr("manager_id = 99"), *guards).count() == 4
     with pytest.raises(ChangeRefused, match="reports still refers"):
         delete(rows, F.expr("employee_id = 2"), *guards)

@@ -19,7 +19,8 @@ def folder(request):
 def test_distinct_claimants(spark, folder):
     sql = """
         SELECT lower(rtrim(expense_category, ' ')), period, count(*), count(DISTINCT employee_id)
-        FROM (SELECT *, unnest([strftime(creation_date, '%Y-%m'), 'all']) period FROM expense_reports)
+        FROM (SELECT *, unnest([strftime(creation_date, '%Y-%m'), 'all']) AS period
+              FROM expense_reports)
         JOIN expenses USING (expense_id) WHERE employee_id IS NOT NULL GROUP BY ALL"""
     exact = {row[:3]: row[3] for row in bag(run_sql(sql, folder))}
     estimated = {row[:3]: row[3] for row in bag(estimates.approx_distinct_claimants(spark, folder))}
@@ -34,9 +35,10 @@ def test_amount_quantiles(spark, folder):
     rows = estimates.approx_amount_quantiles(spark, folder).collect()
     assert {row.category: row.expenses for row in rows} == {k: len(v) for k, v in amounts.items()}
     for category, n, *quantiles in rows:
+        ordered = amounts[category]
         for q, estimate in zip((0.5, 0.9, 0.99), quantiles):
             low, high = max(floor((q - 0.005) * n), 1), min(ceil((q + 0.005) * n) + 1, n)
-            assert float(amounts[category][low - 1]) <= estimate <= float(amounts[category][high - 1])
+            assert float(ordered[low - 1]) <= estimate <= float(ordered[high - 1])
 
 
 def test_frequent_purposes(spark, folder):

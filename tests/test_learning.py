@@ -87,7 +87,8 @@ def test_suggested_categories_match_the_held_out_ones(spark, sample_folder):
 
     tables = open_tables(spark, sample_folder)
     blind = after_cutoff(tables, "expenses", "transaction_date", expense_category="")
-    assert_rows(suggest_missing_category(spark, blind).drop("was_empty"), suggestions.drop("was_empty"))
+    blind_suggestions = suggest_missing_category(spark, blind)
+    assert_rows(blind_suggestions.drop("was_empty"), suggestions.drop("was_empty"))
 
 
 def test_the_forecast_is_no_worse_than_the_baseline(spark, large_folder):
@@ -119,7 +120,8 @@ def test_the_forecast_follows_a_trend(spark, company):
 def test_segments_are_tight_and_stable(spark, sample_folder, target):
     members = segment_employees(spark, sample_folder, target).toPandas().set_index("employee_id")
     sql = """SELECT employee_id, lower(rtrim(expense_category, ' ')) AS category
-             FROM expense_reports JOIN expenses USING (expense_id) JOIN employees USING (employee_id)"""
+             FROM expense_reports
+             JOIN expenses USING (expense_id) JOIN employees USING (employee_id)"""
     claims = run_sql(sql, sample_folder).to_pandas()
     counts = pandas.crosstab(claims.employee_id, claims.category)
     reports = counts.sum(axis=1)
@@ -138,7 +140,11 @@ def test_segments_are_tight_and_stable(spark, sample_folder, target):
 
 def test_planted_oddities_rank_first_with_their_reason(spark):
     usual = [(n, 1 + n % 2, ["Taxi", "Hotel"][n % 2], str(20 + n % 7), 0) for n in range(400)]
-    planted = [(500, 1, "Taxi", "9000", 0), (501, 1, "Hotel", "22", 0), (502, 2, "Hotel", "22", -300)]
+    planted = [
+        (500, 1, "Taxi", "9000", 0),
+        (501, 1, "Hotel", "22", 0),
+        (502, 2, "Hotel", "22", -300),
+    ]
     claims = usual + planted
     tables = tables_of(
         spark,

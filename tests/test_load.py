@@ -38,7 +38,8 @@ def test_a_load_writes_typed_tables_and_a_quarantine(spark, source, target):
     load.load_expense_model(spark, source, target)
     store = Store(spark, target)
     for table in EXPENSE_MODEL.tables:
-        assert store[table.name].dtypes == [(field.name, field.spark_type) for field in table.fields]
+        declared = [(field.name, field.spark_type) for field in table.fields]
+        assert store[table.name].dtypes == declared
     assert_rows(store["employee"].select("employee_id", "cost_center"), [(1, 10)])
     assert_rows(
         store["report"].select("report_id", "creation_date"),

@@ -53,18 +53,18 @@ def hot_tables(spark, sample_folder):
 
 
 @pytest.mark.parametrize(
-    "job",
+    "job, hot_joins",
     [
-        reports.rejected_expenses,
-        table_functions.sql_table_functions,
-        exceptions.reconcile_exception_counts,
-        audit.approval_state_conflicts,
-        spend.spend_rollup,
-        staffing_gaps,
+        (reports.rejected_expenses, 2),
+        (table_functions.sql_table_functions, 2),
+        (exceptions.reconcile_exception_counts, 1),
+        (exceptions.detect_claim_exceptions, 2),
+        (audit.approval_state_conflicts, 2),
+        (spend.spend_rollup, 2),
+        (staffing_gaps, 1),
     ],
 )
-def test_every_join_on_a_hot_key_is_split(spark, hot_tables, job):
+def test_every_join_on_a_hot_key_is_split(spark, hot_tables, job, hot_joins):
     sensitive = {**SMALL_SKEW, "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
     with session_settings(spark, sensitive):
-        joins = re.findall(r"SortMergeJoin\S*", executed_plan(job(spark, hot_tables)))
-    assert set(joins) == {"SortMergeJoin(skew=true)"}
+        assert executed_plan(job(spark, hot_tables)).count("Join(skew=true)") == hot_joins

@@ -98,7 +98,8 @@ def test_a_count_beyond_smallint_is_not_wrapped_around(spark):
 
 def test_rebuilding_a_month_of_claim_facts_leaves_the_others(spark, company, target):
     april, may = report(8, 2, 1, 30, "1"), COMPANY["expense_reports"]
-    publish.build_claim_facts(spark, company | tables_of(spark, expense_reports=[april, *may]), target)
+    both_months = company | tables_of(spark, expense_reports=[april, *may])
+    publish.build_claim_facts(spark, both_months, target)
     fewer = company | tables_of(spark, expense_reports=[*may[:2], report(9, 2, 1, 31, "1")])
     publish.build_claim_facts(spark, fewer, target, months=[date(2024, 5, 15)])
     assert values(Store(spark, target)["claim_facts"], "report_id") == [1, 2, 8]

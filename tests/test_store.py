@@ -108,6 +108,14 @@ def test_scratch_tables_lie_in_the_shared_folder(spark, pairs):
     assert files and all(file.startswith(shared) for file in files)
 
 
+def test_a_scratch_scope_removes_only_its_own_tables(pairs):
+    kept = folders.materialize(pairs((1, "a")))
+    with folders.scratch_scope():
+        [file] = folders.materialize(kept).inputFiles()
+    assert not Path(file.removeprefix("file://")).exists()
+    assert_rows(folders.materialize(kept), [(1, "a")])
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(folders, "SHARED_FOLDER_SETTING", "spark.tallyhouse.test.unset")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

@@ -51,12 +51,14 @@ def test_each_feed_record_is_stored_once(deliver):
     deliver(feed.ingest_expense_feed, expense_feed=records * 2)
     store = deliver(feed.ingest_expense_feed, expense_feed=[*records, record(0, 5, "3", age=999)])
     assert values(store[feed.TYPED_RECORDS], "feed_id") == [0, 1]
-    assert_rows(store[QUARANTINE].select("feed_id", "reason"), [(2, "expense_amount unconvertible")])
+    quarantined = store[QUARANTINE].select("feed_id", "reason")
+    assert_rows(quarantined, [(2, "expense_amount unconvertible")])
 
 
 def test_a_late_correction_does_not_override_a_newer_one(deliver):
     deliver(feed.upsert_expenses, expense_feed=[record(2, 1, "2"), record(3, 2, "3", age=5)])
-    late = [record(9, 1, "9", age=1), record(4, 2, "4", age=5), record(5, 50, "5"), record(6, 3, "")]
+    late = [record(9, 1, "9", age=1), record(4, 2, "4", age=5), record(5, 50, "5")]
+    late.append(record(6, 3, amount=""))
     table = feed.corrected_expenses(deliver(feed.upsert_expenses, expense_feed=late))
     corrected = table.select("expense_id", "expense_amount", "corrected_at").dropna()
     assert_rows(corrected, [(1, 2, TODAY), (2, 4, ago(5)), (50, 5, TODAY)])
@@ -139,4 +141,5 @@ def test_a_student_counts_once_per_session(spark, deliver):
     enrol((1, 1), (1, 1), (1, 2), (9, 1))
     store = enrol((1, 1), (2, 1), (9, 1), (2, 9))
     assert_rows(store[enrolments.HEADCOUNTS], [(1, 2), (2, 1)])
-    assert_rows(store[enrolments.QUARANTINE], [(9, 1, "unknown_student"), (2, 9, "unknown_session")])
+    refused = [(9, 1, "unknown_student"), (2, 9, "unknown_session")]
+    assert_rows(store[enrolments.QUARANTINE], refused)
