@@ -4,6 +4,7 @@ Parquet keeps types but not widths, required values, keys or foreign keys. A dec
 all of them, so one loader and one set of checks serve any model.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from enum import StrEnum
 from graphlib import TopologicalSorter
@@ -98,6 +99,11 @@ class Table:
         """The fields whose values come with an inserted row."""
         return self.value_fields if self.identity else list(self.fields)
 
+    @property
+    def supplied_key(self) -> tuple[str, ...]:
+        """The primary key if inserted rows bring it with them, and so can repeat it."""
+        return () if self.identity else self.key
+
     @property
     def foreign_keys(self) -> list[Field]:
         return [field for field in self.fields if field.parent]
@@ -113,20 +119,26 @@ class Model:
     def __getitem__(self, name: str) -> Table:
         return {table.name: table for table in self.tables}[name]
 
+    @property
+    def names(self) -> list[str]:
+        return [table.name for table in self.tables]
+
     def referrers(self, name: str) -> list[tuple[Table, Field]]:
         """Each table and column that refers to the named table."""
         keys = [(table, field) for table in self.tables for field in table.foreign_keys]
         return [(table, field) for table, field in keys if field.parent == name]
 
-    def generations(self) -> list[list[Table]]:
-        """Group the tables so that each group has all its parents in earlier groups."""
-        order = TopologicalSorter(
-            {table.name: [field.parent for field in table.foreign_keys] for table in self.tables}
-        )
-        order.prepare()
-        groups = []
-        while order.is_active():
-            names = order.get_ready()
-            groups.append([self[name] for name in names])
-            order.done(*names)
-        return groups
+
+def generations(tables: Iterable[Table]) -> list[list[Table]]:
+    """Group tables so that the parents they have among each other come in earlier groups."""
+    named = {table.name: table for table in tables}
+    order = TopologicalSorter()
+    for table in named.values():
+        order.add(table.name, *[key.parent for key in table.foreign_keys if key.parent in named])
+    order.prepare()
+    groups = []
+    while order.is_active():
+        names = order.get_ready()
+        groups.append([named[name] for name in names])
+        order.done(*names)
+    return groups

@@ -70,7 +70,7 @@ def install_routines(store: Store) -> SimpleNamespace:
 
     The views show the store's current version, and follow the changes that the procedures make.
     """
-    if missing := [table.name for table in CAMP_MODEL.tables if table.name not in store.files]:
+    if missing := [name for name in CAMP_MODEL.names if name not in store.files]:
         raise ValueError(f"Load the camp model first; {store.root} lacks {', '.join(missing)}")
     _register_views(store)
     for function in FUNCTIONS:
@@ -88,7 +88,7 @@ def install_routines(store: Store) -> SimpleNamespace:
 
 
 def _register_views(store: Store) -> None:
-    camp = {table.name: store[table.name] for table in CAMP_MODEL.tables}
+    camp = {name: store[name] for name in CAMP_MODEL.names}
     for view in VIEWS:
         view(camp).createOrReplaceTempView(view.__name__)
 
@@ -105,7 +105,7 @@ def deploy_camp_routines(
     as a check, and its ``row_count`` is listed too.
     """
     store = open_store(spark, source, target)
-    if any(table.name not in store.files for table in CAMP_MODEL.tables):
+    if any(name not in store.files for name in CAMP_MODEL.names):
         refresh_model(store, CAMP_MODEL, load_time)
     install_routines(store)
 

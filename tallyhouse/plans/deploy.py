@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.expenses import reports
 from tallyhouse.model import EXPENSE_MODEL
-from tallyhouse.plans.load import load_tables, start_quarantine
+from tallyhouse.model.spec import generations
+from tallyhouse.plans.load import load_tables
 from tallyhouse.plans.raw_lines import LOAD_TIME, pin_clock
 from tallyhouse.sources import Source, Store, Tables, open_store
 from tallyhouse.sources.folders import fresh_folder
@@ -36,7 +37,7 @@ def deploy_next_stage(
     every stage sees the same clock.
     """
     store = open_store(spark, source, target)
-    stages = EXPENSE_MODEL.generations()
+    stages = generations(EXPENSE_MODEL.tables)
     finished = store.marks.get(_STAGES_MARK, [])
     clock = _load_time(store) if finished else pin_clock(load_time)
     if load_time not in (None, clock):
@@ -46,9 +47,7 @@ def deploy_next_stage(
 
     names = [table.name for table in stages[len(finished)]]
     with store.change() as draft:
-        if not finished:
-            start_quarantine(draft, store["load_rows"], EXPENSE_MODEL)
-        load_tables(draft, store["load_rows"], EXPENSE_MODEL, names, clock)
+        load_tables(draft, EXPENSE_MODEL, names, clock, continued=bool(finished))
         draft.marks |= {_STAGES_MARK: [*finished, names], _CLOCK_MARK: clock.isoformat()}
     return len(finished) + 1 < len(stages)
 

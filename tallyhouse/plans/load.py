@@ -33,12 +33,12 @@ def quarantine_of(model: Model) -> str:
 
 
 def load_tables(
-    draft: Draft, lines: DataFrame, model: Model, names: Sequence[str], load_time: datetime
+    draft: Draft, model: Model, names: Sequence[str], load_time: datetime, continued: bool = False
 ) -> DataFrame:
-    """Write the named tables into a draft and add their refused lines to the quarantine.
+    """Write the named tables from ``load_rows`` into a draft, and quarantine the refused lines.
 
-    Raises unless every line ended up in its written table or in the written quarantine. Returns
-    how many lines of each table were loaded and refused.
+    Unless a load is being ``continued``, the quarantine begins anew and also takes the model's
+    lines that name no declared table. Returns how many lines of each table were loaded and refused.
     """
 
     def write(table: Table, verdict: DataFrame) -> None:
@@ -47,23 +47,34 @@ def load_tables(
             rows = number_rows(rows, table.key[0], ["line_id"])
         draft.replace(table.name, rows.select(table.columns))
 
-    lines = lines_of(lines, model, *names)
+    lines = lines_of(draft["load_rows"], model)
+    if not continued:
+        draft.replace(quarantine_of(model), undeclared_lines(lines, [model]))
     verdicts = judge_lines(lines, model, load_time, names, loaded=draft, on_verdict=write)
     draft.append(quarantine_of(model), lines.join(refusals(verdicts).drop("table_name"), "line_id"))
+    return _reconcile(draft, model, names)
 
-    given = Counter(dict(lines.groupBy("table_name").count().collect()))
-    quarantined = lines_of(draft[quarantine_of(model)], model, *names)
-    refused = {name: Counter() for name in names}
-    for name, reason, count in quarantined.groupBy("table_name", "reason").count().collect():
-        refused[name][reason] = count
-    loaded = {name: given[name] - refused[name].total() for name in names}
-    require_counts(draft, loaded)
 
-    def summary(name: str) -> tuple:
-        counts = [sum(refused[name][each] for each in group) for group in REFUSAL_GROUPS.values()]
-        return name, loaded[name], *counts
+def _reconcile(draft: Draft, model: Model, names: Sequence[str]) -> DataFrame:
+    """Count what was written, and raise unless every line is in its table or the quarantine."""
+    outcomes = union_all(
+        [
+            lines_of(draft["load_rows"], model, *names).selectExpr("table_name", "'given' reason"),
+            lines_of(draft[quarantine_of(model)], model, *names).select("table_name", "reason"),
+            *[draft[name].selectExpr(f"'{name}' table_name", "'loaded' reason") for name in names],
+        ]
+    )
+    counts = {name: Counter() for name in names}
+    for name, outcome, count in outcomes.groupBy("table_name", "reason").count().collect():
+        counts[name][outcome] = count
 
-    return literal_table(lines.sparkSession, map(summary, names), _SUMMARY)
+    summary = []
+    for name, lines in counts.items():
+        refused = [sum(lines[reason] for reason in group) for group in REFUSAL_GROUPS.values()]
+        if lines["loaded"] + sum(refused) != lines["given"]:
+            raise ConstraintViolation(f"The lines of {name} do not add up: {dict(lines)}")
+        summary.append((name, lines["loaded"], *refused))
+    return literal_table(outcomes.sparkSession, summary, _SUMMARY)
 
 
 def require_counts(tables: Tables, expected: dict[str, int]) -> None:
@@ -74,11 +85,6 @@ def require_counts(tables: Tables, expected: dict[str, int]) -> None:
         raise ConstraintViolation("; ".join(sorted(sizes)))
 
 
-def start_quarantine(draft: Draft, lines: DataFrame, model: Model) -> None:
-    """Begin a model's quarantine anew, with its lines that name no declared table."""
-    draft.replace(quarantine_of(model), undeclared_lines(lines_of(lines, model), [model]))
-
-
 def create_tables(store: Store, model: Model) -> None:
     """Create the model's tables that the store lacks, empty and with their declared types."""
     with store.change() as draft:
@@ -89,10 +95,8 @@ def create_tables(store: Store, model: Model) -> None:
 
 def refresh_model(store: Store, model: Model, load_time: datetime | None = None) -> DataFrame:
     """Replace all tables of a model in one step with those that ``load_rows`` gives."""
-    lines, names = store["load_rows"], [table.name for table in model.tables]
     with store.change() as draft:
-        start_quarantine(draft, lines, model)
-        return load_tables(draft, lines, model, names, pin_clock(load_time))
+        return load_tables(draft, model, model.names, pin_clock(load_time))
 
 
 def load_expense_model(
@@ -107,7 +111,7 @@ def load_expense_model(
     """
     store = open_store(spark, source, target)
     create_tables(store, EXPENSE_MODEL)
-    require_counts(store, {table.name: 0 for table in EXPENSE_MODEL.tables})
+    require_counts(store, dict.fromkeys(EXPENSE_MODEL.names, 0))
     summary = refresh_model(store, EXPENSE_MODEL, load_time)
     amounts = union_all(
         store[table.name].select(F.lit(table.name), total(field.name)).toDF("table_name", "amount")

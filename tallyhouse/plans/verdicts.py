@@ -8,11 +8,13 @@ by side.
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import as_completed
 from datetime import datetime
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.model import Model, Table
+from tallyhouse.model.spec import generations
 from tallyhouse.operators.constraints import flag_orphans, flag_repeats
 from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.raw_lines import convert_lines, lines_of
@@ -36,7 +38,7 @@ def judge_lines(
     ``names`` limits the work to some tables; their other parents must be in ``loaded``.
     ``on_verdict`` is called for each table as soon as it is judged, while others still are.
     """
-    names = names or [table.name for table in model.tables]
+    names = names or model.names
     converted = materialize(
         convert_lines(lines_of(lines, model, *names), model, load_time), ["table_name"]
     )
@@ -49,17 +51,17 @@ def judge_lines(
         rows = _typed_lines(converted, table)
         for field in table.foreign_keys:
             rows = _refuse(flag_orphans(rows, field.name, parent_keys(field.parent), "orphan"))
-        for reason, key in {"duplicate_key": table.key, "duplicate_slot": table.unique}.items():
-            if key and set(key) <= set(rows.columns):
+        keys = {"duplicate_key": table.supplied_key, "duplicate_slot": table.unique}
+        for reason, key in keys.items():
+            if key:
                 rows = _refuse(flag_repeats(rows, key, "line_id", "reason IS NULL", reason))
         return materialize(rows)
 
     verdicts = {}
     with JobPool(lines.sparkSession) as pool:
-        for generation in model.generations():
-            for table in generation:
-                if table.name in names:
-                    verdicts[table.name] = pool.submit(judge, table)
+        # Parents are queued first, so a table never waits for one that has not started.
+        for table in chain(*generations(model[name] for name in names)):
+            verdicts[table.name] = pool.submit(judge, table)
         if on_verdict:
             tables = {verdict: model[name] for name, verdict in verdicts.items()}
             for verdict in as_completed(tables):
