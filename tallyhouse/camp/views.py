@@ -84,12 +84,10 @@ def camp_access(camp: Tables) -> DataFrame:
         .join(camp["roles"].where("is_active"), "role_id", "left_semi")
         .select("role_id", fold("object_name").alias("object_name"))
     )
+    memberships = camp["map_user_role"].select("user_id", "role_id").distinct()
+    of_active_users = memberships.join(camp["user"].where("is_active"), "user_id", "left_semi")
     return (
-        camp["map_user_role"]
-        .select("user_id", "role_id")
-        .distinct()
-        .join(camp["user"].where("is_active"), "user_id", "left_semi")
-        .join(grants, "role_id")
+        lookup(of_active_users, grants, "role_id")
         .groupBy("user_id", "object_name")
         .agg(F.sort_array(F.collect_set("role_id")).alias("role_ids"))
     )

@@ -109,7 +109,7 @@ def declared_foreign_keys(model: Model, declaration: Table) -> list[ForeignKey]:
     ]
 
 
-def comparable(rows: DataFrame, columns: Sequence[str]) -> list[Column]:
+def _comparable(rows: DataFrame, columns: Sequence[str]) -> list[Column]:
     """Key columns in the form in which they are compared."""
     types = dict(rows.dtypes)
     return [fold(name).alias(name) if types[name] == "string" else F.col(name) for name in columns]
@@ -134,7 +134,7 @@ def count_outcomes(rows: DataFrame, checks: Iterable[Check]) -> DataFrame:
 
 def repeated_keys(rows: DataFrame, columns: Sequence[str], *aggregates: Column) -> DataFrame:
     """The key values held by several rows, with their ``copies`` and any further aggregates."""
-    counted = rows.groupBy(*comparable(rows, columns)).agg(F.expr("count(*) copies"), *aggregates)
+    counted = rows.groupBy(*_comparable(rows, columns)).agg(F.expr("count(*) copies"), *aggregates)
     return counted.where("copies > 1")
 
 
@@ -145,7 +145,7 @@ def flag_repeats(
 
     Only the repeated keys are joined back, so the copies of a hot key never gather in one task.
     """
-    keys = {f"_key_{name}": value for name, value in zip(columns, comparable(rows, columns))}
+    keys = {f"_key_{name}": value for name, value in zip(columns, _comparable(rows, columns))}
     keyed = rows.withColumns(keys)
     firsts = (
         keyed.where(among)

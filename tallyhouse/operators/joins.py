@@ -23,7 +23,7 @@ def lookup(
     how: str = "inner",
     nulls_match: bool = False,
 ) -> DataFrame:
-    """Join ``rows``, in which a key may be hot, to ``entries``, which have one row per key.
+    """Join ``rows``, in which a key may be hot, to ``entries``, in which none is.
 
     Spark broadcasts the entries if it finds them small enough. Otherwise adaptive execution
     splits a hot key's rows over many tasks, but only if the join shares its shuffles with no

@@ -9,7 +9,6 @@ from tallyhouse.functions.text import fold
 from tallyhouse.model import CAMP_MODEL
 from tallyhouse.operators.constraints import (
     Parents,
-    comparable,
     count_referrers,
     flag_orphans,
     orphans,
@@ -23,6 +22,8 @@ COMPOSITE_KEYS = {
     "student_payments": CAMP_MODEL["map_student_payment"].key,
     "student_consents": ("student_id", "consent_kind", "type_id", "start_date"),
 }
+# Key parts that compare ignoring case and trailing spaces. Codes compare exactly.
+TYPED_BY_HAND = ("camp_year",)
 
 _EMPLOYEES = Parents("employees", "employee_id")
 _EXPENSES = Parents("expenses", "expense_id")
@@ -53,10 +54,12 @@ def check_primary_keys(spark: SparkSession, source: Source) -> DataFrame:
 
     def repeated(name: str) -> DataFrame:
         rows = tables[name]
+        folded = {part: fold(part) for part in COMPOSITE_KEYS[name] if part in TYPED_BY_HAND}
         return (
             rows.groupBy(rows.columns)
             .count()
-            .groupBy(comparable(rows, COMPOSITE_KEYS[name]))
+            .withColumns(folded)
+            .groupBy(*COMPOSITE_KEYS[name])
             .agg(F.sum("count").alias("copies"), F.count("*").alias("versions"))
             .where("copies > 1")
             .withColumn("table_name", F.lit(name))

@@ -7,7 +7,7 @@ from hypothesis import HealthCheck, settings
 from tallyhouse.session import build_session
 from tests.company import COMPANY
 from tests.odd_tables import odd_tables
-from tests.support import session_settings, tables_of, write_tables
+from tests.support import as_if_large, tables_of, write_tables
 
 settings.register_profile(
     "spark", deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
@@ -33,14 +33,8 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def spread_out(spark, monkeypatch):
-    """Make small tables behave like large ones: shuffled over all tasks and never broadcast."""
-    monkeypatch.setattr("tallyhouse.operators.ordering.MIN_BLOCK_ROWS", 1)
-    cluster_like = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with session_settings(spark, cluster_like):
+def spread_out(spark):
+    with as_if_large(spark):
         yield
 
 

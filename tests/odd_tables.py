@@ -115,7 +115,7 @@ def _expense_tables(dice: Dice) -> dict[str, list[dict]]:
         return {
             "expense_id": expense_id,
             "is_deleted_flag": dice.maybe(dice.flag(0.2)),
-            "expense_category": dice.choice(CATEGORIES + ["Meal"] * 4),
+            "expense_category": dice.choice(CATEGORIES),
             "attendees_count": dice.choice([0, 1, 255, 256, -(2**31)]),
             "expense_amount": dice.amount(),
             "expense_currency": dice.choice(CURRENCIES),
@@ -149,7 +149,7 @@ def _expense_tables(dice: Dice) -> dict[str, list[dict]]:
         }
 
     def change(change_id: int) -> dict:
-        kind = dice.choice(["insert", "update", "update", "update", "delete"])
+        kind = dice.choice(["insert", "update", "update", "update", "delete"] * 4 + ["Update"])
         columns = [field.name for field in EMPLOYEE.value_fields]
         chances = dict.fromkeys(columns, 0.97 if kind == "insert" else 0.5) | {"manager_id": 0.5}
         if kind == "update":
@@ -178,10 +178,11 @@ def _expense_tables(dice: Dice) -> dict[str, list[dict]]:
             **{field.name: dice.literal(field, 0.05) for field in EXPENSE.value_fields},
         }
 
+    same_purchase = {"expense_category": "Meal", "expense_currency": "USD", "expense_amount": 10}
     feed = [record(feed_id) for feed_id in dice.ids(300)]
     return {
         "employees": [{"employee_id": each, **employee_values()} for each in people],
-        "expenses": [expense(each) for each in purchases],
+        "expenses": [expense(each) | dice.choice([{}, {}, same_purchase]) for each in purchases],
         "expense_exceptions": [exception() for _ in range(150)],
         "expense_reports": [report(each) for each in dice.ids(700)],
         "employee_changes": [change(each) for each in dice.ids(400)],
@@ -241,7 +242,7 @@ def _camp_tables(dice: Dice) -> dict[str, list[dict]]:
         near_ends = [start + timedelta(days) for days in (-1, 0, 0, 1)]
         return {
             "student_id": dice.key(people[:20]),
-            "consent_kind": dice.choice(["permission", "release"]),
+            "consent_kind": dice.choice(["permission", "release"] * 4 + ["Release"]),
             "type_id": dice.randrange(1, 5),
             "start_date": start,
             "end_date": dice.choice([None, date.max, *near_ends]),

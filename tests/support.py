@@ -4,6 +4,7 @@ from collections import Counter
 from collections.abc import Iterable, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyhouse.operators import ordering
 from tallyhouse.sources.tables import SCHEMAS
 
 # Settings under which a few kilobytes count as a hot key.
@@ -101,3 +103,14 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def as_if_large(spark: SparkSession):
+    """Make small tables behave like large ones: cut into blocks, shuffled and never broadcast."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, settings), patch.object(ordering, "MIN_BLOCK_ROWS", 1):
+        yield

@@ -1,30 +1,32 @@
 """Every job that has a plain SQL statement returns the same rows as that statement."""
 
 import re
+from contextlib import nullcontext
 
 import pytest
 
 from tallyhouse.catalog import batch_jobs
 from tallyhouse.plain_sql import has_plain_sql, plain_sql
-from tests.support import assert_matches_sql, physical_plan
+from tallyhouse.session import JobPool
+from tests.support import as_if_large, assert_matches_sql, physical_plan
 
-every_job = pytest.mark.parametrize(
-    "job", [job for job in batch_jobs().values() if has_plain_sql(job)]
-)
 
-
-@every_job
-def test_on_sample_tables(spark, sample_folder, job):
-    result = job(spark, sample_folder)
-    assert_matches_sql(result, plain_sql(job), sample_folder)
+def compare(spark, job, folder):
+    result = job(spark, folder)
+    assert_matches_sql(result, plain_sql(job), folder)
     assert not re.search("Python|Pandas|CartesianProduct|NestedLoopJoin", physical_plan(result))
 
 
-@every_job
-def test_on_odd_tables_spread_over_many_tasks(spark, spread_out, odd_folder, job):
-    assert_matches_sql(job(spark, odd_folder), plain_sql(job), odd_folder)
+@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
+def comparisons(request, spark):
+    """The selected jobs' comparisons on one set of tables, run side by side to save time."""
+    folder = request.getfixturevalue(f"{request.param}_folder")
+    items = [item for item in request.session.items if item.module is request.module]
+    jobs = {item.callspec.params["job"] for item in items}
+    with as_if_large(spark) if request.param == "odd" else nullcontext(), JobPool(spark) as pool:
+        return {job: pool.submit(compare, spark, job, folder) for job in jobs}
 
 
-@every_job
-def test_on_empty_tables(spark, empty_folder, job):
-    assert_matches_sql(job(spark, empty_folder), plain_sql(job), empty_folder)
+@pytest.mark.parametrize("job", [job for job in batch_jobs().values() if has_plain_sql(job)])
+def test_job_matches_its_sql(comparisons, job):
+    comparisons[job].result()
