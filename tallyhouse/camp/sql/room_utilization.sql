@@ -1,25 +1,3 @@
-WITH sessions AS (
-    SELECT *, date_trunc('week', class_date)::DATE AS week
-    FROM camp_schedule
-    WHERE is_active AND room_id IS NOT NULL AND end_time > start_time
-), instants AS (
-    SELECT DISTINCT room_id, week, class_date, unnest([start_time, end_time])::BIGINT AS instant
-    FROM sessions
-), stretches AS (
-    SELECT *, lead(instant) OVER (PARTITION BY room_id, class_date ORDER BY instant) - instant AS length
-    FROM instants
-), occupied AS (
-    SELECT room_id, week, sum(length)::BIGINT AS occupied_seconds
-    FROM stretches t
-    SEMI JOIN sessions s ON s.room_id = t.room_id AND s.class_date = t.class_date
-        AND start_time <= instant AND instant < end_time
-    GROUP BY ALL
-), visitors AS (
-    SELECT room_id, week, count(DISTINCT student_id) AS students
-    FROM sessions LEFT JOIN student_schedule USING (schedule_id)
-    GROUP BY ALL
-)
-SELECT room_id, week, count(*) AS sessions,
-       sum(end_time::BIGINT - start_time)::BIGINT AS booked_seconds, occupied_seconds, students
-FROM sessions JOIN occupied USING (room_id, week) JOIN visitors USING (room_id, week)
-GROUP BY ALL
+WITH bookings AS (SELECT *, room_id AS resource_id FROM camp_schedule),
+-- include: camp/weekly_use
+SELECT resource_id AS room_id, * EXCLUDE (resource_id) FROM weekly_use

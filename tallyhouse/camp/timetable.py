@@ -10,7 +10,7 @@ from tallyhouse.model.camp import INSTRUCTOR
 from tallyhouse.operators.intervals import covered_until, overlapping_pairs
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import number_rows
-from tallyhouse.sources import Source, open_store, open_tables
+from tallyhouse.sources import Source, Tables, open_store, open_tables
 from tallyhouse.sources.folders import materialize
 
 STAFFING_PROBLEMS = {
@@ -67,22 +67,30 @@ def room_utilization(spark: SparkSession, source: Source) -> DataFrame:
 
     Time covered by several sessions is booked for each of them but occupied only once.
     """
-    tables = open_tables(spark, source)
+    return _weekly_use(open_tables(spark, source), "room_id")
+
+
+def staff_workload(spark: SparkSession, source: Source) -> DataFrame:
+    """Measure each instructor's week in sessions, booked and occupied time, and students."""
+    return _weekly_use(open_tables(spark, source), "staff_id")
+
+
+def _weekly_use(tables: Tables, resource: str) -> DataFrame:
     sessions = (
         timed_sessions(tables)
-        .where("room_id IS NOT NULL")
+        .where(F.isnotnull(resource))
         .withColumn("week", F.trunc("class_date", "week"))
         .withColumn("end_time", F.col("end_time").cast("bigint"))
     )
     use = (
-        sessions.groupBy("room_id", "week", "class_date", "start_time")
+        sessions.groupBy(resource, "week", "class_date", "start_time")
         .agg(
             F.count("*").alias("sessions"),
             F.expr("sum(end_time - start_time) AS booked"),
             F.max("end_time").alias("end_time"),
         )
-        .withColumn("covered", covered_until(["room_id", "class_date"], "start_time", "end_time"))
-        .groupBy("room_id", "week")
+        .withColumn("covered", covered_until([resource, "class_date"], "start_time", "end_time"))
+        .groupBy(resource, "week")
         .agg(
             F.sum("sessions").alias("sessions"),
             F.sum("booked").alias("booked_seconds"),
@@ -91,10 +99,10 @@ def room_utilization(spark: SparkSession, source: Source) -> DataFrame:
     )
     visitors = (
         lookup(tables["student_schedule"], sessions, "schedule_id")
-        .groupBy("room_id", "week")
+        .groupBy(resource, "week")
         .agg(F.count_distinct("student_id").alias("students"))
     )
-    return use.join(visitors, ["room_id", "week"], "left").fillna(0, ["students"])
+    return use.join(visitors, [resource, "week"], "left").fillna(0, ["students"])
 
 
 def schedule_notifications(

@@ -16,6 +16,17 @@ def stored_rows(tables: Tables, name: str, rows: DataFrame, key: Sequence[str])
     return tables[name].join(rows.select(*key), list(key), "left_semi")
 
 
+def around(tables: Tables, name: str, rows: DataFrame, column: str) -> Tables:
+    """Just the named table, if there is one, narrowed to the range of ``column`` in ``rows``.
+
+    Where ids grow with time, a search for recent ones then skips nearly all stored files.
+    """
+    if name not in tables:
+        return {}
+    low, high = rows.agg(F.min(column), F.max(column)).first()
+    return {name: tables[name].where(F.col(column).between(F.lit(low), F.lit(high)))}
+
+
 def unseen(rows: DataFrame, tables: Tables, name: str, key: Sequence[str]) -> DataFrame:
     """The rows whose key the named table does not hold. A missing table holds none."""
     if name not in tables:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.expenses.claims import approved_claims
 from tallyhouse.functions.labels import first_label
-from tallyhouse.functions.money import total
+from tallyhouse.functions.money import TOTAL, total
 from tallyhouse.functions.text import fold, full_name
 from tallyhouse.operators.ancestors import nearest_labelled_ancestor
 from tallyhouse.operators.joins import lookup
@@ -54,6 +54,33 @@ def match_misspelt_approvers(spark: SparkSession, source: Source) -> DataFrame:
     return lookup(near, namesakes, "full_name")
 
 
+def reciprocal_approvals(spark: SparkSession, source: Source) -> DataFrame:
+    """Find pairs of employees who approve each other's claims, with what each of them got.
+
+    Only names that belong to exactly one employee identify an approver.
+    """
+    tables = open_tables(spark, source)
+    approvers = _namesakes(tables).where("employees = 1").toDF("approver", "_", "approver_id")
+    favours = _approvals(tables).groupBy("employee_id", "approver").agg(
+        F.count("*").alias("reports"), F.sum("reimbursement").alias("amount")
+    )
+    sides = {"first": "employee_id < approver_id", "second": "employee_id > approver_id"}
+    sums = [
+        F.expr(f"CAST(sum({column}) FILTER (WHERE {is_claimant}) AS {kind}) AS {side}_{column}")
+        for side, is_claimant in sides.items()
+        for column, kind in {"reports": "bigint", "amount": TOTAL}.items()
+    ]
+    return (
+        lookup(favours, approvers, "approver")
+        .groupBy(
+            F.least("employee_id", "approver_id").alias("first_employee_id"),
+            F.greatest("employee_id", "approver_id").alias("second_employee_id"),
+        )
+        .agg(*sums)
+        .where("first_reports > 0 AND second_reports > 0")
+    )
+
+
 def approver_in_chain(spark: SparkSession, source: Source) -> DataFrame:
     """Check that each claim was approved by someone above the claimant, at any distance.
 

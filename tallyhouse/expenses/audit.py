@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.expenses.claims import approved_claims, claims, priced
-from tallyhouse.functions.clock import seconds_between
+from tallyhouse.functions.clock import day_of, seconds_between
 from tallyhouse.functions.labels import all_labels, first_label
-from tallyhouse.functions.money import DOLLAR_TOTAL, TOTAL, total_or_zero
+from tallyhouse.functions.money import DOLLAR_TOTAL, TOTAL, total, total_or_zero
 from tallyhouse.functions.text import fold
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import previous, scan_groups
 from tallyhouse.operators.quantiles import exact_quantiles
-from tallyhouse.sources import Source, open_tables
+from tallyhouse.sources import Source, Tables, open_tables
 
 CONFLICTS = {
     "approver_without_date": "approve_by IS NOT NULL AND approve_date IS NULL",
@@ -37,6 +37,18 @@ def _with_folded_kind(expenses: DataFrame) -> DataFrame:
     )
 
 
+def _claimed_purchases(tables: Tables) -> DataFrame:
+    """The live expenses with their claimant: the employee on the first report that names one."""
+    claimants = (
+        tables["expense_reports"]
+        .where("employee_id IS NOT NULL")
+        .groupBy("expense_id")
+        .agg(F.min_by("employee_id", "report_id").alias("employee_id"))
+    )
+    live = tables["expenses"].where("is_deleted_flag IS NOT TRUE")
+    return _with_folded_kind(live).join(claimants, "expense_id")
+
+
 def multiple_claims(spark: SparkSession, source: Source) -> DataFrame:
     """Find expenses claimed by several reports, and how much was paid beyond their value."""
     tables = open_tables(spark, source)
@@ -63,22 +75,11 @@ def double_entered_expenses(spark: SparkSession, source: Source, hours: int = 72
     """Find purchases that one claimant seems to have entered twice under different ids.
 
     An expense is listed if the claimant's previous live one of the same amount, category and
-    currency is at most ``hours`` older. The claimant is the employee on its first report.
+    currency is at most ``hours`` older.
     """
-    tables = open_tables(spark, source)
-    claimants = (
-        tables["expense_reports"]
-        .where("employee_id IS NOT NULL")
-        .groupBy("expense_id")
-        .agg(F.min_by("employee_id", "report_id").alias("employee_id"))
-    )
     alike = ["employee_id", "expense_amount", "category", "currency"]
     order = ["transaction_date", "expense_id"]
-    purchases = (
-        _with_folded_kind(tables["expenses"].where("is_deleted_flag IS NOT TRUE"))
-        .join(claimants, "expense_id")
-        .select(*alike, *order)
-    )
+    purchases = _claimed_purchases(open_tables(spark, source)).select(*alike, *order)
     gap = F.col("transaction_date") - F.col("earlier.transaction_date")
     return (
         scan_groups(purchases, alike, order, earlier=previous(F.struct(*order)))
@@ -92,6 +93,24 @@ def double_entered_expenses(spark: SparkSession, source: Source, hours: int = 72
     )
 
 
+def split_purchases(spark: SparkSession, source: Source, limit: int = 500) -> DataFrame:
+    """Find purchases that may have been split to stay under an approval ``limit`` in dollars.
+
+    Lists each claimant, day and category whose expenses under the limit add up to more than it.
+    """
+    return (
+        priced(_claimed_purchases(open_tables(spark, source)))
+        .where((F.col("amount_usd") > 0) & (F.col("amount_usd") <= limit))
+        .groupBy("employee_id", day_of("transaction_date").alias("day"), "category")
+        .agg(
+            F.count("*").alias("expenses"),
+            total("amount_usd", DOLLAR_TOTAL).alias("amount_usd"),
+            F.min("expense_id").alias("first_expense_id"),
+        )
+        .where(F.col("amount_usd") > limit)
+    )
+
+
 def reimbursement_variance(spark: SparkSession, source: Source) -> DataFrame:
     """Find approved claims whose reimbursement differs from the expense's dollars, to the cent."""
     tables = open_tables(spark, source)

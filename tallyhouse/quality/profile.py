@@ -10,7 +10,9 @@ from tallyhouse.model import Field, Kind
 from tallyhouse.operators.conform import fit_by_position
 from tallyhouse.operators.constraints import row_counts
 from tallyhouse.operators.joins import lookup, union_all
+from tallyhouse.operators.similarity import one_edit_apart
 from tallyhouse.sources import Source, open_tables
+from tallyhouse.sources.folders import materialize
 from tallyhouse.sources.tables import EXPENSE_TABLES, SCHEMAS
 
 # 2^13 registers give a standard error of about 1%.
@@ -36,6 +38,20 @@ def category_spellings(spark: SparkSession, source: Source) -> DataFrame:
     return lookup(spellings, labels, "folded").drop("folded")
 
 
+def match_misspelt_categories(spark: SparkSession, source: Source, ratio: int = 10) -> DataFrame:
+    """Pair each category with those one typing error away and ``ratio`` times as much in use."""
+    uses = materialize(
+        open_tables(spark, source)["expenses"]
+        .groupBy(fold("expense_category").alias("category"))
+        .agg(F.count("*").alias("expenses"))
+    )
+    common = uses.where(F.col("expenses") >= ratio).toDF("likely_category", "likely_expenses")
+    near = one_edit_apart(uses.select("category"), common.select("likely_category"))
+    return lookup(lookup(near, uses, "category"), common, "likely_category").where(
+        F.col("likely_expenses") >= F.col("expenses") * ratio
+    )
+
+
 def attendee_count_types(spark: SparkSession, source: Source) -> DataFrame:
     """Show what would be left of each attendee count if the column had another numeric type."""
     kinds = (Kind.BIT, Kind.TINYINT, Kind.SMALLINT, Kind.MONEY)

@@ -10,6 +10,8 @@ SETTINGS = {
     # Adaptive execution is what splits the hot keys of a join across tasks.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Beyond 2000 shuffle partitions Spark would average their sizes and so overlook the hot ones.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Recording the Python call site of every column operation makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -31,6 +31,7 @@ from tallyhouse.sources.folders import (
 from tallyhouse.sources.tables import Source, Tables, open_tables
 
 UPSERTS_BETWEEN_REWRITES = 16
+APPENDS_PER_MERGE = 16
 
 
 @dataclass(frozen=True)
@@ -39,6 +40,7 @@ class TableFiles:
 
     types: dict[str, str]
     folders: list[str]
+    appends: int = 0
     patch: str | None = None
     key: list[str] | None = None
     upserts: int = 0
@@ -145,12 +147,25 @@ class Draft(Mapping[str, DataFrame]):
         self._start(name, write)
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows without rewriting the stored ones."""
+        """Add rows without rewriting the table.
+
+        Every so often the last few additions are merged into one folder, and those likewise, so
+        that a table which grows every minute still has few folders.
+        """
 
         def write(old: TableFiles | None) -> TableFiles:
             old = self._files_to_extend(name, old, rows)
-            new = self._write(name, rows)
-            return replace(old, folders=old.folders + new.folders) if old else new
+            if old is None:
+                return self._write(name, rows)
+            kept, turn = len(old.folders), old.appends + 1
+            while turn % APPENDS_PER_MERGE == 0:
+                kept, turn = kept - (APPENDS_PER_MERGE - 1), turn // APPENDS_PER_MERGE
+            added = rows
+            if recent := old.folders[kept:]:
+                earlier = self._store.read_files(name, TableFiles(old.types, recent))
+                added = earlier.unionByName(rows)
+            folders = old.folders[:kept] + self._write(name, added).folders
+            return replace(old, folders=folders, appends=old.appends + 1)
 
         self._start(name, write)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.changes import feed
-from tallyhouse.changes.ledger import append_unseen
+from tallyhouse.changes.ledger import around, unseen
 from tallyhouse.sources import Draft, Store, Tables
 from tallyhouse.sources.folders import materialize
 from tallyhouse.streaming.increments import follow
@@ -19,8 +19,10 @@ def ingest_expense_feed(
 
     def apply(increment: DataFrame, draft: Draft) -> None:
         records = materialize(feed.convert_records(increment.distinct()))
-        append_unseen(draft, TYPED_RECORDS, feed.valid(records).drop("batch_id"), ["feed_id"])
         feed.quarantine_invalid(draft, records)
+        typed = feed.valid(records).drop("batch_id")
+        nearby = around(store, TYPED_RECORDS, typed, "feed_id")
+        draft.append(TYPED_RECORDS, unseen(typed, nearby, TYPED_RECORDS, ["feed_id"]))
 
     return follow(streams["expense_feed"], store, "ingest_expense_feed", apply, interval)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.changes.ledger import stored_rows
+from tallyhouse.changes.ledger import around, stored_rows
 from tallyhouse.expenses.claims import priced
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.sources import Draft, Store, Tables
@@ -32,7 +32,8 @@ def match_claims(
         if WAITING_REPORTS in store:
             open_reports = open_reports.unionByName(store[WAITING_REPORTS])
         claimed = open_reports.select("expense_id").distinct()
-        arrived = stored_rows(draft, ARRIVED_EXPENSES, claimed, ["expense_id"])
+        nearby = around(draft, ARRIVED_EXPENSES, open_reports, "expense_id")
+        arrived = stored_rows(nearby, ARRIVED_EXPENSES, claimed, ["expense_id"])
         joined = materialize(lookup(open_reports, arrived, "expense_id", "left"))
 
         bought = F.col("transaction_date")

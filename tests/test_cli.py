@@ -7,8 +7,8 @@ from tallyhouse.catalog import batch_jobs, stream_jobs
 from tallyhouse.cli import build_parser, main
 from tallyhouse.sources import Store
 from tests.company import COMPANY, change
+from tests.lines import EXPENSE_LINES
 from tests.support import arrow_table, assert_rows, values, write_tables
-from tests.test_load import EXPENSE_LINES
 
 
 @pytest.fixture

@@ -12,22 +12,9 @@ from tallyhouse.quality.audits import audit_declared_constraints
 from tallyhouse.quality.raw_values import stamp_report_dates
 from tallyhouse.sources import Store
 from tests.company import COMPANY, employee
-from tests.lines import line, numbered
+from tests.lines import EXPENSE_LINES, line, numbered
 from tests.support import assert_rows, tables_of, values
 
-APPROVED = {"employee_id": 1, "approve_by": "Kim", "employee_amount_reimbursement": "2.505"}
-EXPENSE_LINES = numbered(
-    line("report", **APPROVED, creation_date="now-3", report_id="ignored"),
-    line("report", employee_id=2),
-    line("employee", employee_id="01", cost_center="x"),
-    line("employee", employee_id=" 1", cost_center=10),
-    line("employee", employee_id="001", cost_center=20),
-    line("employee", employee_id=2, last_name=None),
-    line("report", **APPROVED),
-    line("expense") | {"table_name": "expenses"},
-    line("expense") | {"literals": []},
-)
-
 
 @pytest.fixture(scope="module")
 def source(spark):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import ConcurrentChange
 from tallyhouse.sources import Store, folders
 from tallyhouse.sources.tables import literal_table
-from tests.support import assert_rows
+from tests.support import assert_rows, values
 
 JANUARY, FEBRUARY, MARCH = (date(2024, month, 1) for month in (1, 2, 3))
 
@@ -65,6 +65,17 @@ def test_appending_keeps_the_stored_files(store, pairs):
     assert_rows(store["items"], [(1, "base"), (2, "base"), (3, "new"), (3, "new")])
 
 
+def test_many_appends_leave_few_folders(store, pairs, monkeypatch):
+    monkeypatch.setattr("tallyhouse.sources.store.APPENDS_PER_MERGE", 2)
+    folder_counts = []
+    for key in range(3, 8):
+        with store.change() as draft:
+            draft.append("items", pairs((key, "new")))
+        folder_counts.append(len(store.files["items"].folders))
+    assert folder_counts == [2, 2, 3, 2, 3]
+    assert values(store["items"], "key") == list(range(1, 8))
+
+
 def test_rows_of_another_shape_are_refused(store, pairs):
     with pytest.raises(ValueError, match="columns"), store.change() as draft:
         draft.append("items", pairs((3, "new")).withColumn("key", F.lit("three")))
