@@ -23,9 +23,8 @@ def _periods(tables: Tables, kind: str) -> DataFrame:
         tables["student_consents"]
         .where(F.col("consent_kind") == kind)
         .where("end_date IS NULL OR end_date >= start_date")
-        .selectExpr(
-            "student_id", "type_id", "start_date", f"nvl(unix_date(end_date), {_NEVER}) last_day"
-        )
+        .withColumn("last_day", F.coalesce(F.unix_date("end_date"), F.lit(_NEVER)))
+        .select("student_id", "type_id", "start_date", "last_day")
     )
 
 

@@ -20,7 +20,7 @@ def _accounts(tables: Tables) -> DataFrame:
         .groupBy("student_id", fold("camp_year").alias("camp_year"))
         .agg(
             F.expr(f"bool_or(payment_status_id = {PAID}) AS paid"),
-            F.expr(f"min(payment_due_date) FILTER (WHERE payment_status_id = {NOT_PAID}) due_date"),
+            F.expr(f"min(IF(payment_status_id = {NOT_PAID}, payment_due_date, NULL)) AS due_date"),
         )
     )
 

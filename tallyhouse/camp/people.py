@@ -30,12 +30,12 @@ def holds_role(*roles: int) -> str:
 def role_subtype_mismatches(spark: SparkSession, source: Source) -> DataFrame:
     """Find users whose roles disagree with their student, parent or staff record."""
     tests = ", ".join(
-        f"'{subtype}', {has_record}, {holds_role(*roles)}"
+        f"('{subtype}' AS subtype, {has_record} AS has_record, {holds_role(*roles)} AS has_role)"
         for subtype, (has_record, roles) in SUBTYPES.items()
     )
     return (
         open_tables(spark, source)["camp_users"]
-        .selectExpr("user_id", f"stack({len(SUBTYPES)}, {tests}) (subtype, has_record, has_role)")
+        .selectExpr("user_id", f"inline(array({tests}))")
         .where("has_record != has_role")
         .selectExpr(
             "user_id",

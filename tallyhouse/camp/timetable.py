@@ -90,11 +90,12 @@ def _weekly_use(tables: Tables, resource: str) -> DataFrame:
             F.max("end_time").alias("end_time"),
         )
         .withColumn("covered", covered_until([resource, "class_date"], "start_time", "end_time"))
+        .withColumn("added_time", F.expr("greatest(end_time - greatest(start_time, covered), 0)"))
         .groupBy(resource, "week")
         .agg(
             F.sum("sessions").alias("sessions"),
             F.sum("booked").alias("booked_seconds"),
-            F.expr("sum(greatest(end_time - greatest(start_time, covered), 0)) occupied_seconds"),
+            F.sum("added_time").alias("occupied_seconds"),
         )
     )
     visitors = (

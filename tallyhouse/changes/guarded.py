@@ -20,6 +20,7 @@ from tallyhouse.operators.constraints import (
     declared_keys,
     enforce,
 )
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.sources import Draft
 from tallyhouse.sources.folders import materialize
@@ -48,10 +49,19 @@ def insert_rows(
     own_rules = declared_checks(table) + declared_foreign_keys(model, table)
     enforce(ChainMap({name: inserted}, draft), own_rules)
     draft.append(name, inserted)
-    enforce(draft, declared_keys(table))
+    for key_rule in declared_keys(table):
+        exact = [column for column in key_rule.columns if not table[column].is_text]
+        enforce({name: _sharing(draft[name], inserted, exact)}, [key_rule])
     return inserted
 
 
+def _sharing(rows: DataFrame, others: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows that agree with one of the others in all of the columns."""
+    if not columns:
+        return rows
+    return lookup(rows, others.select(columns).distinct(), columns, "left_semi", nulls_match=True)
+
+
 def update_rows(
     draft: Draft, model: Model, name: str, where: Column, assignments: Mapping[str, Column]
 ) -> None:

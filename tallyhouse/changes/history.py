@@ -51,7 +51,7 @@ def spend_by_cost_center_as_of(spark: SparkSession, source: Source) -> DataFrame
     forward. Joining them instead would pair every report of a busy employee with every move.
     """
     tables = open_tables(spark, source)
-    moves = _moves(tables).selectExpr("employee_id", "valid_from AS time", "cost_center moved_to")
+    moves = _moves(tables).withColumnsRenamed({"valid_from": "time", "cost_center": "moved_to"})
     reports = approved_claims(tables["expense_reports"]).selectExpr(
         "employee_id", "creation_date AS time", "report_id", "reimbursement"
     )

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.changes.feed import convert_records, upsert_corrections, winning_corrections
 from tallyhouse.changes.ledger import stored_rows
+from tallyhouse.expenses.claims import categorised
 from tallyhouse.functions.clock import day_of
 from tallyhouse.functions.money import total
-from tallyhouse.functions.text import fold
 from tallyhouse.operators.joins import union_all
 from tallyhouse.session import spread
 from tallyhouse.sources import Source, Store, open_store
@@ -17,11 +17,8 @@ TOTALS = "category_totals"
 
 
 def _entries(expenses: DataFrame, sign: int) -> DataFrame:
-    return expenses.select(
-        fold("expense_category").alias("category"),
-        fold("expense_currency").alias("currency"),
-        F.lit(sign).alias("expenses"),
-        (F.col("expense_amount") * sign).alias("amount"),
+    return categorised(expenses).selectExpr(
+        "category", "currency", f"{sign} AS expenses", f"{sign} * expense_amount AS amount"
     )
 
 

@@ -87,14 +87,17 @@ def approver_in_chain(spark: SparkSession, source: Source) -> DataFrame:
     Each distinct pair of claimant and approver name is answered once.
     """
     tables = open_tables(spark, source)
-    links = tables["employees"].select("employee_id", "manager_id", fold(full_name()))
-    links = links.toDF("node", "parent", "label")
-    approvals = _approvals(tables).selectExpr("report_id", "employee_id node", "approver label")
-    pairs = lookup(approvals.drop("report_id").distinct(), links.toDF("node", "_", "own"), "node")
-    pairs = materialize(pairs.selectExpr("node", "label", "label = own AS is_own_name"))
+    links = (
+        tables["employees"]
+        .select("employee_id", "manager_id", fold(full_name()))
+        .toDF("node", "parent", "label")
+    )
+    approvals = _approvals(tables).withColumnsRenamed({"employee_id": "node", "approver": "label"})
+    own_names = links.selectExpr("node", "label AS own_name")
+    pairs = materialize(lookup(approvals.select("node", "label").distinct(), own_names, "node"))
 
     managers = nearest_labelled_ancestor(links, pairs.select("node", "label"))
-    verdict = {"in_chain": "ancestor IS NOT NULL", "self": "is_own_name"}
+    verdict = {"in_chain": "ancestor IS NOT NULL", "self": "label = own_name"}
     verdicts = pairs.join(managers, ["node", "label"], "left")
     return lookup(approvals, verdicts, ["node", "label"]).select(
         "report_id",

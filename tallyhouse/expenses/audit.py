@@ -5,11 +5,10 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.expenses.claims import approved_claims, claims, priced
+from tallyhouse.expenses.claims import approved_claims, categorised, claims, priced
 from tallyhouse.functions.clock import day_of, seconds_between
 from tallyhouse.functions.labels import all_labels, first_label
 from tallyhouse.functions.money import DOLLAR_TOTAL, TOTAL, total, total_or_zero
-from tallyhouse.functions.text import fold
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import previous, scan_groups
 from tallyhouse.operators.quantiles import exact_quantiles
@@ -31,12 +30,6 @@ VARIANCES = {
 }
 
 
-def _with_folded_kind(expenses: DataFrame) -> DataFrame:
-    return expenses.withColumns(
-        {"category": fold("expense_category"), "currency": fold("expense_currency")}
-    )
-
-
 def _claimed_purchases(tables: Tables) -> DataFrame:
     """The live expenses with their claimant: the employee on the first report that names one."""
     claimants = (
@@ -46,7 +39,7 @@ def _claimed_purchases(tables: Tables) -> DataFrame:
         .agg(F.min_by("employee_id", "report_id").alias("employee_id"))
     )
     live = tables["expenses"].where("is_deleted_flag IS NOT TRUE")
-    return _with_folded_kind(live).join(claimants, "expense_id")
+    return categorised(live).join(claimants, "expense_id")
 
 
 def multiple_claims(spark: SparkSession, source: Source) -> DataFrame:
@@ -147,7 +140,7 @@ def amount_outliers(
 
     Far means more than ``spreads`` interquartile ranges above the exact upper quartile.
     """
-    expenses = _with_folded_kind(open_tables(spark, source)["expenses"])
+    expenses = categorised(open_tables(spark, source)["expenses"])
     group = ["category", "currency"]
     quartiles = exact_quantiles(
         expenses, group, "expense_amount", q1=Fraction(1, 4), q3=Fraction(3, 4)

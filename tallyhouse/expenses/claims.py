@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.money import in_dollars
+from tallyhouse.functions.text import fold
 from tallyhouse.sources import Tables
 
 
@@ -21,6 +22,13 @@ def priced(expenses: DataFrame) -> DataFrame:
     return expenses.withColumn("amount_usd", in_dollars())
 
 
+def categorised(expenses: DataFrame) -> DataFrame:
+    """Expenses with their ``category`` and ``currency`` in the form in which they are compared."""
+    return expenses.withColumns(
+        {"category": fold("expense_category"), "currency": fold("expense_currency")}
+    )
+
+
 def cost_centers(tables: Tables) -> DataFrame:
     return tables["employees"].select("employee_id", "cost_center")
 

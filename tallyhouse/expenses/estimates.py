@@ -5,18 +5,18 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.expenses.claims import categorised
 from tallyhouse.functions.clock import month_of
 from tallyhouse.functions.money import in_dollars
+from tallyhouse.functions.sketches import (
+    DISTINCT_SKETCH_BITS,
+    FREQUENCY_COUNTERS,
+    QUANTILE_ACCURACY,
+)
 from tallyhouse.functions.text import fold
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources import Source, open_tables
 
-# 2^13 registers give a standard error of about 1%.
-DISTINCT_SKETCH_BITS = 13
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 1000
-# With this many counters a frequency is off by at most 0.04% of all rows.
-FREQUENCY_COUNTERS = 10_000
 # The tasks' frequency sketches are first merged in this many groups, so no task merges them all.
 MERGE_GROUPS = 256
 
@@ -28,9 +28,8 @@ def approx_distinct_claimants(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     reports = tables["expense_reports"].where("employee_id IS NOT NULL")
-    categories = tables["expenses"].select("expense_id", fold("expense_category").alias("category"))
     return (
-        lookup(reports, categories, "expense_id")
+        lookup(reports, categorised(tables["expenses"]), "expense_id")
         .groupBy("category", month_of("creation_date").alias("month"))
         .agg(
             F.count("*").alias("reports"),
@@ -50,8 +49,8 @@ def approx_amount_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     dollars = in_dollars().cast("double")
     quantiles = F.percentile_approx(dollars, [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return (
-        open_tables(spark, source)["expenses"]
-        .groupBy(fold("expense_category").alias("category"))
+        categorised(open_tables(spark, source)["expenses"])
+        .groupBy("category")
         .agg(F.count("*").alias("expenses"), quantiles.alias("q"))
         .selectExpr("category", "expenses", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99")
     )
@@ -70,12 +69,15 @@ def approx_frequent_purposes(
         open_tables(spark, source)["expense_reports"]
         .select(fold("report_purpose").alias("purpose"))
         .groupBy(F.spark_partition_id() % MERGE_GROUPS)
-        .agg(F.expr(f"approx_top_k_accumulate(purpose, {counters}) sketch"), F.expr("count(*) n"))
+        .agg(
+            F.expr(f"approx_top_k_accumulate(purpose, {counters}) AS sketch"),
+            F.count("*").alias("n"),
+        )
     )
     return (
         # Under a constant key an empty table has no group, where it would have an invalid sketch.
         sketches.groupBy(F.lit("all"))
-        .agg(F.expr(f"approx_top_k_combine(sketch, {counters}) sketch"), F.expr("sum(n) n"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.sum("n").alias("n"))
         .selectExpr("n", f"inline(approx_top_k_estimate(sketch, {ceil(2 / cut)}))")
         .where(F.col("count") >= F.col("n") * cut)
         .selectExpr("item AS purpose", "count AS reports")

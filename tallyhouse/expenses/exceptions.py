@@ -30,16 +30,20 @@ def recorded_exceptions(tables: Tables) -> DataFrame:
     )
 
 
-def detect_claim_exceptions(spark: SparkSession, source: Source) -> DataFrame:
-    """List each claim with every policy rule it breaks, and whether any exception is on record."""
-    tables = open_tables(spark, source)
+def claims_in_context(tables: Tables, how: str = "inner") -> DataFrame:
+    """Reports with all that ``POLICY`` looks at. A left join keeps those without an expense."""
     expenses = (
         priced(tables["expenses"])
         .withColumn("has_rate", has_rate())
         .join(recorded_exceptions(tables), "expense_id", "left")
     )
     reports = lookup(tables["expense_reports"], budgets(tables), "employee_id", "left")
-    return lookup(reports, expenses, "expense_id").select(
+    return lookup(reports, expenses, "expense_id", how)
+
+
+def detect_claim_exceptions(spark: SparkSession, source: Source) -> DataFrame:
+    """List each claim with every policy rule it breaks, and whether any exception is on record."""
+    return claims_in_context(open_tables(spark, source)).select(
         "report_id",
         F.explode(all_labels(POLICY)).alias("rule"),
         "expense_id",
@@ -52,9 +56,8 @@ def reconcile_exception_counts(spark: SparkSession, source: Source) -> DataFrame
     tables = open_tables(spark, source)
     return (
         lookup(tables["expense_reports"], recorded_exceptions(tables), "expense_id", "left")
-        .selectExpr(
-            "report_id", "expense_id", "exception_count AS stated", "zeroifnull(recorded) recorded"
-        )
+        .selectExpr("report_id", "expense_id", "exception_count AS stated", "recorded")
+        .fillna(0, ["recorded"])
         .where("stated IS DISTINCT FROM recorded")
     )
 

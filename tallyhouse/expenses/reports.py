@@ -14,6 +14,7 @@ from tallyhouse.functions.text import fold, full_name
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources import Source, open_tables
 
+# The reporting period, and the employee id of the central travel desk, as default parameters.
 PERIOD_START = datetime(2023, 4, 1)
 PERIOD_END = datetime(2024, 9, 30)
 TRAVEL_DESK = 7

@@ -5,7 +5,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.expenses.claims import approved_claims, budgets, claims, cost_centers, priced
+from tallyhouse.expenses.claims import (
+    approved_claims,
+    budgets,
+    categorised,
+    claims,
+    cost_centers,
+    priced,
+)
 from tallyhouse.functions.clock import moment, month_of
 from tallyhouse.functions.labels import first_label
 from tallyhouse.functions.money import (
@@ -16,7 +23,6 @@ from tallyhouse.functions.money import (
     total,
     total_or_zero,
 )
-from tallyhouse.functions.text import fold
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.sources import Source, Tables, open_tables
 
@@ -27,7 +33,7 @@ def spend_rollup(spark: SparkSession, source: Source) -> DataFrame:
     The subtotals are taken from the finest totals, so the reports are aggregated only once.
     """
     tables = open_tables(spark, source)
-    expenses = priced(tables["expenses"]).withColumn("category", fold("expense_category"))
+    expenses = priced(categorised(tables["expenses"]))
     approved = lookup(approved_claims(tables["expense_reports"]), expenses, "expense_id")
     sums = (
         total("amount_usd", DOLLAR_TOTAL).alias("amount_usd"),
@@ -136,9 +142,8 @@ def top_spenders(spark: SparkSession, source: Source, places: int = 5) -> DataFr
 def currency_exposure(spark: SparkSession, source: Source) -> DataFrame:
     """Show per month and currency how much is converted and how much passes at par."""
     return (
-        open_tables(spark, source)["expenses"]
-        .withColumns({"month": month_of("transaction_date"), "currency": fold("expense_currency")})
-        .groupBy("month", "currency")
+        categorised(open_tables(spark, source)["expenses"])
+        .groupBy(month_of("transaction_date").alias("month"), "currency")
         .agg(F.count("*").alias("expenses"), total("expense_amount").alias("amount"))
         .withColumn("amount_usd", in_dollars("amount", "currency").cast(DOLLAR_TOTAL))
         .withColumn("has_rate", has_rate("currency"))

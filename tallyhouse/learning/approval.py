@@ -8,12 +8,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.expenses.claims import budgets, priced
-from tallyhouse.expenses.exceptions import POLICY, recorded_exceptions
+from tallyhouse.expenses.exceptions import POLICY, claims_in_context
 from tallyhouse.functions.clock import moment
-from tallyhouse.functions.money import has_rate
 from tallyhouse.learning.saving import CUTOFF, save_model
-from tallyhouse.operators.joins import lookup
 from tallyhouse.sources import Source, Tables, open_store
 from tallyhouse.sources.folders import materialize
 
@@ -64,13 +61,7 @@ def predict_report_approval(
 
 
 def _examples(tables: Tables) -> DataFrame:
-    expenses = (
-        priced(tables["expenses"])
-        .withColumn("has_rate", has_rate())
-        .join(recorded_exceptions(tables), "expense_id", "left")
-    )
-    reports = lookup(tables["expense_reports"], budgets(tables), "employee_id", "left")
-    return lookup(reports, expenses, "expense_id", "left").selectExpr(
+    return claims_in_context(tables, "left").selectExpr(
         "report_id",
         "creation_date",
         "double(approve_date IS NOT NULL) AS label",

@@ -8,9 +8,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.expenses.claims import priced
+from tallyhouse.expenses.claims import categorised, priced
 from tallyhouse.functions.clock import moment
-from tallyhouse.functions.text import fold
 from tallyhouse.learning.saving import CUTOFF, save_model
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.sources import Source, open_store
@@ -40,8 +39,7 @@ def suggest_missing_category(
     store = open_store(spark, source, target)
     is_training = (F.col("category") != "") & (F.col("transaction_date") < moment(cutoff))
     expenses = (
-        priced(store["expenses"])
-        .withColumn("category", fold("expense_category"))
+        priced(categorised(store["expenses"]))
         .withColumn("is_training", is_training)
         .select("expense_id", "category", "is_training", "amount_usd", "attendees_count")
     )

@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import fold
+from tallyhouse.expenses.claims import categorised
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources import Source, Tables, open_store
 from tallyhouse.sources.folders import materialize
@@ -61,7 +61,6 @@ def segment_employees(
 
 def _category_usage(tables: Tables) -> DataFrame:
     """The ``count`` of each known employee's reports per category."""
-    categories = tables["expenses"].select("expense_id", fold("expense_category").alias("category"))
-    claimed = lookup(tables["expense_reports"], categories, "expense_id")
+    claimed = lookup(tables["expense_reports"], categorised(tables["expenses"]), "expense_id")
     usage = claimed.groupBy("employee_id", "category").count()
     return lookup(usage, tables["employees"], "employee_id", "left_semi")

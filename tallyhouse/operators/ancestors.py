@@ -24,13 +24,10 @@ def nearest_labelled_ancestor(links: DataFrame, questions: DataFrame) -> DataFra
     itself has the label. A chain that loops is followed until it would meet a node twice.
     """
     tree = _number_depth_first(links)
-    events = union_all(
-        [
-            tree.selectExpr("root", "label", "node", "position", f"{_OPEN} AS event", "depth"),
-            tree.selectExpr("root", "label", "node", "position + size position", f"{_CLOSE} event"),
-            _probes(tree, questions),
-        ]
-    )
+    holders = tree.select("root", "label", "node", "depth", "position", "size")
+    opens = holders.withColumn("event", F.lit(_OPEN))
+    closes = holders.withColumns({"event": F.lit(_CLOSE), "position": F.expr("position + size")})
+    events = union_all([opens, closes, _probes(tree, questions)]).drop("size")
     change = F.expr(f"CASE event WHEN {_OPEN} THEN 1 WHEN {_CLOSE} THEN -1 ELSE 0 END")
     order = ["position", "event", "node"]
     nested = scan_groups(events, ["root", "label"], order, nesting=running_sum(change))
@@ -42,7 +39,10 @@ def nearest_labelled_ancestor(links: DataFrame, questions: DataFrame) -> DataFra
         .where(f"event != {_OPEN} AND innermost.node != node")
         .withColumn("distance", F.expr("depth - innermost.depth"))
         .groupBy("node", "label")
-        .agg(F.expr("min_by(innermost.node, distance) ancestor"), F.expr("min(distance) distance"))
+        .agg(
+            F.min_by("innermost.node", "distance").alias("ancestor"),
+            F.min("distance").alias("distance"),
+        )
     )
 
 

@@ -134,8 +134,8 @@ def count_outcomes(rows: DataFrame, checks: Iterable[Check]) -> DataFrame:
 
 def repeated_keys(rows: DataFrame, columns: Sequence[str], *aggregates: Column) -> DataFrame:
     """The key values held by several rows, with their ``copies`` and any further aggregates."""
-    counted = rows.groupBy(*_comparable(rows, columns)).agg(F.expr("count(*) copies"), *aggregates)
-    return counted.where("copies > 1")
+    keys = rows.groupBy(_comparable(rows, columns))
+    return keys.agg(F.count("*").alias("copies"), *aggregates).where("copies > 1")
 
 
 def flag_repeats(
@@ -207,7 +207,7 @@ def audit(tables: Tables, rules: Iterable[Rule]) -> DataFrame:
 def _count_key_violations(tables: Tables, rule: Unique | ForeignKey) -> DataFrame:
     rows = tables[rule.table]
     if isinstance(rule, Unique):
-        return repeated_keys(rows, rule.columns).selectExpr("zeroifnull(sum(copies)) violations")
+        return repeated_keys(rows, rule.columns).selectExpr("zeroifnull(sum(copies)) AS violations")
     missing = orphans(rows.groupBy(rule.column).count(), rule.column, rule.parents.keys(tables))
     return missing.selectExpr("zeroifnull(sum(count)) AS violations")
 
@@ -222,7 +222,8 @@ def enforce(tables: Tables, rules: Sequence[Rule]) -> None:
 
 def row_counts(tables: Tables, names: Collection[str]) -> DataFrame:
     """The ``row_count`` of each named table, 0 if it is empty. All are counted in one stage."""
-    ones = union_all(tables[name].selectExpr(f"'{name}' table_name", "1 AS n") for name in names)
+    rows = union_all(tables[name].select(F.lit(name).alias("table_name")) for name in names)
+    ones = rows.withColumn("n", F.lit(1))
     zeros = literal_table(ones.sparkSession, [(name, 0) for name in names], "name string, n int")
     return ones.union(zeros).groupBy("table_name").agg(F.sum("n").alias("row_count"))
 

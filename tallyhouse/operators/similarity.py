@@ -30,7 +30,8 @@ def one_edit_apart(left: DataFrame, right: DataFrame) -> DataFrame:
 def _patterns(texts: DataFrame, others: DataFrame, id_column: str) -> DataFrame:
     """The hashed one-hole patterns of the texts whose length is within one of another's."""
     [text], [other] = texts.columns, others.columns
-    lengths = others.selectExpr(f"explode(sequence(length({other}) - 1, length({other}) + 1)) size")
+    near_lengths = F.sequence(F.length(other) - 1, F.length(other) + 1)
+    lengths = others.select(F.explode(near_lengths).alias("size"))
     comparable = lookup(texts.withColumn("size", F.length(text)), lengths.distinct(), "size")
     return (
         comparable.selectExpr(text, "explode(sequence(0, 2 * size)) AS hole")

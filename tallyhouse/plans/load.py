@@ -57,13 +57,10 @@ def load_tables(
 
 def _reconcile(draft: Draft, model: Model, names: Sequence[str]) -> DataFrame:
     """Count what was written, and raise unless every line is in its table or the quarantine."""
-    outcomes = union_all(
-        [
-            lines_of(draft["load_rows"], model, *names).selectExpr("table_name", "'given' reason"),
-            lines_of(draft[quarantine_of(model)], model, *names).select("table_name", "reason"),
-            *[draft[name].selectExpr(f"'{name}' table_name", "'loaded' reason") for name in names],
-        ]
-    )
+    given = lines_of(draft["load_rows"], model, *names).withColumn("reason", F.lit("given"))
+    quarantined = lines_of(draft[quarantine_of(model)], model, *names)
+    loaded = union_all(draft[name].select(F.lit(name).alias("table_name")) for name in names)
+    outcomes = union_all([given, quarantined, loaded.withColumn("reason", F.lit("loaded"))])
     counts = {name: Counter() for name in names}
     for name, outcome, count in outcomes.groupBy("table_name", "reason").count().collect():
         counts[name][outcome] = count

@@ -24,6 +24,8 @@ from tallyhouse.sources.folders import materialize
 
 Verdicts = Mapping[str, DataFrame]
 
+_FAILS = "_fails"
+
 
 def judge_lines(
     lines: DataFrame,
@@ -50,11 +52,12 @@ def judge_lines(
     def judge(table: Table) -> DataFrame:
         rows = _typed_lines(converted, table)
         for field in table.foreign_keys:
-            rows = _refuse(flag_orphans(rows, field.name, parent_keys(field.parent), "orphan"))
+            flagged = flag_orphans(rows, field.name, parent_keys(field.parent), _FAILS)
+            rows = _refuse(flagged, "orphan")
         keys = {"duplicate_key": table.supplied_key, "duplicate_slot": table.unique}
         for reason, key in keys.items():
             if key:
-                rows = _refuse(flag_repeats(rows, key, "line_id", "reason IS NULL", reason))
+                rows = _refuse(flag_repeats(rows, key, "line_id", "reason IS NULL", _FAILS), reason)
         return materialize(rows)
 
     verdicts = {}
@@ -78,11 +81,10 @@ def _typed_lines(converted: DataFrame, table: Table) -> DataFrame:
     return own.selectExpr("line_id", "reason", *columns)
 
 
-def _refuse(flagged: DataFrame) -> DataFrame:
-    """Turn the flag in the last column into a reason of that name, unless there is one already."""
-    flag = flagged.columns[-1]
-    reason = F.expr(f"coalesce(reason, IF({flag}, '{flag}', NULL))")
-    return flagged.withColumn("reason", reason).drop(flag)
+def _refuse(flagged: DataFrame, reason: str) -> DataFrame:
+    """Give the lines that fail a test its reason, unless an earlier test has given them one."""
+    first_reason = F.coalesce("reason", F.when(F.col(_FAILS), reason))
+    return flagged.withColumn("reason", first_reason).drop(_FAILS)
 
 
 def accepted(verdict: DataFrame) -> DataFrame:
@@ -92,9 +94,9 @@ def accepted(verdict: DataFrame) -> DataFrame:
 def refusals(verdicts: Verdicts) -> DataFrame:
     """The ``line_id``, ``table_name`` and ``reason`` of every refused line."""
     return union_all(
-        verdict.where("reason IS NOT NULL").selectExpr("line_id", f"'{name}' table_name", "reason")
+        verdict.select("line_id", F.lit(name).alias("table_name"), "reason")
         for name, verdict in verdicts.items()
-    )
+    ).where("reason IS NOT NULL")
 
 
 def undeclared_lines(lines: DataFrame, models: Sequence[Model]) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.sketches import DISTINCT_SKETCH_BITS
 from tallyhouse.functions.text import fold
 from tallyhouse.model import Field, Kind
 from tallyhouse.operators.conform import fit_by_position
@@ -15,9 +16,6 @@ from tallyhouse.sources import Source, open_tables
 from tallyhouse.sources.folders import materialize
 from tallyhouse.sources.tables import EXPENSE_TABLES, SCHEMAS
 
-# 2^13 registers give a standard error of about 1%.
-SKETCH_BITS = 13
-
 
 def table_sizes(
     spark: SparkSession, source: Source, names: Sequence[str] = tuple(SCHEMAS)
@@ -84,11 +82,11 @@ def _column_profile(name: str, kind: str) -> str:
     value = f"lower(rtrim({name}))" if is_text else name
     longest = f"max(length(rtrim({name})))" if is_text else "int(NULL)"
     # Hashing lets one sketch take every type, and keeps it from skipping empty text.
-    sketch = f"hll_sketch_agg(IF({name} IS NULL, NULL, xxhash64({value})), {SKETCH_BITS})"
+    hashed = f"IF({name} IS NULL, NULL, xxhash64({value}))"
     return f"""struct(
         '{name}' AS column_name,
         count(*) AS row_count,
         count(*) - count({name}) AS null_count,
         {longest} AS max_length,
-        hll_sketch_estimate({sketch}) AS distinct_values
+        hll_sketch_estimate(hll_sketch_agg({hashed}, {DISTINCT_SKETCH_BITS})) AS distinct_values
     )"""

@@ -47,7 +47,7 @@ def raise_budget_alerts(
 
 def _charged_accounts(charges: DataFrame, store: Store) -> DataFrame:
     """The accounts with new charges, with the ``earliest`` of them, ``ceiling`` and ``budget``."""
-    entries = charges.selectExpr(*_ACCOUNT, "creation_date", "greatest(reimbursement, 0) ceiling")
+    entries = charges.withColumn("ceiling", F.expr("greatest(reimbursement, 0)"))
     if CEILINGS in store:
         accounts = charges.select(_ACCOUNT).distinct()
         entries = union_all([entries, stored_rows(store, CEILINGS, accounts, _ACCOUNT)])
