@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.changes.ledger import append_unseen
-from tallyhouse.functions.labels import all_labels, first_label
+from tallyhouse.functions.labels import first_label, with_each_label
 from tallyhouse.model.expense import EMPLOYEE
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources import Draft, Tables
@@ -50,8 +50,8 @@ def _value_faults(kind: str) -> dict[str, str]:
 
 def refusals(changes: DataFrame, kind: str) -> DataFrame:
     """The ``statement_id``, ``change_kind`` and each ``reason`` of refused inserts or updates."""
-    reason = F.explode(all_labels(_value_faults(kind))).alias("reason")
-    return of_kind(changes, kind).select("statement_id", "change_kind", reason).distinct()
+    faults = with_each_label(of_kind(changes, kind), "reason", _value_faults(kind))
+    return faults.select("statement_id", "change_kind", "reason").distinct()
 
 
 def permitted(changes: DataFrame, kind: str) -> DataFrame:

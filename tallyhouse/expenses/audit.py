@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.expenses.claims import approved_claims, categorised, claims, priced
 from tallyhouse.functions.clock import day_of, seconds_between
-from tallyhouse.functions.labels import all_labels, first_label
+from tallyhouse.functions.labels import first_label, with_each_label
 from tallyhouse.functions.money import DOLLAR_TOTAL, TOTAL, total, total_or_zero
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import previous, scan_groups
@@ -128,9 +128,8 @@ def approval_state_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     reports = lookup(tables["expense_reports"], tables["expenses"], "expense_id", "left")
     inactive = tables["employees"].where("NOT is_active_flag")
-    return lookup(reports, inactive, "employee_id", "left").select(
-        "report_id", F.explode(all_labels(CONFLICTS)).alias("conflict")
-    )
+    reports = lookup(reports, inactive, "employee_id", "left")
+    return with_each_label(reports, "conflict", CONFLICTS).select("report_id", "conflict")
 
 
 def amount_outliers(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.expenses.claims import budgets, priced
-from tallyhouse.functions.labels import all_labels
+from tallyhouse.functions.labels import with_each_label
 from tallyhouse.functions.money import DOLLAR_TOTAL, has_rate, total_or_zero
 from tallyhouse.functions.text import fold
 from tallyhouse.operators.joins import lookup
@@ -43,11 +43,9 @@ def claims_in_context(tables: Tables, how: str = "inner") -> DataFrame:
 
 def detect_claim_exceptions(spark: SparkSession, source: Source) -> DataFrame:
     """List each claim with every policy rule it breaks, and whether any exception is on record."""
-    return claims_in_context(open_tables(spark, source)).select(
-        "report_id",
-        F.explode(all_labels(POLICY)).alias("rule"),
-        "expense_id",
-        F.isnotnull("recorded").alias("on_record"),
+    breaches = with_each_label(claims_in_context(open_tables(spark, source)), "rule", POLICY)
+    return breaches.selectExpr(
+        "report_id", "rule", "expense_id", "recorded IS NOT NULL AS on_record"
     )
 
 

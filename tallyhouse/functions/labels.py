@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -15,6 +15,12 @@ def all_labels(conditions: Mapping[str, str]) -> Column:
     return F.array_compact(F.array(*_labels(conditions)))
 
 
+def with_each_label(rows: DataFrame, column: str, conditions: Mapping[str, str]) -> DataFrame:
+    """Each row once for every label whose condition holds, with that label in ``column``."""
+    labelled = rows.withColumn(column, F.explode(F.array(*_labels(conditions))))
+    return labelled.where(F.isnotnull(column))
+
+
 def first_label(conditions: Mapping[str, str], otherwise: str | None = None) -> Column:
     """The first label whose condition holds."""
     return F.coalesce(*_labels(conditions), F.lit(otherwise))

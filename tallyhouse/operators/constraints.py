@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import ConstraintViolation
-from tallyhouse.functions.labels import all_labels
+from tallyhouse.functions.labels import with_each_label
 from tallyhouse.functions.text import fold
 from tallyhouse.model import Kind, Model, Table
 from tallyhouse.operators.joins import lookup, union_all
@@ -117,9 +117,7 @@ def _comparable(rows: DataFrame, columns: Sequence[str]) -> list[Column]:
 
 def broken_checks(rows: DataFrame, checks: Iterable[Check]) -> DataFrame:
     """Each row once for every check it breaks, named in ``rule``. One scan, no shuffle."""
-    conditions = {check.name: check.broken_if for check in checks}
-    offending = rows.where(" OR ".join(f"({condition})" for condition in conditions.values()))
-    return offending.withColumn("rule", F.explode(all_labels(conditions)))
+    return with_each_label(rows, "rule", {check.name: check.broken_if for check in checks})
 
 
 def count_outcomes(rows: DataFrame, checks: Iterable[Check]) -> DataFrame:
