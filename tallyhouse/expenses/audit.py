@@ -13,6 +13,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import previous, scan_groups
 from tallyhouse.operators.quantiles import exact_quantiles
 from tallyhouse.sources import Source, Tables, open_tables
+from tallyhouse.sources.folders import materialize
 
 CONFLICTS = {
     "approver_without_date": "approve_by IS NOT NULL AND approve_date IS NULL",
@@ -145,7 +146,7 @@ def amount_outliers(
         expenses, group, "expense_amount", q1=Fraction(1, 4), q3=Fraction(3, 4)
     ).where(F.col("size") >= min_group_size)
     return (
-        lookup(expenses, quartiles, group)
+        lookup(expenses, materialize(quartiles), group)
         .where(F.col("expense_amount") > F.col("q3") + F.expr("q3 - q1") * spreads)
         .select("expense_id", "expense_amount", "q1", "q3")
     )

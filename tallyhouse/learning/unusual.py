@@ -47,7 +47,7 @@ def score_unusual_claims(spark: SparkSession, source: Source) -> DataFrame:
     ``claimant``, and the ``timing``, the days from purchase to report, for its category.
     """
     claims = materialize(_claims(open_tables(spark, source)))
-    compared = lookup(claims, _category_norms(claims), "category")
+    compared = lookup(claims, materialize(_category_norms(claims)), "category")
     compared = lookup(compared, _claimant_habits(claims), ["employee_id", "category"], "left")
     surprises = {f"{signal}_surprise": F.round(F.expr(nats), 4) for signal, nats in SIGNALS.items()}
     greatest = f"greatest({', '.join(surprises)})"

@@ -8,7 +8,7 @@ block border (a count, a sum, one neighbouring value) is passed on separately.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -103,17 +103,19 @@ def scan_groups(
     The order must have no ties within a group. Hot groups or not, the rows are shuffled once.
     """
     rows = materialize(rows)
-    block = _block_of_hot_rows(rows, group, order)
-    if block is None:
+    cuts = _sample_cuts(rows, group, order)
+    if not cuts:
         window = Window.partitionBy(*group).orderBy(*order)
         results = {name: scan.result(window, F.lit(None)) for name, scan in scans.items()}
         return rows.withColumns(results)
 
-    blocks = rows.withColumn(_BLOCK, block)
+    hot_groups = ", ".join(f"{each}L" for each in {cut.group_hash for cut in cuts})
+    is_hot = F.expr(f"xxhash64({', '.join(group)}) IN ({hot_groups})")
+    blocks = _with_blocks(rows, is_hot, [*group, *order], [cut.key for cut in cuts])
     across = Window.partitionBy(*group).orderBy(_BLOCK)
     # One row per block of a hot group: a few per task, however large the input is.
     carries = F.broadcast(
-        blocks.where(F.isnotnull(_BLOCK))
+        blocks.where(is_hot)
         .groupBy(_BLOCK, *group)
         .agg(*[scan.summary(F.struct(*order)).alias(name) for name, scan in scans.items()])
         .withColumns({name: scan.carry(F.col(name), across) for name, scan in scans.items()})
@@ -126,39 +128,38 @@ def scan_groups(
     )
 
 
-def _block_of_hot_rows(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str]
-) -> Column | None:
-    """A number that grows along the order of each hot group, and is null for all other groups.
-
-    It counts the cut points at or before the row. They are fixed in the plan, so a retried task
-    puts every row into the same block again. None if no group is hot.
-    """
+def _sample_cuts(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> list[Row]:
+    """Where to cut the hot groups: about two points per task at most, each ``key`` as JSON."""
     size = rows.count()
     block_rows = max(size / (2 * shuffle_tasks(rows)), MIN_BLOCK_ROWS)
     if size <= block_rows:
-        return None
-    key = F.struct(*group, *order)
-    cuts = (
+        return []
+    return (
         rows.sample(min(_SAMPLES_PER_BLOCK / block_rows, 1.0), seed=0)
         .withColumn("_place", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
         .where(F.col("_place") % _SAMPLES_PER_BLOCK == 0)
-        .select(F.xxhash64(*group).alias("group"), F.to_json(key, _EXACT_TIMES).alias("key"))
+        .select(
+            F.xxhash64(*group).alias("group_hash"),
+            F.to_json(F.struct(*group, *order), _EXACT_TIMES).alias("key"),
+        )
         .collect()
     )
-    if not cuts:
-        return None
 
-    listed = F.lit(f"[{', '.join(cut.key for cut in cuts)}]")
-    key_list = ArrayType(rows.select(*group, *order).schema)
-    keys = F.sort_array(F.from_json(listed, key_list, _EXACT_TIMES))
 
-    def bisect(passed: Column, step: Column) -> Column:
-        return F.when(F.try_element_at(keys, passed + step) <= key, passed + step).otherwise(passed)
+def _with_blocks(rows: DataFrame, is_hot: Column, key: Sequence[str], cuts: list[str]) -> DataFrame:
+    """Add each hot row's block: how many cuts lie at or before its key. Other rows get null.
 
-    steps = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
-    is_hot = F.xxhash64(*group).isin({cut.group for cut in cuts})
-    return F.when(is_hot, F.aggregate(steps, F.lit(0), bisect))
+    The cuts are a constant of the plan, so a retried task puts every row into the same block
+    again. They are searched by bisection, one projection per step.
+    """
+    key_list = ArrayType(rows.select(*key).schema)
+    ordered = F.sort_array(F.from_json(F.lit(f"[{', '.join(cuts)}]"), key_list, _EXACT_TIMES))
+    rows = rows.withColumn(_BLOCK, F.when(is_hot, 0))
+    for power in reversed(range(len(cuts).bit_length())):
+        further = F.col(_BLOCK) + 2**power
+        is_past = F.try_element_at(ordered, further) <= F.struct(*key)
+        rows = rows.withColumn(_BLOCK, F.when(is_past, further).otherwise(F.col(_BLOCK)))
+    return rows
 
 
 def number_rows(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import running_sum, scan_groups
+from tallyhouse.sources.folders import materialize
 
 # Each bin spans about 3% of its values' magnitude, so a group has a few thousand bins at most.
 _BINS_PER_LOG = 32
@@ -28,7 +29,8 @@ def exact_quantiles(
         name: f"(size * {q.numerator} + {q.denominator - 1}) div {q.denominator}"
         for name, q in quantiles.items()
     }
-    wanted_bins = (
+    # Written down, the bins have a known size; if it is small the rows are not shuffled to them.
+    wanted_bins = materialize(
         rows.groupBy(*group, "bin")
         .agg(F.count("*").alias("in_bin"))
         .withColumn("below", F.sum("in_bin").over(so_far) - F.col("in_bin"))
