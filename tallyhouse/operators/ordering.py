@@ -159,7 +159,9 @@ def _with_blocks(rows: DataFrame, is_hot: Column, key: Sequence[str], cuts: list
         further = F.col(_BLOCK) + 2**power
         is_past = F.try_element_at(ordered, further) <= F.struct(*key)
         rows = rows.withColumn(_BLOCK, F.when(is_past, further).otherwise(F.col(_BLOCK)))
-    return rows
+    # A generated column ends the lineage here. Tracing a join key back through all the steps would
+    # take the optimizer exponential time.
+    return rows.withColumn(_BLOCK, F.explode(F.array(_BLOCK)))
 
 
 def number_rows(

@@ -1,3 +1,4 @@
+import time
 from fractions import Fraction
 from math import ceil
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators import ordering
 from tallyhouse.operators.quantiles import exact_quantiles
 from tallyhouse.sources.tables import literal_table
-from tests.support import assert_rows
+from tests.support import assert_rows, physical_plan, session_settings
 
 pytestmark = pytest.mark.usefixtures("spread_out")
 
@@ -57,6 +58,19 @@ def test_one_group_is_scanned_by_several_tasks(skewed):
     assert len(tasks) >= 4
 
 
+def test_thousands_of_cuts_are_planned_quickly(spark):
+    rows = spark.range(200_000).withColumn("team", F.lit("all"))
+    many_tasks = {
+        "spark.sql.shuffle.partitions": "4000",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    }
+    with session_settings(spark, many_tasks):
+        scanned = ordering.scan_groups(rows, ["team"], ["id"], place=ordering.position())
+        started = time.monotonic()
+        assert "Window" in physical_plan(scanned)
+    assert time.monotonic() - started < 40
+
+
 @settings(max_examples=6)
 @given(st.sets(st.integers(-(2**63), 2**63 - 1), max_size=60), st.integers(1, 5))
 def test_ids_are_dense_however_the_input_is_split(spark, keys, partitions):
