@@ -33,6 +33,9 @@ def lookup(
     keys = {key: f"_entry_{key}" for key in ([on] if isinstance(on, str) else on)}
     equals = "<=>" if nulls_match else "="
     tests = [f"greatest({a}, {a}) {equals} greatest({b}, {b})" for a, b in keys.items()]
+    if how in ("inner", "left_semi") and not nulls_match:
+        # Stated outright, this reaches the scan, and rows without a key are never shuffled.
+        tests += [f"{key} IS NOT NULL" for key in keys]
     joined = rows.join(entries.withColumnsRenamed(keys), F.expr(" AND ".join(tests)), how)
     return joined.drop(*keys.values())
 

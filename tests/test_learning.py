@@ -76,6 +76,28 @@ def test_one_outcome_alone_gives_everyone_the_same_chance(spark, company):
     assert first == second
 
 
+def test_a_single_known_category_is_always_suggested_and_none_gives_null(spark, company):
+    purchases = [expense(1, "Taxi ", "1"), expense(2, " ", "900")]
+    tables = company | tables_of(spark, expenses=purchases)
+    assert_rows(suggest_missing_category(spark, tables), [(2, True, "taxi")])
+    untrained = suggest_missing_category(spark, tables, cutoff=ago(99))
+    assert_rows(untrained, [(1, False, None), (2, True, None)])
+
+
+def test_equal_profiles_share_a_segment(spark, company):
+    reports = [report(n, 1 + n % 2, 1, 0, "1") for n in range(11)]
+    members = segment_employees(spark, company | tables_of(spark, expense_reports=reports))
+    assert_rows(members, [(1, 6, 0), (2, 5, 0)])
+
+
+def test_steady_spend_is_forecast_as_it_is_and_refunds_as_zero(spark, company):
+    months = [datetime(2023 + n // 12, n % 12 + 1, 15) for n in range(18)]
+    reports = [report(n, 1, 1, 0, "60", creation_date=month) for n, month in enumerate(months)]
+    tables = company | tables_of(spark, expense_reports=[*reports, report(99, 3, 1, 0, "-24")])
+    forecast = forecast_cost_center_spend(spark, tables, months=1).drop("month")
+    assert_rows(forecast, [(10, 60.0, 60.0), (20, -2.0, 0.0)])
+
+
 def test_suggested_categories_match_the_held_out_ones(spark, sample_folder):
     suggestions = suggest_missing_category(spark, sample_folder)
     sql = f"""SELECT expense_id, lower(rtrim(expense_category, ' ')) AS category
