@@ -8,6 +8,7 @@ from tallyhouse.functions.money import TOTAL, total
 from tallyhouse.operators.hierarchy import FARTHEST, NEAREST, Hierarchy
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources import Source, open_tables
+from tallyhouse.sources.folders import materialize
 
 CHAIN_STATUSES = {
     "loop": "is_on_loop",
@@ -26,9 +27,8 @@ def management_chains(spark: SparkSession, source: Source) -> DataFrame:
     active = employees.where("is_active_flag").selectExpr(
         "employee_id AS parent", "employee_id AS active_manager"
     )
-    hierarchy = Hierarchy(
-        lookup(links, active, "parent", "left"), names_a_manager=FARTHEST, active_manager=NEAREST
-    )
+    seeded = materialize(lookup(links, active, "parent", "left"))
+    hierarchy = Hierarchy(seeded, names_a_manager=FARTHEST, active_manager=NEAREST)
     on_loops = hierarchy.loop_members().selectExpr("node", "true AS is_on_loop")
     return (
         hierarchy.chains()

@@ -12,6 +12,7 @@ from tallyhouse.expenses.claims import categorised, priced
 from tallyhouse.functions.clock import moment
 from tallyhouse.learning.saving import CUTOFF, save_model
 from tallyhouse.operators.joins import lookup, union_all
+from tallyhouse.session import spread
 from tallyhouse.sources import Source, open_store
 
 HASHED_TERMS = 2**14
@@ -69,7 +70,7 @@ def _examples(expenses: DataFrame, reports: DataFrame) -> DataFrame:
     """A row of ``features`` per report on an expense, and one for each unclaimed expense."""
     wording = F.lower(F.concat_ws(" ", "report_name", "report_purpose"))
     words = F.array_distinct(F.regexp_extract_all(wording, F.lit(r"\p{L}+"), 0))
-    claimed = lookup(reports, expenses, "expense_id")
+    claimed = lookup(spread(reports), expenses, "expense_id")
     unclaimed = expenses.join(reports.select("expense_id").distinct(), "expense_id", "left_anti")
     terms = F.concat(words, F.expr(_PURCHASE_TERMS))
     examples = union_all([claimed, unclaimed]).withColumn("terms", terms)

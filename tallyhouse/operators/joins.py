@@ -28,7 +28,8 @@ def lookup(
     Spark broadcasts the entries if it finds them small enough. Otherwise adaptive execution
     splits a hot key's rows over many tasks, but only if the join shares its shuffles with no
     aggregation or window before or after it. Joining on ``greatest(key, key)``, which equals the
-    key but is not known to be partitioned like it, gives the join shuffles of its own.
+    key but is not known to be partitioned like it, gives the join shuffles of its own. Two
+    lookups in a row on the same key would still share theirs: join their entries first instead.
     """
     keys = {key: f"_entry_{key}" for key in ([on] if isinstance(on, str) else on)}
     equals = "<=>" if nulls_match else "="

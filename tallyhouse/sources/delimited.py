@@ -57,7 +57,8 @@ def _map_text(rows: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
 
 def write_delimited(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
     """Write rows as text files with a header into a folder that does not exist yet."""
-    arranged_by(_map_text(rows, _escape), partition_by).options(**_FORMAT).csv(folder)
+    escaped = _map_text(arranged_by(rows, partition_by), _escape)
+    escaped.write.save(folder, format="csv", partitionBy=partition_by, **_FORMAT)
 
 
 def read_delimited(spark: SparkSession, folder: str, schema: str) -> DataFrame:

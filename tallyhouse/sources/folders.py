@@ -6,7 +6,7 @@ from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -57,12 +57,12 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def arranged_by(rows: DataFrame, column: str | None) -> DataFrameWriter:
-    """A writer that makes a folder per value of ``column``, if one is given.
+def arranged_by(rows: DataFrame, column: str | None) -> DataFrame:
+    """Rows ready to be written with a folder per value of ``column``, if one is given.
 
     Rebalancing gives small folders a single file and spreads a large one over many tasks.
     """
-    return rows.hint("rebalance", column).write.partitionBy(column) if column else rows.write
+    return rows.hint("rebalance", column) if column else rows
 
 
 def locate(spark: SparkSession, location: str):

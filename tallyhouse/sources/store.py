@@ -213,7 +213,8 @@ class Draft(Mapping[str, DataFrame]):
     def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> TableFiles:
         folder = f"write=w{uuid4().hex}"
         location = f"{self.root}/{name}/{folder}"
-        arranged_by(rows, partition_by).options(**UNMARKED).parquet(location)
+        writer = arranged_by(rows, partition_by).write.options(**UNMARKED)
+        writer.parquet(location, partitionBy=partition_by)
         if partition_by is None:
             return TableFiles(dict(rows.dtypes), [folder])
         partitions = [entry for entry in list_names(self._store.spark, location) if "=" in entry]
