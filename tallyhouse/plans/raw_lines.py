@@ -1,8 +1,7 @@
 """Read raw insert lines against the declarations of their tables.
 
 A line names its model and table and pairs ``column_names`` with ``literals``. The declarations
-travel in the plan as one constant, so a single scan without a shuffle judges the lines of all
-tables.
+travel in the plan as one constant, so a single scan without a join judges the lines of all tables.
 """
 
 import json

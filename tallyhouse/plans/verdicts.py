@@ -102,6 +102,6 @@ def refusals(verdicts: Verdicts) -> DataFrame:
 def undeclared_lines(lines: DataFrame, models: Sequence[Model]) -> DataFrame:
     """The lines that name no table of these models, with that as their ``reason``."""
     for model in models:
-        declared = F.col("table_name").isin([table.name for table in model.tables])
+        declared = F.col("table_name").isin(model.names)
         lines = lines.where(~((F.col("model_name") == model.name) & declared))
     return lines.withColumn("reason", F.lit("unknown_table"))

@@ -27,7 +27,10 @@ class Inbox(ParquetFolder):
 
 
 def open_inbox(spark: SparkSession, folder: str, max_files: int | None = None) -> Tables:
-    """The tables of an inbox as streams, with at most ``max_files`` files per increment."""
+    """The tables of an inbox as streams, with at most ``max_files`` files per increment.
+
+    A table's folder must exist, even if still empty, when a job starts to read it.
+    """
     return Inbox(spark, str(folder), max_files)
 
 

@@ -58,6 +58,15 @@ def test_one_group_is_scanned_by_several_tasks(skewed):
     assert len(tasks) >= 4
 
 
+def test_results_are_the_same_after_all_shuffle_output_is_lost(spark, skewed):
+    numbered = ordering.number_rows(skewed, "number", ["day", "id"])
+    scanned = ordering.scan_groups(numbered, ["team"], ["number"], place=ordering.position())
+    before = scanned.collect()
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_rows(scanned, before)
+
+
 def test_thousands_of_cuts_are_planned_quickly(spark):
     rows = spark.range(200_000).withColumn("team", F.lit("all"))
     many_tasks = {
