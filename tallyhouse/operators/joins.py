@@ -3,13 +3,18 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.session import shuffle_tasks
 
 ROWS_PER_LANE = 1000
 
+# A key with fewer rows is never worth salting, and one outside the heaviest thousand holds under
+# a thousandth of the rows.
+MIN_HOT_ROWS = 100
+MAX_HOT_KEYS = 1000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames. A column that a frame lacks is null in its rows."""
@@ -41,6 +46,39 @@ def lookup(
     return joined.drop(*keys.values())
 
 
+class HotKeys:
+    """Finds the keys that would overload a task, and salts them in joins of ``rows``.
+
+    A key is hot when it holds over a quarter of one task's fair share of the rows. Unlike adaptive
+    execution, salting works at any size, on any cluster setting and when a single map task wrote
+    the key. It costs one pass over the key columns, so ``rows`` should be cheap to read again.
+    """
+
+    def __init__(self, rows: DataFrame, on: str | Sequence[str], row_id: str):
+        self._keys = [on] if isinstance(on, str) else list(on)
+        self._lanes = shuffle_tasks(rows)
+        digest = f"xxhash64({', '.join(f'string({key})' for key in self._keys)})"
+        seen = Observation()
+        heaviest = (
+            rows.groupBy(F.expr(digest).alias("digest"))
+            .count()
+            .observe(seen, F.sum("count").alias("rows"))
+            .orderBy(F.desc("count"), "digest")
+            .take(MAX_HOT_KEYS)
+        )
+        least = max(MIN_HOT_ROWS, seen.get["rows"] / self._lanes / 4) if heaviest else 0
+        hot = [f"{row.digest}L" for row in heaviest if row["count"] >= least]
+        self._is_hot = f"{digest} IN ({', '.join(hot)})" if hot else "false"
+        lane = f"IF({self._is_hot}, pmod(hash({row_id}), {self._lanes}), 0)"
+        self._rows = rows.withColumn("_lane", F.expr(lane))
+
+    def lookup(self, entries: DataFrame, how: str = "inner") -> DataFrame:
+        """Join the rows to ``entries``, whose few rows of a hot key are copied to every lane."""
+        lanes = F.expr(f"explode(sequence(0, IF({self._is_hot}, {self._lanes - 1}, 0)))")
+        on = [*self._keys, "_lane"]
+        return self._rows.join(entries.withColumn("_lane", lanes), on, how).drop("_lane")
+
+
 def join_in_lanes(
     left: DataFrame,
     right: DataFrame,
