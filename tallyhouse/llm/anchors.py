@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import Batches, Columns, map_tasks, numbers, ranges, slices
-from tallyhouse.operators.joins import lookup, union_all
+from tallyhouse.llm.clusters import unite
+from tallyhouse.operators.joins import lookup
 from tallyhouse.session import shuffle_tasks
 from tallyhouse.sources.folders import materialize
 
@@ -69,24 +70,14 @@ class Segment:
         residents = fingerprints / 2 ** (self.length - self.checks)
         return copies * (_COMPARISONS_PER_COPY + residents)
 
-    def visits(self, nodes: DataFrame) -> DataFrame:
-        """A copy of each node for every ``anchor`` in reach, marked if that is its ``home``."""
+    def reading(self) -> str:
+        """SQL for a fingerprint's ``bits`` in this segment, with their ``syndrome``."""
         bits = f"(shiftrightunsigned(fingerprint, {self.first_bit}) & {2**self.length - 1}L)"
         syndromes, parities = list(map(self.syndrome_of_bit, range(self.length))), []
         for check in range(self.checks):
             mask = sum((syndrome >> check & 1) << bit for bit, syndrome in enumerate(syndromes))
             parities.append(f"shiftleft(bit_count({bits} & {mask}L) & 1, {check})")
-        routes = ", ".join(
-            f"array({', '.join(f'{mask}L' for mask in masks)})" for masks in self.routes()
-        )
-        return nodes.selectExpr(
-            "*", f"posexplode(array({routes})[{' + '.join(parities)}]) AS (place, route)"
-        ).selectExpr(
-            f"({bits} ^ route) * 64 + {self.first_bit} AS anchor",
-            "place = 0 AS home",
-            "node",
-            "fingerprint",
-        )
+        return f"struct({bits} AS bits, {' + '.join(parities)} AS syndrome)"
 
 
 def cut_segments(count: int, max_distance: int) -> list[Segment]:
@@ -111,7 +102,7 @@ def spanning_links(
     Tasks reduce the pairs that they find to a forest, so the links grow with the nodes even where
     the pairs grow with their square.
     """
-    visits = union_all(segment.visits(nodes) for segment in segments)
+    visits = _visits(nodes, segments)
     crowded = materialize(
         visits.groupBy("anchor")
         .agg(
@@ -137,6 +128,18 @@ def spanning_links(
     return map_tasks(tiles, partial(_link_tiles, max_distance), "a bigint, b bigint").distinct()
 
 
+def _visits(nodes: DataFrame, segments: list[Segment]) -> DataFrame:
+    """A copy of each node for every ``anchor`` in reach, marked if that is its ``home``."""
+    table = str([segment.routes() for segment in segments])
+    routes = f"from_json('{table}', 'array<array<array<bigint>>>')[segment][read.syndrome]"
+    readings = ", ".join(segment.reading() for segment in segments)
+    return (
+        nodes.selectExpr("*", f"posexplode(array({readings})) AS (segment, read)")
+        .selectExpr("*", f"posexplode({routes}) AS (place, route)")
+        .selectExpr("(read.bits ^ route) * 64 + segment AS anchor", "place = 0 AS home", "*")
+    )
+
+
 def _link_tiles(max_distance: int, batches: Batches) -> Iterator[Columns]:
     """Compare each tile's residents with all its rows, many small tiles at a time."""
     for rows in _whole_tiles(batches):
@@ -151,7 +154,7 @@ def _link_tiles(max_distance: int, batches: Batches) -> Iterator[Columns]:
             right = ranges(starts[first:last], sizes[first:last])
             differing = (fingerprint[left] ^ fingerprint[right]).view(np.uint64)
             close = np.bitwise_count(differing) <= max_distance
-            roots = _unite(roots, members[left[close]], members[right[close]])
+            roots = unite(roots, members[left[close]], members[right[close]])
         linked = names[roots] != names
         yield {"a": names[roots[linked]], "b": names[linked]}
 
@@ -166,13 +169,3 @@ def _whole_tiles(batches: Batches) -> Batches:
         yield rows.slice(0, last)
         unfinished = [rows.slice(last)]
     yield from unfinished
-
-
-def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Merge the sets of each pair. ``roots`` names the lowest member of each member's set."""
-    while (apart := roots[left] != roots[right]).any():
-        left, right = roots[left[apart]], roots[right[apart]]
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
-    return roots

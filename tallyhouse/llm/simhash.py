@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.anchors import choose_segments, spanning_links
 from tallyhouse.llm.batches import Columns, map_chunks, offsets_of, ranges
+from tallyhouse.llm.clusters import clusters
 from tallyhouse.llm.tables import texts
 from tallyhouse.llm.words import split_words
-from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import HotKeys
 from tallyhouse.sources.folders import materialize
 
@@ -36,7 +36,7 @@ def near_duplicate_groups(
     prints = materialize(fingerprints(docs, shingle_words))
     nodes = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
     segments = choose_segments(nodes.count(), max_distance)
-    components = connected_components(materialize(spanning_links(nodes, max_distance, segments)))
+    components = clusters(spanning_links(nodes, max_distance, segments))
     return (
         HotKeys(prints, "fingerprint", "doc_id")
         .lookup(nodes.join(components, "node", "left"))
