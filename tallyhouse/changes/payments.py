@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.expenses.claims import claims
-from tallyhouse.functions.clock import moment
+from tallyhouse.functions.clock import moment, pin_clock
 from tallyhouse.functions.money import total
 from tallyhouse.functions.text import full_name
 from tallyhouse.operators.joins import lookup
@@ -27,15 +27,16 @@ def reimbursement_payment_run(
     spark: SparkSession,
     source: Source,
     target: str | None = None,
-    run_time: datetime = datetime(2025, 1, 6, 9),
+    run_time: datetime | None = None,
 ) -> DataFrame:
     """Pay each employee their approved, unpaid claims, and return this run's payouts.
 
     Negative claims are netted in, and only a positive balance is paid. The ``payouts`` and the
     reports stamped as paid are published together, so nobody is paid twice or marked unpaid.
+    The ``run_time`` is now unless it is given.
     """
     store = open_store(spark, source, target)
-    reports, now = store["expense_reports"], moment(run_time)
+    reports, now = store["expense_reports"], moment(pin_clock(run_time))
     is_due = (F.col("approve_date") <= now) & F.expr(
         "paid_date IS NULL AND employee_amount_reimbursement IS NOT NULL"
     )

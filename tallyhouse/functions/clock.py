@@ -1,10 +1,22 @@
 """Wall-clock time. No value has a zone, and no result depends on the session's time zone."""
 
+import os
 from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+CLOCK_VARIABLE = "TALLYHOUSE_NOW"
+
+
+def pin_clock(given: datetime | None = None) -> datetime:
+    """The given time, or else the current local time, read once for a whole run.
+
+    To replay a past run of several jobs, set ``TALLYHOUSE_NOW`` to its time in ISO form.
+    """
+    replayed = os.environ.get(CLOCK_VARIABLE)
+    return given or (datetime.fromisoformat(replayed) if replayed else datetime.now())
+
 
 def moment(value: datetime | date | str | None) -> Column:
     """A zoneless timestamp literal. A date alone means its midnight."""

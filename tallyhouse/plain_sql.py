@@ -14,7 +14,10 @@ _INCLUDE = re.compile(r"-- include: (\w+)/(\w+)")
 
 
 def plain_sql(job: Callable) -> str:
-    """The statement that gives the same rows as ``job`` with its default parameters."""
+    """The statement that gives the same rows as ``job`` with its default parameters.
+
+    Where a job reads the clock, its statement takes that to show 2025-01-06 09:00.
+    """
     return _expand(_path_of(job))
 
 
@@ -24,7 +27,7 @@ def has_plain_sql(job: Callable) -> bool:
 
 
 def _path_of(job: Callable) -> Path:
-    return Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
+    return Path(inspect.getfile(inspect.unwrap(job))).parent / "sql" / f"{job.__name__}.sql"
 
 
 def _expand(path: Path) -> str:

@@ -5,19 +5,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.clock import pin_clock
 from tallyhouse.functions.labels import first_label
 from tallyhouse.functions.literals import convert, is_relative_time
 from tallyhouse.model import CAMP_MODEL, EXPENSE_MODEL, Kind, Model
 from tallyhouse.operators.joins import lookup
-from tallyhouse.plans.raw_lines import (
-    LOAD_TIME,
-    lines_of,
-    literal_of,
-    misfits,
-    missing_values,
-    pin_clock,
-    well_formed,
-)
+from tallyhouse.plans.raw_lines import lines_of, literal_of, misfits, missing_values, well_formed
 from tallyhouse.sources import Source, open_tables
 
 REPORT_DATES = ("creation_date", "approve_date", "paid_date")
@@ -75,11 +68,11 @@ def convert_user_uids(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def stamp_report_dates(
-    spark: SparkSession, source: Source, load_time: datetime | None = LOAD_TIME
+    spark: SparkSession, source: Source, load_time: datetime | None = None
 ) -> DataFrame:
     """Resolve raw report dates, ``now`` and ``now-N`` included, against one clock.
 
-    With a ``load_time`` of None that clock is the current local time, read once.
+    Without a ``load_time`` that clock is the current local time, read once.
     """
     load_time = pin_clock(load_time)
     stamped = [F.when(is_relative_time(literal_of(name)), 1).otherwise(0) for name in REPORT_DATES]

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ SETTINGS = {
     # Adaptive execution is what splits the hot keys of a join across tasks.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split them also where a later step on the same key then needs one more shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2000 shuffle partitions Spark would average their sizes and so overlook the hot ones.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Recording the Python call site of every column operation makes plans slow to build.
@@ -41,7 +44,7 @@ def spread(rows: DataFrame) -> DataFrame:
 class JobPool(ThreadPoolExecutor):
     """Submits Spark jobs concurrently, so that small tables do not wait behind large ones.
 
-    The jobs keep the caller's job group and tags, and are cancelled with them.
+    The jobs keep the caller's scratch scope, job group and tags, and are cancelled with them.
     """
 
     def __init__(self, spark: SparkSession):
@@ -49,4 +52,5 @@ class JobPool(ThreadPoolExecutor):
         self._spark = spark
 
     def submit(self, job: Callable, /, *args, **kwargs) -> Future:
-        return super().submit(inheritable_thread_target(self._spark)(job), *args, **kwargs)
+        inheriting = inheritable_thread_target(self._spark)(job)
+        return super().submit(copy_context().run, inheriting, *args, **kwargs)

@@ -51,7 +51,10 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the tables that ``materialize`` writes within the block as soon as it ends."""
+    """Remove the tables that ``materialize`` writes within the block as soon as it ends.
+
+    It also decorates the jobs whose result is read from a store, and so needs none of them.
+    """
     with ExitStack() as cleanup:
         cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
         yield

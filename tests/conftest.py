@@ -4,8 +4,10 @@ from pathlib import Path
 import pytest
 from hypothesis import HealthCheck, settings
 
+from tallyhouse.functions.clock import CLOCK_VARIABLE
 from tallyhouse.session import build_session
 from tests.company import COMPANY
+from tests.lines import LOAD_TIME
 from tests.odd_tables import odd_tables
 from tests.support import as_if_large, tables_of, write_tables
 
@@ -32,6 +34,13 @@ def spark(tmp_path_factory):
     )
 
 
+@pytest.fixture(scope="session", autouse=True)
+def replayed_clock():
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(CLOCK_VARIABLE, str(LOAD_TIME))
+        yield
+
+
 @pytest.fixture
 def spread_out(spark):
     with as_if_large(spark):

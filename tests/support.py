@@ -1,5 +1,6 @@
 """Build small tables and compare results."""
 
+import re
 from collections import Counter
 from collections.abc import Iterable, Mapping
 from contextlib import contextmanager
@@ -70,10 +71,12 @@ def assert_rows(result: DataFrame, expected: DataFrame | Iterable[tuple]) -> Non
     assert not extra and not missing, f"extra rows {extra[:3]}, missing rows {missing[:3]}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
+def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> int:
+    """Returns how many rows were compared."""
     expected = run_sql(sql, folder)
     assert result.columns == expected.column_names
     assert_rows(result, expected)
+    return len(expected)
 
 
 def values(result: DataFrame, column: str) -> list:
@@ -84,6 +87,12 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def pushed_filters(result: DataFrame) -> list[str]:
+    """The filters that reach each scan of a plan."""
+    with session_settings(result.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
+        return re.findall(r"PushedFilters: \[(.*?)\], ReadSchema", physical_plan(result))
+
+
 def executed_plan(result: DataFrame) -> str:
     """The physical plan after adaptive execution has had its say."""
     result.collect()
