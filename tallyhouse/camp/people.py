@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import full_name
 from tallyhouse.model.camp import ADMINISTRATOR, INSTRUCTOR, PARENT, STUDENT, WORK_CREW
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import HotKeys, lookup
 from tallyhouse.sources import Source, open_tables
 from tallyhouse.sources.folders import materialize
 
@@ -93,4 +93,5 @@ def camp_households(spark: SparkSession, source: Source) -> DataFrame:
     sizes = members.groupBy("household_id").agg(
         F.count("*").alias("members"), F.count_if("is_student").alias("students")
     )
-    return lookup(members.drop("is_student"), sizes, "household_id")
+    sized = HotKeys(members, "household_id", "user_id").lookup(sizes)
+    return sized.select("user_id", *sizes.columns)

@@ -8,7 +8,7 @@ from tallyhouse.functions.labels import first_label
 from tallyhouse.functions.money import TOTAL, total
 from tallyhouse.functions.text import fold, full_name
 from tallyhouse.operators.ancestors import nearest_labelled_ancestor
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import HotKeys, lookup
 from tallyhouse.operators.similarity import one_edit_apart
 from tallyhouse.sources import Source, Tables, open_tables
 from tallyhouse.sources.folders import materialize
@@ -94,12 +94,13 @@ def approver_in_chain(spark: SparkSession, source: Source) -> DataFrame:
     )
     approvals = _approvals(tables).withColumnsRenamed({"employee_id": "node", "approver": "label"})
     own_names = links.selectExpr("node", "label AS own_name")
-    pairs = materialize(lookup(approvals.select("node", "label").distinct(), own_names, "node"))
+    pairs = materialize(approvals.select("node", "label").distinct())
+    claimants = HotKeys(pairs, "node", "label")
 
-    managers = nearest_labelled_ancestor(links, pairs.select("node", "label"))
+    managers = nearest_labelled_ancestor(links, pairs)
     verdict = {"in_chain": "ancestor IS NOT NULL", "self": "label = own_name"}
-    verdicts = pairs.join(managers, ["node", "label"], "left")
-    return lookup(approvals, verdicts, ["node", "label"]).select(
+    verdicts = claimants.lookup(own_names).join(managers, ["node", "label"], "left")
+    return HotKeys(approvals, ["node", "label"], "report_id").lookup(verdicts).select(
         "report_id",
         first_label(verdict, otherwise="outside").alias("verdict"),
         F.col("ancestor").alias("approver_id"),

@@ -6,7 +6,7 @@ from tallyhouse.expenses.claims import approved_claims, budgets
 from tallyhouse.functions.labels import first_label
 from tallyhouse.functions.money import TOTAL, total
 from tallyhouse.operators.hierarchy import FARTHEST, NEAREST, Hierarchy
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import HotKeys
 from tallyhouse.sources import Source, open_tables
 from tallyhouse.sources.folders import materialize
 
@@ -27,7 +27,7 @@ def management_chains(spark: SparkSession, source: Source) -> DataFrame:
     active = employees.where("is_active_flag").selectExpr(
         "employee_id AS parent", "employee_id AS active_manager"
     )
-    seeded = materialize(lookup(links, active, "parent", "left"))
+    seeded = materialize(HotKeys(links, "parent", "node").lookup(active, "left"))
     hierarchy = Hierarchy(seeded, names_a_manager=FARTHEST, active_manager=NEAREST)
     on_loops = hierarchy.loop_members().selectExpr("node", "true AS is_on_loop")
     return (

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.hierarchy import SUM, Hierarchy
-from tallyhouse.operators.joins import lookup, union_all
+from tallyhouse.operators.joins import HotKeys, union_all
 from tallyhouse.operators.ordering import previous, running_sum, scan_groups
 from tallyhouse.sources.folders import materialize
 
@@ -23,7 +23,7 @@ def nearest_labelled_ancestor(links: DataFrame, questions: DataFrame) -> DataFra
     Returns node, label, ``ancestor`` and ``distance`` where an ancestor other than the node
     itself has the label. A chain that loops is followed until it would meet a node twice.
     """
-    tree = _number_depth_first(links)
+    tree = materialize(_number_depth_first(links))
     holders = tree.select("root", "label", "node", "depth", "position", "size")
     opens = holders.withColumn("event", F.lit(_OPEN))
     closes = holders.withColumns({"event": F.lit(_CLOSE), "position": F.expr("position + size")})
@@ -73,15 +73,17 @@ def _number_depth_first(links: DataFrame) -> DataFrame:
 
 def _probes(tree: DataFrame, questions: DataFrame) -> DataFrame:
     """Ask above each node, and where a loop was cut, once more from the far side of the cut."""
-    asked = lookup(questions, tree.select("node", "root", "position", "depth"), "node")
     cuts = tree.where("cut_parent IS NOT NULL").selectExpr("cut_parent AS node")
     far_sides = tree.join(cuts, "node").selectExpr("root", "struct(position, depth) AS far")
+    places = tree.select("node", "root", "position", "depth")
+    places = HotKeys(places, "root", "node").lookup(far_sides, "left")
     probes = f"""inline(array(
         struct(position, {_ASK_ABOVE} AS event, depth),
         struct(far.position, {_ASK_FROM} AS event, depth + 1 + far.depth AS depth)
     ))"""
     return (
-        lookup(asked, far_sides, "root", "left")
+        HotKeys(questions, "node", "label")
+        .lookup(places)
         .selectExpr("root", "label", "node", probes)
         .where("position IS NOT NULL")
     )

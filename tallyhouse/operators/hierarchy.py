@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import HotKeys, lookup
 from tallyhouse.sources.folders import materialize
 
 # How a value of the node's own stretch combines with that of the next one, null at a chain's end.
@@ -95,22 +95,24 @@ def _lengthen(stretches: DataFrame, folds: Mapping[str, str]) -> DataFrame:
     """Append the next few stretches to each node's own, noting in ``stops`` where they began.
 
     Two stretches of one chain with the same lowest node prove a loop, and that node is its lowest.
+
+    Many nodes come to point at the same few near the top. So the long stretch is built from its
+    far end: every join is on the same ``ahead``, whose hot values are found once and salted.
     """
-    further = stretches.selectExpr(
-        "node AS ahead", *[f"{name} AS next_{name}" for name in stretches.columns]
-    )
     combined = [
         "node",
         "next_ahead AS ahead",
         "coalesce(loop, next_loop, IF(lowest = next_lowest, lowest, NULL)) AS loop",
-        "IF(next_node IS NULL, stops, array_append(stops, next_node)) AS stops",
+        "IF(next_node IS NULL, stops, concat(stops, next_stops)) AS stops",
         *[
             fold.format(own=name, further=f"next_{name}") + f" AS {name}"
             for name, fold in folds.items()
         ],
     ]
-    stretches = stretches.withColumn("stops", F.array("node"))
-    unfinished = stretches.where("ahead IS NOT NULL")
+    longer = stretches = stretches.withColumn("stops", F.array("node"))
+    unfinished = HotKeys(stretches.where("ahead IS NOT NULL"), "ahead", "node")
+    renamed = [f"{name} AS next_{name}" for name in stretches.columns]
     for _ in range(_JUMPS_PER_PASS):
-        unfinished = lookup(unfinished, further, "ahead", "left").selectExpr(*combined)
-    return unfinished.unionByName(stretches.where("ahead IS NULL"))
+        joined = unfinished.lookup(longer.selectExpr("node AS ahead", *renamed), "left")
+        longer = joined.selectExpr(*combined).unionByName(stretches.where("ahead IS NULL"))
+    return longer

@@ -35,6 +35,8 @@ def lookup(
     aggregation or window before or after it. Joining on ``greatest(key, key)``, which equals the
     key but is not known to be partitioned like it, gives the join shuffles of its own. Two
     lookups in a row on the same key would still share theirs: join their entries first instead.
+
+    Filters on the key do not cross this join, so views that callers filter use plain joins.
     """
     keys = {key: f"_entry_{key}" for key in ([on] if isinstance(on, str) else on)}
     equals = "<=>" if nulls_match else "="
@@ -55,6 +57,7 @@ class HotKeys:
     """
 
     def __init__(self, rows: DataFrame, on: str | Sequence[str], row_id: str):
+        self._rows = rows
         self._keys = [on] if isinstance(on, str) else list(on)
         self._lanes = shuffle_tasks(rows)
         digest = f"xxhash64({', '.join(f'string({key})' for key in self._keys)})"
@@ -69,14 +72,19 @@ class HotKeys:
         least = max(MIN_HOT_ROWS, seen.get["rows"] / self._lanes / 4) if heaviest else 0
         hot = [f"{row.digest}L" for row in heaviest if row["count"] >= least]
         self._is_hot = f"{digest} IN ({', '.join(hot)})" if hot else "false"
-        lane = f"IF({self._is_hot}, pmod(hash({row_id}), {self._lanes}), 0)"
-        self._rows = rows.withColumn("_lane", F.expr(lane))
+        self._lane = F.expr(f"IF({self._is_hot}, pmod(hash({row_id}), {self._lanes}), 0)")
+
+    def lookup(
+        self, entries: DataFrame, how: str = "inner", rows: DataFrame | None = None
+    ) -> DataFrame:
+        """Join the rows to ``entries``, whose few rows of a hot key are copied to every lane.
 
-    def lookup(self, entries: DataFrame, how: str = "inner") -> DataFrame:
-        """Join the rows to ``entries``, whose few rows of a hot key are copied to every lane."""
+        Other ``rows`` with much the same keys, such as the result of a join, can take their place.
+        """
+        salted = (self._rows if rows is None else rows).withColumn("_lane", self._lane)
         lanes = F.expr(f"explode(sequence(0, IF({self._is_hot}, {self._lanes - 1}, 0)))")
-        on = [*self._keys, "_lane"]
-        return self._rows.join(entries.withColumn("_lane", lanes), on, how).drop("_lane")
+        joined = salted.join(entries.withColumn("_lane", lanes), [*self._keys, "_lane"], how)
+        return joined.drop("_lane")
 
 
 def join_in_lanes(

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
 
+# What lies before and after each stretch of this many characters is hashed once for all its holes.
+_STRETCH = 256
+
 
 def one_edit_apart(left: DataFrame, right: DataFrame) -> DataFrame:
     """All pairs that differ by one inserted, removed or replaced code point.
@@ -33,12 +36,21 @@ def _patterns(texts: DataFrame, others: DataFrame, id_column: str) -> DataFrame:
     near_lengths = F.sequence(F.length(other) - 1, F.length(other) + 1)
     lengths = others.select(F.explode(near_lengths).alias("size"))
     comparable = lookup(texts.withColumn("size", F.length(text)), lengths.distinct(), "size")
+    tails = [f"xxhash64(substr({text}, skipped + {_STRETCH + gap}))" for gap in (1, 2)]
     return (
-        comparable.selectExpr(text, "explode(sequence(0, 2 * size)) AS hole")
-        # Even holes lie between two characters, odd ones replace a character.
+        comparable.selectExpr("*", f"explode(sequence(0, size, {_STRETCH})) AS skipped")
         .selectExpr(
             f"xxhash64({text}) AS {id_column}",
-            f"xxhash64(hole div 2, left({text}, hole div 2), substr({text}, (hole + 1) div 2 + 1))"
-            " AS pattern",
+            f"xxhash64(left({text}, skipped)) AS head",
+            f"substr({text}, skipped + 1, {_STRETCH + 1}) AS middle",
+            f"array({', '.join(tails)}) AS tails",
+        )
+        # Even holes lie between two characters, odd ones replace a character.
+        .selectExpr("*", f"explode(sequence(0, least(2 * length(middle), {2 * _STRETCH - 1})))")
+        .selectExpr("*", "col DIV 2 AS place", "col % 2 AS gap")
+        .selectExpr(
+            id_column,
+            "xxhash64(head, place, left(middle, place),"
+            f" substr(middle, place + gap + 1, {_STRETCH} - place), tails[gap]) AS pattern",
         )
     )

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.intervals import overlapping_pairs
-from tallyhouse.operators.joins import join_in_lanes, lookup
+from tallyhouse.operators.joins import HotKeys, join_in_lanes, lookup
 from tallyhouse.operators.similarity import one_edit_apart
 from tallyhouse.sources.tables import literal_table
 from tests.support import SMALL_SKEW, assert_rows, executed_plan, session_settings
@@ -29,6 +29,17 @@ def test_lookup_splits_a_hot_key_even_between_aggregations(spark, facts, how):
     assert_rows(lookup(facts, entries, "key", how), facts.join(entries, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_hot_key_is_salted_without_help_from_adaptive_execution(spark, facts, how):
+    entries = spark.range(0 if how != "left_anti" else 8, 4000).selectExpr("int(id) AS key", "id")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
+    with session_settings(spark, settings):
+        joined = HotKeys(facts, "key", "payload").lookup(entries, how)
+        per_task = values(joined.groupBy(F.spark_partition_id()).count(), "count")
+        assert per_task[-1] < 0.15 * sum(per_task)
+        assert_rows(joined, facts.join(entries, "key", how))
+
+
 def test_lookup_can_match_nulls(spark):
     rows = literal_table(spark, [(None,), (1,)], "key int")
     entries = literal_table(spark, [(None, "none")], "key int, name string")
@@ -73,3 +84,15 @@ def test_one_edit_pairs_equal_a_comparison_of_all_pairs(spark):
         literal_table(spark, zip(right), "known string"),
     )
     assert_rows(pairs, [pair for pair in product(left, right) if is_one_edit(*pair)])
+
+
+def test_an_edit_is_found_anywhere_in_a_long_text(spark):
+    text = "".join(Random(1).choices("abcdé", k=40_000))
+    places = [0, 255, 256, 257, 511, 512, 39_999, 40_000]
+    edits = product(places, ("", "z"), (0, 1))
+    edited = {text[:n] + new + text[n + cut :] for n, new, cut in edits} - {text}
+    pairs = one_edit_apart(
+        literal_table(spark, zip([*edited, "z" + text + "z"]), "typed string"),
+        literal_table(spark, [(text,)], "known string"),
+    )
+    assert set(values(pairs, "typed")) == edited
