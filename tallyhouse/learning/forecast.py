@@ -2,9 +2,8 @@
 
 from datetime import date
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.expenses.spend import monthly_spend
@@ -13,74 +12,80 @@ from tallyhouse.learning.saving import CUTOFF
 from tallyhouse.sources import Source, open_tables
 from tallyhouse.sources.folders import materialize
 
-HISTORY_MONTHS = 36
+# A linear trend and yearly and half-yearly waves in t, the months since the first forecast month,
+# each with its ridge penalty. Over a short history they look alike, and the trend is preferred.
+TERMS = {
+    "t / 12": 0.1,
+    **{f"{wave}(2 * pi() * t / {period})": 25.0 for period in (12, 6) for wave in ("sin", "cos")},
+}
 
-# A linear trend and yearly and half-yearly waves in t, the months since the first forecast month.
-TERMS = (
-    "t / 12",
-    *[f"{wave}(2 * pi() * t / {period})" for period in (12, 6) for wave in ("sin", "cos")],
-)
-# The mean of the trend term over the twelve months before the forecast. The waves average zero.
-_LAST_YEAR_TREND = -6.5 / 12
+# No center's months count as steadier than this squared coefficient of variation.
+MIN_VARIATION = 0.05
+
+# Each term's distance from its mean over the center's own months.
+_CENTRED = [f"({term} - term_means[{index}])" for index, term in enumerate(TERMS)]
 
 
 def forecast_cost_center_spend(
     spark: SparkSession, source: Source, first_month: date = CUTOFF.date(), months: int = 3
 ) -> DataFrame:
-    """Forecast each cost center's spend from ``first_month`` on, using only earlier reports.
+    """Forecast each cost center's spend from ``first_month`` on, using all earlier reports.
 
-    ``baseline`` is the center's monthly mean over the last year. One center is too noisy to show a
-    trend or season, so these are fitted over all centers together and then scale each baseline.
+    ``baseline`` is the center's spend in the last year over twelve. The model gives each center
+    its own level, from its first month on, with refunds and empty months as they are. One center
+    is too noisy to show a trend or season, so these are fitted over all centers together, as
+    shares of each one's usual size. A forecast is never negative.
     """
     tables, first_month = open_tables(spark, source), first_month.replace(day=1)
     earlier = tables["expense_reports"].where(F.col("creation_date") < moment(first_month))
-    history = materialize(
-        monthly_spend(earlier, tables).select(
-            "cost_center",
-            F.months_between("month", F.lit(first_month)).cast("int").alias("t"),
-            F.col("spent").cast("double"),
-        )
+    history = monthly_spend(earlier, tables).select(
+        "cost_center",
+        F.months_between("month", F.lit(first_month)).cast("int").alias("t"),
+        F.col("spent").cast("double"),
+    )
+    centers = materialize(_describe_centers(history))
+    change = sum(F.expr(term) * slope for term, slope in zip(_CENTRED, _fit_slopes(centers)))
+    return centers.withColumn("t", F.explode(F.sequence(F.lit(0), F.lit(months - 1)))).select(
+        "cost_center",
+        F.add_months(F.lit(first_month), "t").alias("month"),
+        "baseline",
+        F.greatest(F.col("level") + F.col("size") * change, F.lit(0.0)).alias("forecast"),
     )
+
+
+def _describe_centers(history: DataFrame) -> DataFrame:
+    """Each center's ``spend`` by month, and its means over the months of its ``life``."""
+    term_means = [f"aggregate(life, 0D, (sum, t) -> sum + {term}) / size(life)" for term in TERMS]
     return (
         history.groupBy("cost_center")
-        .agg(F.expr("sum(IF(t >= -12, spent, 0)) / 12 AS baseline"))
-        .withColumn("t", F.explode(F.sequence(F.lit(0), F.lit(months - 1))))
-        .select(
-            "cost_center",
-            F.add_months(F.lit(first_month), "t").alias("month"),
-            "baseline",
-            F.greatest(F.col("baseline") * _fit_shape(history), F.lit(0.0)).alias("forecast"),
+        .agg(
+            F.expr("sum(IF(t >= -12, spent, 0)) / 12 AS baseline"),
+            F.expr("sequence(min(t), -1) AS life"),
+            F.expr("map_from_entries(collect_list(struct(t, spent))) AS spend"),
+            F.expr("sum(spent) / -min(t) AS level"),
+            F.expr("sum(abs(spent)) / -min(t) AS size"),
+            F.expr("sum(spent * spent) / -min(t) AS mean_square"),
         )
+        .withColumn("term_means", F.array(*map(F.expr, term_means)))
     )
 
 
-def _fit_shape(history: DataFrame) -> Column:
-    """The spend of month ``t`` relative to the last year's mean, from a ridge regression.
+def _fit_slopes(centers: DataFrame) -> list[float]:
+    """A ridge regression of every month's relative distance from its center's level.
 
-    Every center contributes its months as shares of its own mean, weighted by how steady they
-    are, so that neither one huge claim nor a center with two claims a year bends the curve. Less
-    than a year of history shows no season, and gives a flat shape.
+    Centers weigh by how steady they are, so that neither one huge claim nor a center with two
+    claims a year bends the curve. Only the sums of the normal equations are collected.
     """
-    recent = history.where(f"t >= {-HISTORY_MONTHS} AND spent > 0")
-    span = -recent.agg(F.zeroifnull(F.min("t"))).first()[0]
-    if span < 12:
-        return F.lit(1.0)
+    variation = "(mean_square - level * level) / (size * size)"
     points = (
-        recent.groupBy("cost_center")
-        .agg(
-            F.expr("map_from_entries(collect_list(struct(t, spent))) AS spend"),
-            F.expr(f"sum(spent) / {span} AS mean"),
-            F.expr(f"sum(spent * spent) / {span} AS mean_square"),
-        )
-        .withColumn("t", F.explode(F.sequence(F.lit(-span), F.lit(-1))))
-        .select(
-            F.expr("zeroifnull(try_element_at(spend, t)) / mean AS label"),
-            F.expr("1 / greatest(mean_square / pow(mean, 2) - 1, 0.05) AS weight"),
-            array_to_vector(F.array(*map(F.expr, TERMS))).alias("features"),
+        centers.where("size > 0")
+        .withColumn("t", F.explode("life"))
+        .selectExpr(
+            f"1 / greatest({variation}, {MIN_VARIATION}) AS weight",
+            f"array({', '.join(_CENTRED)}, (nvl(try_element_at(spend, t), 0) - level) / size) AS x",
         )
     )
-    model = LinearRegression(solver="normal", weightCol="weight", regParam=0.1).fit(points)
-    slopes = model.coefficients.toArray().tolist()
-    last_year = model.intercept + slopes[0] * _LAST_YEAR_TREND
-    fitted = model.intercept + sum(F.expr(term) * slope for term, slope in zip(TERMS, slopes))
-    return F.greatest(fitted, F.lit(0.0)) / last_year if last_year > 0 else F.lit(1.0)
+    size = len(TERMS)
+    products = [f"nvl(sum(weight * x[{i}] * x[{j}]), 0)" for i, j in np.ndindex(size, size + 1)]
+    sums = np.reshape(list(points.selectExpr(*products).first()), (size, size + 1))
+    return np.linalg.solve(sums[:, :size] + np.diag(list(TERMS.values())), sums[:, size]).tolist()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.expenses.claims import priced
 from tallyhouse.functions.labels import first_label
 from tallyhouse.functions.text import fold
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import HotKeys, lookup
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.sources import Source, Tables, open_tables
 from tallyhouse.sources.folders import materialize
@@ -35,23 +35,28 @@ def _tail_surprise(deviation: str, spread: str) -> str:
 
 SIGNALS = {
     "amount": _tail_surprise("greatest(size - size_mean, 0)", "size_spread"),
-    "claimant": f"-ln(greatest({_OWN_SHARE}, {MIN_SHARE}))",
+    "claimant": f"IF(has_expense, -ln(greatest({_OWN_SHARE}, {MIN_SHARE})), 0)",
     "timing": _tail_surprise("delay - delay_mean", "delay_spread"),
+    "no_expense": "IF(has_expense, 0, -ln(category_share))",
 }
+_PEERS = ["claimant", "kind"]
 
 
 def score_unusual_claims(spark: SparkSession, source: Source) -> DataFrame:
-    """Rank every claim that has an expense, from 1 for the most unusual.
+    """Rank every claim, from 1 for the most unusual.
 
     The score adds three surprises: the dollar ``amount`` for its category, the category for this
-    ``claimant``, and the ``timing``, the days from purchase to report, for its category.
+    ``claimant``, and the ``timing``, the days from purchase to report, for its category. A claim
+    that names no known expense has none of these, and scores by how rare ``no_expense`` is.
     """
     claims = materialize(_claims(open_tables(spark, source)))
-    compared = lookup(claims, materialize(_category_norms(claims)), "category")
-    compared = lookup(compared, _claimant_habits(claims), ["employee_id", "category"], "left")
-    surprises = {f"{signal}_surprise": F.round(F.expr(nats), 4) for signal, nats in SIGNALS.items()}
+    compared = HotKeys(claims, _PEERS, "report_id").lookup(materialize(_expectations(claims)))
+    surprises = {
+        f"{name}_surprise": F.expr(f"round(nvl({nats}, 0), 4)") for name, nats in SIGNALS.items()
+    }
     greatest = f"greatest({', '.join(surprises)})"
-    largest = {signal: f"{signal}_surprise = {greatest}" for signal in SIGNALS}
+    largest = {"no_expense": "category IS NULL"}
+    largest |= {name: f"{name}_surprise = {greatest}" for name in SIGNALS if name not in largest}
     scored = (
         compared.withColumns(surprises)
         .select("report_id", "employee_id", "category", "amount_usd", *surprises)
@@ -61,34 +66,42 @@ def score_unusual_claims(spark: SparkSession, source: Source) -> DataFrame:
     return number_rows(scored, "rank", ["usualness", "report_id"]).drop("usualness")
 
 
-def _category_norms(claims: DataFrame) -> DataFrame:
-    return claims.groupBy("category").agg(
+def _expectations(claims: DataFrame) -> DataFrame:
+    """For each claimant and category, what is usual for the category and how often it is theirs."""
+    norms = claims.groupBy("kind").agg(
         (F.count("*") / max(claims.count(), 1)).alias("category_share"),
         F.expr(f"avg({_USUAL_SIZE}) AS size_mean"),
         F.expr(f"stddev_pop({_USUAL_SIZE}) AS size_spread"),
         F.avg("delay").alias("delay_mean"),
         F.stddev_pop("delay").alias("delay_spread"),
     )
-
-
-def _claimant_habits(claims: DataFrame) -> DataFrame:
-    known = claims.where("is_known")
-    per_category = known.groupBy("employee_id", "category").agg(F.count("*").alias("own_alike"))
-    overall = known.groupBy("employee_id").agg(F.count("*").alias("own_claims"))
-    return lookup(per_category, overall, "employee_id")
+    own = "nullif(count_if(has_expense AND claimant.id IS NOT NULL), 0)"
+    alike = materialize(claims.groupBy(_PEERS).agg(F.expr(f"{own} AS own_alike")))
+    overall = alike.groupBy("claimant").agg(F.sum("own_alike").alias("own_claims"))
+    return lookup(HotKeys(alike, "kind", "claimant").lookup(norms), overall, "claimant")
 
 
 def _claims(tables: Tables) -> DataFrame:
-    """Claims with their ``size`` and ``delay`` on logarithmic scales."""
-    employees = tables["employees"].selectExpr("employee_id", "true AS is_known")
-    claimed = lookup(tables["expense_reports"], priced(tables["expenses"]), "expense_id")
+    """Claims with their ``size`` and ``delay`` on logarithmic scales.
+
+    ``claimant`` and ``kind`` wrap the known employee and the category, so that nulls join as well.
+    """
+    expenses = priced(tables["expenses"])
+    reports = HotKeys(tables["expense_reports"], "expense_id", "report_id")
     days = "datediff(creation_date, transaction_date)"
-    return lookup(claimed, employees, "employee_id", "left").select(
+    claimed = reports.lookup(expenses, "left").select(
         "report_id",
         "employee_id",
-        "is_known",
         fold("expense_category").alias("category"),
         "amount_usd",
         F.expr("log1p(abs(amount_usd)) AS size"),
         F.expr(f"signum({days}) * log1p(abs({days})) AS delay"),
     )
+    claimants = HotKeys(tables["expense_reports"], "employee_id", "report_id")
+    employees = tables["employees"].selectExpr("employee_id", "employee_id AS id")
+    return claimants.lookup(employees, "left", rows=claimed).selectExpr(
+        *claimed.columns,
+        "category IS NOT NULL AS has_expense",
+        "struct(id) AS claimant",
+        "struct(category) AS kind",
+    )

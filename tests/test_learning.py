@@ -178,3 +178,28 @@ def test_planted_oddities_rank_first_with_their_reason(spark):
     assert values(ranked, "rank") == list(range(1, 404))
     leaders = ranked.where("rank <= 3").select("report_id", "main_reason")
     assert_rows(leaders, [(500, "amount"), (501, "claimant"), (502, "timing")])
+
+
+def test_claims_without_a_known_expense_are_ranked_too(spark, company):
+    reports = [report(n, 1, 1, 0, "1") for n in range(20)]
+    reports += [report(20, 1, None, 0, "1"), report(21, None, 99, 0, "1")]
+    ranked = score_unusual_claims(spark, company | tables_of(spark, expense_reports=reports))
+    assert values(ranked, "report_id") == list(range(22))
+    leaders = ranked.where("rank <= 2").select("report_id", "main_reason")
+    assert_rows(leaders, [(20, "no_expense"), (21, "no_expense")])
+
+
+@pytest.mark.parametrize(
+    "spend, lowest, highest",
+    [
+        pytest.param(range(100, 1200, 100), 1100, 1300, id="eleven months of trend"),
+        pytest.param([1200] * 3, 1199, 1201, id="a young center"),
+        pytest.param([100, -100, 100], 25, 50, id="a refund"),
+        pytest.param([2000] + [100] * 39, 1, 90, id="a month long ago"),
+    ],
+)
+def test_every_earlier_month_shapes_the_forecast(spark, company, spend, lowest, highest):
+    months = pandas.date_range(end="2024-06-01", periods=len(spend), freq="MS").to_pydatetime()
+    reports = [report(n, 1, 1, 0, str(spend[n]), creation_date=m) for n, m in enumerate(months)]
+    tables = company | tables_of(spark, expense_reports=reports)
+    assert lowest < forecast_cost_center_spend(spark, tables, months=1).first().forecast < highest
