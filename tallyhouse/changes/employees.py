@@ -56,6 +56,7 @@ def guarded_employee_update(
     latest = statements.last_assignments(statements.assignments(updates))
     with store.change() as draft:
         draft.replace("employees", statements.apply_assignments(store["employees"], latest))
+        statements.record_first_cost_centers(draft, store["employees"], latest)
         statements.record_refusals(draft, statements.refusals(changes, "update"))
     return store["employees"]
 

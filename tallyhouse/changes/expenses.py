@@ -24,11 +24,12 @@ from tallyhouse.operators.constraints import (
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.sources import Draft, Source, Store, open_store
-from tallyhouse.sources.folders import materialize
+from tallyhouse.sources.folders import materialize, scratch_scope
 from tallyhouse.sources.store import overlay
 
 # The id that each new expense's record was given, so that no record is appended twice.
 ISSUED_IDS = "issued_expense_ids"
+DISCARDED = "discarded_batches"
 
 
 def _number_new_expenses(records: DataFrame, store: Store) -> DataFrame:
@@ -60,6 +61,7 @@ def append_new_expenses(
     return appended
 
 
+@scratch_scope()
 def merge_expense_corrections(
     spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
@@ -82,18 +84,21 @@ def _with_rows(expenses: DataFrame, rows: DataFrame) -> DataFrame:
     return overlay(expenses, rows.select(EXPENSE.columns), ["expense_id"])
 
 
+@scratch_scope()
 def apply_batches_atomic(
     spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
     """Apply each feed batch whole or not at all, and return the resulting expense table.
 
     One invalid record, or one correction of an unknown expense, discards its batch; the violations
-    are kept in ``discarded_batches``. The new table is adopted only after its written files have
-    been validated.
+    are kept in ``discarded_batches``, and no later run takes such a batch up again. The new table
+    is adopted only after its written files have been validated.
     """
     store = open_store(spark, source, target)
-    stored = store["expenses"]
-    records = materialize(convert_records(store["expense_feed"].distinct()))
+    stored, feed = store["expenses"], store["expense_feed"]
+    if DISCARDED in store:
+        feed = lookup(feed, store[DISCARDED].select("batch_id").distinct(), "batch_id", "left_anti")
+    records = materialize(convert_records(feed.distinct()))
     unknown = orphans(records, "expense_id", stored.select("expense_id"))
     violations = materialize(
         records.where("reason IS NOT NULL")
@@ -109,7 +114,7 @@ def apply_batches_atomic(
         draft.replace("expenses", _with_rows(stored, changed))
         draft.append(ISSUED_IDS, additions.select("feed_id", "expense_id"))
         record_versions(draft, corrections)
-        append_unseen(draft, "discarded_batches", violations, violations.columns)
+        append_unseen(draft, DISCARDED, violations, violations.columns)
         _validate(draft, changed)
     return store["expenses"]
 

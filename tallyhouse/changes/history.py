@@ -3,12 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.changes.statements import assigns, permitted
+from tallyhouse.changes.statements import FIRST_COST_CENTERS, assigns, permitted
 from tallyhouse.expenses.claims import approved_claims, cost_centers
 from tallyhouse.functions.money import total
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.operators.ordering import following, position, previous, scan_groups
 from tallyhouse.sources import Source, Tables, open_store, open_tables
+from tallyhouse.sources.folders import scratch_scope
+from tallyhouse.sources.store import overlay
+
+
+def _first_cost_centers(tables: Tables) -> DataFrame:
+    """Each employee's cost center before all changes, even if a job has applied them since."""
+    if FIRST_COST_CENTERS not in tables:
+        return cost_centers(tables)
+    return overlay(cost_centers(tables), tables[FIRST_COST_CENTERS], ["employee_id"])
 
 
 def _moves(tables: Tables) -> DataFrame:
@@ -21,16 +30,17 @@ def _moves(tables: Tables) -> DataFrame:
     )
 
 
+@scratch_scope()
 def cost_center_history(
     spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
     """Publish ``cost_center_history``: each employee's periods, without gaps or overlaps.
 
-    The first period has the stored cost center and no start. Assigning the current one again
-    starts no period.
+    The first period has the cost center from before all changes, and no start. Assigning the
+    current one again starts no period.
     """
     store = open_store(spark, source, target)
-    stored = cost_centers(store)
+    stored = _first_cost_centers(store)
     states = union_all([stored, lookup(_moves(store), stored, "employee_id", "left_semi")])
     employee, in_time = ["employee_id"], ["valid_from"]
     starts = scan_groups(states, employee, in_time, before=previous("cost_center")).where(
@@ -67,8 +77,9 @@ def spend_by_cost_center_as_of(spark: SparkSession, source: Source) -> DataFrame
         .groupBy("employee_id", "last_move")
         .agg(F.count("*").alias("reports"), F.sum("reimbursement").alias("spent"))
     )
+    stored = _first_cost_centers(tables).toDF("employee_id", "stored")
     return (
-        lookup(per_employee, cost_centers(tables).toDF("employee_id", "stored"), "employee_id")
+        lookup(per_employee, stored, "employee_id")
         .withColumn("cost_center", F.coalesce("last_move", "stored"))
         .groupBy("cost_center")
         .agg(

@@ -19,6 +19,9 @@ UPDATABLE = [name for name in VALUES if name not in EMPLOYEE.protected]
 # One row per refused statement and reason.
 REFUSALS = "refused_statements"
 
+# For each employee whom an update has moved, the cost center that they had before the first one.
+FIRST_COST_CENTERS = "first_cost_centers"
+
 DELETE_OUTCOMES = {"refused_reference": "referenced > 0", "refused_guard": "matched > 0"}
 
 
@@ -88,6 +91,13 @@ def apply_assignments(employees: DataFrame, latest: DataFrame) -> DataFrame:
     return employees.join(latest, "employee_id", "left").selectExpr(*columns)
 
 
+def record_first_cost_centers(draft: Draft, employees: DataFrame, latest: DataFrame) -> None:
+    """Keep what the assignments are about to overwrite, since histories start from it."""
+    moving = employees.join(latest.where("set_cost_center IS NOT NULL"), "employee_id", "left_semi")
+    first = moving.select("employee_id", "cost_center")
+    append_unseen(draft, FIRST_COST_CENTERS, first, ["employee_id"])
+
+
 def delete_targets(changes: DataFrame) -> DataFrame:
     """The distinct pairs of delete statement and the employee id it names."""
     return changes.where("change_kind = 'delete'").select("statement_id", "employee_id").distinct()

@@ -1,5 +1,7 @@
 """Counts and sums per category, kept current from corrections instead of being rebuilt."""
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,11 +12,14 @@ from tallyhouse.functions.clock import day_of
 from tallyhouse.functions.money import total
 from tallyhouse.operators.joins import union_all
 from tallyhouse.session import spread
-from tallyhouse.sources import Source, Store, open_store
-from tallyhouse.sources.folders import materialize
+from tallyhouse.sources import Source, Store, Tables, open_store
+from tallyhouse.sources.folders import materialize, scratch_scope
 
 TOTALS = "category_totals"
 
+# Which state of the expense table the totals describe.
+_STATE_MARK = "category_totals.expenses"
+
 
 def _entries(expenses: DataFrame, sign: int) -> DataFrame:
     return categorised(expenses).selectExpr(
@@ -31,10 +36,21 @@ def _add_up(*entries: DataFrame) -> DataFrame:
     )
 
 
+def _state_of_expenses(tables: Tables) -> str:
+    """Every change writes new files, so their names tell one state from another."""
+    return sha256(str(sorted(tables["expenses"].inputFiles())).encode()).hexdigest()
+
+
 def build_totals(store: Store) -> None:
-    """Count the totals from scratch. Needed again if another job has changed the expenses."""
+    """Count the totals from scratch."""
     with store.change() as draft:
         draft.replace(TOTALS, _add_up(_entries(store["expenses"], 1)))
+        draft.marks[_STATE_MARK] = _state_of_expenses(store)
+
+
+def _catch_up(store: Store) -> None:
+    if store.marks.get(_STATE_MARK) != _state_of_expenses(store):
+        build_totals(store)
 
 
 def fold_corrections(store: Store, records: DataFrame) -> None:
@@ -42,24 +58,27 @@ def fold_corrections(store: Store, records: DataFrame) -> None:
 
     Records that were applied before, or are older than one that was, change nothing.
     """
+    _catch_up(store)
     changed = materialize(winning_corrections(records, store))
     replaced = stored_rows(store, "expenses", changed, ["expense_id"])
     with store.change() as draft:
         draft.replace(TOTALS, _add_up(store[TOTALS], _entries(changed, 1), _entries(replaced, -1)))
         upsert_corrections(draft, changed)
+        draft.marks[_STATE_MARK] = _state_of_expenses(draft)
 
 
+@scratch_scope()
 def refresh_category_totals(
     spark: SparkSession, source: Source, target: str | None = None, instalments: int = 3
 ) -> DataFrame:
     """Bring the stored category totals up to date with the feed's corrections.
 
     The backlog is worked off oldest first in ``instalments`` of equally many days, each published
-    on its own, so that a stop loses at most one of them.
+    on its own, so that a stop loses at most one of them. The totals are counted afresh only if
+    another job has changed the expenses since they were last brought up to date.
     """
     store = open_store(spark, source, target)
-    if TOTALS not in store:
-        build_totals(store)
+    _catch_up(store)
     feed = store["expense_feed"].where("expense_id IS NOT NULL")
     day = F.unix_date(day_of("sent_at"))
     records = materialize(convert_records(spread(feed)).withColumn("day", day))

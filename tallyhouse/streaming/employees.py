@@ -29,6 +29,7 @@ def apply_employee_changes(
         latest = materialize(_latest_assignments(increment, store))
         employees = stored_rows(store, "employees", latest, _KEY)
         draft.upsert(ASSIGNMENTS, latest, _KEY)
+        statements.record_first_cost_centers(draft, employees, latest)
         draft.upsert("employees", statements.apply_assignments(employees, latest), _KEY)
 
     changes = streams["employee_changes"].where("change_kind != 'insert'")
