@@ -4,18 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.camp.views import camp_access
 from tallyhouse.model import CAMP_MODEL
-from tallyhouse.plans.raw_lines import LOAD_TIME
-from tallyhouse.plans.verdicts import accepted, judge_lines
+from tallyhouse.plans.verdicts import model_tables
 from tallyhouse.sources import Source, open_tables
 
 ACCESS_TABLES = ("user", "roles", "map_user_role", "role_authorization")
 
 
 def user_access_matrix(spark: SparkSession, source: Source) -> DataFrame:
-    """Work out from the raw lines which objects each active user may use, and by which roles.
+    """Work out which objects each active user may use, and by which roles.
 
-    Only lines that a load would accept count, and user, role and authorization must all be active.
+    It reads a loaded camp, or else the raw lines that a load would accept. User, role and
+    authorization must all be active.
     """
-    lines = open_tables(spark, source)["load_rows"]
-    verdicts = judge_lines(lines, CAMP_MODEL, LOAD_TIME, ACCESS_TABLES)
-    return camp_access({name: accepted(verdict) for name, verdict in verdicts.items()})
+    return camp_access(model_tables(open_tables(spark, source), CAMP_MODEL, ACCESS_TABLES))

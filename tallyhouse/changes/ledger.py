@@ -40,8 +40,13 @@ def append_unseen(draft: Draft, name: str, rows: DataFrame, key: Sequence[str])
 
 def next_id(tables: Store | Draft, name: str, column: str) -> int:
     """One above the highest id that a table holds or has held, or 1 if there is none."""
-    above_stored = tables[name].agg(F.zeroifnull(F.max(column))).first()[0] + 1
-    return max(above_stored, tables.marks.get(f"next_id.{name}", above_stored))
+    return first_free_id(tables, name, tables[name].select(column))
+
+
+def first_free_id(tables: Store | Draft, name: str, used: DataFrame) -> int:
+    """Like ``next_id``, but above all ids in the one column of ``used``."""
+    above_used = used.agg(F.zeroifnull(F.max(*used.columns))).first()[0] + 1
+    return max(above_used, tables.marks.get(f"next_id.{name}", above_used))
 
 
 def retire_ids(draft: Draft, name: str, column: str) -> None:

@@ -6,6 +6,7 @@ Parquet enforces nothing, so rules are stated as data and checked against any na
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -122,12 +123,19 @@ def broken_checks(rows: DataFrame, checks: Iterable[Check]) -> DataFrame:
 
 def count_outcomes(rows: DataFrame, checks: Iterable[Check]) -> DataFrame:
     """Per check the rows it could be ``checked`` on and its ``violations``, from one scan."""
-    outcomes = ", ".join(
-        f"""struct('{check.table}' AS table_name, '{check.name}' AS rule,
-            count({check.broken_if}) AS checked, count_if({check.broken_if}) AS violations)"""
+    outcomes = [
+        F.struct(
+            *_labels(check),
+            F.count(F.expr(check.broken_if)).alias("checked"),
+            F.count_if(F.expr(check.broken_if)).alias("violations"),
+        )
         for check in checks
-    )
-    return rows.selectExpr(f"array({outcomes}) AS outcomes").selectExpr("inline(outcomes)")
+    ]
+    return rows.select(F.array(*outcomes).alias("outcomes")).selectExpr("inline(outcomes)")
+
+
+def _labels(rule: Rule) -> list[Column]:
+    return [F.lit(rule.table).alias("table_name"), F.lit(rule.name).alias("rule")]
 
 
 def repeated_keys(rows: DataFrame, columns: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -136,26 +144,6 @@ def repeated_keys(rows: DataFrame, columns: Sequence[str], *aggregates: Column)
     return keys.agg(F.count("*").alias("copies"), *aggregates).where("copies > 1")
 
 
-def flag_repeats(
-    rows: DataFrame, columns: Sequence[str], order: str, among: str, flag: str
-) -> DataFrame:
-    """Flag the rows that meet ``among`` and share their key with one that has a lower ``order``.
-
-    Only the repeated keys are joined back, so the copies of a hot key never gather in one task.
-    """
-    keys = {f"_key_{name}": value for name, value in zip(columns, _comparable(rows, columns))}
-    keyed = rows.withColumns(keys)
-    firsts = (
-        keyed.where(among)
-        .groupBy(*keys)
-        .agg(F.min(order).alias("_first"), F.max(order).alias("_last"))
-        .where("_first < _last")
-    )
-    return lookup(keyed, firsts, list(keys), "left", nulls_match=True).selectExpr(
-        *rows.columns, f"({among}) AND ({order} > _first) IS TRUE AS {flag}"
-    )
-
-
 def orphans(rows: DataFrame, column: str, parent_keys: DataFrame) -> DataFrame:
     """The rows whose non-null ``column`` is none of the parent keys."""
     filled = rows.where(F.isnotnull(column))
@@ -195,8 +183,7 @@ def audit(tables: Tables, rules: Iterable[Rule]) -> DataFrame:
         if isinstance(rule, Check):
             checks[rule.table].append(rule)
         else:
-            labels = (f"'{rule.table}' AS table_name", f"'{rule.name}' AS rule")
-            results.append(_count_key_violations(tables, rule).selectExpr(*labels, "violations"))
+            results.append(_count_key_violations(tables, rule).select(*_labels(rule), "violations"))
     for table, its_checks in checks.items():
         results.append(count_outcomes(tables[table], its_checks).drop("checked"))
     return union_all(results)
@@ -228,9 +215,10 @@ def row_counts(tables: Tables, names: Collection[str]) -> DataFrame:
 
 def reconcile_counts(tables: Tables, expected: Mapping[str, int]) -> DataFrame:
     """Each named table's ``expected`` and ``actual`` size, and whether they agree."""
-    cases = " ".join(f"WHEN '{name}' THEN {size}L" for name, size in expected.items())
+    sizes = F.create_map(*map(F.lit, chain(*expected.items())))
     return (
         row_counts(tables, expected)
-        .selectExpr("table_name", f"CASE table_name {cases} END AS expected", "row_count AS actual")
+        .select("table_name", sizes[F.col("table_name")], "row_count")
+        .toDF("table_name", "expected", "actual")
         .withColumn("ok", F.expr("expected = actual"))
     )

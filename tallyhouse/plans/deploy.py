@@ -2,18 +2,18 @@
 
 from datetime import datetime
 from inspect import signature
+from itertools import chain
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.expenses import reports
+from tallyhouse.functions.clock import pin_clock
 from tallyhouse.model import EXPENSE_MODEL
 from tallyhouse.model.spec import generations
-from tallyhouse.plans.load import load_tables
-from tallyhouse.plans.raw_lines import LOAD_TIME, pin_clock
-from tallyhouse.sources import Source, Store, Tables, open_store
+from tallyhouse.plans.load import load_tables, require_model
+from tallyhouse.sources import Source, Store, open_store
 from tallyhouse.sources.folders import fresh_folder
-from tallyhouse.sources.tables import INPUT_NAMES
 
 REPORTS = {
     "spend_by_cost_center": reports.spend_by_cost_center,
@@ -47,7 +47,7 @@ def deploy_next_stage(
 
     names = [table.name for table in stages[len(finished)]]
     with store.change() as draft:
-        load_tables(draft, EXPENSE_MODEL, names, clock, continued=bool(finished))
+        load_tables(draft, EXPENSE_MODEL, names, clock, loaded=[*chain(*finished)])
         draft.marks |= {_STAGES_MARK: [*finished, names], _CLOCK_MARK: clock.isoformat()}
     return len(finished) + 1 < len(stages)
 
@@ -56,21 +56,16 @@ def _load_time(store: Store) -> datetime:
     return datetime.fromisoformat(store.marks[_CLOCK_MARK])
 
 
-def deployed_tables(store: Store) -> Tables:
-    """A loaded expense model as a source for any expense job."""
-    return {name: store[table] for table, name in INPUT_NAMES.items()}
-
-
 def run_report(store: Store, name: str, **parameters: Any) -> DataFrame:
     """Call one of the five reports by name on a loaded expense model."""
-    return REPORTS[name](store.spark, deployed_tables(store), **parameters)
+    return REPORTS[name](store.spark, require_model(store, EXPENSE_MODEL), **parameters)
 
 
 def deploy_and_report(
     spark: SparkSession,
     source: Source,
     target: str | None = None,
-    load_time: datetime | None = LOAD_TIME,
+    load_time: datetime | None = None,
     report: str = "spend_by_cost_center",
     start: datetime = datetime(2024, 1, 1),
     end: datetime | None = None,

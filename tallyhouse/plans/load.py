@@ -1,4 +1,7 @@
-"""Load a model from raw lines into a store, with a quarantine for the lines it refuses."""
+"""Load a model from raw lines into a store, with a quarantine for the lines it refuses.
+
+Relative dates are read against the ``load_time``, which is now unless it is given.
+"""
 
 from collections import Counter
 from collections.abc import Sequence
@@ -9,14 +12,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import ConstraintViolation
 from tallyhouse.functions.money import total
-from tallyhouse.model import CAMP_MODEL, EXPENSE_MODEL, MODELS, Kind, Model, Table
+from tallyhouse.model import CAMP_MODEL, EXPENSE_MODEL, MODELS, Kind, Model
 from tallyhouse.operators.constraints import reconcile_counts
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.ordering import number_rows
-from tallyhouse.plans.raw_lines import LOAD_TIME, lines_of, pin_clock
-from tallyhouse.plans.verdicts import accepted, judge_lines, refusals, undeclared_lines
-from tallyhouse.session import JobPool
+from tallyhouse.plans.raw_lines import lines_of
+from tallyhouse.plans.verdicts import judge_lines
 from tallyhouse.sources import Draft, Source, Store, Tables, open_store, open_tables
+from tallyhouse.sources.folders import scratch_scope
 from tallyhouse.sources.tables import literal_table
 
 # The columns of a load's summary, and the reasons that each of them counts.
@@ -32,26 +35,32 @@ def quarantine_of(model: Model) -> str:
     return f"{model.name}_quarantine"
 
 
+@scratch_scope()
 def load_tables(
-    draft: Draft, model: Model, names: Sequence[str], load_time: datetime, continued: bool = False
+    draft: Draft,
+    model: Model,
+    names: Sequence[str],
+    load_time: datetime | None = None,
+    loaded: Sequence[str] = (),
 ) -> DataFrame:
     """Write the named tables from ``load_rows`` into a draft, and quarantine the refused lines.
 
-    Unless a load is being ``continued``, the quarantine begins anew and also takes the model's
-    lines that name no declared table. Returns how many lines of each table were loaded and refused.
+    ``loaded`` names the tables that earlier stages of this load wrote. Without any, the quarantine
+    begins anew and also takes the model's lines that name no declared table. Returns how many
+    lines of each table were loaded and refused.
     """
-
-    def write(table: Table, verdict: DataFrame) -> None:
-        rows = accepted(verdict)
+    table_name = F.col("table_name")
+    is_due = table_name.isin(*names) | (F.lit(not loaded) & ~table_name.isin(model.names))
+    lines = lines_of(draft["load_rows"], model).where(is_due)
+    verdicts = judge_lines(lines, [model], load_time, {name: draft[name] for name in loaded})
+
+    (draft.append if loaded else draft.replace)(quarantine_of(model), verdicts.quarantine())
+    # Numbering takes a job of its own, during which the other tables are being written.
+    for table in sorted((model[name] for name in names), key=lambda table: table.identity):
+        rows = verdicts.accepted(table)
         if table.identity:
             rows = number_rows(rows, table.key[0], ["line_id"])
         draft.replace(table.name, rows.select(table.columns))
-
-    lines = lines_of(draft["load_rows"], model)
-    if not continued:
-        draft.replace(quarantine_of(model), undeclared_lines(lines, [model]))
-    verdicts = judge_lines(lines, model, load_time, names, loaded=draft, on_verdict=write)
-    draft.append(quarantine_of(model), lines.join(refusals(verdicts).drop("table_name"), "line_id"))
     return _reconcile(draft, model, names)
 
 
@@ -82,25 +91,44 @@ def require_counts(tables: Tables, expected: dict[str, int]) -> None:
         raise ConstraintViolation("; ".join(sorted(sizes)))
 
 
-def create_tables(store: Store, model: Model) -> None:
-    """Create the model's tables that the store lacks, empty and with their declared types."""
-    with store.change() as draft:
-        for table in model.tables:
-            if table.name not in store.files:
-                draft.replace(table.name, literal_table(store.spark, [], table.schema))
+def create_tables(store: Store, *models: Model) -> None:
+    """Create the models' tables that the store lacks, empty and with their declared types."""
+    tables = [table for model in models for table in model.tables]
+    if missing := [table for table in tables if table.name not in store.files]:
+        with store.change() as draft:
+            for table in missing:
+                draft.create(table.name, {field.name: field.spark_type for field in table.fields})
 
 
 def refresh_model(store: Store, model: Model, load_time: datetime | None = None) -> DataFrame:
     """Replace all tables of a model in one step with those that ``load_rows`` gives."""
     with store.change() as draft:
-        return load_tables(draft, model, model.names, pin_clock(load_time))
+        return load_tables(draft, model, model.names, load_time)
+
+
+def load_if_missing(store: Store, model: Model, load_time: datetime | None = None) -> Store:
+    if any(name not in store.files for name in model.names):
+        refresh_model(store, model, load_time)
+    return store
+
+
+def require_model(store: Store, model: Model) -> Store:
+    if missing := [name for name in model.names if name not in store.files]:
+        lacking = ", ".join(missing)
+        raise ValueError(f"Load the {model.name} model first; {store.root} lacks {lacking}")
+    return store
+
+
+def open_model(spark: SparkSession, target: str, model: Model) -> Store:
+    """The store that a model was loaded into, as a source for any job and with no other data."""
+    return require_model(Store(spark, target), model)
 
 
 def load_expense_model(
     spark: SparkSession,
     source: Source,
     target: str | None = None,
-    load_time: datetime | None = LOAD_TIME,
+    load_time: datetime | None = None,
 ) -> DataFrame:
     """Build the four expense tables from raw lines, and count what was loaded and refused.
 
@@ -125,7 +153,7 @@ def refresh_expense_model(
     spark: SparkSession,
     source: Source,
     target: str | None = None,
-    load_time: datetime | None = LOAD_TIME,
+    load_time: datetime | None = None,
 ) -> DataFrame:
     """Rebuild the four expense tables from raw lines, replacing whatever they held."""
     return refresh_model(open_store(spark, source, target), EXPENSE_MODEL, load_time)
@@ -135,22 +163,18 @@ def refresh_camp_model(
     spark: SparkSession,
     source: Source,
     target: str | None = None,
-    load_time: datetime | None = LOAD_TIME,
+    load_time: datetime | None = None,
 ) -> DataFrame:
     """Rebuild the nineteen camp tables from raw lines, and count what was loaded and refused."""
     return refresh_model(open_store(spark, source, target), CAMP_MODEL, load_time)
 
 
 def load_dry_run(
-    spark: SparkSession, source: Source, load_time: datetime | None = LOAD_TIME
+    spark: SparkSession, source: Source, load_time: datetime | None = None
 ) -> DataFrame:
-    """List every raw line that a load of both models would refuse, without publishing a table."""
-    lines, load_time = open_tables(spark, source)["load_rows"], pin_clock(load_time)
-
-    def refused_by(model: Model) -> DataFrame:
-        refused = refusals(judge_lines(lines, model, load_time))
-        return refused.withColumn("model_name", F.lit(model.name))
+    """List every raw line that a load of both models would refuse, without publishing a table.
 
-    with JobPool(spark) as pool:
-        refused = union_all([*pool.map(refused_by, MODELS), undeclared_lines(lines, MODELS)])
-    return refused.select("line_id", "model_name", "table_name", "reason")
+    Only the lines' keys are written to scratch storage, and none of their other values.
+    """
+    lines = open_tables(spark, source)["load_rows"]
+    return judge_lines(lines, MODELS, load_time, keys_only=True).refusals()

@@ -12,23 +12,27 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.clock import pin_clock
 from tallyhouse.functions.labels import first_label
 from tallyhouse.functions.literals import convert, misfit
-from tallyhouse.model import MODELS, Kind, Model
+from tallyhouse.model import MODELS, Kind, Model, Table
 from tallyhouse.session import spread
 
-# The clock that relative dates are read against unless a job is given another.
-LOAD_TIME = datetime(2025, 1, 6, 9)
-
 _DECLARATIONS = """map<string, map<string, struct<
     columns: array<string>,
-    fields: array<struct<name: string, kind: string, width: int, required: boolean>>
+    fields: array<struct<name: string, kind: string, width: int, required: boolean>>,
+    key: array<int>,
+    slot: array<int>,
+    references: array<struct<parent: string, place: int>>
 >>>"""
 
 # The intersection drops names that are null, repeated or not declared.
 _WELL_FORMED = """size(literals) = size(column_names)
     AND size(array_intersect(column_names, declared.columns)) = size(column_names)"""
 
+# The canonical text of the column ``name`` in a converted line.
+_VALUE_OF_NAME = "get(values, int(array_position(declared.fields.name, name)) - 1)"
+
 # Only cells without a value can be at fault, and most lines have none of those.
 LINE_FAULTS = {
     "unknown_table": "declared IS NULL",
@@ -38,23 +42,28 @@ LINE_FAULTS = {
 }
 
 
-def pin_clock(load_time: datetime | None) -> datetime:
-    """The given load time, or else the current local time, read once for the whole run."""
-    return load_time or datetime.now()
-
-
 def literal_of(name: Column | str) -> Column:
     """A line's literal for a column, null if the column is left out."""
     return F.get("literals", F.array_position("column_names", name).cast("int") - 1)
 
 
+def _declaration(table: Table) -> dict:
+    """A table as data, with its key columns given by their place among the supplied fields."""
+    place = [field.name for field in table.supplied_fields].index
+    return {
+        "columns": table.columns,
+        "fields": [*map(asdict, table.supplied_fields)],
+        "key": [*map(place, table.supplied_key)] or None,
+        "slot": [*map(place, table.unique)] or None,
+        "references": [
+            {"parent": field.parent, "place": place(field.name)} for field in table.foreign_keys
+        ],
+    }
+
+
 def _with_declarations(lines: DataFrame, models: Sequence[Model]) -> DataFrame:
     declarations = {
-        model.name: {
-            table.name: {"columns": table.columns, "fields": [*map(asdict, table.supplied_fields)]}
-            for table in model.tables
-        }
-        for model in models
+        model.name: {table.name: _declaration(table) for table in model.tables} for model in models
     }
     catalog = F.from_json(F.lit(json.dumps(declarations)), _DECLARATIONS)
     of_model = F.try_element_at(catalog, F.col("model_name"))
@@ -83,6 +92,10 @@ def well_formed(lines: DataFrame, models: Sequence[Model] = MODELS) -> DataFrame
     return _with_declarations(lines, models).where(_WELL_FORMED)
 
 
+def flag_well_formed(lines: DataFrame, models: Sequence[Model] = MODELS) -> DataFrame:
+    return _with_declarations(lines, models).withColumn("is_well_formed", F.expr(_WELL_FORMED))
+
+
 def _cells() -> Column:
     """For each declared ``field`` of a line, the ``text`` of its literal."""
     return F.transform(
@@ -105,21 +118,58 @@ def misfits(lines: DataFrame, models: Sequence[Model] = MODELS) -> DataFrame:
     return (
         well_formed(spread(lines), models)
         .select("line_id", "table_name", F.inline(_cells()))
-        .where(text.isNotNull() & _canonical(text, field, LOAD_TIME).isNull())
+        .where(text.isNotNull() & _canonical(text, field, pin_clock()).isNull())
         .withColumn("rule", _for_kind_of(field, lambda kind: misfit(text, kind)))
     )
 
 
-def convert_lines(lines: DataFrame, model: Model, load_time: datetime) -> DataFrame:
-    """Each line's canonical ``values`` in declared order, and the first fault as its ``reason``."""
+def convert_lines(lines: DataFrame, models: Sequence[Model], load_time: datetime) -> DataFrame:
+    """Each line's canonical ``values`` in declared order, and its first fault as its ``reason``.
+
+    Its primary ``key``, its further unique ``slot`` and the parents' keys that it ``needs`` are
+    arrays of a table's name and comparable values, so one join serves any number of tables.
+    ``spelt`` keeps the literals that differ from their value, which is enough for ``as_given``.
+    """
 
     def value(cell: Column) -> Column:
         return _canonical(cell["text"], cell["field"], load_time)
 
+    def own(key: str) -> str:
+        parts = f"transform(declared.{key}, place -> lower(rtrim(values[place])))"
+        return f"array_prepend({parts}, table_name) AS {key}"
+
+    needs = "transform(declared.references, r -> array(r.parent, lower(rtrim(values[r.place]))))"
+    differing = f"zip_with(column_names, literals, (name, text) -> nullif(text, {_VALUE_OF_NAME}))"
     return (
-        _with_declarations(spread(lines), [model])
+        _with_declarations(spread(lines), models)
         .withColumn("cells", _cells())
         .withColumn("values", F.transform("cells", value))
         .withColumn("valueless", F.expr("filter(cells, (cell, n) -> values[n] IS NULL)"))
-        .select("line_id", "table_name", "values", first_label(LINE_FAULTS).alias("reason"))
+        .withColumn("reason", first_label(LINE_FAULTS))
+        .selectExpr(
+            "line_id",
+            "model_name",
+            "table_name",
+            "reason",
+            own("key"),
+            own("slot"),
+            f"{needs} AS needs",
+            "values",
+            "column_names",
+            f"IF(reason IS NULL, {differing}, literals) AS spelt",
+        )
+    )
+
+
+def as_given(converted: DataFrame, models: Sequence[Model]) -> DataFrame:
+    """Converted lines exactly as they arrived, with their ``reason``."""
+    restored = f"zip_with(column_names, spelt, (name, text) -> coalesce(text, {_VALUE_OF_NAME}))"
+    faulty = f"reason IN {tuple(LINE_FAULTS)}"
+    return _with_declarations(converted, models).selectExpr(
+        "line_id",
+        "model_name",
+        "table_name",
+        "column_names",
+        f"IF({faulty}, spelt, {restored}) AS literals",
+        "reason",
     )

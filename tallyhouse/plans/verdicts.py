@@ -1,107 +1,139 @@
-"""Decide for every raw line whether it loads, enforcing all constraints of a model.
+"""Decide for every raw line whether it loads, enforcing all constraints of its model.
 
-The lines are converted once and set down by table. Tables are then judged parents first, so that
-a refusal cascades to the rows that depend on it; tables that do not depend on each other run side
-by side.
+The lines are converted once and set down by table. From then on only their keys are read: all
+tables of one generation are judged together, parents first, so that a refusal cascades to the rows
+that depend on it, and only the refusals are written down.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import as_completed
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from datetime import datetime
-from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.clock import pin_clock
+from tallyhouse.functions.text import fold
 from tallyhouse.model import Model, Table
 from tallyhouse.model.spec import generations
-from tallyhouse.operators.constraints import flag_orphans, flag_repeats
-from tallyhouse.operators.joins import union_all
-from tallyhouse.plans.raw_lines import convert_lines, lines_of
-from tallyhouse.session import JobPool
+from tallyhouse.operators.joins import lookup, union_all
+from tallyhouse.plans.raw_lines import as_given, convert_lines, lines_of
 from tallyhouse.sources import Tables
 from tallyhouse.sources.folders import materialize
 
-Verdicts = Mapping[str, DataFrame]
 
-_FAILS = "_fails"
+@dataclass(frozen=True)
+class Verdicts:
+    """Converted ``lines``, and the ``clashes``: those that are sound but at odds with other rows.
+
+    A sound line's ``folder`` is its table's name, and that of a line with a fault is null.
+    """
+
+    models: Sequence[Model]
+    lines: DataFrame
+    clashes: DataFrame
+
+    def accepted(self, table: Table) -> DataFrame:
+        """The ``line_id`` and typed columns of a table's lines that load."""
+        columns = [
+            f"CAST(values[{index}] AS {field.spark_type}) AS {field.name}"
+            for index, field in enumerate(table.supplied_fields)
+        ]
+        passed = _without(_of(self.lines, [table.name]), _of(self.clashes, [table.name]))
+        return passed.selectExpr("line_id", *columns)
+
+    def refusals(self) -> DataFrame:
+        """The ``line_id``, ``model_name``, ``table_name`` and ``reason`` of every other line."""
+        return self._refused().select("line_id", "model_name", "table_name", "reason")
+
+    def quarantine(self) -> DataFrame:
+        """The refused lines as they arrived, with their ``reason``."""
+        return as_given(self._refused(), self.models)
+
+    def _refused(self) -> DataFrame:
+        clashing = self.lines.drop("reason").join(self.clashes.drop("folder"), "line_id")
+        return self.lines.where("folder IS NULL").unionByName(clashing)
 
 
 def judge_lines(
     lines: DataFrame,
-    model: Model,
-    load_time: datetime,
-    names: Sequence[str] | None = None,
-    loaded: Tables | None = None,
-    on_verdict: Callable[[Table, DataFrame], None] | None = None,
+    models: Sequence[Model],
+    load_time: datetime | None = None,
+    stored: Tables | None = None,
+    keys_only: bool = False,
 ) -> Verdicts:
-    """Per table its lines, with ``line_id``, typed columns and a ``reason`` if they are refused.
+    """Judge lines that are to be added to the ``stored`` tables, or else to empty ones.
 
-    ``names`` limits the work to some tables; their other parents must be in ``loaded``.
-    ``on_verdict`` is called for each table as soon as it is judged, while others still are.
+    With ``keys_only`` no other value is written anywhere, and only the refusals can be asked for.
     """
-    names = names or model.names
-    converted = materialize(
-        convert_lines(lines_of(lines, model, *names), model, load_time), ["table_name"]
+    converted = convert_lines(lines, models, pin_clock(load_time))
+    if keys_only:
+        converted = converted.drop("values", "column_names", "spelt")
+    folder = F.expr("IF(reason IS NULL, table_name, NULL)")
+    lines = materialize(converted.withColumn("folder", folder), ["folder"])
+    given = {row.folder for row in lines.select("folder").distinct().collect()}
+    declared = {table.name: table for model in models for table in model.tables}
+
+    def stored_keys(names: Iterable[str], kind: str) -> list[DataFrame]:
+        keys = []
+        for name in sorted(set(names) & set(stored or ())):
+            parts = [fold(F.col(part).cast("string")) for part in getattr(declared[name], kind)]
+            keys.append(stored[name].select(F.array(F.lit(name), *parts).alias("key")))
+        return keys
+
+    clashes = lines.select("line_id", "folder", "reason").limit(0)
+    for tables in generations(table for name, table in declared.items() if name in given):
+        remaining, found = _of(lines, [table.name for table in tables]), []
+        if parents := {field.parent for table in tables for field in table.foreign_keys}:
+            loaded = _without(_of(lines, parents), clashes).select("key")
+            found.append(_orphans(remaining, loaded, stored_keys(parents, "key")))
+        for column, kind in {"key": "supplied_key", "slot": "unique"}.items():
+            if names := [table.name for table in tables if getattr(table, kind)]:
+                remaining = _without(remaining, found[-1]) if found else remaining
+                found.append(_repeats(_of(remaining, names), column, stored_keys(names, kind)))
+        if found:
+            clashes = clashes.union(materialize(union_all(found)))
+    return Verdicts(models, lines, clashes)
+
+
+def model_tables(tables: Tables, model: Model, names: Sequence[str]) -> Tables:
+    """The named tables of a model as loaded, or else as a load of the raw lines would give them."""
+    if all(name in tables for name in model.names):
+        return tables
+    verdicts = judge_lines(lines_of(tables["load_rows"], model, *names), [model])
+    return {name: verdicts.accepted(model[name]).drop("line_id") for name in names}
+
+
+def _of(lines: DataFrame, names: Iterable[str]) -> DataFrame:
+    return lines.where(F.col("folder").isin(sorted(names)))
+
+
+def _without(lines: DataFrame, refused: DataFrame) -> DataFrame:
+    return lines.join(refused, "line_id", "left_anti")
+
+
+def _among(stored: Sequence[DataFrame], wanted: DataFrame) -> list[DataFrame]:
+    """The stored keys that are wanted. A small batch thus never shuffles a large table."""
+    if not stored:
+        return []
+    return [union_all(stored).join(wanted.select("key").distinct(), "key", "left_semi")]
+
+
+def _orphans(lines: DataFrame, loaded: DataFrame, stored: Sequence[DataFrame]) -> DataFrame:
+    needs = lines.selectExpr("line_id", "folder", "explode(needs) AS key")
+    needs = needs.where("key[1] IS NOT NULL")
+    unmet = lookup(needs, union_all([loaded, *_among(stored, needs)]), "key", "left_anti")
+    return unmet.selectExpr("line_id", "folder", "'orphan' AS reason").distinct()
+
+
+def _repeats(lines: DataFrame, column: str, stored: Sequence[DataFrame]) -> DataFrame:
+    """The lines whose key is stored or on a lower line. Only repeated keys are joined back."""
+    keys = lines.selectExpr("line_id", "folder", f"{column} AS key")
+    repeated = (
+        union_all([keys, *_among(stored, keys)])
+        .groupBy("key")
+        .agg(F.expr("min(struct(line_id)).line_id AS holder"), F.count("*").alias("copies"))
+        .where("copies > 1")
     )
-
-    def parent_keys(name: str) -> DataFrame:
-        rows = accepted(verdicts[name].result()) if name in names else loaded[name]
-        return rows.select(*model[name].key)
-
-    def judge(table: Table) -> DataFrame:
-        rows = _typed_lines(converted, table)
-        for field in table.foreign_keys:
-            flagged = flag_orphans(rows, field.name, parent_keys(field.parent), _FAILS)
-            rows = _refuse(flagged, "orphan")
-        keys = {"duplicate_key": table.supplied_key, "duplicate_slot": table.unique}
-        for reason, key in keys.items():
-            if key:
-                rows = _refuse(flag_repeats(rows, key, "line_id", "reason IS NULL", _FAILS), reason)
-        return materialize(rows)
-
-    verdicts = {}
-    with JobPool(lines.sparkSession) as pool:
-        # Parents are queued first, so a table never waits for one that has not started.
-        for table in chain(*generations(model[name] for name in names)):
-            verdicts[table.name] = pool.submit(judge, table)
-        if on_verdict:
-            tables = {verdict: model[name] for name, verdict in verdicts.items()}
-            for verdict in as_completed(tables):
-                on_verdict(tables[verdict], verdict.result())
-    return {name: verdict.result() for name, verdict in verdicts.items()}
-
-
-def _typed_lines(converted: DataFrame, table: Table) -> DataFrame:
-    columns = [
-        f"CAST(values[{index}] AS {field.spark_type}) AS {field.name}"
-        for index, field in enumerate(table.supplied_fields)
-    ]
-    own = converted.where(F.col("table_name") == table.name)
-    return own.selectExpr("line_id", "reason", *columns)
-
-
-def _refuse(flagged: DataFrame, reason: str) -> DataFrame:
-    """Give the lines that fail a test its reason, unless an earlier test has given them one."""
-    first_reason = F.coalesce("reason", F.when(F.col(_FAILS), reason))
-    return flagged.withColumn("reason", first_reason).drop(_FAILS)
-
-
-def accepted(verdict: DataFrame) -> DataFrame:
-    return verdict.where("reason IS NULL").drop("reason")
-
-
-def refusals(verdicts: Verdicts) -> DataFrame:
-    """The ``line_id``, ``table_name`` and ``reason`` of every refused line."""
-    return union_all(
-        verdict.select("line_id", F.lit(name).alias("table_name"), "reason")
-        for name, verdict in verdicts.items()
-    ).where("reason IS NOT NULL")
-
-
-def undeclared_lines(lines: DataFrame, models: Sequence[Model]) -> DataFrame:
-    """The lines that name no table of these models, with that as their ``reason``."""
-    for model in models:
-        declared = F.col("table_name").isin(model.names)
-        lines = lines.where(~((F.col("model_name") == model.name) & declared))
-    return lines.withColumn("reason", F.lit("unknown_table"))
+    later = lookup(keys, repeated, "key").where("line_id IS DISTINCT FROM holder")
+    return later.selectExpr("line_id", "folder", f"'duplicate_{column}' AS reason")

@@ -18,7 +18,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.errors import ConcurrentChange
+from tallyhouse.errors import ChangeRefused, ConcurrentChange
 from tallyhouse.session import JobPool
 from tallyhouse.sources.folders import (
     UNMARKED,
@@ -28,7 +28,8 @@ from tallyhouse.sources.folders import (
     publish_text,
     read_text,
 )
-from tallyhouse.sources.tables import Source, Tables, open_tables
+from tallyhouse.sources.loaded import is_view, view
+from tallyhouse.sources.tables import Source, Tables, literal_table, open_tables
 
 UPSERTS_BETWEEN_REWRITES = 16
 APPENDS_PER_MERGE = 16
@@ -49,9 +50,9 @@ class TableFiles:
 class Store(Mapping[str, DataFrame]):
     """The tables published under ``root``, as of opening or of the last change made through it.
 
-    A table that was never written is read from ``base``. ``marks`` holds small facts about
-    progress, published with the tables so that work is never applied twice. A store has one
-    writer at a time.
+    A loaded model also answers to the names of the input tables. Any other table that was never
+    written is read from ``base``. ``marks`` holds small facts about progress, published with the
+    tables so that work is never applied twice. A store has one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, root: str, base: Tables | None = None):
@@ -69,10 +70,12 @@ class Store(Mapping[str, DataFrame]):
             self.marks = listing["marks"]
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.read_files(name, self.files[name]) if name in self.files else self.base[name]
+        if name in self.files:
+            return self.read_files(name, self.files[name])
+        return view(name, self) if is_view(name, self.files) else self.base[name]
 
     def __contains__(self, name: object) -> bool:
-        return name in self.files or name in self.base
+        return name in self.files or is_view(name, self.files) or name in self.base
 
     def __iter__(self) -> Iterator[str]:
         return iter(dict.fromkeys([*self.files, *self.base]))
@@ -84,7 +87,8 @@ class Store(Mapping[str, DataFrame]):
         home = f"{self.root}/{name}"
         schema = ", ".join(f"`{column}` {kind}" for column, kind in files.types.items())
         reader = self.spark.read.schema(schema).option("basePath", home)
-        rows = reader.parquet(*[f"{home}/{folder}" for folder in files.folders])
+        folders = [f"{home}/{folder}" for folder in files.folders]
+        rows = reader.parquet(*folders) if folders else literal_table(self.spark, [], schema)
         if files.patch:
             rows = overlay(rows, reader.parquet(f"{home}/{files.patch}"), files.key)
         return rows.select(*files.types)
@@ -119,7 +123,7 @@ class Draft(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         files = self._files(name)
-        return self._store.read_files(name, files) if files else self._store.base[name]
+        return self._store.read_files(name, files) if files else self._store[name]
 
     def __contains__(self, name: object) -> bool:
         return name in self._writes or name in self._store
@@ -130,12 +134,19 @@ class Draft(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len({*self._writes, *self._store})
 
+    def create(self, name: str, types: dict[str, str]) -> None:
+        """Make the table an empty one with the given column types."""
+        self._start(name, lambda _: TableFiles(types, []))
+
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Make ``rows`` the whole table, with a folder per value of ``partition_by`` if given."""
         self._start(name, lambda _: self._write(name, rows, partition_by))
 
     def replace_partitions(self, name: str, rows: DataFrame, column: str, values: Iterable) -> None:
-        """Replace the partitions of the given dates or numbers, also those now without rows."""
+        """Replace the partitions of the given dates or numbers, also those now without rows.
+
+        Rows of other partitions are added. A ``column`` that starts with ``_`` is not read back.
+        """
         replaced = {f"{column}={value}" for value in values}
 
         def write(old: TableFiles | None) -> TableFiles:
@@ -198,6 +209,8 @@ class Draft(Mapping[str, DataFrame]):
         return self._writes[name].result() if name in self._writes else self._store.files.get(name)
 
     def _start(self, name: str, write: Callable[[TableFiles | None], TableFiles]) -> None:
+        if name not in self._store.files and is_view(name, self._store.files):
+            raise ChangeRefused(f"{name} shows a loaded model, which only guarded changes alter")
         self._writes[name] = self._pool.submit(write, self._files(name))
 
     def _files_to_extend(
@@ -218,7 +231,8 @@ class Draft(Mapping[str, DataFrame]):
         if partition_by is None:
             return TableFiles(dict(rows.dtypes), [folder])
         partitions = [entry for entry in list_names(self._store.spark, location) if "=" in entry]
-        return TableFiles(dict(rows.dtypes), [f"{folder}/{entry}" for entry in partitions])
+        shown = rows.drop(partition_by) if partition_by.startswith("_") else rows
+        return TableFiles(dict(shown.dtypes), [f"{folder}/{entry}" for entry in partitions])
 
 
 def overlay(rows: DataFrame, newer: DataFrame, key: list[str]) -> DataFrame:

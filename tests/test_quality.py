@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.camp.attendance import class_rosters
 from tallyhouse.camp.timetable import schedule_notifications
-from tallyhouse.operators.constraints import ForeignKey, Parents, Unique, max_width
+from tallyhouse.operators.constraints import Check, ForeignKey, Parents, Unique, max_width
 from tallyhouse.quality.audits import audit_new_constraints, check_date_order
 from tallyhouse.quality.keys import check_foreign_keys
 from tallyhouse.sources import Store, open_tables
@@ -21,6 +21,8 @@ def test_any_tables_can_be_audited_with_rules_given_as_data(spark):
         Unique("parts", "id_unique", ("id",)),
         ForeignKey("parts", "whole_exists", "whole", Parents("parts", "id")),
         max_width("parts", "code", 2),
+        Check("parts", "can't be 1", "id = 1"),
+        Unique("parts", "one's \\ own", ("id",)),
     ]
     assert_rows(
         audit_new_constraints(spark, tables, rules).drop("table_name"),
@@ -29,6 +31,8 @@ def test_any_tables_can_be_audited_with_rules_given_as_data(spark):
             ("id_unique", 0, True),
             ("whole_exists", 2, False),
             ("code_width_2", 1, False),
+            ("can't be 1", 1, False),
+            ("one's \\ own", 0, True),
         ],
     )
 
