@@ -1,4 +1,7 @@
-"""Views over a loaded camp model."""
+"""Views over a loaded camp model.
+
+Those that the table functions filter use plain joins, so that a caller's key reaches every scan.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,17 +18,21 @@ def _names(camp: Tables, id_column: str, name_column: str) -> DataFrame:
 
 def camp_timetable(camp: Tables) -> DataFrame:
     """Every session with its class, room, building, instructor and number of students."""
+    sizes = camp["student_schedule"].groupBy("schedule_id").agg(F.count("*").alias("students"))
+    return _named_sessions(camp).join(sizes, "schedule_id", "left").fillna(0, ["students"])
+
+
+def _named_sessions(camp: Tables) -> DataFrame:
     rooms = lookup(camp["room"], camp["building"], "building_id", "left")
     details = {
         "class_id": camp["class"].select("class_id", "class_name"),
         "room_id": rooms.select("room_id", "room_name", "building_name"),
         "staff_id": _names(camp, "staff_id", "instructor"),
-        "schedule_id": camp["student_schedule"].groupBy("schedule_id").count(),
     }
     sessions = camp["schedule"].drop("created_date", "updated_date")
     for key, entries in details.items():
         sessions = lookup(sessions, entries, key, "left")
-    return sessions.withColumn("students", F.zeroifnull("count")).drop("count")
+    return sessions
 
 
 def camp_students(camp: Tables) -> DataFrame:
@@ -37,17 +44,36 @@ def camp_students(camp: Tables) -> DataFrame:
         .selectExpr("student_id", "student_name", "date_of_birth", "primary_parent_id AS parent_id")
     )
     contacts = parents.select("parent_id", "parent_name", "emergency_phone_number")
-    return lookup(students, contacts, "parent_id")
+    return students.join(contacts, "parent_id").select(*students.columns, *contacts.columns[1:])
 
 
 def camp_enrolments(camp: Tables) -> DataFrame:
     """Every enrolment in an active session, with the session's day and times."""
     sessions = camp["schedule"].where("is_active")
-    return lookup(camp["student_schedule"], sessions, "schedule_id").select(
+    return camp["student_schedule"].join(sessions, "schedule_id").select(
         "student_id", "schedule_id", "class_id", "room_id", "class_date", "start_time", "end_time"
     )
 
 
+def student_timetables(camp: Tables) -> DataFrame:
+    """Every enrolment in an active session: when, what, where, with whom, and whom to call."""
+    sessions = _named_sessions(camp).where("is_active")
+    attended = lookup(camp["student_schedule"], sessions, "schedule_id")
+    return lookup(attended, camp_students(camp), "student_id").select(
+        "student_id",
+        "schedule_id",
+        "student_name",
+        "class_date",
+        "start_time",
+        "end_time",
+        "class_name",
+        "room_name",
+        "building_name",
+        "instructor",
+        "emergency_phone_number",
+    )
+
+
 def camp_unpaid_fees(camp: Tables) -> DataFrame:
     """Every student and year that was billed and has no paid row."""
     return (

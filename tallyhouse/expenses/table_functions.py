@@ -42,20 +42,15 @@ _FUNCTIONS = (
     """,
 )
 
-# Grouping by greatest(id, id) keeps the join splittable, for the reason given at ``lookup``.
 _REIMBURSEMENTS_OF_EVERYONE = """
-    WITH totals (employee_id, reports, reimbursed) AS (
-        SELECT greatest(e.employee_id, e.employee_id), count(*), sum(reimbursement)
-        FROM expense_employees AS e
-        JOIN LATERAL employee_reimbursements(
-            CAST(:start AS TIMESTAMP_NTZ), CAST(:end AS TIMESTAMP_NTZ), e.employee_id
-        )
-        GROUP BY ALL
-    )
-    SELECT employee_id,
-           zeroifnull(reports) AS reports,
-           CAST(reimbursed AS DECIMAL(38, 2)) AS reimbursed
-    FROM expense_employees LEFT JOIN totals USING (employee_id)
+    SELECT e.employee_id,
+           count(r.employee_id) AS reports,
+           CAST(sum(r.reimbursement) AS DECIMAL(38, 2)) AS reimbursed
+    FROM expense_employees AS e
+    LEFT JOIN LATERAL employee_reimbursements(
+        CAST(:start AS TIMESTAMP_NTZ), CAST(:end AS TIMESTAMP_NTZ), e.employee_id
+    ) AS r
+    GROUP BY e.employee_id
 """
 
 
@@ -66,12 +61,10 @@ def register_table_functions(spark: SparkSession, source: Source) -> None:
     ``employee_reimbursements(start, end, employee_id)``.
     """
     tables = open_tables(spark, source)
-    employees = tables["employees"]
+    employees, reports = tables["employees"], claims(tables["expense_reports"])
     views = {
         "expense_employees": employees,
-        "expense_claims": lookup(
-            claims(tables["expense_reports"]), employees, "employee_id", "left_semi"
-        ),
+        "expense_claims": reports.join(employees, "employee_id", "left_semi"),
         "expense_type_counts": frequent_expense_types(spark, tables, min_count=1),
     }
     for name, view in views.items():

@@ -1,5 +1,7 @@
 """Keys and foreign keys of the typed tables, which the files themselves do not enforce."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,15 +9,10 @@ from tallyhouse.camp.people import IS_PARENT, IS_STAFF, IS_STUDENT
 from tallyhouse.functions.labels import all_labels
 from tallyhouse.functions.text import fold
 from tallyhouse.model import CAMP_MODEL
-from tallyhouse.operators.constraints import (
-    Parents,
-    count_referrers,
-    flag_orphans,
-    orphans,
-    repeated_keys,
-)
+from tallyhouse.operators.constraints import Parents, count_referrers, orphans, repeated_keys
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.sources import Source, Tables, open_store, open_tables
+from tallyhouse.sources.folders import materialize
 
 COMPOSITE_KEYS = {
     "student_schedule": CAMP_MODEL["student_schedule"].key,
@@ -104,32 +101,46 @@ def check_foreign_keys(spark: SparkSession, source: Source, target: str | None =
     """Count the rows behind every missing parent id, across the typed tables of both models.
 
     The rows themselves are published as ``<table>_orphans``, with their ``orphaned_columns``.
+    Only each reference's distinct ids meet the parents; whole rows meet just the missing ids.
     """
     store = open_store(spark, source, target)
+    missing = materialize(_missing_parents(store))
     with store.change() as draft:
         for child in FOREIGN_KEYS:
-            draft.replace(f"{child}_orphans", _orphan_rows(store, child))
+            own = missing.where(F.col("table_name") == child)
+            draft.replace(f"{child}_orphans", _orphan_rows(store[child], FOREIGN_KEYS[child], own))
+    return missing
 
-    def missing_ids(child: str) -> DataFrame:
-        return (
-            store[f"{child}_orphans"]
-            .unpivot("orphaned_columns", list(FOREIGN_KEYS[child]), "column_name", "missing_id")
-            .where("array_contains(orphaned_columns, column_name)")
-            .withColumn("table_name", F.lit(child))
-        )
 
+def _missing_parents(tables: Tables) -> DataFrame:
+    """All references in one aggregation and one join, each marked with its ``kind`` of parent."""
+    kinds = list(dict.fromkeys(each for keys in FOREIGN_KEYS.values() for each in keys.values()))
+    known = union_all(
+        parents.keys(tables).toDF("missing_id").withColumn("kind", F.lit(kind))
+        for kind, parents in enumerate(kinds)
+    )
+    reference = ["table_name", "column_name", "missing_id"]
+    used = union_all(
+        tables[child]
+        .select(F.lit(child), F.lit(column), column, F.lit(kinds.index(parents)))
+        .toDF(*reference, "kind")
+        for child, keys in FOREIGN_KEYS.items()
+        for column, parents in keys.items()
+    )
     return (
-        union_all(map(missing_ids, FOREIGN_KEYS))
-        .groupBy("table_name", "column_name", "missing_id")
+        used.where("missing_id IS NOT NULL")
+        .groupBy(*reference, "kind")
         .agg(F.count("*").alias("child_rows"))
+        .join(known, ["kind", "missing_id"], "left_anti")
+        .select(*reference, "child_rows")
     )
 
 
-def _orphan_rows(tables: Tables, child: str) -> DataFrame:
-    rows = tables[child]
-    flags = {column: f"{column}_is_orphan" for column in FOREIGN_KEYS[child]}
-    for column, parents in FOREIGN_KEYS[child].items():
-        rows = flag_orphans(rows, column, parents.keys(tables), flags[column])
+def _orphan_rows(rows: DataFrame, columns: Iterable[str], missing: DataFrame) -> DataFrame:
+    flags = {column: f"{column}_is_orphan" for column in columns}
+    for column, flag in flags.items():
+        ids = missing.where(F.col("column_name") == column).select("missing_id", F.lit(True))
+        rows = lookup(rows, ids.toDF(column, flag), column, "left")
     orphaned = rows.where(" OR ".join(flags.values()))
     return orphaned.withColumn("orphaned_columns", all_labels(flags)).drop(*flags.values())
 

@@ -6,10 +6,11 @@ import pytest
 
 from tallyhouse.camp.timetable import staffing_gaps
 from tallyhouse.expenses import audit, exceptions, reports, spend, table_functions
+from tallyhouse.quality import keys
 from tallyhouse.quality.raw_values import check_required_values
 from tallyhouse.sources import open_tables
 from tallyhouse.sources.folders import materialize
-from tests.support import SMALL_SKEW, executed_plan, session_settings
+from tests.support import SMALL_SKEW, executed_plan, physical_plan, pushed_filters, session_settings
 
 pytestmark = pytest.mark.usefixtures("spread_out")
 
@@ -29,6 +30,18 @@ def test_row_by_row_jobs_do_not_shuffle(spark, sample_folder, job):
     assert "ShuffleQueryStage" not in executed_plan(job(spark, sample_folder))
 
 
+def test_a_table_function_pushes_its_id_to_both_scans(spark, sample_folder):
+    table_functions.register_table_functions(spark, sample_folder)
+    period = "TIMESTAMP_NTZ '2024-01-01', TIMESTAMP_NTZ '2024-07-01'"
+    filters = pushed_filters(spark.sql(f"SELECT * FROM employee_reimbursements({period}, 7)"))
+    assert ["EqualTo(employee_id,7)" in scan for scan in filters] == [True, True]
+
+
+def test_foreign_keys_are_counted_before_they_meet_their_parents(spark, sample_folder):
+    plan = physical_plan(keys._missing_parents(open_tables(spark, sample_folder)))
+    assert plan.count("Join") == 1 and plan.index("LeftAnti") < plan.index("HashAggregate")
+
+
 def test_top_spenders_are_trimmed_before_the_shuffle(spark, sample_folder):
     plan = executed_plan(spend.top_spenders(spark, sample_folder))
     assert re.search(r"WindowGroupLimit .* Partial", plan)
