@@ -11,13 +11,18 @@ from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.operators.ordering import running_sum, scan_groups
 from tallyhouse.sources import Draft, Store, Tables
 from tallyhouse.sources.folders import materialize
+from tallyhouse.sources.store import overlay
 from tallyhouse.streaming.increments import follow
+from tallyhouse.streaming.state import Slicing
 
 ALERTS = "budget_alerts"
 # Every counted report, kept because a late one can move or withdraw an alert.
 CHARGES = "budget_charges"
 # Per account the sum of its positive charges, which no running sum can exceed.
 CEILINGS = "budget_ceilings"
+
+EMPLOYEES_PER_SLICE = 1 << 16
+
 _ACCOUNT = ["employee_id", "year"]
 
 
@@ -28,13 +33,24 @@ def raise_budget_alerts(
 
     Reports are added up in order of creation, not of arrival. An account is added up again only if
     it has a new report, could have passed its budget at all, and has no alert before that report.
+    All tables are kept by ranges of employee ids, and an increment opens only those that it names.
     """
+    state = Slicing(store, "employee_id", EMPLOYEES_PER_SLICE)
 
     def apply(increment: DataFrame, draft: Draft) -> None:
-        draft.append(CHARGES, increment)
-        charged = materialize(_charged_accounts(increment, store))
-        draft.upsert(CEILINGS, charged.select(*_ACCOUNT, "ceiling"), _ACCOUNT)
-        draft.replace(ALERTS, _revised_alerts(charged.where("ceiling > budget"), draft))
+        slices = state.touched_by(increment)
+        nearby = state.read(slices, CEILINGS)
+        state.write(draft, CHARGES, increment)
+        charged = materialize(_charged_accounts(increment, nearby, budgets(store)))
+        ceilings = charged.select(*_ACCOUNT, "ceiling")
+        if CEILINGS in nearby:
+            ceilings = overlay(nearby[CEILINGS], ceilings, _ACCOUNT)
+        state.write(draft, CEILINGS, ceilings, replacing=slices)
+
+        at_risk = charged.where("ceiling > budget")
+        slices = state.touched_by(at_risk)
+        alerts = _revised_alerts(at_risk, increment, state.read(slices, CHARGES, ALERTS))
+        state.write(draft, ALERTS, alerts, replacing=slices)
 
     charges = (
         approved_claims(streams["expense_reports"])
@@ -45,27 +61,29 @@ def raise_budget_alerts(
     return follow(charges, store, "raise_budget_alerts", apply, interval)
 
 
-def _charged_accounts(charges: DataFrame, store: Store) -> DataFrame:
+def _charged_accounts(charges: DataFrame, tables: Tables, limits: DataFrame) -> DataFrame:
     """The accounts with new charges, with the ``earliest`` of them, ``ceiling`` and ``budget``."""
     entries = charges.withColumn("ceiling", F.expr("greatest(reimbursement, 0)"))
-    if CEILINGS in store:
+    if CEILINGS in tables:
         accounts = charges.select(_ACCOUNT).distinct()
-        entries = union_all([entries, stored_rows(store, CEILINGS, accounts, _ACCOUNT)])
+        entries = union_all([entries, stored_rows(tables, CEILINGS, accounts, _ACCOUNT)])
     return (
         entries.groupBy(_ACCOUNT)
         .agg(F.min("creation_date").alias("earliest"), total("ceiling").alias("ceiling"))
-        .join(budgets(store), "employee_id")
+        .join(limits, "employee_id")
     )
 
 
-def _revised_alerts(accounts: DataFrame, tables: Tables) -> DataFrame:
+def _revised_alerts(accounts: DataFrame, charges: DataFrame, tables: Tables) -> DataFrame:
     standing = []
     if ALERTS in tables:
         alerts = tables[ALERTS]
         can_change = "crossed_at IS NULL OR crossed_at >= earliest"
         accounts = accounts.join(alerts, _ACCOUNT, "left").where(can_change)
         standing.append(alerts.join(accounts, _ACCOUNT, "left_anti"))
-    charges = lookup(tables[CHARGES], accounts.select(*_ACCOUNT, "budget"), _ACCOUNT)
+    if CHARGES in tables:
+        charges = charges.unionByName(tables[CHARGES])
+    charges = lookup(charges, accounts.select(*_ACCOUNT, "budget"), _ACCOUNT)
     return union_all([_first_crossings(charges), *standing])
 
 

@@ -5,16 +5,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.camp.people import IS_STUDENT
-from tallyhouse.changes.ledger import append_unseen, stored_rows, unseen
+from tallyhouse.changes.ledger import unseen
 from tallyhouse.functions.labels import first_label
 from tallyhouse.operators.constraints import flag_orphans
 from tallyhouse.sources import Draft, Store, Tables
 from tallyhouse.sources.folders import materialize
 from tallyhouse.streaming.increments import follow
+from tallyhouse.streaming.state import Slicing
 
 HEADCOUNTS = "session_headcounts"
 ACCEPTED = "accepted_enrolments"
 QUARANTINE = "enrolment_quarantine"
+
+SESSIONS_PER_SLICE = 1 << 18
+
 _KEY = ["student_id", "schedule_id"]
 _REASONS = {"unknown_student": "no_student", "unknown_session": "no_session"}
 
@@ -24,20 +28,25 @@ def count_session_heads(
 ) -> StreamingQuery:
     """Keep ``session_headcounts`` current. A student counts once, however often they enrol.
 
-    Enrolments without a student or a session are quarantined with their reason.
+    Enrolments without a student or a session are quarantined with their reason. All three tables
+    are kept by ranges of session ids, and an increment opens only the ranges that it names.
     """
+    state = Slicing(store, "schedule_id", SESSIONS_PER_SLICE)
 
     def apply(increment: DataFrame, draft: Draft) -> None:
-        judged = materialize(_judge(unseen(increment.distinct(), store, ACCEPTED, _KEY), store))
+        slices = state.touched_by(increment)
+        nearby = state.read(slices, ACCEPTED, QUARANTINE, HEADCOUNTS)
+        judged = materialize(_judge(unseen(increment.distinct(), nearby, ACCEPTED, _KEY), store))
         accepted = judged.where("reason IS NULL").drop("reason")
-        draft.append(ACCEPTED, accepted)
-        append_unseen(draft, QUARANTINE, judged.where("reason IS NOT NULL"), _KEY)
-
-        heads = accepted.groupBy("schedule_id").agg(F.count("*").alias("students"))
-        if HEADCOUNTS in store:
-            heads = heads.union(stored_rows(store, HEADCOUNTS, heads, ["schedule_id"]))
-            heads = heads.groupBy("schedule_id").agg(F.sum("students").alias("students"))
-        draft.upsert(HEADCOUNTS, heads, ["schedule_id"])
+        refused = unseen(judged.where("reason IS NOT NULL"), nearby, QUARANTINE, _KEY)
+        state.write(draft, ACCEPTED, accepted)
+        state.write(draft, QUARANTINE, refused)
+
+        heads = accepted.selectExpr("schedule_id", "1L AS students")
+        if HEADCOUNTS in nearby:
+            heads = heads.union(nearby[HEADCOUNTS])
+        heads = heads.groupBy("schedule_id").agg(F.sum("students").alias("students"))
+        state.write(draft, HEADCOUNTS, heads, replacing=slices)
 
     return follow(streams["student_schedule"], store, "count_session_heads", apply, interval)
 

@@ -4,17 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.changes.ledger import around, stored_rows
+from tallyhouse.changes.ledger import stored_rows
 from tallyhouse.expenses.claims import priced
-from tallyhouse.operators.joins import lookup, union_all
+from tallyhouse.operators.joins import HotKeys, union_all
 from tallyhouse.sources import Draft, Store, Tables
 from tallyhouse.sources.folders import materialize
 from tallyhouse.streaming.increments import follow
+from tallyhouse.streaming.state import Slicing
 
 MATCHES = "claim_matches"
 ARRIVED_EXPENSES = "arrived_expenses"
 WAITING_REPORTS = "waiting_reports"
 
+EXPENSES_PER_SLICE = 1 << 22
+
 
 def match_claims(
     streams: Tables, store: Store, interval: str | None = None, days: int = 90
@@ -22,25 +25,31 @@ def match_claims(
     """Append to ``claim_matches`` each report created within ``days`` after its expense.
 
     Either side may arrive first, by any margin. A report waits until its expense has arrived and
-    is then judged once, so only the expenses are kept for good.
+    is then judged once, so only the expenses are kept for good. Both are kept by ranges of
+    expense ids, and a waiting report is read again only when an expense of its range arrives.
     """
+    state = Slicing(store, "expense_id", EXPENSES_PER_SLICE)
 
     def apply(increment: DataFrame, draft: Draft) -> None:
         new_expenses = increment.where("report_id IS NULL").select(expenses.columns)
-        draft.append(ARRIVED_EXPENSES, new_expenses)
-        open_reports = increment.where("report_id IS NOT NULL").select(reports.columns)
-        if WAITING_REPORTS in store:
-            open_reports = open_reports.unionByName(store[WAITING_REPORTS])
-        claimed = open_reports.select("expense_id").distinct()
-        nearby = around(draft, ARRIVED_EXPENSES, open_reports, "expense_id")
-        arrived = stored_rows(nearby, ARRIVED_EXPENSES, claimed, ["expense_id"])
-        joined = materialize(lookup(open_reports, arrived, "expense_id", "left"))
+        new_reports = increment.where("report_id IS NOT NULL").select(reports.columns)
+        supplied = state.touched_by(new_expenses)
+        state.write(draft, ARRIVED_EXPENSES, new_expenses)
+
+        open_reports = union_all([new_reports, *state.read(supplied, WAITING_REPORTS).values()])
+        nearby = state.read(state.touched_by(new_reports), ARRIVED_EXPENSES)
+        claimed = new_reports.select("expense_id").distinct()
+        earlier = [stored_rows(nearby, name, claimed, ["expense_id"]) for name in nearby]
+        arrived = union_all([new_expenses, *earlier])
+        joined = HotKeys(open_reports, "expense_id", "report_id").lookup(arrived, "left")
+        joined = materialize(joined.select(*reports.columns, "transaction_date", "amount_usd"))
 
         bought = F.col("transaction_date")
         in_time = F.col("creation_date").between(bought, bought + F.make_dt_interval(F.lit(days)))
         matches = joined.where(in_time).drop("creation_date", "transaction_date")
         draft.append(MATCHES, matches)
-        draft.replace(WAITING_REPORTS, joined.where(bought.isNull()).select(reports.columns))
+        waiting = joined.where(bought.isNull()).select(reports.columns)
+        state.write(draft, WAITING_REPORTS, waiting, replacing=supplied)
 
     reports = (
         streams["expense_reports"]

@@ -1,6 +1,7 @@
 """Stream jobs fed in increments, with a crash at the worst moment of every increment."""
 
 from decimal import Decimal
+from pathlib import Path
 
 import pyarrow.parquet
 import pytest
@@ -8,10 +9,11 @@ from pyspark.errors import StreamingQueryException
 
 from tallyhouse.changes.feed import QUARANTINE
 from tallyhouse.changes.statements import REFUSALS
-from tallyhouse.sources import open_store
+from tallyhouse.sources import Store, open_store
 from tallyhouse.sources.folders import publish_text
 from tallyhouse.streaming import budgets, employees, enrolments, feed, matching, open_inbox, totals
-from tests.company import TODAY, ago, change, expense, record, report
+from tallyhouse.streaming.state import Slicing
+from tests.company import TODAY, ago, change, employee, expense, record, report
 from tests.support import arrow_table, assert_rows, tables_of, values
 
 
@@ -143,3 +145,49 @@ def test_a_student_counts_once_per_session(spark, deliver):
     assert_rows(store[enrolments.HEADCOUNTS], [(1, 2), (2, 1)])
     refused = [(9, 1, "unknown_student"), (2, 9, "unknown_session")]
     assert_rows(store[enrolments.QUARANTINE], refused)
+
+
+FAR = 5 * matching.EXPENSES_PER_SLICE
+
+ARRIVALS_BY_ID = {
+    budgets.raise_budget_alerts: lambda n: {"expense_reports": [report(n, n, 1, 5, "101")]},
+    matching.match_claims: lambda n: {
+        "expense_reports": [report(n, 1, n, 0, "1"), report(n + 50, 1, n + 50, 0, "1")],
+        "expenses": [expense(n, "Taxi", "1")],
+    },
+    enrolments.count_session_heads: lambda n: {
+        "student_schedule": [{"student_id": student, "schedule_id": n} for student in (1, 9)]
+    },
+}
+
+
+@pytest.mark.parametrize("job", ARRIVALS_BY_ID)
+def test_an_increment_neither_reads_nor_rewrites_distant_state(spark, deliver, target, job):
+    static = tables_of(
+        spark,
+        employees=[employee(n) for n in (1, FAR)],
+        camp_users=[{"user_id": 1, "date_of_birth": TODAY.date()}],
+        camp_schedule=[{"schedule_id": n} for n in (1, FAR)],
+    )
+    before = deliver(job, static, **ARRIVALS_BY_ID[job](FAR))
+    sizes = {name: before[name].count() for name in before.files}
+    distant = {file: file.read_bytes() for file in Path(target).rglob("*.parquet")}
+    for file in distant:
+        file.write_bytes(b"corrupted on purpose, so that reading it fails")
+
+    store = deliver(job, static, **ARRIVALS_BY_ID[job](1))
+    for file, content in distant.items():
+        file.write_bytes(content)
+    for name, files in before.files.items():
+        assert set(files.folders) < set(store.files[name].folders)
+        assert store[name].count() == 2 * sizes[name]
+
+
+def test_a_slice_that_is_added_to_often_is_merged(spark, target, monkeypatch):
+    monkeypatch.setattr("tallyhouse.streaming.state.FOLDERS_PER_SLICE", 2)
+    store = Store(spark, target)
+    for start in range(5):
+        with store.change() as draft:
+            Slicing(store, "id", 100).write(draft, "ids", spark.range(start, 200, 100))
+    assert len(store.files["ids"].folders) == 2
+    assert values(store["ids"], "id") == [*range(5), *range(100, 105)]
