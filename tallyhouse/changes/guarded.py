@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.changes.ledger import next_id, retire_ids
 from tallyhouse.model import Model
 from tallyhouse.operators import mutations
-from tallyhouse.operators.conform import fit_by_position
+from tallyhouse.operators.conform import fit, fit_by_position
 from tallyhouse.operators.constraints import (
     declared_checks,
     declared_foreign_keys,
@@ -22,9 +22,11 @@ from tallyhouse.operators.constraints import (
 )
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import number_rows
-from tallyhouse.sources import Draft
+from tallyhouse.sources import Draft, Tables
 from tallyhouse.sources.folders import materialize
 
+_MATCHES = "_matches"
+
 
 def insert_rows(
     draft: Draft, model: Model, name: str, rows: DataFrame, number_by: Sequence[str] = ()
@@ -62,28 +64,52 @@ def _sharing(rows: DataFrame, others: DataFrame, columns: Sequence[str]) -> Data
     return lookup(rows, others.select(columns).distinct(), columns, "left_semi", nulls_match=True)
 
 
+def _flagged(tables: Tables, model: Model, name: str, where: Column | str) -> DataFrame:
+    """A table with ``_MATCHES``. A condition in SQL may query any table of the model by name."""
+    rows = tables[name]
+    if isinstance(where, Column):
+        return rows.withColumn(_MATCHES, where)
+    used = {each: tables[each] for each in model.names if each == name or each in where.lower()}
+    named = ", ".join(f"`{each}` AS (TABLE {{{each}}})" for each in used)
+    condition = where.replace("{", "{{").replace("}", "}}")
+    query = f"WITH {named} SELECT *, ({condition}) AS {_MATCHES} FROM `{name}`"
+    return rows.sparkSession.sql(query, **used)
+
+
+def matching_rows(tables: Tables, model: Model, name: str, where: Column | str) -> DataFrame:
+    return _flagged(tables, model, name, where).where(_MATCHES).drop(_MATCHES)
+
+
 def update_rows(
-    draft: Draft, model: Model, name: str, where: Column, assignments: Mapping[str, Column]
+    draft: Draft, model: Model, name: str, where: Column | str, assignments: Mapping[str, Column]
 ) -> None:
-    """Update the matching rows. Neither the key nor a protected column may be assigned."""
-    table = model[name]
-    fixed = table.key + table.protected
-    draft.replace(name, mutations.update(draft[name], where, assignments, protected=fixed))
+    """Update the matching rows. New values must fit; no key or protected column may be assigned."""
+    table, rows = model[name], _flagged(draft, model, name, where)
+    if unknown := sorted(set(assignments) - set(table.columns)):
+        raise ValueError(f"{name} has no column {', '.join(unknown)}")
+    new_values = rows.where(_MATCHES).select(*assignments.values()).toDF(*assignments)
+    fit_by_position(new_values, [table[column] for column in assignments], strict=True)
+
+    fitted = {
+        column: fit(assignments[column], kind, table[column]) for column, kind in new_values.dtypes
+    }
+    updated = mutations.update(rows, F.col(_MATCHES), fitted, table.key + table.protected)
+    draft.replace(name, updated.drop(_MATCHES))
     unique = [rule for rule in declared_keys(table) if set(rule.columns) & set(assignments)]
     parents = [rule for rule in declared_foreign_keys(model, table) if rule.column in assignments]
     enforce(draft, declared_checks(table) + unique + parents)
 
 
-def delete_rows(draft: Draft, model: Model, name: str, where: Column) -> DataFrame:
+def delete_rows(draft: Draft, model: Model, name: str, where: Column | str) -> DataFrame:
     """Delete the matching rows and return them. Nothing cascades: rows in use refuse the delete."""
-    table, rows = model[name], draft[name]
+    table, rows = model[name], _flagged(draft, model, name, where)
     referrers = {
         f"{child.name}.{field.name}": draft[child.name].select(field.name).toDF(*table.key)
         for child, field in model.referrers(name)
     }
-    remaining = mutations.delete(rows, where, referrers, table.delete_refusal)
+    remaining = mutations.delete(rows, F.col(_MATCHES), referrers, table.delete_refusal)
     if table.delete_refusal is None:
         if len(table.key) == 1:
             retire_ids(draft, name, table.key[0])
-        draft.replace(name, remaining)
-    return rows.where(where)
+        draft.replace(name, remaining.drop(_MATCHES))
+    return rows.where(_MATCHES).drop(_MATCHES)

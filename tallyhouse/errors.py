@@ -5,6 +5,10 @@ class ChangeRefused(Exception):
     """A guard refused an update or a delete. Nothing was changed."""
 
 
+class RowsInUse(ChangeRefused):
+    """A delete was refused because other rows refer to its rows."""
+
+
 class ConstraintViolation(Exception):
     """Rows break a declared constraint, or a written table has an unexpected size."""
 

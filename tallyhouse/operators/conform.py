@@ -41,19 +41,21 @@ def fit_by_position(
     such a row raises ``ConstraintViolation`` at once, before anything can be written.
     """
     given = dict(zip([name for name in rows.columns if name not in keep], fields, strict=True))
-    values = {name: _fit(F.col(name), field) for name, field in given.items()}
-    lost = F.array(*[F.isnotnull(name) & value.isNull() for name, value in values.items()])
-    shaped = rows.select(
+    types = dict(rows.dtypes)
+    values = {name: fit(F.col(name), types[name], field) for name, field in given.items()}
+    lost = [F.when(F.isnotnull(name) & values[name].isNull(), given[name].name) for name in given]
+    first_lost = F.coalesce(*lost)
+    if strict and (row := rows.select(first_lost).dropna().first()):
+        raise ConstraintViolation(f"A value of {row[0]} does not fit its declared type")
+    return rows.select(
         *keep,
         *[value.alias(given[name].name) for name, value in values.items()],
-        (~F.array_contains(lost, True)).alias("fits"),
+        first_lost.isNull().alias("fits"),
     )
-    if strict and (row := shaped.where("NOT fits").first()):
-        raise ConstraintViolation(f"A row does not fit the declared result: {row}")
-    return shaped
 
 
-def _fit(value: Column, field: Field) -> Column:
-    if field.is_text or field.kind is Kind.TINYINT:
+def fit(value: Column, spark_type: str, field: Field) -> Column:
+    """A value in a field's type, or null. Text must have the strict form of a literal."""
+    if spark_type == "string" or field.is_text or field.kind is Kind.TINYINT:
         return convert(value.cast("string"), field.kind, field.width)
     return value.try_cast(field.spark_type)

@@ -5,7 +5,7 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import ChangeRefused
+from tallyhouse.errors import ChangeRefused, RowsInUse
 from tallyhouse.operators.joins import lookup
 
 
@@ -47,7 +47,7 @@ def delete(
     matched = rows.where(where)
     for child, keys in (referrers or {}).items():
         if not lookup(keys, matched.select(keys.columns), keys.columns, "left_semi").isEmpty():
-            raise ChangeRefused(f"{child} still refers to rows that would be deleted")
+            raise RowsInUse(f"{child} still refers to rows that would be deleted")
     if refusal and not matched.isEmpty():
         raise ChangeRefused(refusal)
     return rows.where(~where.eqNullSafe(True))
