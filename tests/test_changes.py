@@ -5,13 +5,24 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.changes import employees, expenses, feed, housekeeping, payments, totals
+from tallyhouse.changes import (
+    employees,
+    erasure,
+    expenses,
+    feed,
+    history,
+    housekeeping,
+    payments,
+    script,
+    totals,
+)
 from tallyhouse.changes.statements import REFUSALS
 from tallyhouse.errors import ChangeRefused, ConstraintViolation
 from tallyhouse.model.expense import EMPLOYEE
 from tallyhouse.operators.mutations import delete, update
 from tallyhouse.sources import Store, open_store
-from tests.company import TODAY, change, employee, record
+from tests.company import TODAY, ago, change, employee, record
+from tests.lines import line, numbered
 from tests.support import assert_rows, tables_of, values
 
 
@@ -179,3 +190,89 @@ def test_a_guarded_delete_succeeds_only_if_it_matches_nothing(company):
         delete(rows, F.expr("employee_id = 2"), *guards)
     with pytest.raises(ChangeRefused, match="is_active_flag"):
         delete(rows, F.expr("employee_id = 1"), *guards)
+
+
+def test_a_discarded_batch_stays_discarded_once_its_unknown_id_exists(spark, company, target):
+    records = [record(1, None, "6"), record(2, 7, "999", batch=2), record(3, 1, "9", batch=2)]
+    source = company | tables_of(spark, expense_feed=records)
+    for _ in range(2):
+        table = expenses.apply_batches_atomic(spark, source, target)
+        assert amounts(table) == amounts(company["expenses"]) | {7: 6}
+
+
+def test_totals_catch_up_after_another_job_and_only_then(spark, company, target):
+    def refreshed(*records):
+        source = company | tables_of(spark, expense_feed=list(records))
+        rows = totals.refresh_category_totals(spark, source, target)
+        return values(rows.where("category = 'taxi'"), "amount")
+
+    assert refreshed(record(1, 1, "2")) == [2]
+    later = company | tables_of(spark, expense_feed=[record(2, 1, "500")])
+    expenses.merge_expense_corrections(spark, later, target)
+    assert refreshed(record(2, 1, "500")) == [500]
+    version = Store(spark, target).version
+    assert refreshed() == [500] and Store(spark, target).version == version
+
+
+def test_histories_are_the_same_after_the_updates_were_applied(spark, company, target):
+    move = change(1, 1, "update", 2, age=2, cost_center=50)
+    source = company | tables_of(spark, employee_changes=[move])
+    for _ in range(2):
+        employees.guarded_employee_update(spark, source, target)
+    periods = history.cost_center_history(spark, source, target).where("employee_id = 2")
+    assert_rows(periods, [(2, 1, 10, None, ago(2)), (2, 2, 50, ago(2), None)])
+    spend = history.spend_by_cost_center_as_of(spark, open_store(spark, source, target))
+    expected = [(10, 1, 0, Decimal("40.25")), (50, 1, 1, Decimal("11.61"))]
+    assert_rows(spend.where("cost_center IN (10, 50)"), expected)
+
+
+def test_statements_are_decided_one_by_one_and_once(spark, target):
+    lines = numbered(
+        line("employee", employee_id=1, is_active_flag=0),
+        line("employee", employee_id=2, email_address="e" * 24),
+        *[line("expense", expense_id=n, is_deleted_flag=int(n < 3)) for n in (1, 2, 3)],
+        line("report", employee_id=1, expense_id=1),
+        *[line("exception", expense_id=n) for n in (1, 2, 2, None)],
+    )
+    source = tables_of(spark, load_rows=lines)
+    script.change_loaded_model(spark, source, target, statements=script.YEAR_END_CLEANUP[:7])
+    assert_rows(
+        script.change_loaded_model(spark, source, target),
+        [
+            (1, 1, "refused_guard", 2),
+            (2, 1, "refused_reference", 2),
+            (3, 1, "refused_guard", 2),
+            (4, 1, "applied", 2),
+            (5, 2, "refused_value", 2),
+            (6, 2, "refused_reference", 3),
+            (7, 2, "applied", 2),
+            (8, 1, "applied", 2),
+        ],
+    )
+    store = Store(spark, target)
+    assert values(store["expense"], "expense_id") == [1, 3]
+    assert values(store["employee"], "email_address") == ["1", "e" * 24]
+    assert "email_address" in store[script.LOG].where("statement = 5").first().reason
+
+
+def test_former_students_go_with_their_rows_and_lone_parents(spark, target):
+    def student(user_id, parent, active=False):
+        details = {"date_of_birth": TODAY.date(), "primary_parent_id": parent}
+        return {"user_id": user_id, "is_active": active, **details}
+
+    parents = [{"user_id": n, "is_active": True} for n in (10, 11, 12)]
+    students = [student(1, 10), student(2, 11), student(3, 11, True), student(4, 4), student(5, 12)]
+    source = tables_of(
+        spark,
+        camp_users=parents + students,
+        camp_schedule=[{"schedule_id": 1, "staff_id": 5}],
+        student_schedule=[{"student_id": n, "schedule_id": 1} for n in (1, 1, 3, 99)],
+        student_payments=[{"student_id": 2}],
+        student_consents=[],
+    )
+    expected = [(1, "student", 2, 0, 0), (2, "student", 0, 1, 0), (10, "parent", 0, 0, 0)]
+    assert_rows(erasure.erase_former_students(spark, source, target), expected)
+    store = Store(spark, target)
+    assert values(store["camp_users"], "user_id") == [3, 4, 5, 11, 12]
+    assert values(store["student_schedule"], "student_id") == [3, 99]
+    assert_rows(store[erasure.RETAINED], [(4, "named_as_parent"), (5, "named_as_staff")])
