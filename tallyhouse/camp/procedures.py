@@ -1,4 +1,7 @@
-"""Everyday changes to a loaded camp model. Each is checked and published as one step."""
+"""Everyday changes to a loaded camp model. Each is checked and published as one step.
+
+Rows are stamped with the time ``at``, which is now unless it is given.
+"""
 
 from datetime import datetime
 
@@ -8,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.changes.guarded import insert_rows, update_rows
 from tallyhouse.changes.ledger import unseen
 from tallyhouse.errors import ChangeRefused
-from tallyhouse.functions.clock import moment
+from tallyhouse.functions.clock import moment, pin_clock
 from tallyhouse.model import CAMP_MODEL
 from tallyhouse.model.camp import PAID
 from tallyhouse.operators.joins import lookup
@@ -30,13 +33,13 @@ def enrol_students(store: Store, requests: DataFrame) -> DataFrame:
     return enrolled
 
 
-def record_payments(store: Store, payments: DataFrame, at: datetime) -> DataFrame:
+def record_payments(store: Store, payments: DataFrame, at: datetime | None = None) -> DataFrame:
     """Settle billed fees by adding a paid row beside each not-paid one.
 
     ``payments`` has a ``student_id``, ``camp_year`` and ``payment_date``. A fee that was never
     billed, or is paid already, refuses them all.
     """
-    fee = ["student_id", "camp_year"]
+    fee, at = ["student_id", "camp_year"], pin_clock(at)
     due_date = F.min("payment_due_date").alias("payment_due_date")
     bills = store["map_student_payment"].groupBy(fee).agg(due_date)
     settled = lookup(payments, bills, fee, "left").withColumns(
@@ -46,11 +49,14 @@ def record_payments(store: Store, payments: DataFrame, at: datetime) -> DataFram
         return insert_rows(draft, CAMP_MODEL, "map_student_payment", settled)
 
 
-def change_sessions(store: Store, where: Column, at: datetime, **assignments: Column) -> DataFrame:
+def change_sessions(
+    store: Store, where: Column, at: datetime | None = None, **assignments: Column
+) -> DataFrame:
     """Move, reassign or cancel the matching sessions, and queue a notification for each.
 
     Returns the new notifications.
     """
+    at = pin_clock(at)
     notices = store["schedule"].where(where).select(
         "schedule_id", F.lit(False).alias("notify_status"), moment(at).alias("created_date")
     )
@@ -60,8 +66,13 @@ def change_sessions(store: Store, where: Column, at: datetime, **assignments: Co
         return insert_rows(draft, CAMP_MODEL, "notifications", notices, number_by=["schedule_id"])
 
 
-def deactivate_users(store: Store, where: Column, at: datetime) -> None:
-    """Clear the active flag of the matching users, which takes the place of deleting them."""
-    assignments = {"is_active": F.lit(False), "updated_date": moment(at)}
+def deactivate_users(store: Store, where: Column, at: datetime | None = None) -> DataFrame:
+    """Clear the active flag of the matching users, which takes the place of deleting them.
+
+    Returns the ids of those who were active.
+    """
+    users, is_leaving = store["user"], where & F.col("is_active")
+    assignments = {"is_active": F.lit(False), "updated_date": moment(pin_clock(at))}
     with store.change() as draft:
-        update_rows(draft, CAMP_MODEL, "user", where & F.col("is_active"), assignments)
+        update_rows(draft, CAMP_MODEL, "user", is_leaving, assignments)
+    return users.where(is_leaving).select("user_id")
