@@ -1,12 +1,13 @@
 """Every job of the library by name.
 
 A batch job is a public function ``(spark, source, ...) -> DataFrame`` in one of the job packages,
-and a stream job one of ``(streams, store, ...) -> StreamingQuery``. Writing one is all it takes to
-have it listed here and offered on the command line.
+a routine one of ``(store, ...) -> DataFrame``, and a stream job one of
+``(streams, store, ...) -> StreamingQuery``. Writing one is all it takes to have it listed here and
+offered on the command line.
 """
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from importlib import import_module
 from pkgutil import iter_modules
 
@@ -16,15 +17,19 @@ from pyspark.sql.streaming import StreamingQuery
 BATCH_PACKAGES = ("plans", "expenses", "camp", "quality", "changes", "learning")
 
 
-def batch_jobs() -> dict[str, Callable[..., DataFrame]]:
-    return _find(BATCH_PACKAGES, ["spark", "source"], DataFrame)
+def batch_jobs(packages: Sequence[str] = BATCH_PACKAGES) -> dict[str, Callable[..., DataFrame]]:
+    return _find(packages, ["spark", "source"], DataFrame)
+
+
+def routines() -> dict[str, Callable[..., DataFrame]]:
+    return _find(BATCH_PACKAGES, ["store"], DataFrame)
 
 
 def stream_jobs() -> dict[str, Callable[..., StreamingQuery]]:
     return _find(("streaming",), ["streams", "store"], StreamingQuery)
 
 
-def _find(packages: tuple[str, ...], first_parameters: list[str], returns: type) -> dict:
+def _find(packages: Sequence[str], first_parameters: list[str], returns: type) -> dict:
     jobs = {}
     for package in (import_module(f"tallyhouse.{name}") for name in packages):
         for entry in iter_modules(package.__path__, f"{package.__name__}."):
@@ -33,7 +38,7 @@ def _find(packages: tuple[str, ...], first_parameters: list[str], returns: type)
                 if (
                     function.__module__ == entry.name
                     and not name.startswith("_")
-                    and list(signature.parameters)[:2] == first_parameters
+                    and list(signature.parameters)[: len(first_parameters)] == first_parameters
                     and signature.return_annotation is returns
                 ):
                     jobs[name] = function

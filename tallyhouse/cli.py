@@ -2,17 +2,18 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from types import UnionType
 from typing import get_args, get_origin
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.catalog import batch_jobs, stream_jobs
+from tallyhouse.catalog import batch_jobs, routines, stream_jobs
 from tallyhouse.errors import ChangeRefused, ConcurrentChange, ConstraintViolation
 from tallyhouse.session import build_session
-from tallyhouse.sources import open_store
+from tallyhouse.sources import Store, open_store
 from tallyhouse.streaming import open_inbox
 
 _PARSERS = {
@@ -22,17 +23,26 @@ _PARSERS = {
     date: date.fromisoformat,
     datetime: datetime.fromisoformat,
 }
+# Values that are given as text, and made once there is a session.
+_DEFERRED = {DataFrame: "PARQUET_FOLDER", Column: "SQL"}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
+    """Offer the given batch jobs, or else all batch jobs, routines and stream jobs."""
     parser = argparse.ArgumentParser(prog="tallyhouse", description="Run one job.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for job in batch_jobs().values():
+    for job in (jobs or batch_jobs()).values():
         command = _add_command(commands, job, _run_batch)
+        command.add_argument("--source", help="folder of the input tables")
         command.add_argument("--store", help="read this store's tables instead of the source's")
         command.add_argument("--output", help="new Parquet folder for the result; else it is shown")
-    for job in stream_jobs().values():
+    for job in () if jobs else routines().values():
+        command = _add_command(commands, job, _run_routine)
+        command.add_argument("--store", required=True, help="store that holds the loaded model")
+        command.add_argument("--output", help="new Parquet folder for the result; else it is shown")
+    for job in () if jobs else stream_jobs().values():
         command = _add_command(commands, job, _run_stream)
+        command.add_argument("--source", required=True, help="folder of the input tables")
         command.add_argument("--inbox", required=True, help="folder in which files arrive")
         command.add_argument("--target", required=True, help="store to keep current")
         command.add_argument("--max-files", type=int, help="most files per increment")
@@ -45,36 +55,66 @@ def _add_command(commands, job: Callable, run: Callable) -> argparse.ArgumentPar
         job.__name__, help=description.splitlines()[0], description=description
     )
     command.set_defaults(job=job, run=run)
-    command.add_argument("--source", required=True, help="folder of the input tables")
-    for parameter in list(inspect.signature(job).parameters.values())[2:]:
-        _add_option(command, parameter)
+    for parameter in inspect.signature(job).parameters.values():
+        if parameter.name not in ("spark", "source", "streams", "store"):
+            _add_option(command, parameter)
     return command
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    """Offer a parameter of a plain type, or a list of one. Others are for Python callers only."""
+    """Offer a parameter that text can stand for, or a list of such. Others are for Python only."""
     flag, kind = f"--{parameter.name.replace('_', '-')}", parameter.annotation
     if get_origin(kind) is UnionType:
         kind = get_args(kind)[0]
-    options = {"default": parameter.default, "help": f"default: {parameter.default}"}
-    if parameter.name == "load_time":
-        options = {"default": None, "help": "default: the current local time"}
+    options = {"default": parameter.default}
+    if parameter.default is parameter.empty:
+        options = {"required": True}
+    elif parameter.default is not None:
+        options["help"] = f"default: {parameter.default}"
     if get_origin(kind) is Sequence:
         kind, options["nargs"] = get_args(kind)[0], "+"
-    if kind is bool:
+
+    if parameter.kind is parameter.VAR_KEYWORD:
+        if kind is Column:
+            command.add_argument("--assign", nargs="+", required=True, metavar="COLUMN=SQL")
+    elif kind is bool:
         command.add_argument(flag, action="store_true")
+    elif kind in _DEFERRED:
+        command.add_argument(flag, metavar=_DEFERRED[kind], **options)
     elif kind in _PARSERS:
         command.add_argument(flag, type=_PARSERS[kind], **options)
 
 
 def _run_batch(
-    spark: SparkSession, job: Callable, source: str, store: str | None, output: str | None, **given
+    spark: SparkSession,
+    job: Callable,
+    source: str | None,
+    store: str | None,
+    output: str | None,
+    **given,
 ) -> None:
-    result = job(spark, open_store(spark, source, store) if store else source, **given)
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show(truncate=False)
+    if not source and not store:
+        raise ValueError("Name a --source, a --store or both")
+    tables = _existing_store(spark, store, source) if store else source
+    _deliver(job(spark, tables, **given), output)
+
+
+def _run_routine(
+    spark: SparkSession,
+    job: Callable,
+    store: str,
+    output: str | None,
+    assign: Sequence[str] = (),
+    **given,
+) -> None:
+    makers = {DataFrame: spark.read.parquet, Column: F.expr}
+    for name, parameter in inspect.signature(job).parameters.items():
+        if name in given and parameter.annotation in makers:
+            given[name] = makers[parameter.annotation](given[name])
+    for assignment in assign:
+        column, _, sql = assignment.partition("=")
+        given[column.strip()] = F.expr(sql)
+    _deliver(job(_existing_store(spark, store), **given), output)
 
 
 def _run_stream(
@@ -90,8 +130,24 @@ def _run_stream(
     job(streams, open_store(spark, source, target), **given).awaitTermination()
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    parser = build_parser()
+def _existing_store(spark: SparkSession, root: str, source: str | None = None) -> Store:
+    store = open_store(spark, source or {}, root)
+    if not store.version:
+        raise ValueError(f"Nothing has been published at {root}")
+    return store
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=False)
+
+
+def main(
+    arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None
+) -> None:
+    parser = build_parser(jobs)
     options = vars(parser.parse_args(arguments))
     run = options.pop("run")
     try:

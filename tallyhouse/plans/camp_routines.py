@@ -1,5 +1,7 @@
 """The second step of deploying the camp: install its routines once the tables are loaded."""
 
+import shlex
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -8,11 +10,12 @@ from types import SimpleNamespace
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.camp import procedures
+from tallyhouse.camp.requests import decide_enrolments
 from tallyhouse.camp.views import VIEWS
-from tallyhouse.model import CAMP_MODEL, Table
+from tallyhouse.changes import edits
+from tallyhouse.model import CAMP_MODEL
 from tallyhouse.operators.constraints import row_counts
-from tallyhouse.plans.load import refresh_model
-from tallyhouse.plans.raw_lines import LOAD_TIME
+from tallyhouse.plans.load import load_if_missing, require_model
 from tallyhouse.sources import Source, Store, open_store
 from tallyhouse.sources.tables import literal_table
 
@@ -26,6 +29,10 @@ class TableFunction:
     purpose: str
     query: str
 
+    @property
+    def signature(self) -> str:
+        return f"{self.name}({self.parameters})"
+
 
 FUNCTIONS = (
     TableFunction(
@@ -59,23 +66,24 @@ FUNCTIONS = (
 
 PROCEDURES = (
     procedures.enrol_students,
+    decide_enrolments,
     procedures.record_payments,
     procedures.change_sessions,
     procedures.deactivate_users,
 )
 
+GUARDS = (edits.insert_into, edits.update_where, edits.delete_where)
+
 
 def install_routines(store: Store) -> SimpleNamespace:
     """Register the views and functions in the session, and return the procedures for this store.
 
     The views show the store's current version, and follow the changes that the procedures make.
     """
-    if missing := [name for name in CAMP_MODEL.names if name not in store.files]:
-        raise ValueError(f"Load the camp model first; {store.root} lacks {', '.join(missing)}")
-    _register_views(store)
+    _register_views(require_model(store, CAMP_MODEL))
     for function in FUNCTIONS:
         store.spark.sql(
-            f"CREATE OR REPLACE TEMPORARY FUNCTION {function.name}({function.parameters}) "
+            f"CREATE OR REPLACE TEMPORARY FUNCTION {function.signature} "
             f"RETURNS TABLE RETURN {function.query}"
         )
 
@@ -93,47 +101,45 @@ def _register_views(store: Store) -> None:
         view(camp).createOrReplaceTempView(view.__name__)
 
 
+def query_camp(store: Store, sql: str) -> DataFrame:
+    """Answer a SQL query over a loaded camp's views and table functions, in any session."""
+    install_routines(store)
+    return store.spark.sql(sql)
+
+
 def deploy_camp_routines(
     spark: SparkSession,
     source: Source,
     target: str | None = None,
-    load_time: datetime | None = LOAD_TIME,
+    load_time: datetime | None = None,
 ) -> DataFrame:
-    """Install the camp's views, functions, procedures and guards, loading its tables if needed.
+    """Load the camp if needed, try its views, and list its routines with the command for each.
 
-    Publishes and returns ``camp_routines``, the list of what is installed. Every view is run once
-    as a check, and its ``row_count`` is listed too.
+    Routines are code and take the store as an argument, so once it is loaded every later session
+    can call them, and they always see its newest version. The list is published as
+    ``camp_routines``, with each view's ``row_count``.
     """
-    store = open_store(spark, source, target)
-    if any(name not in store.files for name in CAMP_MODEL.names):
-        refresh_model(store, CAMP_MODEL, load_time)
+    store = load_if_missing(open_store(spark, source, target), CAMP_MODEL, load_time)
     install_routines(store)
 
+    def command(routine: Callable, sql: str | None = None) -> str:
+        words = ["tallyhouse", routine.__name__, "--store", store.root]
+        return shlex.join([*words, "--sql", f"SELECT * FROM {sql}"] if sql else words)
+
     routines = [
-        *[(view.__name__, "view", _purpose(view)) for view in VIEWS],
-        *[(function.name, "function", function.purpose) for function in FUNCTIONS],
-        *[(procedure.__name__, "procedure", _purpose(procedure)) for procedure in PROCEDURES],
-        *[(f"{table.name}_guard", "guard", _guard_purpose(table)) for table in CAMP_MODEL.tables],
+        *[(v.__name__, "view", _purpose(v), command(query_camp, v.__name__)) for v in VIEWS],
+        *[(f.name, "function", f.purpose, command(query_camp, f.signature)) for f in FUNCTIONS],
+        *[(each.__name__, "procedure", _purpose(each), command(each)) for each in PROCEDURES],
+        *[(each.__name__, "guard", _purpose(each), command(each)) for each in GUARDS],
     ]
     views = {view.__name__: spark.table(view.__name__) for view in VIEWS}
     sizes = row_counts(views, views).withColumnRenamed("table_name", "routine")
-    listed = literal_table(spark, routines, "routine string, kind string, purpose string")
+    schema = "routine string, kind string, purpose string, command string"
+    listed = literal_table(spark, routines, schema)
     with store.change() as draft:
         draft.replace("camp_routines", listed.join(sizes, "routine", "left"))
     return store["camp_routines"]
 
 
-def _purpose(routine) -> str:
+def _purpose(routine: Callable) -> str:
     return routine.__doc__.splitlines()[0]
-
-
-def _guard_purpose(table: Table) -> str:
-    """What ``changes.guarded`` refuses for a table."""
-    refused = ["rows that break a declared rule"]
-    if fixed := table.key + table.protected:
-        refused.append(f"updates of {', '.join(fixed)}")
-    if table.delete_refusal:
-        refused.append("every delete")
-    elif CAMP_MODEL.referrers(table.name):
-        refused.append("deletes of rows in use")
-    return f"Refuses {'; '.join(refused)}."

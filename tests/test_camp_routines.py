@@ -1,3 +1,4 @@
+import shlex
 import shutil
 from datetime import date, datetime
 
@@ -5,32 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.changes.guarded import delete_rows, insert_rows, update_rows
+from tallyhouse.cli import main
 from tallyhouse.errors import ChangeRefused, ConstraintViolation
 from tallyhouse.model import CAMP_MODEL
-from tallyhouse.plans.camp_routines import deploy_camp_routines, install_routines
+from tallyhouse.plans.camp_routines import deploy_camp_routines, install_routines, query_camp
 from tallyhouse.sources import Store
 from tallyhouse.sources.tables import literal_table
-from tests.lines import line, numbered
-from tests.support import assert_rows, tables_of, values
+from tests.lines import CAMP_LINES
+from tests.support import assert_rows, pushed_filters, tables_of, values
 
 NOW = datetime(2025, 2, 1)
-CAMP_LINES = numbered(
-    *[line("user", user_id=n, first_name="Sam", last_name=n) for n in (1, 2, 3, 4)],
-    line("parent", parent_id=1, emergency_phone_number="555-0100"),
-    *[line("student", student_id=n, primary_parent_id=1) for n in (2, 3)],
-    line("staff", staff_id=4),
-    *[line("class", class_id=n) for n in (1, 2)],
-    line("schedule", schedule_id=1, class_id=1, staff_id=4),
-    line("schedule", schedule_id=2, class_id=1, class_date="2024-7-2", is_active=0),
-    line("student_schedule", student_id=2, schedule_id=1),
-    *[line("payment_status", payment_status_id=n) for n in (1, 2)],
-    line("map_student_payment", student_id=2, payment_status_id=2),
-    line("release_type", release_type="Consent"),
-    line("map_student_release", student_id=2),
-    line("roles"),
-    line("map_user_role", user_id=4, role_id=1),
-    line("role_authorization"),
-)
 
 
 @pytest.fixture(scope="module")
@@ -144,3 +129,43 @@ def test_keys_and_widths_are_guarded(store):
         insert_rows(draft, CAMP_MODEL, "class", wide)
     with pytest.raises(ChangeRefused, match="class_id"), store.change() as draft:
         update_rows(draft, CAMP_MODEL, "class", F.lit(True), {"class_id": F.lit(9)})
+
+
+@pytest.mark.parametrize(
+    "table, column, text",
+    [("staff", "end_date", "2020-01-05 junk"), ("class", "is_active", "yes")],
+)
+def test_text_that_a_load_refuses_is_refused_by_changes_too(store, table, column, text):
+    with pytest.raises(ConstraintViolation, match=column), store.change() as draft:
+        insert_rows(draft, CAMP_MODEL, table, store[table].withColumn(column, F.lit(text)))
+    with pytest.raises(ConstraintViolation, match=column), store.change() as draft:
+        update_rows(draft, CAMP_MODEL, table, "true", {column: F.lit(text)})
+
+
+def test_routines_answer_in_a_new_session(spark, deployed):
+    fresh = Store(spark.newSession(), deployed)
+    assert_rows(query_camp(fresh, "SELECT student_name FROM session_roster(1)"), [("Sam 2",)])
+
+
+def test_a_roster_reads_only_its_own_session(store):
+    filters = pushed_filters(query_camp(store, "SELECT * FROM session_roster(1)"))
+    assert sum("EqualTo(schedule_id,1)" in scan for scan in filters) == 2
+
+
+def test_the_listed_commands_run(spark, store, tmp_path, capsys):
+    commands = dict(store["camp_routines"].select("routine", "command").collect())
+
+    def run(routine, options=""):
+        main(shlex.split(f"{commands[routine]} --store {store.root} {options}")[1:])
+
+    requests = literal_table(spark, [(3, 1)], "student_id int, schedule_id int")
+    requests.write.parquet(str(tmp_path / "requests"))
+    run("enrol_students", f"--requests {tmp_path}/requests")
+    run("change_sessions", "--where schedule_id=1 --assign 'end_time=start_time + 60'")
+    run("update_where", """--table user --where user_id=3 --assign "first_name='Lee'" """)
+    with pytest.raises(SystemExit):
+        run("delete_where", "--table class --where true")
+    run("camp_students")
+    assert "Lee 3" in capsys.readouterr().out
+    changed = query_camp(Store(spark, store.root), "SELECT end_time FROM camp_enrolments")
+    assert values(changed, "end_time") == [9 * 3600 + 60] * 2

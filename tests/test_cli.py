@@ -44,6 +44,13 @@ def test_a_report_can_read_what_a_change_published(run, target):
     assert values(run(f"spend_by_cost_center --store {target}"), "cost_center") == [20, 30, 50]
 
 
+def test_a_report_reads_the_model_that_was_loaded_or_fails(run, target):
+    with pytest.raises(SystemExit):
+        run(f"employee_directory --store {target}")
+    run(f"load_expense_model --target {target}")
+    assert values(run(f"employee_directory --store {target}"), "employee_id") == [1]
+
+
 def test_a_strict_failure_writes_nothing(run, tmp_path, capsys):
     with pytest.raises(SystemExit) as stop:
         run("reimbursements_declared_shape --strict")
