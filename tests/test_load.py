@@ -1,18 +1,23 @@
 from datetime import datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
-from tallyhouse.errors import ConstraintViolation
+from tallyhouse.camp.attendance import class_rosters
+from tallyhouse.catalog import batch_jobs
+from tallyhouse.changes.housekeeping import normalise_email_addresses
+from tallyhouse.errors import ChangeRefused, ConstraintViolation
+from tallyhouse.expenses.listings import employee_directory
+from tallyhouse.functions.clock import CLOCK_VARIABLE
 from tallyhouse.model import CAMP_MODEL, EXPENSE_MODEL
 from tallyhouse.operators import constraints
-from tallyhouse.plans import deploy, load
-from tallyhouse.plans.raw_lines import LOAD_TIME
+from tallyhouse.plans import camp_reports, consolidate, deploy, load
 from tallyhouse.quality.audits import audit_declared_constraints
 from tallyhouse.quality.raw_values import stamp_report_dates
-from tallyhouse.sources import Store
+from tallyhouse.sources import Store, open_store
 from tests.company import COMPANY, employee
-from tests.lines import EXPENSE_LINES, line, numbered
+from tests.lines import CAMP_LINES, EXPENSE_LINES, LOAD_TIME, line, numbered
 from tests.support import assert_rows, tables_of, values
 
 
@@ -104,8 +109,69 @@ def test_a_stopped_deployment_resumes_without_redoing_tables(spark, source, targ
         deploy.run_report(store, name).collect()
 
 
-def test_without_a_load_time_all_rows_see_the_same_current_time(spark):
+def test_without_a_load_time_all_rows_see_the_same_current_time(spark, monkeypatch):
+    monkeypatch.delenv(CLOCK_VARIABLE)
     source = tables_of(spark, load_rows=numbered(line("report"), line("report")))
     before = datetime.now()
-    first, second = values(stamp_report_dates(spark, source, None), "creation_date")
+    first, second = values(stamp_report_dates(spark, source), "creation_date")
     assert before <= first == second <= datetime.now()
+
+
+def scratch_tables(spark) -> set[Path]:
+    return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("tallyhouse/scratch-*"))
+
+
+def test_a_load_leaves_no_scratch_and_a_dry_run_writes_no_values(spark, target):
+    source, before = tables_of(spark, load_rows=CAMP_LINES), scratch_tables(spark)
+    load.refresh_camp_model(spark, source, target)
+    assert scratch_tables(spark) == before
+
+    load.load_dry_run(spark, source)
+    written = [spark.read.parquet(str(table)).collect() for table in scratch_tables(spark) - before]
+    assert written and "Sam" not in str(written)
+
+
+def test_every_refused_odd_line_is_quarantined_as_it_came(spark, odd_folder, target):
+    load.refresh_expense_model(spark, odd_folder, target)
+    store = open_store(spark, odd_folder, target)
+    quarantined = store["expense_quarantine"].drop("reason")
+    assert_rows(quarantined, store["load_rows"].join(quarantined, "line_id", "left_semi"))
+
+
+def test_jobs_read_a_loaded_model_and_not_the_source(spark, source, company, target):
+    load.load_expense_model(spark, source, target)
+    assert employee_directory(spark, open_store(spark, company, target)).count() == 1
+    with pytest.raises(ChangeRefused, match="only guarded changes"):
+        normalise_email_addresses(spark, company, target)
+
+
+def test_camp_jobs_are_published_from_the_loaded_camp(spark, target):
+    with pytest.raises(ValueError, match="Load the camp model first"):
+        camp_reports.publish_camp_jobs(spark, target, ["class_rosters"])
+    camp_reports.deploy_camp_and_report(spark, tables_of(spark, load_rows=CAMP_LINES), target)
+
+    camp = load.open_model(spark.newSession(), target, CAMP_MODEL)
+    assert values(camp["student_timetables"], "instructor") == ["Sam 4"]
+    assert values(camp["rosters"], "student_name") == ["Sam 2"]
+    assert values(camp["emergency_contacts"], "first_phone") == ["5550100"] * 2
+    assert values(camp["medical_release_coverage"], "status") == ["consent"]
+    assert values(camp["outstanding_payments"], "parent_phone") == ["555-0100"]
+    assert class_rosters(camp.spark, camp).count() == 1
+    assert values(batch_jobs()["user_access_matrix"](camp.spark, camp), "user_id") == [4]
+
+
+def test_another_site_is_added_once_above_every_id_in_use(spark, source, company, target):
+    for _ in range(2):
+        assert_rows(
+            consolidate.consolidate_expense_sites(spark, company | source, target),
+            [
+                (1, "report", 100, None, None, 8),
+                (4, "employee", 100, None, None, None),
+                (7, "report", 100, None, None, 9),
+            ],
+        )
+    store = Store(spark, target)
+    assert values(store["employees"], "employee_id") == [1, 2, 3, 4, 100]
+    assert_rows(store["expense_reports"].where("report_id < 8"), company["expense_reports"])
+    assert values(store[consolidate.ID_MAP].where("table_name = 'employee'"), "site_id") == [1]
+    assert store[consolidate.QUARANTINE].count() == 6
