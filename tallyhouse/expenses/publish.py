@@ -50,10 +50,11 @@ def snapshot_tables(
 def expenses_as_literals(spark: SparkSession, source: Source) -> DataFrame:
     """Render expenses as the text that the feed accepts, to send them to another site.
 
-    Literals have no fractions of a second, so those are dropped.
+    Literals have no fractions of a second, so those are dropped; ``exact`` is then false.
     """
     literals = {field.name: render(F.col(field.name), field.kind) for field in EXPENSE.value_fields}
-    return open_tables(spark, source)["expenses"].withColumns(literals)
+    exact = F.expr("extract(SECOND FROM transaction_date) % 1 = 0")
+    return open_tables(spark, source)["expenses"].withColumns({**literals, "exact": exact})
 
 
 def fixed_width_employees(spark: SparkSession, source: Source, strict: bool = False) -> DataFrame:

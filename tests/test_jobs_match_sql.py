@@ -13,8 +13,9 @@ from tests.support import as_if_large, assert_matches_sql, physical_plan
 
 def compare(spark, job, folder):
     result = job(spark, folder)
-    assert_matches_sql(result, plain_sql(job), folder)
+    rows = assert_matches_sql(result, plain_sql(job), folder)
     assert not re.search("Python|Pandas|CartesianProduct|NestedLoopJoin", physical_plan(result))
+    return rows
 
 
 @pytest.fixture(scope="module", params=["sample", "odd", "empty"])
@@ -28,5 +29,6 @@ def comparisons(request, spark):
 
 
 @pytest.mark.parametrize("job", [job for job in batch_jobs().values() if has_plain_sql(job)])
-def test_job_matches_its_sql(comparisons, job):
-    comparisons[job].result()
+def test_job_matches_its_sql(comparisons, job, request):
+    rows = comparisons[job].result()
+    assert rows or request.node.callspec.params["comparisons"] != "sample"
