@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.session import shuffle_tasks
@@ -61,15 +61,14 @@ class HotKeys:
         self._keys = [on] if isinstance(on, str) else list(on)
         self._lanes = shuffle_tasks(rows)
         digest = f"xxhash64({', '.join(f'string({key})' for key in self._keys)})"
-        seen = Observation()
         heaviest = (
             rows.groupBy(F.expr(digest).alias("digest"))
             .count()
-            .observe(seen, F.sum("count").alias("rows"))
+            .where(F.col("count") >= MIN_HOT_ROWS)
             .orderBy(F.desc("count"), "digest")
             .take(MAX_HOT_KEYS)
         )
-        least = max(MIN_HOT_ROWS, seen.get["rows"] / self._lanes / 4) if heaviest else 0
+        least = rows.count() / self._lanes / 4 if heaviest else 0
         hot = [f"{row.digest}L" for row in heaviest if row["count"] >= least]
         self._is_hot = f"{digest} IN ({', '.join(hot)})" if hot else "false"
         self._lane = F.expr(f"IF({self._is_hot}, pmod(hash({row_id}), {self._lanes}), 0)")
