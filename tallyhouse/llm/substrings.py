@@ -37,6 +37,9 @@ WINDOW_WORDS = 50
 WINDOWS_PER_BUCKET = 1 << 19
 
 _WINDOW = np.dtype([("digest", "<u8", 2), ("doc_id", "<i8"), ("start", "<i4")])
+_SPAN = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("stop", "<i4")])
+_SPANS = "doc_id bigint, start int, stop int"
+_REPEATS = "doc_id bigint, repeats array<struct<start: int, stop: int>>"
 
 
 def find_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -49,8 +52,9 @@ def find_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame
     The first pass counts windows in a count-min sketch. A window's key there is its lowest-hashing
     phrase, which equal windows share, and so do long runs of neighbours: a run is counted and
     looked up once. The second pass groups only the windows whose estimate is above one, by a
-    128-bit digest of their words. Each task first settles the repeats among its own documents, so
-    a passage in a third of the corpus is shuffled only a few times for each task.
+    128-bit digest of their words. Documents with the same lowest key, as copies have, go to the
+    same tasks, and each task first settles the repeats among its own documents. A window is thus
+    shuffled about once for each group of copies, and at most a few times for each task.
 
     Returns doc_id and ``repeats`` for the documents that have any: ascending, disjoint ranges
     (start, stop) of word positions, counted from 0 and without the stop.
@@ -66,28 +70,28 @@ def find_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame
     suspects = materialize(
         possibly_repeated(runs.drop("first_use"), runs.where("first_use"), "doc_id")
         .groupBy("doc_id")
-        .agg(F.expr("collect_list(struct(start, windows)) AS runs"), F.sum("windows").alias("n"))
+        .agg(
+            F.collect_list(F.struct("start", "windows")).alias("runs"),
+            F.sum("windows").alias("n"),
+            F.min("key").alias("lowest"),
+        )
     )
     documents, windows = suspects.selectExpr("count(*)", "coalesce(sum(n), 0)").first()
     buckets = max(windows // WINDOWS_PER_BUCKET + 1, shuffle_tasks(docs))
 
     candidates, _ = BlockedBloomFilter(suspects.select("doc_id"), documents).split(docs, "doc_id")
+    alike = candidates.join(suspects, "doc_id").hint("rebalance", "lowest")
     dealt = map_tasks(
-        candidates.join(suspects.drop("n"), "doc_id"),
+        alike.sortWithinPartitions("lowest"),
         partial(_deal_windows, window_words, buckets),
-        "bucket bigint, settled boolean, windows binary",
+        "bucket bigint, settled boolean, packed binary",
     )
-    repeated = (
-        map_groups(dealt, "bucket", _group_windows, "doc_id bigint, starts binary")
+    spans = (
+        map_groups(dealt, "bucket", partial(_group_windows, window_words), _SPANS)
         .groupBy("doc_id")
-        .agg(F.listagg("starts").alias("starts"))
-    )
-    return map_chunks(
-        repeated,
-        partial(_covered_words, window_words),
-        "doc_id bigint, repeats array<struct<start: int, stop: int>>",
-        "starts",
+        .agg(F.collect_list(F.struct("start", "stop")).alias("repeats"))
     )
+    return map_tasks(spans, partial(map, _merge_repeats), _REPEATS)
 
 
 def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -149,19 +153,19 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _deal_windows(window_words: int, buckets: int, batches: Batches) -> Iterator[Columns]:
-    """Deal a task's earliest windows out by digest, and its ``settled`` repeats by document."""
+    """Deal a task's earliest windows out by digest, and its ``settled`` spans by document."""
     suspects = map(partial(_suspect_windows, window_words), chunks(batches))
     for windows in buffered(suspects, WINDOWS_PER_BUCKET):
         earliest, repeated = _settle(windows)
-        repeated["digest"] = 0
+        spans = _covered_words(repeated, window_words)
         for settled, part, keys in (
             (False, earliest, earliest["digest"][:, 0]),
-            (True, repeated, scrambled(repeated["doc_id"])),
+            (True, spans, scrambled(spans["doc_id"])),
         ):
             places = keys % buckets
             names, sizes = np.unique(places, return_counts=True)
             packed = blobs(part[np.argsort(places, kind="stable")], sizes)
-            yield {"bucket": names, "settled": [settled] * len(names), "windows": packed}
+            yield {"bucket": names, "settled": [settled] * len(names), "packed": packed}
 
 
 def _suspect_windows(window_words: int, chunk: pa.RecordBatch) -> np.ndarray:
@@ -191,31 +195,38 @@ def _settle(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return windows[~repeated], windows[repeated]
 
 
-def _group_windows(batches: Batches) -> Iterator[Columns]:
-    """The ``starts`` of a bucket's repeated windows. Only the earliest ones are kept in memory."""
+def _group_windows(window_words: int, batches: Batches) -> Iterator[Columns]:
+    """The spans of a bucket's repeated windows. Only the earliest windows are kept in memory."""
     earliest = np.empty(0, _WINDOW)
     for batch in batches:
-        settled, open_ = (
-            from_blobs(batch["windows"].filter(chosen), _WINDOW)
-            for chosen in (batch["settled"], pc.invert(batch["settled"]))
-        )
-        earliest, repeated = _settle(np.concatenate([earliest, open_]))
-        repeated = np.concatenate([settled, repeated])
-        doc_ids, sizes = np.unique(repeated["doc_id"], return_counts=True)
-        starts = repeated["start"][np.argsort(repeated["doc_id"], kind="stable")]
-        yield {"doc_id": doc_ids, "starts": blobs(starts, sizes)}
-
-
-def _covered_words(window_words: int, chunk: pa.RecordBatch) -> Columns:
-    """Merge each document's repeated windows where they overlap or touch."""
-    owners = np.repeat(np.arange(len(chunk)), numbers(pc.binary_length(chunk["starts"])) // 4)
-    places = np.sort(owners << 32 | from_blobs(chunk["starts"], "<i4"))
-    opens = np.diff(places, prepend=-window_words - 1) > window_words
-    starts, stops = places[opens], places[np.roll(opens, -1)] + window_words
-    spans = pa.StructArray.from_arrays(
-        [starts.astype(np.int32), stops.astype(np.int32)], ["start", "stop"]
-    )
-    return {"doc_id": chunk["doc_id"], "repeats": lists(spans, np.bincount(owners[opens]))}
+        settled = from_blobs(batch["packed"].filter(batch["settled"]), _SPAN)
+        windows = from_blobs(batch["packed"].filter(pc.invert(batch["settled"])), _WINDOW)
+        earliest, repeated = _settle(np.concatenate([earliest, windows]))
+        spans = np.concatenate([settled, _covered_words(repeated, window_words)])
+        yield {name: spans[name] for name in _SPAN.names}
+
+
+def _covered_words(windows: np.ndarray, window_words: int) -> np.ndarray:
+    return _merged(windows["doc_id"], windows["start"], windows["start"] + window_words)
+
+
+def _merged(doc_ids: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Spans in order of document and start, merged where they overlap or touch."""
+    names, owners = np.unique(doc_ids, return_inverse=True)
+    starts, stops = np.sort(owners << 32 | starts), np.sort(owners << 32 | stops)
+    opens = starts > np.append(-1, stops)[:-1]
+    spans = np.empty(np.count_nonzero(opens), _SPAN)
+    spans["doc_id"] = names[starts[opens] >> 32]
+    spans["start"], spans["stop"] = starts[opens], stops[np.roll(opens, -1)]
+    return spans
+
+
+def _merge_repeats(batch: pa.RecordBatch) -> Columns:
+    owners = np.repeat(numbers(batch["doc_id"]), numbers(pc.list_value_length(batch["repeats"])))
+    spans = _merged(owners, *map(numbers, batch["repeats"].flatten().flatten()))
+    doc_ids, sizes = np.unique(spans["doc_id"], return_counts=True)
+    edges = pa.StructArray.from_arrays([spans["start"], spans["stop"]], ["start", "stop"])
+    return {"doc_id": doc_ids, "repeats": lists(edges, sizes)}
 
 
 def _cut(originals: pa.Array, repeats: pa.Array) -> pa.Array:
