@@ -27,6 +27,8 @@ _MIN_UPDATES = 100
 # No logit can exceed this, so the softmax needs no shift to stay within 32-bit floats.
 _MAX_LOGIT = 80.0
 
+_HALF = np.array(0.5, np.float32)
+
 
 class Shape(NamedTuple):
     """Symbol s is member ``s % members`` of class ``s // members``."""
@@ -139,12 +141,12 @@ def gradient(
     by_output = _Softmax(network, outputs, targets.ravel()).backward(slope)
     by_output = by_output.reshape(*inputs.shape, hidden + 1)
 
-    by_embedding = np.empty((hidden, *inputs.shape), np.float32)
+    by_drives = np.empty((3 * hidden, *inputs.shape), np.float32)
     by_gates = np.empty((3 * hidden, inputs.shape[1]), np.float32)
     by_reset, by_update, by_fresh = np.split(by_gates, 3)
     by_state = np.zeros_like(state)
     for step in reversed(range(len(inputs))):
-        embedded, carried, before, gates, recalled, fresh = tape[step]
+        carried, before, gates, recalled, fresh = tape[step]
         reset, update = gates[:hidden], gates[hidden:]
         by_state += by_output[step, :, :hidden].T
         kept = by_state * update
@@ -153,16 +155,19 @@ def gradient(
         np.multiply(by_fresh, recalled, out=by_reset)
         by_gates[: 2 * hidden] *= gates - gates * gates
 
-        slope.from_input += by_gates @ embedded
-        slope.bias += by_gates.sum(axis=1, keepdims=True)
-        by_embedding[:, step] = network.from_input.T @ by_gates
+        by_drives[:, step] = by_gates
         by_fresh *= reset
         slope.from_state += by_gates @ before.T
         by_state = (kept + network.from_state.T @ by_gates) * carried
 
-    read = inputs.ravel().astype(np.intp)
-    for unit, by_unit in enumerate(by_embedding):
-        slope.embedding[:, unit] = np.bincount(read, by_unit.ravel(), network.shape.symbols)
+    # A drive depends on the symbol alone, so its gradients are summed by symbol first.
+    order, uses = np.argsort(inputs.ravel(), kind="stable"), np.bincount(inputs.ravel())
+    read = np.flatnonzero(uses)
+    by_drives = by_drives.reshape(3 * hidden, -1).take(order, axis=1)
+    by_symbol = np.add.reduceat(by_drives, offsets_of(uses)[read], axis=1)
+    slope.from_input[:] = by_symbol @ network.embedding[read]
+    slope.embedding[read] = by_symbol.T @ network.from_input
+    slope.bias[:, 0] = by_symbol.sum(axis=1)
     slope.flat /= inputs.size
     return slope, state
 
@@ -175,20 +180,29 @@ def _recur(
     outputs = np.ones((*inputs.shape, hidden + 1), np.float32)
     tape = []
     continues = (inputs != END).astype(np.float32, order="C")
-    embeddings = network.embedding.take(inputs, axis=0)
-    for embedded, carried, output in zip(embeddings, continues, outputs):
+    drives = (network.embedding @ network.from_input.T + network.bias.T).take(inputs, axis=0)
+    for drive, carried, output in zip(drives.mT, continues, outputs):
         before = state * carried
-        drive = network.from_input @ embedded.T + network.bias
-        echo = network.from_state @ before
-        gates = 1 / (1 + np.exp(-np.maximum(drive[: 2 * hidden] + echo[: 2 * hidden], -30)))
-        recalled = echo[2 * hidden :]
-        fresh = np.tanh(drive[2 * hidden :] + gates[:hidden] * recalled)
+        echo, drive = network.from_state @ before, drive.copy()
+        gates, fresh, recalled = drive[: 2 * hidden], drive[2 * hidden :], echo[2 * hidden :]
+        gates += echo[: 2 * hidden]
+        _squash(gates)
+        fresh += gates[:hidden] * recalled
+        np.tanh(fresh, out=fresh)
         state = fresh + gates[hidden:] * (before - fresh)
         output[:, :hidden] = state.T
-        tape.append((embedded, carried, before, gates, recalled, fresh))
+        tape.append((carried, before, gates, recalled, fresh))
     return outputs.reshape(-1, hidden + 1), state, tape
 
 
+def _squash(values: np.ndarray) -> None:
+    """The logistic function in place, by way of tanh, which cannot overflow."""
+    values *= _HALF
+    np.tanh(values, out=values)
+    values *= _HALF
+    values += _HALF
+
+
 class _Softmax:
     """P(symbol) = P(its class) * P(it, within that class); no other class is ever spelt out."""
 

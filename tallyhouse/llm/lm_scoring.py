@@ -111,8 +111,9 @@ def score_documents(
         partial(_score, shape, weights),
         "doc_id bigint, log_symbols double",
     )
+    rare_words = encoded.selectExpr("doc_id", "explode(rare_words) AS word")
     rare = (
-        lookup(encoded.selectExpr("doc_id", "explode(rare_words) AS word"), counts, "word")
+        lookup(rare_words, counts.hint("shuffle_hash"), "word")
         .groupBy("doc_id")
         .agg(F.count("*").alias("n_rare"), F.expr("sum(log10(2 * uses + 1)) AS log_rare"))
     )
@@ -162,7 +163,7 @@ def _vocabulary(counts: DataFrame, shape: gru.Shape, common_words: int) -> Vocab
     )
     seen = [*(uses[:own] + 0.5), *(row.mass for row in prefixes)]
     masses = np.zeros(shape.symbols)
-    masses[: len(seen) + 1] = [*seen, tokens + 0.5 * distinct - sum(seen)]
+    masses[: len(seen) + 1] = [*seen, max(tokens + 0.5 * distinct - sum(seen), 0)]
     masses[own:] += 0.5
     return Vocabulary(words, uses, own, [row.prefix for row in prefixes], masses, tokens, distinct)
 
