@@ -36,5 +36,6 @@ def delete_where(store: Store, table: str, where: str) -> DataFrame:
 def _model_of(store: Store, table: str) -> Model:
     for model in MODELS:
         if table in model.names:
-            return require_model(store, model)
+            require_model(store, model)
+            return model
     raise ValueError(f"No model has a table named {table}")

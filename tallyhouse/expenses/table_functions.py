@@ -42,15 +42,22 @@ _FUNCTIONS = (
     """,
 )
 
+# An outer join could not split a busy employee's reports, so everyone gets a row of zeros instead.
 _REIMBURSEMENTS_OF_EVERYONE = """
-    SELECT e.employee_id,
-           count(r.employee_id) AS reports,
-           CAST(sum(r.reimbursement) AS DECIMAL(38, 2)) AS reimbursed
-    FROM expense_employees AS e
-    LEFT JOIN LATERAL employee_reimbursements(
-        CAST(:start AS TIMESTAMP_NTZ), CAST(:end AS TIMESTAMP_NTZ), e.employee_id
-    ) AS r
-    GROUP BY e.employee_id
+    WITH entries (employee_id, reports, reimbursement) AS (
+        SELECT e.employee_id, 1, reimbursement
+        FROM expense_employees AS e
+        JOIN LATERAL employee_reimbursements(
+            CAST(:start AS TIMESTAMP_NTZ), CAST(:end AS TIMESTAMP_NTZ), e.employee_id
+        )
+        UNION ALL
+        SELECT employee_id, 0, NULL FROM expense_employees
+    )
+    SELECT employee_id,
+           sum(reports) AS reports,
+           CAST(sum(reimbursement) AS DECIMAL(38, 2)) AS reimbursed
+    FROM entries
+    GROUP BY employee_id
 """
 
 
