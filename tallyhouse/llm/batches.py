@@ -1,6 +1,8 @@
 """Run array code over a DataFrame in pieces of bounded size."""
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import suppress
 from itertools import pairwise
 
 import numpy as np
@@ -15,6 +17,10 @@ Columns = Mapping[str, object]
 
 CHUNK_BYTES = 2 << 20
 
+# Spark's own default lets a batch of texts reach 64 MiB, of which both sides hold several copies.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 12 << 20
+
 
 def arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
@@ -24,13 +30,7 @@ def map_tasks(
     rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields columns by name, as arrays or lists."""
-    layout = arrow_schema(schema)
-
-    def run(batches: Batches) -> Batches:
-        for columns in work(batches):
-            yield pa.RecordBatch.from_pydict(columns, layout)
-
-    return rows.mapInArrow(run, schema)
+    return rows.mapInArrow(_task(rows, work, schema), schema)
 
 
 def map_chunks(
@@ -44,13 +44,30 @@ def map_groups(
     rows: DataFrame, key: str, work: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Stream the rows of each ``key`` through ``work``, which never has to hold them all."""
-    layout = arrow_schema(schema)
+    return rows.groupBy(key).applyInArrow(_task(rows, work, schema), schema)
+
+
+def _task(
+    rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str
+) -> Callable[[Batches], Batches]:
+    """Wrap ``work`` for Spark, and bound the session's batches unless its user has done so."""
+    settings, layout = rows.sparkSession.conf, arrow_schema(schema)
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, str(BATCH_BYTES))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield pa.RecordBatch.from_pydict(columns, layout)
+        _release_memory()
+
+    return run
+
 
-    return rows.groupBy(key).applyInArrow(run, schema)
+def _release_memory() -> None:
+    """Workers outlive their tasks, and their allocators would hold on to each task's peak."""
+    pa.default_memory_pool().release_unused()
+    with suppress(OSError):
+        ctypes.CDLL("libc.so.6").malloc_trim(0)
 
 
 def chunks(batches: Batches, column: str = "text", size: int = CHUNK_BYTES) -> Batches:
