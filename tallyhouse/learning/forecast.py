@@ -74,14 +74,15 @@ def _fit_slopes(centers: DataFrame) -> list[float]:
     """A ridge regression of every month's relative distance from its center's level.
 
     Centers weigh by how steady they are, so that neither one huge claim nor a center with two
-    claims a year bends the curve. Only the sums of the normal equations are collected.
+    claims a year bends the curve, and by the share of their turnover that is spend and not
+    refunds. Only the sums of the normal equations are collected.
     """
     variation = "(mean_square - level * level) / (size * size)"
     points = (
         centers.where("size > 0")
         .withColumn("t", F.explode("life"))
         .selectExpr(
-            f"1 / greatest({variation}, {MIN_VARIATION}) AS weight",
+            f"(1 + level / size) / 2 / greatest({variation}, {MIN_VARIATION}) AS weight",
             f"array({', '.join(_CENTRED)}, (nvl(try_element_at(spend, t), 0) - level) / size) AS x",
         )
     )

@@ -45,8 +45,9 @@ def fit_by_position(
     values = {name: fit(F.col(name), types[name], field) for name, field in given.items()}
     lost = [F.when(F.isnotnull(name) & values[name].isNull(), given[name].name) for name in given]
     first_lost = F.coalesce(*lost)
-    if strict and (row := rows.select(first_lost).dropna().first()):
-        raise ConstraintViolation(f"A value of {row[0]} does not fit its declared type")
+    misfits = rows.select(*keep, first_lost.alias("column")).where("column IS NOT NULL")
+    if strict and (row := misfits.first()):
+        raise ConstraintViolation(f"A value does not fit its declared column: {row}")
     return rows.select(
         *keep,
         *[value.alias(given[name].name) for name, value in values.items()],

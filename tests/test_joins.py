@@ -8,7 +8,7 @@ from tallyhouse.operators.intervals import overlapping_pairs
 from tallyhouse.operators.joins import HotKeys, join_in_lanes, lookup
 from tallyhouse.operators.similarity import one_edit_apart
 from tallyhouse.sources.tables import literal_table
-from tests.support import SMALL_SKEW, assert_rows, executed_plan, session_settings
+from tests.support import SMALL_SKEW, assert_rows, executed_plan, session_settings, values
 
 pytestmark = pytest.mark.usefixtures("spread_out")
 

@@ -195,7 +195,7 @@ def test_claims_without_a_known_expense_are_ranked_too(spark, company):
         pytest.param(range(100, 1200, 100), 1100, 1300, id="eleven months of trend"),
         pytest.param([1200] * 3, 1199, 1201, id="a young center"),
         pytest.param([100, -100, 100], 25, 50, id="a refund"),
-        pytest.param([2000] + [100] * 39, 1, 90, id="a month long ago"),
+        pytest.param([400] + [100] * 39, 60, 95, id="a month long ago"),
     ],
 )
 def test_every_earlier_month_shapes_the_forecast(spark, company, spend, lowest, highest):
