@@ -1,7 +1,8 @@
 """Turn documents into token ids, in pieces that fit a training sequence."""
 
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from functools import partial
 from pathlib import Path
 
@@ -34,7 +35,12 @@ MAX_CACHE_BYTES = 64 << 20
 _CHUNK_BYTES = 6 << 20
 _ENCODED_AT_ONCE = 1 << 17
 
-_PROBE = "It's  a\tsmall Probe,\n\nof 12 wörds... and (some) marks 's"
+# Most words are Latin letters with some punctuation after them. They need none of the tokenizer's
+# costly pattern matching: each character is respelt by itself, and the two parts are merged apart.
+_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-&(-/:;?]*)")
+
+# Text on which encoding word by word must agree with the tokenizer in order to be used.
+_PROBE = "It's  a\tsmall Probe,\n\nof 12 wörds... ÉTÉ!? camelCase (and) Straße$%& 's"
 
 
 def tokenize_pieces(
@@ -67,6 +73,8 @@ class Encoder:
         self._tokenizer.no_padding()
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.uint32()))
+        self._merge = self._tokenizer.model.tokenize
+        self._spellings = [self._respell(chr(code)) for code in range(256)]
         probe = pa.array([_PROBE])
         self._by_word = np.array_equal(self._encode_words(probe)[0], self._encode_whole(probe)[0])
 
@@ -74,8 +82,25 @@ class Encoder:
         """The ids of all documents in order, and how many each has."""
         return self._encode_words(documents) if self._by_word else self._encode_whole(documents)
 
+    def _respell(self, character: str) -> str:
+        """A character as the tokenizer's merge rules get to see it."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(character) if normalizer else character
+        return "".join(part for part, _ in splitter.pre_tokenize_str(text)) if splitter else text
+
+    def _encode_text(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _encode_word(self, word: str) -> list[int]:
+        if not (plain := _PLAIN_WORD.fullmatch(word)):
+            return self._encode_text(word)
+        tokens = self._merge(plain[1].translate(self._spellings))
+        if plain[2]:
+            tokens += self._merge(plain[2].translate(self._spellings))
+        return [token.id for token in tokens]
+
     def _encode_whole(self, documents: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = pa.concat_arrays(list(self._encode_each(documents)))
+        ids = pa.concat_arrays(list(_encode_each(documents, self._encode_text)))
         return numbers(ids.flatten()), numbers(pc.list_value_length(ids))
 
     def _encode_words(self, documents: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -93,16 +118,15 @@ class Encoder:
         new_words = vocabulary.take(unknown)
         self._words, self._ids = (
             pa.concat_arrays([self._words, new_words]),
-            pa.concat_arrays([self._ids, *self._encode_each(new_words)]),
+            pa.concat_arrays([self._ids, *_encode_each(new_words, self._encode_word)]),
         )
         ids = self._ids.take(entries[:-1]).take(uses)
         return numbers(ids.flatten()), words.totals(numbers(pc.list_value_length(ids)))
 
-    def _encode_each(self, strings: pa.Array) -> Iterator[pa.Array]:
-        for start, stop in slices(numbers(pc.binary_length(strings)) + 8, _ENCODED_AT_ONCE):
-            some = numbers(strings[start:stop]).tolist()
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            yield pa.array([encoding.ids for encoding in encodings], self._ids.type)
+
+def _encode_each(strings: pa.Array, encode: Callable[[str], list[int]]) -> Iterator[pa.Array]:
+    for start, stop in slices(numbers(pc.binary_length(strings)) + 8, _ENCODED_AT_ONCE):
+        yield pa.array(map(encode, numbers(strings[start:stop])), pa.list_(pa.uint32()))
 
 
 def _tokenize(
