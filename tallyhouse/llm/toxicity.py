@@ -21,7 +21,7 @@ from tallyhouse.llm.batches import Columns, lists, map_chunks, numbers
 from tallyhouse.llm.logistic import fit_logistic, sigmoid
 from tallyhouse.llm.tables import bounded_sample, texts
 from tallyhouse.llm.transducers import Tables
-from tallyhouse.llm.words import Words, matches, places_in, split_tokens
+from tallyhouse.llm.words import Words, matches, places_in, split_tokens, word_hashes
 from tallyhouse.sources.folders import materialize
 
 # A stem is the start of a word. One that ends in a space is a whole word.
@@ -32,6 +32,9 @@ STEM_LENGTHS = range(3, 10)
 MIN_PURITY = 0.8
 INSULT_PURITY = 0.97
 
+# A stem that follows this many different words is in common use, and not just in one copied text.
+MIN_CONTEXTS = 10
+
 # The features are the grammar's terms, the logarithm of the text's length, and a constant.
 _PRIOR = (*PRIOR_WEIGHTS.values(), 0.0, -3.0)
 _PRIOR_STRENGTH = 0.5
@@ -90,7 +93,7 @@ def _learn_stems(training: DataFrame, max_stems: int) -> ToxicityModel:
     """Pick the stems that mark toxic texts, and drop those that merely occur beside better ones.
 
     Every text credits only its most telling stem. A stem stays if it explains at least two toxic
-    texts and more than clean ones, or explains no clean one and has many different endings. So a
+    texts and more than clean ones, or explains no clean one and is used in many contexts. So a
     much-copied toxic text cannot turn all its rare words into insults.
     """
     stems = f"transform(array{tuple(STEM_LENGTHS)}, n -> left(word || ' ', n))"
@@ -101,25 +104,24 @@ def _learn_stems(training: DataFrame, max_stems: int) -> ToxicityModel:
         .agg(*uses)
         .withColumn("stem", F.expr(f"explode(array_distinct({stems}))"))
         .groupBy("stem")
-        .agg(*uses, F.expr("count_if(toxic > 0) AS endings"))
+        .agg(*uses)
         .withColumn("purity", F.expr("toxic / (toxic + clean)"))
         .where(f"toxic >= 3 AND purity >= {MIN_PURITY}")
-        .orderBy(F.expr("toxic / (clean + 1)").desc(), F.length("stem").desc(), "stem")
+        .orderBy(F.expr("toxic - 3 * clean").desc(), F.length("stem").desc(), "stem")
         .take(max_stems)
     )
+    credit = partial(_credit, [row.stem for row in candidates])
     credits = (
-        map_chunks(
-            training, partial(_credit, [row.stem for row in candidates]), "rank int, toxic boolean"
-        )
+        map_chunks(training, credit, "rank int, toxic boolean, context bigint")
         .groupBy("rank")
-        .agg(F.expr("count_if(toxic)"), F.expr("count_if(NOT toxic)"))
+        .agg(F.count_if("toxic"), F.count_if(~F.col("toxic")), F.count_distinct("context"))
     )
-    explained = {rank: (toxic, clean) for rank, toxic, clean in credits.collect()}
+    explained = {rank: counts for rank, *counts in credits.collect()}
 
     insults, slights = [], []
     for rank, row in enumerate(candidates):
-        toxic, clean = explained.get(rank, (0, 0))
-        if toxic > max(clean, 1) or (clean == 0 and row.endings >= 6):
+        toxic, clean, contexts = explained.get(rank, (0, 0, 0))
+        if toxic > max(clean, 1) or (clean == 0 and contexts >= MIN_CONTEXTS):
             (insults if row.purity >= INSULT_PURITY else slights).append(row.stem)
     return ToxicityModel(tuple(insults), tuple(slights))
 
@@ -154,11 +156,20 @@ def _word_uses(chunk: pa.RecordBatch) -> Columns:
 
 
 def _credit(stems: Sequence[str], chunk: pa.RecordBatch) -> Columns:
+    """Each use of a stem with the word before it. A text's most telling one also has its label."""
     tokens = _tokens(chunk)
     vocabulary, ids = tokens.vocabulary()
-    ranks = np.full(len(chunk), len(stems))
-    np.minimum.at(ranks, tokens.owners(), _first_stems(vocabulary, stems)[ids])
-    return {"rank": ranks, "toxic": chunk["toxic"]}
+    ranks = _first_stems(vocabulary, stems)[ids]
+    uses = np.flatnonzero(ranks < len(stems))
+    uses = uses[np.argsort(ranks[uses])]
+    owners, lesser = tokens.owners()[uses], np.ones(len(uses), bool)
+    lesser[np.unique(owners, return_index=True)[1]] = False
+    before = ids[np.maximum(uses - 1, tokens.offsets[owners])]
+    return {
+        "rank": ranks[uses],
+        "toxic": pa.array(numbers(chunk["toxic"])[owners], mask=lesser),
+        "context": word_hashes(vocabulary.take(before)).view(np.int64),
+    }
 
 
 def _classify(model: ToxicityModel, tokens: Words) -> np.ndarray:
