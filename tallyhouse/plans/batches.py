@@ -1,6 +1,5 @@
 """Append further batches of raw lines to models that may hold rows already."""
 
-from collections import Counter
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,28 +45,28 @@ def append_batch(
 def _append(draft: Draft, lines: DataFrame, batch: int, load_time: datetime | None) -> None:
     tables = {table.name: table for model in MODELS for table in model.tables}
     verdicts = judge_lines(lines, MODELS, load_time, stored=draft)
-    sound, clashing = (
-        Counter(dict(rows.where("folder IS NOT NULL").groupBy("folder").count().collect()))
-        for rows in (verdicts.lines, verdicts.clashes)
-    )
-    added = sound - clashing
+    outcomes = verdicts.reasons()
+    added = dict(outcomes.where("reason IS NULL").groupBy("table_name").count().collect())
     before = dict(row_counts(draft, added).collect()) if added else {}
 
-    groups = [F.when(F.col("reason").isin(*each), name) for name, each in REFUSAL_GROUPS.items()]
-    outcome = F.coalesce(*groups, "reason")
-    outcomes = [verdicts.refusals().withColumns({"outcome": outcome, "issued_id": F.lit(None)})]
+    issued = [outcomes.selectExpr("line_id", "line_id AS issued_id").limit(0)]
     for table in map(tables.get, added):
-        rows, issued_id = verdicts.accepted(table), F.lit(None)
+        rows = verdicts.accepted(table)
         if table.identity:
             [key] = table.key
             rows = number_rows(rows, key, ["line_id"], start=next_id(draft, table.name, key))
-            issued_id = F.col(key)
+            issued.append(rows.selectExpr("line_id", f"{key} AS issued_id"))
         draft.append(table.name, rows.select(table.columns))
-        loaded = rows.select("line_id", F.lit(table.name), F.lit("loaded"), issued_id)
-        outcomes.append(loaded.toDF("line_id", "table_name", "outcome", "issued_id"))
 
-    columns = ["line_id", "table_name", f"{batch:d} AS batch", "outcome", "bigint(issued_id)"]
-    draft.append(OUTCOMES, union_all(outcomes).selectExpr(*columns))
+    groups = [F.when(F.col("reason").isin(*each), name) for name, each in REFUSAL_GROUPS.items()]
+    outcomes = outcomes.join(union_all(issued), "line_id", "left").select(
+        "line_id",
+        "table_name",
+        F.lit(batch).alias("batch"),
+        F.coalesce(*groups, "reason", F.lit("loaded")).alias("outcome"),
+        "issued_id",
+    )
+    draft.append(OUTCOMES, outcomes)
     draft.append(QUARANTINE, verdicts.quarantine().withColumn("batch", F.lit(batch)))
     if added:
         require_counts(draft, {name: before[name] + added[name] for name in added})

@@ -46,6 +46,12 @@ class Verdicts:
         """The ``line_id``, ``model_name``, ``table_name`` and ``reason`` of every other line."""
         return self._refused().select("line_id", "model_name", "table_name", "reason")
 
+    def reasons(self) -> DataFrame:
+        """The ``line_id`` and ``table_name`` of every line, with a ``reason`` unless it loads."""
+        clashes = self.clashes.selectExpr("line_id", "reason AS clash")
+        judged = self.lines.join(clashes, "line_id", "left")
+        return judged.selectExpr("line_id", "table_name", "coalesce(reason, clash) AS reason")
+
     def quarantine(self) -> DataFrame:
         """The refused lines as they arrived, with their ``reason``."""
         return as_given(self._refused(), self.models)
