@@ -29,9 +29,10 @@ from tallyhouse.llm.words import Words, places_in, split_words
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.folders import materialize
 
-# Every task gets the counts of this many of the commonest words. The others are joined, and none
-# of them is a hot key: each is under one in this many training tokens.
+# Every task gets the counts of this many of the commonest words, up to this length. That leaves
+# the join of the other words without hot keys: each is under one in so many training tokens.
 COMMON_WORDS = 1 << 18
+MAX_COMMON_BYTES = 64
 
 # For each stage of training, its sixteenths of the documents and its learning rate. Early stages
 # are short, so that the tasks' networks are still alike when they are averaged.
@@ -149,7 +150,8 @@ def _vocabulary(counts: DataFrame, shape: gru.Shape, common_words: int) -> Vocab
     tokens, distinct, ends = counts.selectExpr(
         "coalesce(sum(uses), 0)", "count(*)", f"coalesce(sum(IF(word = '{_END}', uses, 0)), 0)"
     ).first()
-    common = _commonest(counts.where(F.col("word") != _END), common_words)
+    short = counts.where((F.col("word") != _END) & (F.octet_length("word") <= MAX_COMMON_BYTES))
+    common = _commonest(short, common_words)
     words = pa.concat_arrays([pa.array([_END]), common["word"].combine_chunks()])
     uses = np.append(ends, numbers(common["uses"]))
     own = min(len(words), shape.symbols // 3)
