@@ -10,8 +10,10 @@ from tallyhouse.functions.text import fold, full_name
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import group_sum, position, scan_groups
 from tallyhouse.sources import Source, open_store, open_tables
+from tallyhouse.sources.folders import scratch_scope
 
 
+@scratch_scope()
 def class_rosters(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Publish ``rosters`` by class date: each active session's students, numbered by name.
 

@@ -11,7 +11,7 @@ from tallyhouse.operators.intervals import covered_until, overlapping_pairs
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.sources import Source, Tables, open_store, open_tables
-from tallyhouse.sources.folders import materialize
+from tallyhouse.sources.folders import materialize, scratch_scope
 
 STAFFING_PROBLEMS = {
     "unassigned": "staff_id IS NULL",
@@ -106,6 +106,7 @@ def _weekly_use(tables: Tables, resource: str) -> DataFrame:
     return use.join(visitors, [resource, "week"], "left").fillna(0, ["students"])
 
 
+@scratch_scope()
 def schedule_notifications(
     spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
