@@ -38,7 +38,7 @@ WINDOWS_PER_BUCKET = 1 << 19
 
 _WINDOW = np.dtype([("digest", "<u8", 2), ("doc_id", "<i8"), ("start", "<i4")])
 _SPAN = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("stop", "<i4")])
-_SPANS = "doc_id bigint, start int, stop int"
+_DEALT = "bucket bigint, settled boolean, packed binary"
 _REPEATS = "doc_id bigint, repeats array<struct<start: int, stop: int>>"
 
 
@@ -81,17 +81,10 @@ def find_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame
 
     candidates, _ = BlockedBloomFilter(suspects.select("doc_id"), documents).split(docs, "doc_id")
     alike = candidates.join(suspects, "doc_id").hint("rebalance", "lowest")
-    dealt = map_tasks(
-        alike.sortWithinPartitions("lowest"),
-        partial(_deal_windows, window_words, buckets),
-        "bucket bigint, settled boolean, packed binary",
-    )
-    spans = (
-        map_groups(dealt, "bucket", partial(_group_windows, window_words), _SPANS)
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("start", "stop")).alias("repeats"))
-    )
-    return map_tasks(spans, partial(map, _merge_repeats), _REPEATS)
+    deal = partial(_deal_windows, window_words, buckets)
+    dealt = map_tasks(alike.sortWithinPartitions("lowest"), deal, _DEALT)
+    spans = map_groups(dealt, "bucket", partial(_group_windows, window_words, buckets), _DEALT)
+    return map_groups(spans, "bucket", _gather_spans, _REPEATS)
 
 
 def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -152,20 +145,21 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def _deal(records: np.ndarray, buckets: int) -> Columns:
+    """One row for each bucket: of windows by their digest, or of ``settled`` spans by document."""
+    settled = records.dtype == _SPAN
+    places = (scrambled(records["doc_id"]) if settled else records["digest"][:, 0]) % buckets
+    names, sizes = np.unique(places, return_counts=True)
+    packed = blobs(records[np.argsort(places, kind="stable")], sizes)
+    return {"bucket": names, "settled": [settled] * len(names), "packed": packed}
+
+
 def _deal_windows(window_words: int, buckets: int, batches: Batches) -> Iterator[Columns]:
-    """Deal a task's earliest windows out by digest, and its ``settled`` spans by document."""
     suspects = map(partial(_suspect_windows, window_words), chunks(batches))
     for windows in buffered(suspects, WINDOWS_PER_BUCKET):
         earliest, repeated = _settle(windows)
-        spans = _covered_words(repeated, window_words)
-        for settled, part, keys in (
-            (False, earliest, earliest["digest"][:, 0]),
-            (True, spans, scrambled(spans["doc_id"])),
-        ):
-            places = keys % buckets
-            names, sizes = np.unique(places, return_counts=True)
-            packed = blobs(part[np.argsort(places, kind="stable")], sizes)
-            yield {"bucket": names, "settled": [settled] * len(names), "packed": packed}
+        yield _deal(earliest, buckets)
+        yield _deal(_covered_words(repeated, window_words), buckets)
 
 
 def _suspect_windows(window_words: int, chunk: pa.RecordBatch) -> np.ndarray:
@@ -195,15 +189,14 @@ def _settle(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return windows[~repeated], windows[repeated]
 
 
-def _group_windows(window_words: int, batches: Batches) -> Iterator[Columns]:
+def _group_windows(window_words: int, buckets: int, batches: Batches) -> Iterator[Columns]:
     """The spans of a bucket's repeated windows. Only the earliest windows are kept in memory."""
     earliest = np.empty(0, _WINDOW)
     for batch in batches:
         settled = from_blobs(batch["packed"].filter(batch["settled"]), _SPAN)
         windows = from_blobs(batch["packed"].filter(pc.invert(batch["settled"])), _WINDOW)
         earliest, repeated = _settle(np.concatenate([earliest, windows]))
-        spans = np.concatenate([settled, _covered_words(repeated, window_words)])
-        yield {name: spans[name] for name in _SPAN.names}
+        yield _deal(np.concatenate([settled, _covered_words(repeated, window_words)]), buckets)
 
 
 def _covered_words(windows: np.ndarray, window_words: int) -> np.ndarray:
@@ -221,12 +214,12 @@ def _merged(doc_ids: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.nd
     return spans
 
 
-def _merge_repeats(batch: pa.RecordBatch) -> Columns:
-    owners = np.repeat(numbers(batch["doc_id"]), numbers(pc.list_value_length(batch["repeats"])))
-    spans = _merged(owners, *map(numbers, batch["repeats"].flatten().flatten()))
+def _gather_spans(batches: Batches) -> Iterator[Columns]:
+    spans = np.concatenate([from_blobs(batch["packed"], _SPAN) for batch in batches])
+    spans = _merged(spans["doc_id"], spans["start"], spans["stop"])
     doc_ids, sizes = np.unique(spans["doc_id"], return_counts=True)
     edges = pa.StructArray.from_arrays([spans["start"], spans["stop"]], ["start", "stop"])
-    return {"doc_id": doc_ids, "repeats": lists(edges, sizes)}
+    yield {"doc_id": doc_ids, "repeats": lists(edges, sizes)}
 
 
 def _cut(originals: pa.Array, repeats: pa.Array) -> pa.Array:
