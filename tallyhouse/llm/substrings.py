@@ -82,7 +82,8 @@ def find_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame
     candidates, _ = BlockedBloomFilter(suspects.select("doc_id"), documents).split(docs, "doc_id")
     alike = candidates.join(suspects, "doc_id").hint("rebalance", "lowest")
     deal = partial(_deal_windows, window_words, buckets)
-    dealt = map_tasks(alike.sortWithinPartitions("lowest"), deal, _DEALT)
+    # In a total order, a task that is run again after a loss settles exactly the same windows.
+    dealt = map_tasks(alike.sortWithinPartitions("lowest", "doc_id"), deal, _DEALT)
     spans = map_groups(dealt, "bucket", partial(_group_windows, window_words, buckets), _DEALT)
     return map_groups(spans, "bucket", _gather_spans, _REPEATS)
 
