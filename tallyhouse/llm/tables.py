@@ -14,7 +14,7 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
     "blocked_urls": "url string",
     "benchmark": "item_id bigint, text string",
-    "embeddings": "vec_id bigint, embedding array<float>",
+    "embeddings": "vec_id bigint, embedding array<double>",
 }
 
 FOLDS = 5
