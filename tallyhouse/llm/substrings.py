@@ -101,7 +101,8 @@ def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFra
         docs, "doc_id"
     )
     document = F.struct("*").alias("document")
-    cut = F.arrow_udf(_cut, "string")(text_of("document.text"), "repeats")
+    # Unless it is marked so, a later filter on the text makes Spark run the function twice.
+    cut = F.arrow_udf(_cut, "string").asNondeterministic()(text_of("document.text"), "repeats")
     shortened = (
         suspects.select("doc_id", document)
         .join(repeats, "doc_id", "left")
