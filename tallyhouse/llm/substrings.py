@@ -97,9 +97,8 @@ def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFra
     """
     docs = one_per_id(docs)
     repeats = materialize(find_repeats(docs, window_words))
-    suspects, others = BlockedBloomFilter(repeats.select("doc_id"), repeats.count()).split(
-        docs, "doc_id"
-    )
+    affected = BlockedBloomFilter(repeats.select("doc_id"), repeats.count())
+    suspects, others = affected.split(docs, "doc_id")
     document = F.struct("*").alias("document")
     # Unless it is marked so, a later filter on the text makes Spark run the function twice.
     cut = F.arrow_udf(_cut, "string").asNondeterministic()(text_of("document.text"), "repeats")

@@ -20,11 +20,11 @@ SCHEMAS = {
 FOLDS = 5
 
 
-def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
+def read_table(spark: SparkSession, tables: Source, name: str) -> DataFrame:
     """A table from a folder of ``<name>.parquet``, or from a mapping of DataFrames."""
-    if isinstance(source, Mapping):
-        return source[name]
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{source}/{name}.parquet")
+    if isinstance(tables, Mapping):
+        return tables[name]
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{tables}/{name}.parquet")
 
 
 def one_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:

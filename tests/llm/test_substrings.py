@@ -69,3 +69,11 @@ def test_the_sketch_loses_no_repeated_key_and_passes_few_others(spark):
     passed = possibly_repeated(keys, counted, "key")
     repeated, single = passed.selectExpr("count_if(key < 1000)", "count_if(key >= 1000)").first()
     assert repeated == 1000 and single < 1000
+
+
+def test_repeats_are_the_same_after_all_shuffle_output_is_lost(spark):
+    repeats = find_repeats(documents(spark, {n: f"{prose(n)} {prose(n % 3)}" for n in range(30)}))
+    before = sorted(repeats.collect())
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(repeats.collect()) == before != []
