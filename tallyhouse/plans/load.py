@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import ConstraintViolation
 from tallyhouse.functions.money import total
-from tallyhouse.model import CAMP_MODEL, EXPENSE_MODEL, MODELS, Kind, Model
+from tallyhouse.model import CAMP_MODEL, EXPENSE_MODEL, MODELS, Kind, Model, Table
 from tallyhouse.operators.constraints import reconcile_counts
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.plans.raw_lines import lines_of
-from tallyhouse.plans.verdicts import judge_lines
+from tallyhouse.plans.verdicts import Verdicts, judge_lines
+from tallyhouse.session import JobPool
 from tallyhouse.sources import Draft, Source, Store, Tables, open_store, open_tables
 from tallyhouse.sources.folders import scratch_scope
 from tallyhouse.sources.tables import literal_table
@@ -49,21 +50,36 @@ def load_tables(
     begins anew and also takes the model's lines that name no declared table. Returns how many
     lines of each table were loaded and refused.
     """
-    table_name = F.col("table_name")
-    is_due = table_name.isin(*names) | (F.lit(not loaded) & ~table_name.isin(model.names))
-    lines = lines_of(draft["load_rows"], model).where(is_due)
-    verdicts = judge_lines(lines, [model], load_time, {name: draft[name] for name in loaded})
 
-    (draft.append if loaded else draft.replace)(quarantine_of(model), verdicts.quarantine())
-    # Numbering takes a job of its own, during which the other tables are being written.
-    for table in sorted((model[name] for name in names), key=lambda table: table.identity):
+    def write(table: Table, verdicts: Verdicts) -> None:
         rows = verdicts.accepted(table)
         if table.identity:
             rows = number_rows(rows, table.key[0], ["line_id"])
         draft.replace(table.name, rows.select(table.columns))
+
+    table_name = F.col("table_name")
+    is_due = table_name.isin(*names) | (F.lit(not loaded) & ~table_name.isin(model.names))
+    lines, writes = lines_of(draft["load_rows"], model).where(is_due), []
+    for name in names:
+        _create(draft, model[name])
+    with JobPool(lines.sparkSession) as pool:
+        verdicts = judge_lines(
+            lines,
+            [model],
+            load_time,
+            stored={name: draft[name] for name in loaded},
+            on_judged=lambda *judged: writes.append(pool.submit(write, *judged)),
+        )
+        (draft.append if loaded else draft.replace)(quarantine_of(model), verdicts.quarantine())
+        for started in writes:
+            started.result()
     return _reconcile(draft, model, names)
 
 
+def _create(draft: Draft, table: Table) -> None:
+    draft.create(table.name, {field.name: field.spark_type for field in table.fields})
+
+
 def _reconcile(draft: Draft, model: Model, names: Sequence[str]) -> DataFrame:
     """Count what was written, and raise unless every line is in its table or the quarantine."""
     given = lines_of(draft["load_rows"], model, *names).withColumn("reason", F.lit("given"))
@@ -97,7 +113,7 @@ def create_tables(store: Store, *models: Model) -> None:
     if missing := [table for table in tables if table.name not in store.files]:
         with store.change() as draft:
             for table in missing:
-                draft.create(table.name, {field.name: field.spark_type for field in table.fields})
+                _create(draft, table)
 
 
 def refresh_model(store: Store, model: Model, load_time: datetime | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ tables of one generation are judged together, parents first, so that a refusal c
 that depend on it, and only the refusals are written down.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -67,10 +67,12 @@ def judge_lines(
     load_time: datetime | None = None,
     stored: Tables | None = None,
     keys_only: bool = False,
+    on_judged: Callable[[Table, Verdicts], None] | None = None,
 ) -> Verdicts:
     """Judge lines that are to be added to the ``stored`` tables, or else to empty ones.
 
     With ``keys_only`` no other value is written anywhere, and only the refusals can be asked for.
+    ``on_judged`` is called for each table with sound lines, before its children are judged.
     """
     converted = convert_lines(lines, models, pin_clock(load_time))
     if keys_only:
@@ -89,16 +91,21 @@ def judge_lines(
 
     clashes = lines.select("line_id", "folder", "reason").limit(0)
     for tables in generations(table for name, table in declared.items() if name in given):
-        remaining, found = _of(lines, [table.name for table in tables]), []
+        sound, found = _of(lines, [table.name for table in tables]), []
         if parents := {field.parent for table in tables for field in table.foreign_keys}:
             loaded = _without(_of(lines, parents), clashes).select("key")
-            found.append(_orphans(remaining, loaded, stored_keys(parents, "key")))
+            found.append(_orphans(sound, loaded, stored_keys(parents, "key")))
         for column, kind in {"key": "supplied_key", "slot": "unique"}.items():
             if names := [table.name for table in tables if getattr(table, kind)]:
-                remaining = _without(remaining, found[-1]) if found else remaining
+                if len(found) > 1:
+                    # Each test reads the earlier ones twice, so a third would swell the plan.
+                    found = [materialize(union_all(found))]
+                remaining = _without(sound, found[0]) if found else sound
                 found.append(_repeats(_of(remaining, names), column, stored_keys(names, kind)))
-        if found:
-            clashes = clashes.union(materialize(union_all(found)))
+        latest = materialize(union_all(found)) if found else clashes.limit(0)
+        clashes = clashes.union(latest)
+        for table in tables if on_judged else ():
+            on_judged(table, Verdicts(models, lines, latest))
     return Verdicts(models, lines, clashes)
 
 
