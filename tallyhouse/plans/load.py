@@ -51,52 +51,53 @@ def load_tables(
     lines of each table were loaded and refused.
     """
 
-    def write(table: Table, verdicts: Verdicts) -> None:
+    def write(table: Table, verdicts: Verdicts) -> Counter:
         rows = verdicts.accepted(table)
         if table.identity:
             rows = number_rows(rows, table.key[0], ["line_id"])
         draft.replace(table.name, rows.select(table.columns))
+        return Counter({(table.name, "loaded"): draft[table.name].count()})
 
     table_name = F.col("table_name")
     is_due = table_name.isin(*names) | (F.lit(not loaded) & ~table_name.isin(model.names))
-    lines, writes = lines_of(draft["load_rows"], model).where(is_due), []
+    lines = lines_of(draft["load_rows"], model).where(is_due)
     for name in names:
         _create(draft, model[name])
     with JobPool(lines.sparkSession) as pool:
+        given = lines_of(lines, model, *names).withColumn("reason", F.lit("given"))
+        counts = [pool.submit(_count_reasons, given)]
         verdicts = judge_lines(
             lines,
             [model],
             load_time,
             stored={name: draft[name] for name in loaded},
-            on_judged=lambda *judged: writes.append(pool.submit(write, *judged)),
+            on_judged=lambda *judged: counts.append(pool.submit(write, *judged)),
         )
         (draft.append if loaded else draft.replace)(quarantine_of(model), verdicts.quarantine())
-        for started in writes:
-            started.result()
-    return _reconcile(draft, model, names)
+        refused = _count_reasons(lines_of(draft[quarantine_of(model)], model, *names))
+    summary = _reconcile(sum((count.result() for count in counts), refused), names)
+    return literal_table(lines.sparkSession, summary, _SUMMARY)
 
 
 def _create(draft: Draft, table: Table) -> None:
     draft.create(table.name, {field.name: field.spark_type for field in table.fields})
 
 
-def _reconcile(draft: Draft, model: Model, names: Sequence[str]) -> DataFrame:
-    """Count what was written, and raise unless every line is in its table or the quarantine."""
-    given = lines_of(draft["load_rows"], model, *names).withColumn("reason", F.lit("given"))
-    quarantined = lines_of(draft[quarantine_of(model)], model, *names)
-    loaded = union_all(draft[name].select(F.lit(name).alias("table_name")) for name in names)
-    outcomes = union_all([given, quarantined, loaded.withColumn("reason", F.lit("loaded"))])
-    counts = {name: Counter() for name in names}
-    for name, outcome, count in outcomes.groupBy("table_name", "reason").count().collect():
-        counts[name][outcome] = count
+def _count_reasons(lines: DataFrame) -> Counter:
+    counts = lines.groupBy("table_name", "reason").count().collect()
+    return Counter({(name, reason): count for name, reason, count in counts})
 
+
+def _reconcile(counts: Counter, names: Sequence[str]) -> list[tuple]:
+    """The summary's rows. Raises unless every line was written to its table or the quarantine."""
     summary = []
-    for name, lines in counts.items():
+    for name in names:
+        lines = Counter({outcome: n for (table, outcome), n in counts.items() if table == name})
         refused = [sum(lines[reason] for reason in group) for group in REFUSAL_GROUPS.values()]
         if lines["loaded"] + sum(refused) != lines["given"]:
             raise ConstraintViolation(f"The lines of {name} do not add up: {dict(lines)}")
         summary.append((name, lines["loaded"], *refused))
-    return literal_table(outcomes.sparkSession, summary, _SUMMARY)
+    return summary
 
 
 def require_counts(tables: Tables, expected: dict[str, int]) -> None:

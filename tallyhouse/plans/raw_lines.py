@@ -140,8 +140,9 @@ def convert_lines(lines: DataFrame, models: Sequence[Model], load_time: datetime
 
     needs = "transform(declared.references, r -> array(r.parent, lower(rtrim(values[r.place]))))"
     differing = f"zip_with(column_names, literals, (name, text) -> nullif(text, {_VALUE_OF_NAME}))"
+    # A task that gets lines of few tables writes few files.
     return (
-        _with_declarations(spread(lines), models)
+        _with_declarations(spread(lines, "table_name", "line_id"), models)
         .withColumn("cells", _cells())
         .withColumn("values", F.transform("cells", value))
         .withColumn("valueless", F.expr("filter(cells, (cell, n) -> values[n] IS NULL)"))

@@ -1,13 +1,15 @@
 """Decide for every raw line whether it loads, enforcing all constraints of its model.
 
-The lines are converted once and set down by table. From then on only their keys are read: all
-tables of one generation are judged together, parents first, so that a refusal cascades to the rows
-that depend on it, and only the refusals are written down.
+The lines are converted once and set down by table. From then on only their keys are read, in a few
+passes that many tables share. Parents come first, so that a refusal cascades to the rows that
+depend on it, and only the refusals are written down.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import chain, starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +21,10 @@ from tallyhouse.model.spec import generations
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.plans.raw_lines import as_given, convert_lines, lines_of
 from tallyhouse.sources import Tables
-from tallyhouse.sources.folders import materialize
+from tallyhouse.sources.folders import materialize, materialize_by
+
+# The keys of a converted line that may not repeat, and where a table declares their columns.
+_KEY_TESTS = {"key": "supplied_key", "slot": "unique"}
 
 
 @dataclass(frozen=True)
@@ -72,14 +77,13 @@ def judge_lines(
     """Judge lines that are to be added to the ``stored`` tables, or else to empty ones.
 
     With ``keys_only`` no other value is written anywhere, and only the refusals can be asked for.
-    ``on_judged`` is called for each table with sound lines, before its children are judged.
+    ``on_judged`` is called for each table with sound lines, as soon as its verdicts are final.
     """
     converted = convert_lines(lines, models, pin_clock(load_time))
     if keys_only:
         converted = converted.drop("values", "column_names", "spelt")
     folder = F.expr("IF(reason IS NULL, table_name, NULL)")
-    lines = materialize(converted.withColumn("folder", folder), ["folder"])
-    given = {row.folder for row in lines.select("folder").distinct().collect()}
+    lines, given = materialize_by(converted.withColumn("folder", folder), "folder")
     declared = {table.name: table for model in models for table in model.tables}
 
     def stored_keys(names: Iterable[str], kind: str) -> list[DataFrame]:
@@ -89,24 +93,51 @@ def judge_lines(
             keys.append(stored[name].select(F.array(F.lit(name), *parts).alias("key")))
         return keys
 
-    clashes = lines.select("line_id", "folder", "reason").limit(0)
-    for tables in generations(table for name, table in declared.items() if name in given):
-        sound, found = _of(lines, [table.name for table in tables]), []
-        if parents := {field.parent for table in tables for field in table.foreign_keys}:
-            loaded = _without(_of(lines, parents), clashes).select("key")
-            found.append(_orphans(sound, loaded, stored_keys(parents, "key")))
-        for column, kind in {"key": "supplied_key", "slot": "unique"}.items():
-            if names := [table.name for table in tables if getattr(table, kind)]:
-                if len(found) > 1:
-                    # Each test reads the earlier ones twice, so a third would swell the plan.
-                    found = [materialize(union_all(found))]
-                remaining = _without(sound, found[0]) if found else sound
-                found.append(_repeats(_of(remaining, names), column, stored_keys(names, kind)))
-        latest = materialize(union_all(found)) if found else clashes.limit(0)
-        clashes = clashes.union(latest)
-        for table in tables if on_judged else ():
-            on_judged(table, Verdicts(models, lines, latest))
-    return Verdicts(models, lines, clashes)
+    passes: list[tuple[set[str], DataFrame]] = []
+    no_clashes = lines.select("line_id", "folder", "reason").limit(0)
+
+    def clashes(names: Collection[str]) -> DataFrame:
+        found = [refused for tested, refused in passes if tested.intersection(names)]
+        return _of(union_all(found), names) if found else no_clashes
+
+    def standing(names: Collection[str]) -> DataFrame:
+        return _without(_of(lines, names), clashes(names))
+
+    def refuse(test: str, names: Sequence[str]) -> DataFrame:
+        if test in _KEY_TESTS:
+            return _repeats(standing(names), test, stored_keys(names, _KEY_TESTS[test]))
+        parents = {field.parent for name in names for field in declared[name].foreign_keys}
+        loaded = standing(parents).select("key")
+        return _orphans(standing(names), loaded, stored_keys(parents, "key"))
+
+    for tests, finished in _passes(table for name, table in declared.items() if name in given):
+        if tests:
+            refused = materialize(union_all(starmap(refuse, tests.items())))
+            passes.append((set(chain(*tests.values())), refused))
+        if finished and on_judged:
+            verdicts = Verdicts(models, lines, clashes(finished))
+            for name in finished:
+                on_judged(declared[name], verdicts)
+    return Verdicts(models, lines, clashes(declared))
+
+
+def _passes(tables: Iterable[Table]) -> list[tuple[dict[str, list[str]], list[str]]]:
+    """For each pass, the tables that take each test, and those that have none left afterwards.
+
+    Children wait only for tests that can take a key away from their parents. That for repeated
+    keys cannot, as one line with the key stays.
+    """
+    tests, finished, keys_final = defaultdict(dict), defaultdict(list), {}
+    for table in chain(*generations(tables)):
+        own = ["orphan"] if table.foreign_keys else []
+        own += [test for test, columns in _KEY_TESTS.items() if getattr(table, columns)]
+        first = max((keys_final.get(field.parent, 0) for field in table.foreign_keys), default=0)
+        for number, test in enumerate(own, first):
+            tests[number].setdefault(test, []).append(table.name)
+            if test != "key":
+                keys_final[table.name] = number + 1
+        finished[first + max(len(own) - 1, 0)].append(table.name)
+    return [(tests[number], finished[number]) for number in range(max(finished, default=-1) + 1)]
 
 
 def model_tables(tables: Tables, model: Model, names: Sequence[str]) -> Tables:

@@ -35,10 +35,15 @@ def shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out for costly per-row work, if they lie in fewer files than there are cores."""
+def spread(rows: DataFrame, *order: str) -> DataFrame:
+    """Deal rows out for costly per-row work, if they lie in fewer files than there are cores.
+
+    Given an ``order`` without hot values, neighbours in it stay together.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores else rows
+    if not 0 < len(rows.inputFiles()) < cores:
+        return rows
+    return rows.repartitionByRange(cores, *order) if order else rows.repartition(cores)
 
 
 class JobPool(ThreadPoolExecutor):

@@ -38,6 +38,17 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     The result survives the loss of any executor, and its true size is known when later joins are
     planned. The table is removed when the application, or an enclosing ``scratch_scope``, ends.
     """
+    return rows.sparkSession.read.schema(rows.schema).parquet(_write_scratch(rows, partition_by))
+
+
+def materialize_by(rows: DataFrame, column: str) -> tuple[DataFrame, set[str]]:
+    """``materialize`` with a folder for each plain name in ``column``, and the folders' names."""
+    spark, folder = rows.sparkSession, _write_scratch(rows, [column])
+    names = {entry.partition("=")[2] for entry in list_names(spark, folder) if "=" in entry}
+    return spark.read.schema(rows.schema).parquet(folder), names
+
+
+def _write_scratch(rows: DataFrame, partition_by: Sequence[str]) -> str:
     spark = rows.sparkSession
     folder = fresh_folder(spark, "scratch")
     rows.write.options(**UNMARKED).partitionBy(*partition_by).parquet(folder)
@@ -46,7 +57,7 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         file_system.deleteOnExit(path)
     else:
         cleanup.callback(file_system.delete, path, True)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return folder
 
 
 @contextmanager
