@@ -24,7 +24,8 @@ from tallyhouse.llm.transducers import Tables
 from tallyhouse.llm.words import Words, matches, places_in, split_tokens, word_hashes
 from tallyhouse.sources.folders import materialize
 
-# A stem is the start of a word. One that ends in a space is a whole word.
+# A stem is the start of longer words, or a whole word if it ends in a space. The two are judged
+# apart, since a harmless word can be the start of insults and the other way round.
 STEM_LENGTHS = range(3, 10)
 
 # A stem is tried when this share of its uses is in toxic texts, and from the second share on it
@@ -93,10 +94,11 @@ def _learn_stems(training: DataFrame, max_stems: int) -> ToxicityModel:
     """Pick the stems that mark toxic texts, and drop those that merely occur beside better ones.
 
     Every text credits only its most telling stem. A stem stays if it explains at least two toxic
-    texts and more than clean ones, or explains no clean one and is used in many contexts. So a
-    much-copied toxic text cannot turn all its rare words into insults.
+    texts and more than clean ones, or if the words that no better stem fits are used in many
+    contexts, most of them toxic. So a much-copied text cannot turn all its rare words into insults.
     """
-    stems = f"transform(array{tuple(STEM_LENGTHS)}, n -> left(word || ' ', n))"
+    stem = "IF(length(word) > n, left(word, n), word || ' ')"
+    stems = f"transform(array{tuple(STEM_LENGTHS)}, n -> {stem})"
     uses = [F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")]
     candidates = (
         map_chunks(training, _word_uses, "word string, toxic bigint, clean bigint")
@@ -112,16 +114,21 @@ def _learn_stems(training: DataFrame, max_stems: int) -> ToxicityModel:
     )
     credit = partial(_credit, [row.stem for row in candidates])
     credits = (
-        map_chunks(training, credit, "rank int, toxic boolean, context bigint")
+        map_chunks(training, credit, "rank int, toxic boolean, credited boolean, context bigint")
         .groupBy("rank")
-        .agg(F.count_if("toxic"), F.count_if(~F.col("toxic")), F.count_distinct("context"))
+        .agg(
+            F.expr("count_if(credited AND toxic)"),
+            F.expr("count_if(credited AND NOT toxic)"),
+            F.expr("count(DISTINCT context) FILTER (WHERE toxic)"),
+            F.expr("count(DISTINCT context, toxic)"),
+        )
     )
     explained = {rank: counts for rank, *counts in credits.collect()}
 
     insults, slights = [], []
     for rank, row in enumerate(candidates):
-        toxic, clean, contexts = explained.get(rank, (0, 0, 0))
-        if toxic > max(clean, 1) or (clean == 0 and contexts >= MIN_CONTEXTS):
+        toxic, clean, toxic_contexts, contexts = explained.get(rank, (0, 0, 0, 0))
+        if toxic > max(clean, 1) or toxic_contexts >= max(MIN_CONTEXTS, MIN_PURITY * contexts):
             (insults if row.purity >= INSULT_PURITY else slights).append(row.stem)
     return ToxicityModel(tuple(insults), tuple(slights))
 
@@ -131,11 +138,12 @@ def _tokens(chunk: pa.RecordBatch) -> Words:
 
 
 def _first_stems(vocabulary: pa.Array, stems: Sequence[str]) -> np.ndarray:
-    """For each word, the place of the first of ``stems`` that it starts with; else their number."""
-    closed = pc.binary_join_element_wise(vocabulary, " ", "")
+    """For each word, the place of the first of ``stems`` that fits it; else their number."""
+    whole, sizes = pc.binary_join_element_wise(vocabulary, " ", ""), pc.utf8_length(vocabulary)
     first = np.full(len(vocabulary), len(stems))
-    for length in {len(stem) for stem in stems}:
-        places = places_in(pc.utf8_slice_codeunits(closed, 0, length), stems)
+    for length in {len(stem.rstrip()) for stem in stems}:
+        starts = pc.utf8_slice_codeunits(vocabulary, 0, length)
+        places = places_in(pc.if_else(pc.greater(sizes, length), starts, whole), stems)
         first = np.where(places >= 0, np.minimum(first, places), first)
     return first
 
@@ -156,18 +164,19 @@ def _word_uses(chunk: pa.RecordBatch) -> Columns:
 
 
 def _credit(stems: Sequence[str], chunk: pa.RecordBatch) -> Columns:
-    """Each use of a stem with the word before it. A text's most telling one also has its label."""
+    """Each use of a stem with the word before it. A text's most telling one is ``credited``."""
     tokens = _tokens(chunk)
     vocabulary, ids = tokens.vocabulary()
     ranks = _first_stems(vocabulary, stems)[ids]
     uses = np.flatnonzero(ranks < len(stems))
     uses = uses[np.argsort(ranks[uses])]
-    owners, lesser = tokens.owners()[uses], np.ones(len(uses), bool)
-    lesser[np.unique(owners, return_index=True)[1]] = False
+    owners, credited = tokens.owners()[uses], np.zeros(len(uses), bool)
+    credited[np.unique(owners, return_index=True)[1]] = True
     before = ids[np.maximum(uses - 1, tokens.offsets[owners])]
     return {
         "rank": ranks[uses],
-        "toxic": pa.array(numbers(chunk["toxic"])[owners], mask=lesser),
+        "toxic": numbers(chunk["toxic"])[owners],
+        "credited": credited,
         "context": word_hashes(vocabulary.take(before)).view(np.int64),
     }
 

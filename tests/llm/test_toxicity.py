@@ -92,6 +92,15 @@ def test_new_insults_are_learned_but_not_the_other_words_of_a_copied_text(spark)
     assert scored[1].score > 0.5 > scored[2].score
 
 
+def test_a_harmless_word_does_not_hide_the_insults_that_start_with_it(spark):
+    texts = {n: f"{prose(n)} zorb" for n in range(60)}
+    texts |= {100 + n: f"{prose(100 + n)} zorb{'aeiou'[n % 5]}" for n in range(15)}
+    labels = table(spark, "labels", [(doc_id, None, int(doc_id >= 100)) for doc_id in texts])
+    model = fit_toxicity(documents(spark, texts), labels)
+    scored = by_id(score_toxicity(documents(spark, {1: "zorbling", 2: "zorb"}), model))
+    assert scored[1].score > 0.5 > scored[2].score
+
+
 def test_odd_rows_get_low_scores(spark):
     labels = table(spark, "labels", [(5, None, None), (None, 1, 1), (1, 0, 0), (1, 0, 0)])
     scored = by_id(document_toxicity(spark, {"documents": odd_documents(spark), "labels": labels}))
