@@ -2,9 +2,11 @@
 
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import product
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import Batches, Columns, chunks, lists, map_tasks, numbers
@@ -26,6 +28,12 @@ CHANCE_REPEATS = 1
 _MAX_BITMAP_BITS = 27
 _PROBE_SHIFTS = (37, 10)
 
+# A word starts a template window in each of the two readings, and in the first one also as written.
+_BY_WORD = 0
+_KEYS_PER_WORD = 3
+
+_ITEM = ("item_id", "item_words", "copies")
+
 
 def find_contamination(
     docs: DataFrame,
@@ -36,21 +44,27 @@ def find_contamination(
 ) -> DataFrame:
     """Judge whether each of ``docs`` (doc_id, text) holds an item of ``benchmark`` (item_id, text).
 
-    It does if one of its ``aligned_passages`` has ``min_words`` words, or all those of one item
-    together cover ``min_coverage`` of it.
+    Both sides are reduced to templates, and their windows of ``window_words`` words are joined by
+    hash. A shorter item is one window, and one under ``MIN_ITEM_WORDS`` is ignored. A name or
+    number may be replaced by one of more or fewer words. Windows are also joined as written,
+    ignoring case, which finds copies whose capitals were changed.
+
+    A document holds an item if a passage with consistent slots matches ``min_words`` of its words,
+    or all such passages together cover ``min_coverage`` of it. Items with the same text are
+    searched once, and phrases that many items share are only looked up where they can matter.
 
     Returns doc_id, contaminated, n_items (how many it holds), and for the best covered of them,
     or else null: item_id, matched_words, coverage, first_word (where the match starts, counting
     from 0) and reparameterised (some slot has another value). Ties go to the smaller item_id.
     Null and empty texts are clean, and so is everything under an empty benchmark.
     """
+    known = materialize(_benchmark_windows(benchmark, window_words))
     found = (
-        aligned_passages(docs, benchmark, window_words)
-        .groupBy("doc_id", "item_id")
+        _aligned_passages(docs, _mark_stock_phrases(known, min_words, min_coverage))
+        .groupBy("doc_id", *_ITEM)
         .agg(
             F.expr("size(array_distinct(flatten(collect_set(places)))) AS matched_words"),
             F.expr("max(size(places)) AS longest"),
-            F.expr("max(item_words) AS item_words"),
             F.expr("min(first_word) AS first_word"),
             F.expr("any(reparameterised) AS reparameterised"),
         )
@@ -59,7 +73,7 @@ def find_contamination(
     )
     details = F.struct("item_id", "matched_words", "coverage", "first_word", "reparameterised")
     best = found.groupBy("doc_id").agg(
-        F.count("*").alias("n_items"),
+        F.sum("copies").alias("n_items"),
         F.max_by(details, F.expr("struct(coverage, ~item_id)")).alias("best"),
     )
     everyone = docs.selectExpr("bigint(doc_id) AS doc_id").dropna().distinct()
@@ -68,61 +82,93 @@ def find_contamination(
     )
 
 
-def aligned_passages(
-    docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS
-) -> DataFrame:
-    """The passages of documents that follow an item word for word, but for the slots' values.
-
-    Both sides are reduced to templates, and their windows of ``window_words`` words are joined by
-    hash. A shorter item is one window, and one under ``MIN_ITEM_WORDS`` is ignored. Windows are
-    also joined as written, ignoring case, which finds copies whose capitals were changed. Only
-    windows that pass a bitmap of the benchmark's hashes leave the task that reads the document.
+def _aligned_passages(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """The passages of documents that follow an item part for part, but for the slots' values.
 
-    Windows at the same distance between document and item form a passage. It counts if its slots
+    Only windows that pass a bitmap of the ``known`` keys leave the task that reads the document.
+    Those at the same distance between document and item form a passage. It counts if its slots
     are consistent: names, units and numbers that are equal in the item are equal in the document,
     and different ones different.
 
-    Returns doc_id, item_id, item_words, places (the item's matched words), first_word and
+    Returns doc_id, item_id, item_words, copies, places (the item's matched words), first_word and
     reparameterised.
     """
-    items = one_per_id(benchmark.select("item_id", "text"), "item_id").select("item_id", text_of())
-    known = materialize(
-        map_tasks(
-            items,
-            partial(_item_windows, window_words),
-            "key bigint, item_id bigint, item_words int, place int, "
-            "kinds array<tinyint>, expected array<bigint>",
-        )
-    )
     size, widths = known.selectExpr("count(*)", "collect_set(size(kinds))").first()
     seen = materialize(
         map_tasks(
             texts(docs),
             partial(_document_windows, widths, _bitmap(known, size)),
-            "key bigint, doc_id bigint, position int, found array<bigint>",
+            "key bigint, doc_id bigint, position int, first_word int, found array<bigint>",
         )
     )
+    leading = known.where("NOT stock").hint("shuffle_hash")
+    matches = HotKeys(seen, "key", "doc_id").lookup(leading)
+    if not (stock := known.where("stock")).isEmpty():
+        suspects = materialize(matches.select("doc_id", "item_id").distinct())
+        sought = HotKeys(suspects, "item_id", "doc_id").lookup(stock)
+        matches = matches.unionByName(sought.join(seen, ["doc_id", "key"]))
+
     pairs = """transform(kinds, (kind, i) ->
-        struct(place + i AS place, kind, expected[i] AS expected, found[i] AS found))"""
+        struct(places[i] AS place, kind, expected[i] AS expected, found[i] AS found))"""
     return (
-        HotKeys(seen, "key", "doc_id")
-        .lookup(known.hint("shuffle_hash"))
-        .groupBy("doc_id", "item_id", "item_words", F.expr("position - place AS shift"))
-        .agg(F.expr(f"array_distinct(flatten(collect_list({pairs}))) AS pairs"))
+        matches.groupBy("doc_id", *_ITEM, "reading", F.expr("position - start"))
+        .agg(
+            F.expr(f"array_distinct(flatten(collect_list({pairs}))) AS pairs"),
+            F.expr("min(first_word) AS first_word"),
+        )
         .where(f"NOT exists(pairs, p -> p.kind = {FIXED} AND p.expected != p.found)")
         .where(f"{_conflicts(NAME)} + {_conflicts(UNIT)} = 0")
         .where(f"{_conflicts(NUMBER)} <= {CHANCE_REPEATS}")
         .selectExpr(
             "doc_id",
-            "item_id",
-            "item_words",
+            *_ITEM,
             "pairs.place AS places",
-            "shift + array_min(pairs.place) AS first_word",
+            "first_word",
             "exists(pairs, p -> p.expected != p.found) AS reparameterised",
         )
     )
 
 
+def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
+    """The windows of each distinct text, under its smallest item_id and with its ``copies``."""
+    items = (
+        one_per_id(benchmark.select("item_id", "text"), "item_id")
+        .groupBy(text_of())
+        .agg(F.min("item_id").alias("item_id"), F.count("*").alias("copies"))
+    )
+    return map_tasks(
+        items,
+        partial(_item_windows, window_words),
+        "key bigint, item_id bigint, item_words int, copies bigint, reading int, start int, "
+        "places array<int>, kinds array<tinyint>, expected array<bigint>",
+    )
+
+
+def _mark_stock_phrases(known: DataFrame, min_words: int, min_coverage: float) -> DataFrame:
+    """Mark as ``stock`` each item's most widely shared windows, while they cannot convict alone.
+
+    A document that holds the item then has one of its other windows too. So a stock phrase is
+    only looked up for those pairs, and never joins all its documents to all its items.
+    """
+    shared = known.groupBy("key").agg(F.count_distinct("item_id").alias("items")).where("items > 1")
+    if shared.isEmpty():
+        return known.withColumn("stock", F.lit(False))
+    window = ["item_id", "start", "key"]
+    commonest = Window.partitionBy("item_id").orderBy(F.desc("items"), "start", "key")
+    covered = F.size(F.array_distinct(F.flatten(F.collect_list("places").over(commonest))))
+    stock = (
+        HotKeys(known, "key", "item_id")
+        .lookup(shared)
+        # More windows than this would start at too many words.
+        .withColumn("rank", F.row_number().over(commonest))
+        .where(F.col("rank") < _KEYS_PER_WORD * min_words)
+        .withColumn("covered", covered)
+        .where((F.col("covered") < min_words) & (F.expr("covered / item_words") < min_coverage))
+        .selectExpr(*window, "true AS stock")
+    )
+    return materialize(known.join(stock, window, "left").fillna(False, "stock"))
+
+
 def _conflicts(kind: int) -> str:
     """How many bindings of one kind of slot stand in the way of a one-to-one renaming."""
 
@@ -149,26 +195,40 @@ def _bitmap(known: DataFrame, size: int) -> np.ndarray:
     return bitmap
 
 
+def _keys(hashes: np.ndarray, width: int, reading: int) -> np.ndarray:
+    return rolling_hashes(hashes, width).view(np.int64) ^ -reading
+
+
+def _gathered(column: np.ndarray, starts: np.ndarray, width: int) -> pa.ListArray:
+    return lists(column[starts[:, None] + np.arange(width)].ravel(), np.full(len(starts), width))
+
+
 def _item_windows(window_words: int, batches: Batches) -> Iterator[Columns]:
+    widths = range(min(MIN_ITEM_WORDS, window_words), window_words + 1)
     for chunk in chunks(batches):
-        words, values, kinds, symbols = canonicalise(chunk["text"])
-        for width in range(min(MIN_ITEM_WORDS, window_words), window_words + 1):
-            starts, counts = words.window_starts(width)
-            owners = np.repeat(np.arange(len(chunk)), counts)
-            spans = starts[:, None] + np.arange(width)
-            fitting = np.minimum(words.counts[owners], window_words) == width
-            slots = np.count_nonzero(kinds[spans] != FIXED, axis=1)
+        readings = canonicalise(chunk["text"])
+        item_words = np.diff(readings[_BY_WORD].offsets)
+        for (reading, parts), width in product(enumerate(readings), widths):
+            starts, owners = parts.windows(width)
+            fitting = np.minimum(item_words[owners], window_words) == width
+            fixed = np.count_nonzero(parts.kinds[starts[:, None] + np.arange(width)] == FIXED, 1)
             # A template of little else than slots would fit any table of numbers or list of names.
-            telling = fitting & (slots > 0) & (3 * (width - slots) > width)
-            for hashes, chosen in ((values, fitting), (symbols, telling)):
-                sizes = np.full(np.count_nonzero(chosen), width)
+            telling = fitting & (3 * fixed > width)
+            forms = [(parts.symbols, telling)]
+            if reading == _BY_WORD:
+                forms.append((parts.values, fitting & (fixed < width)))
+            for hashes, chosen in forms:
+                firsts, items = starts[chosen], owners[chosen]
                 yield {
-                    "key": rolling_hashes(hashes, width)[starts[chosen]].view(np.int64),
-                    "item_id": numbers(chunk["item_id"])[owners[chosen]],
-                    "item_words": words.counts[owners[chosen]],
-                    "place": (starts - words.offsets[owners])[chosen],
-                    "kinds": lists(kinds[spans[chosen]].ravel(), sizes),
-                    "expected": lists(values[spans[chosen]].ravel().view(np.int64), sizes),
+                    "key": _keys(hashes, width, reading)[firsts],
+                    "item_id": numbers(chunk["item_id"])[items],
+                    "item_words": item_words[items],
+                    "copies": numbers(chunk["copies"])[items],
+                    "reading": np.full(len(firsts), reading),
+                    "start": firsts - parts.offsets[items],
+                    "places": _gathered(parts.places, firsts, width),
+                    "kinds": _gathered(parts.kinds, firsts, width),
+                    "expected": _gathered(parts.values.view(np.int64), firsts, width),
                 }
 
 
@@ -180,19 +240,22 @@ def _document_windows(
         return bitmap[bits >> 6] >> (bits & 63) & 1 == 1
 
     for chunk in chunks(batches):
-        words, values, _, symbols = canonicalise(chunk["text"])
-        for width in widths:
-            written, template = (rolling_hashes(h, width).view(np.int64) for h in (values, symbols))
-            for keys, wanted in ((written, True), (template, template != written)):
+        for (reading, parts), width in product(enumerate(canonicalise(chunk["text"])), widths):
+            template = _keys(parts.symbols, width, reading)
+            forms = [(template, True)]
+            if reading == _BY_WORD:
+                written = _keys(parts.values, width, reading)
+                forms.append((written, written != template))
+            for keys, wanted in forms:
                 starts = np.flatnonzero(listed(keys, _PROBE_SHIFTS[0]) & wanted)
                 starts = starts[listed(keys[starts], _PROBE_SHIFTS[1])]
-                owners = np.searchsorted(words.offsets, starts, "right") - 1
-                inside = starts + width <= words.offsets[owners + 1]
+                owners = np.searchsorted(parts.offsets, starts, "right") - 1
+                inside = starts + width <= parts.offsets[owners + 1]
                 starts, owners = starts[inside], owners[inside]
-                found = values[starts[:, None] + np.arange(width)].ravel().view(np.int64)
                 yield {
                     "key": keys[starts],
                     "doc_id": numbers(chunk["doc_id"])[owners],
-                    "position": starts - words.offsets[owners],
-                    "found": lists(found, np.full(len(starts), width)),
+                    "position": starts - parts.offsets[owners],
+                    "first_word": parts.places[starts],
+                    "found": _gathered(parts.values.view(np.int64), starts, width),
                 }

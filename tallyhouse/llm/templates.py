@@ -6,7 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallyhouse.llm.words import Words, matches, places_in, split_tokens, word_hashes
+from tallyhouse.llm.batches import ranges
+from tallyhouse.llm.words import matches, places_in, split_tokens, word_hashes
 
 FIXED, NUMBER, NAME, UNIT = range(4)
 _PLACEHOLDERS = ["", "<number>", "<name>", "<unit>"]
@@ -40,17 +41,38 @@ SENTENCE_OPENERS = """
 
 
 class Templates(NamedTuple):
-    """For each of ``words``: a hash of its lower case, its kind, and a hash of its template."""
+    """The parts of many texts in a row, each text beginning at its entry in ``offsets``.
 
-    words: Words
+    A part is a word or a slot. It has a hash of its lower case among ``values``, its kind, a hash
+    of its template among ``symbols``, and the place of its first word within its text.
+    """
+
+    offsets: np.ndarray
     values: np.ndarray
     kinds: np.ndarray
     symbols: np.ndarray
+    places: np.ndarray
+
+    def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where every run of ``width`` parts within one text starts, and in which text."""
+        counts = np.maximum(np.diff(self.offsets) - width + 1, 0)
+        return ranges(self.offsets[:-1], counts), np.repeat(np.arange(len(counts)), counts)
+
+    def joined(self, continues: np.ndarray) -> "Templates":
+        """The same texts, with each part that ``continues`` the one before it merged into that."""
+        firsts = np.flatnonzero(~continues)
+        kept = (column[firsts] for column in (self.kinds, self.symbols, self.places))
+        values = np.add.reduceat(self.values, firsts)
+        return Templates(np.searchsorted(firsts, self.offsets), values, *kept)
 
 
-def canonicalise(texts: pa.Array) -> Templates:
-    """Drop punctuation, fold case and find the slots. A name is any other capitalised word."""
-    tokens = split_tokens(texts)
+def canonicalise(texts: pa.Array) -> tuple[Templates, Templates]:
+    """Drop punctuation, fold case and find the slots. A name is any other capitalised word.
+
+    Returns two readings: one word by word, and one in which a name or number of several words,
+    such as "Mary Ann" or "twenty-five", is a single slot. Punctuation and line breaks end it.
+    """
+    tokens = split_tokens(pc.replace_substring(texts, "\n", ";"))
     spelt, ids = tokens.vocabulary()
     folded = pc.utf8_lower(spelt)
     units = places_in(folded, UNIT_WORDS) >= 0
@@ -58,6 +80,8 @@ def canonicalise(texts: pa.Array) -> Templates:
     names = matches(spelt, r"^\p{Lu}\p{Ll}") & (places_in(folded, SENTENCE_OPENERS) < 0)
 
     meaningful = (matches(spelt, r"^[\pL\pN]") | units)[ids]
+    linking = meaningful | matches(spelt, "^-$")[ids]
+    unpunctuated = np.roll(linking, 1)[meaningful]
     words, ids = tokens.where(meaningful), ids[meaningful]
     kinds = np.select([numeric, names], [NUMBER, NAME], FIXED).astype(np.int8)[ids]
 
@@ -68,6 +92,12 @@ def canonicalise(texts: pa.Array) -> Templates:
     beside_number[:-1] |= same_text & signs & (kinds[1:] == NUMBER)
     kinds[units[ids] & beside_number] = UNIT
 
+    continues = unpunctuated & (kinds != FIXED) & (kinds != UNIT) & matches(spelt, r"^\pL")[ids]
+    places = ranges(np.zeros_like(words.counts), words.counts)
+    continues &= (places > 0) & (kinds == np.roll(kinds, 1))
+
     values = word_hashes(folded)[ids]
     placeholders = word_hashes(pa.array(_PLACEHOLDERS))
-    return Templates(words, values, kinds, np.where(kinds == FIXED, values, placeholders[kinds]))
+    symbols = np.where(kinds == FIXED, values, placeholders[kinds])
+    by_word = Templates(words.offsets, values, kinds, symbols, places)
+    return by_word, by_word.joined(continues)

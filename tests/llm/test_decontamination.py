@@ -1,12 +1,14 @@
 """The questions here are made up for the tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallyhouse.llm import decontamination
 from tallyhouse.llm.decontamination import find_contamination
 from tallyhouse.llm.jobs import benchmark_contamination
 from tallyhouse.llm.tables import read_table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, odd_documents, prose, table
-from tests.support import values
+from tests.support import assert_rows, values
 
 QUESTION = (
     "{} walks {} to the market and buys {} apples for {}. "
@@ -26,6 +28,15 @@ CASES = {
         1,
         True,
     ),
+    "values of several words": (
+        QUESTION.format(
+            "Ana Sol", "two hundred m", "forty-two", "$3 million", "Ana Sol", "twenty one",
+            "Jean-Luc Roy", "Ana Sol",
+        ),
+        1,
+        True,
+    ),
+    "title case": (ITEM.title(), 1, False),
     "names mixed up": (
         QUESTION.format("Ilse", "3 km", 12, "$4.50", "Omar", 5, "Ilse", "Pia"),
         None,
@@ -70,6 +81,31 @@ def test_sample_verdicts_equal_searching_for_every_item(spark, sample_folder, sp
     assert values(found, "doc_id") == expected != []
 
 
+def test_an_item_with_long_names_is_found_with_short_ones(spark):
+    item = QUESTION.format("Ana Sol", "3 km", "forty-two", "$9", "Ana Sol", 5, "Jo Roy", "Ana Sol")
+    docs, benchmark = documents(spark, {1: ITEM}), table(spark, "benchmark", [(1, item)])
+    [row] = find_contamination(docs, benchmark).collect()
+    assert row.contaminated and row.reparameterised and row.first_word == 0
+
+
+def test_a_stock_phrase_pairs_nothing_but_still_counts(spark, monkeypatch):
+    opening = "which of the following is the most likely reason for"
+    items = [(n, f"{opening} topic{'x' * n} {prose(n, 20)}") for n in range(60)]
+    texts = {n: f"{prose(n + 100)} {opening} none" for n in range(60)}
+    texts[99] = " ".join(items[7][1].split()[:13])
+    docs, benchmark = documents(spark, texts), table(spark, "benchmark", items)
+
+    known = decontamination._benchmark_windows(benchmark, 8)
+    marked = decontamination._mark_stock_phrases(known, 13, 0.6)
+    assert set(values(decontamination._aligned_passages(docs, marked), "doc_id")) == {99}
+
+    found = find_contamination(docs, benchmark)
+    assert_rows(found.where("contaminated").select("item_id", "matched_words"), [(7, 13)])
+    unmarked = known.withColumn("stock", F.lit(False))
+    monkeypatch.setattr(decontamination, "_mark_stock_phrases", lambda *_: unmarked)
+    assert_rows(found, find_contamination(docs, benchmark))
+
+
 def test_odd_rows(spark):
     items = [(1, ODD_TEXTS[8][-200:]), (2, None), (3, ""), (4, "one"), (None, ODD_TEXTS[5])]
     found = by_id(find_contamination(odd_documents(spark), table(spark, "benchmark", items * 2)))
