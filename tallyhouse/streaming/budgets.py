@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.changes.ledger import stored_rows
+from tallyhouse.changes.ledger import around, stored_rows
 from tallyhouse.expenses.claims import approved_claims, budgets
 from tallyhouse.functions.money import TOTAL, total
 from tallyhouse.operators.joins import lookup, union_all
@@ -41,7 +41,8 @@ def raise_budget_alerts(
         slices = state.touched_by(increment)
         nearby = state.read(slices, CEILINGS)
         state.write(draft, CHARGES, increment)
-        charged = materialize(_charged_accounts(increment, nearby, budgets(store)))
+        limits = budgets(around(store, "employees", increment, "employee_id"))
+        charged = materialize(_charged_accounts(increment, nearby, limits))
         ceilings = charged.select(*_ACCOUNT, "ceiling")
         if CEILINGS in nearby:
             ceilings = overlay(nearby[CEILINGS], ceilings, _ACCOUNT)

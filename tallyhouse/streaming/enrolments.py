@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.camp.people import IS_STUDENT
-from tallyhouse.changes.ledger import unseen
+from tallyhouse.changes.ledger import around, unseen
 from tallyhouse.functions.labels import first_label
 from tallyhouse.operators.constraints import flag_orphans
 from tallyhouse.sources import Draft, Store, Tables
@@ -36,7 +36,11 @@ def count_session_heads(
     def apply(increment: DataFrame, draft: Draft) -> None:
         slices = state.touched_by(increment)
         nearby = state.read(slices, ACCEPTED, QUARANTINE, HEADCOUNTS)
-        judged = materialize(_judge(unseen(increment.distinct(), nearby, ACCEPTED, _KEY), store))
+        named = {
+            **around(store, "camp_users", increment.selectExpr("student_id AS user_id"), "user_id"),
+            **around(store, "camp_schedule", increment, "schedule_id"),
+        }
+        judged = materialize(_judge(unseen(increment.distinct(), nearby, ACCEPTED, _KEY), named))
         accepted = judged.where("reason IS NULL").drop("reason")
         refused = unseen(judged.where("reason IS NOT NULL"), nearby, QUARANTINE, _KEY)
         state.write(draft, ACCEPTED, accepted)
