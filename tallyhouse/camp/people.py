@@ -81,7 +81,7 @@ def camp_households(spark: SparkSession, source: Source) -> DataFrame:
     named_parents = users.where(IS_STUDENT).selectExpr(
         "user_id AS a", "explode(array_compact(array(primary_parent_id, secondary_parent_id))) AS b"
     )
-    links = lookup(named_parents, users.selectExpr("user_id AS b"), "b", "left_semi")
+    links = HotKeys(named_parents, "b", "a").lookup(users.selectExpr("user_id AS b"), "left_semi")
     components = connected_components(materialize(links)).toDF("user_id", "component")
     members = materialize(
         users.join(components, "user_id", "left")

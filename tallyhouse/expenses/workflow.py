@@ -10,7 +10,7 @@ from tallyhouse.expenses.claims import cost_centers, priced
 from tallyhouse.functions.clock import day_of, moment, seconds_between
 from tallyhouse.functions.labels import first_label
 from tallyhouse.functions.money import DOLLAR_TOTAL, total
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import HotKeys, lookup
 from tallyhouse.operators.quantiles import exact_quantiles
 from tallyhouse.sources import Source, open_tables
 
@@ -47,23 +47,26 @@ def approval_turnaround(spark: SparkSession, source: Source) -> DataFrame:
 def pending_claims_aging(
     spark: SparkSession, source: Source, cutoff: datetime = datetime(2024, 12, 1)
 ) -> DataFrame:
-    """Group the claims that were still unapproved at ``cutoff`` by cost center and age in days."""
+    """Group the claims that were still unapproved at ``cutoff`` by cost center and age in days.
+
+    Much-claimed expenses are salted, and each employee's claims are summed before their join.
+    """
     tables = open_tables(spark, source)
     pending = (
         tables["expense_reports"]
         .withColumn("cutoff", moment(cutoff))
         .where("creation_date < cutoff AND (approve_date IS NULL OR approve_date >= cutoff)")
     )
-    pending = lookup(pending, priced(tables["expenses"]), "expense_id")
+    amount = total("amount_usd", DOLLAR_TOTAL).alias("amount_usd")
     return (
-        lookup(pending, cost_centers(tables), "employee_id")
+        HotKeys(pending, "expense_id", "report_id")
+        .lookup(priced(tables["expenses"]))
         .withColumn("age", F.datediff(day_of("cutoff"), day_of("creation_date")))
-        .groupBy("cost_center", first_label(AGE_BANDS).alias("age_band"))
-        .agg(
-            F.count("*").alias("reports"),
-            total("amount_usd", DOLLAR_TOTAL).alias("amount_usd"),
-            F.min("creation_date").alias("oldest_created"),
-        )
+        .groupBy("employee_id", first_label(AGE_BANDS).alias("age_band"))
+        .agg(F.count("*").alias("reports"), amount, F.min("creation_date").alias("oldest"))
+        .join(cost_centers(tables), "employee_id")
+        .groupBy("cost_center", "age_band")
+        .agg(F.sum("reports").alias("reports"), amount, F.min("oldest").alias("oldest_created"))
     )
 
 

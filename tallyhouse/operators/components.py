@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.hierarchy import Hierarchy
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import HotKeys
 from tallyhouse.sources.folders import materialize
 
 
@@ -14,7 +14,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Every node hangs itself under its lowest neighbour, each resulting tree shrinks to its root,
     and the smaller graph between the roots is solved the same way. A node joins another within
     two such steps, so their number is logarithmic in the size of the largest component. Nodes of
-    high degree only ever meet a minimum and a join that can be split.
+    high degree only ever meet a minimum and salted joins.
     """
     links = (
         edges.selectExpr("explode(array(a, b)) AS node", "least(a, b) AS parent")
@@ -22,7 +22,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .agg(F.expr("nullif(min(parent), node) AS parent"))
     )
     roots = Hierarchy(links).chains().select("node", "root")
-    ends = lookup(lookup(edges, roots.toDF("a", "root_a"), "a"), roots.toDF("b", "root_b"), "b")
+    ends = HotKeys(edges, "a", "b").lookup(roots.toDF("a", "root_a"))
+    ends = HotKeys(edges, "b", "a").lookup(roots.toDF("b", "root_b"), rows=ends)
     between_trees = materialize(
         ends.where("root_a != root_b")
         .selectExpr("least(root_a, root_b) AS a", "greatest(root_a, root_b) AS b")
@@ -31,6 +32,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
     if between_trees.isEmpty():
         return roots.toDF("node", "component")
     merged = connected_components(between_trees).toDF("root", "component")
-    return lookup(roots, merged, "root", "left").selectExpr(
-        "node", "coalesce(component, root) AS component"
-    )
+    labelled = HotKeys(roots, "root", "node").lookup(merged, "left")
+    return labelled.selectExpr("node", "coalesce(component, root) AS component")

@@ -6,6 +6,8 @@ import pytest
 
 from tallyhouse.camp.timetable import staffing_gaps
 from tallyhouse.expenses import audit, exceptions, reports, spend, table_functions
+from tallyhouse.model import CAMP_MODEL, EXPENSE_MODEL
+from tallyhouse.plans import verdicts
 from tallyhouse.quality import keys
 from tallyhouse.quality.raw_values import check_required_values
 from tallyhouse.sources import open_tables
@@ -42,6 +44,21 @@ def test_foreign_keys_are_counted_before_they_meet_their_parents(spark, sample_f
     assert plan.count("Join") == 1 and plan.index("LeftAnti") < plan.index("HashAggregate")
 
 
+def test_children_wait_only_for_tests_that_can_remove_a_parent():
+    assert len(verdicts._passes(EXPENSE_MODEL.tables)) == 1
+
+    passes = verdicts._passes(CAMP_MODEL.tables)
+    when = {
+        (test, name): number
+        for number, (tests, _) in enumerate(passes)
+        for test, names in tests.items()
+        for name in names
+    }
+    assert when["key", "user"] == when["orphan", "parent"] < when["orphan", "student"]
+    assert when["key", "schedule"] < when["slot", "schedule"] < when["orphan", "student_schedule"]
+    assert sorted(name for _, finished in passes for name in finished) == sorted(CAMP_MODEL.names)
+
+
 def test_top_spenders_are_trimmed_before_the_shuffle(spark, sample_folder):
     plan = executed_plan(spend.top_spenders(spark, sample_folder))
     assert re.search(r"WindowGroupLimit .* Partial", plan)
