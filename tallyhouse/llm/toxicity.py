@@ -18,7 +18,9 @@ from tallyhouse.llm.abuse_grammar import (
     abuse_grammar,
 )
 from tallyhouse.llm.batches import Columns, lists, map_chunks, numbers
+from tallyhouse.llm.bloom import BlockedBloomFilter
 from tallyhouse.llm.logistic import fit_logistic, sigmoid
+from tallyhouse.llm.simhash import near_duplicate_groups
 from tallyhouse.llm.tables import bounded_sample, texts
 from tallyhouse.llm.transducers import Tables
 from tallyhouse.llm.words import Words, matches, places_in, split_tokens, word_hashes
@@ -56,21 +58,29 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_training_rows: int = 100_000, max_stems: int = 20_000
+    docs: DataFrame, labels: DataFrame, max_training_rows: int = 100_000
 ) -> ToxicityModel:
     """Learn insulting stems and the grammar's weights from ``labels`` (doc_id, toxic as 0 or 1).
 
-    At most ``max_training_rows`` labelled documents are used, whole, and the ``max_stems`` most
-    telling stems are tried. Null labels are ignored, and of repeated ones the highest counts.
-    Without labels the result is the built-in grammar.
+    At most ``max_training_rows`` labelled documents are used, whole, and all their stems are
+    tried. Exact and near copies with the same label count once for what they share. Null labels
+    are ignored, and of repeated ones the highest counts. Without labels the result is the built-in
+    grammar.
     """
     known = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.expr("max(toxic) = 1 AS toxic"))
     sample = F.broadcast(bounded_sample(known, max_training_rows))
-    training = materialize(texts(docs).join(sample, "doc_id"))
-    model = _learn_stems(training, max_stems)
-
-    schema = "doc_id bigint, toxic boolean, features array<double>"
-    rows = map_chunks(training, partial(_describe, model), schema).toArrow().sort_by("doc_id")
+    training = _with_originals(materialize(texts(docs).join(sample, "doc_id")))
+    model = _learn_stems(training)
+
+    schema = "doc_id bigint, original bigint, toxic boolean, features array<double>"
+    rows = (
+        map_chunks(training, partial(_describe, model), schema)
+        .groupBy("original", "toxic", F.slice("features", 1, len(PRIOR_WEIGHTS)))
+        .agg(F.min("doc_id").alias("doc_id"), F.min_by("features", "doc_id").alias("features"))
+        .select("doc_id", "toxic", "features")
+        .toArrow()
+        .sort_by("doc_id")
+    )
     features = numbers(pc.list_flatten(rows["features"])).reshape(-1, len(_PRIOR))
     weights = fit_logistic(features, numbers(rows["toxic"]), np.array(_PRIOR), _PRIOR_STRENGTH)
     return replace(model, weights=tuple(weights.tolist()))
@@ -90,47 +100,86 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None = None) -> DataF
     return map_chunks(texts(docs), partial(_score, model or ToxicityModel()), schema)
 
 
-def _learn_stems(training: DataFrame, max_stems: int) -> ToxicityModel:
+def _with_originals(training: DataFrame) -> DataFrame:
+    """Add the ``original`` that stands for a text's copies, and whether it is ``copied`` at all."""
+    groups = near_duplicate_groups(training, shingle_words=4, max_distance=4).select(
+        "doc_id", F.col("component_id").alias("original")
+    )
+    copies = materialize(groups.where("doc_id != original"))
+    originals = copies.selectExpr("original AS doc_id", "original").distinct()
+    return training.join(F.broadcast(copies.union(originals)), "doc_id", "left").withColumns(
+        {"copied": F.col("original").isNotNull(), "original": F.coalesce("original", "doc_id")}
+    )
+
+
+def _learn_stems(training: DataFrame) -> ToxicityModel:
     """Pick the stems that mark toxic texts, and drop those that merely occur beside better ones.
 
     Every text credits only its most telling stem. A stem stays if it explains at least two toxic
-    texts and more than clean ones, or if the words that no better stem fits are used in many
-    contexts, most of them toxic. So a much-copied text cannot turn all its rare words into insults.
+    originals and more than clean ones, or if the words that no better stem fits are used in many
+    contexts, most of them toxic. Only the stems that stay are collected.
     """
+    candidates = materialize(_candidate_words(training))
+    if not (size := candidates.count()):
+        return ToxicityModel()
+    schema = "doc_id bigint, original bigint, toxic boolean, key bigint, context bigint"
+    suspects, _ = BlockedBloomFilter(candidates.select("key"), size).split(
+        map_chunks(training, _words_in_context, schema), "key"
+    )
+    uses = materialize(suspects).join(candidates, "key")
+
+    credited = (
+        uses.groupBy("doc_id", "original", "toxic")
+        .agg(F.min("candidate").alias("candidate"))
+        .select("candidate", "original", "toxic")
+        .distinct()
+        .groupBy("candidate")
+        .agg(F.expr("count_if(toxic) > greatest(count_if(NOT toxic), 1) AS stays"))
+    )
+    enough = f"greatest({MIN_CONTEXTS}, {MIN_PURITY} * count(*))"
+    widespread = (
+        uses.select("candidate", "context", "toxic")
+        .distinct()
+        .groupBy("candidate")
+        .agg(F.expr(f"count_if(toxic) >= {enough} AS stays"))
+    )
+    staying = credited.union(widespread).where("stays").select("candidate.*").distinct()
+
+    insults, slights = [], []
+    for row in sorted(staying.collect()):
+        (insults if row.purity >= INSULT_PURITY else slights).append(row.stem)
+    return ToxicityModel(tuple(insults), tuple(slights))
+
+
+def _candidate_words(training: DataFrame) -> DataFrame:
+    """The ``key`` of each word that a mostly toxic stem fits, and its best such ``candidate``.
+
+    Candidates sort from the most telling on: by their margin of toxic uses, then longest first.
+    """
+    schema = "word string, key bigint, toxic bigint, clean bigint"
+    single = map_chunks(training.where("NOT copied"), _word_uses, schema)
+    schema = "word string, key bigint, original bigint, toxic boolean"
+    copied = (
+        map_chunks(training.where("copied"), _words_of_originals, schema)
+        .distinct()
+        .selectExpr("word", "key", "bigint(toxic) AS toxic", "bigint(NOT toxic) AS clean")
+    )
     stem = "IF(length(word) > n, left(word, n), word || ' ')"
     stems = f"transform(array{tuple(STEM_LENGTHS)}, n -> {stem})"
     uses = [F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")]
-    candidates = (
-        map_chunks(training, _word_uses, "word string, toxic bigint, clean bigint")
-        .groupBy("word")
-        .agg(*uses)
-        .withColumn("stem", F.expr(f"explode(array_distinct({stems}))"))
-        .groupBy("stem")
+    words = materialize(single.unionByName(copied).groupBy("word", "key").agg(*uses))
+    words = words.withColumn("stem", F.expr(f"explode(array_distinct({stems}))"))
+    candidate = "struct(3 * clean - toxic AS doubt, -length(stem) AS brevity, stem, purity)"
+    return (
+        words.groupBy("stem")
         .agg(*uses)
         .withColumn("purity", F.expr("toxic / (toxic + clean)"))
         .where(f"toxic >= 3 AND purity >= {MIN_PURITY}")
-        .orderBy(F.expr("toxic - 3 * clean").desc(), F.length("stem").desc(), "stem")
-        .take(max_stems)
-    )
-    credit = partial(_credit, [row.stem for row in candidates])
-    credits = (
-        map_chunks(training, credit, "rank int, toxic boolean, credited boolean, context bigint")
-        .groupBy("rank")
-        .agg(
-            F.expr("count_if(credited AND toxic)"),
-            F.expr("count_if(credited AND NOT toxic)"),
-            F.expr("count(DISTINCT context) FILTER (WHERE toxic)"),
-            F.expr("count(DISTINCT context, toxic)"),
-        )
+        .selectExpr("stem", f"{candidate} AS candidate")
+        .join(words.select("stem", "key"), "stem")
+        .groupBy("key")
+        .agg(F.min("candidate").alias("candidate"))
     )
-    explained = {rank: counts for rank, *counts in credits.collect()}
-
-    insults, slights = [], []
-    for rank, row in enumerate(candidates):
-        toxic, clean, toxic_contexts, contexts = explained.get(rank, (0, 0, 0, 0))
-        if toxic > max(clean, 1) or toxic_contexts >= max(MIN_CONTEXTS, MIN_PURITY * contexts):
-            (insults if row.purity >= INSULT_PURITY else slights).append(row.stem)
-    return ToxicityModel(tuple(insults), tuple(slights))
 
 
 def _tokens(chunk: pa.RecordBatch) -> Words:
@@ -148,39 +197,48 @@ def _first_stems(vocabulary: pa.Array, stems: Sequence[str]) -> np.ndarray:
     return first
 
 
-def _word_uses(chunk: pa.RecordBatch) -> Columns:
-    """In how many toxic and clean texts each word occurs."""
+def _distinct_words(chunk: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The vocabulary, and each pair of a text and a word of letters in it, as places in both."""
     tokens = _tokens(chunk)
     vocabulary, ids = tokens.vocabulary()
-    uses = np.sort(tokens.owners() << 32 | ids)
+    uses = np.sort((tokens.owners() << 32 | ids)[matches(vocabulary, r"^\pL")[ids]])
     uses = uses[np.diff(uses, prepend=-1) != 0]
-    words, toxic = uses.astype(np.int32), numbers(chunk["toxic"])[uses >> 32]
-    lettered = matches(vocabulary, r"^\pL")
+    return vocabulary, uses >> 32, uses.astype(np.int32)
+
+
+def _word_uses(chunk: pa.RecordBatch) -> Columns:
+    """In how many toxic and clean texts each word occurs."""
+    vocabulary, owners, words = _distinct_words(chunk)
+    toxic, used = numbers(chunk["toxic"])[owners], np.flatnonzero(np.bincount(words))
     return {
-        "word": vocabulary.filter(pa.array(lettered)),
-        "toxic": np.bincount(words[toxic], minlength=len(vocabulary))[lettered],
-        "clean": np.bincount(words[~toxic], minlength=len(vocabulary))[lettered],
+        "word": vocabulary.take(used),
+        "key": word_hashes(vocabulary).view(np.int64)[used],
+        "toxic": np.bincount(words[toxic], minlength=len(vocabulary))[used],
+        "clean": np.bincount(words[~toxic], minlength=len(vocabulary))[used],
     }
 
 
-def _credit(stems: Sequence[str], chunk: pa.RecordBatch) -> Columns:
-    """Each use of a stem with the word before it. A text's most telling one is ``credited``."""
-    tokens = _tokens(chunk)
-    vocabulary, ids = tokens.vocabulary()
-    ranks = _first_stems(vocabulary, stems)[ids]
-    uses = np.flatnonzero(ranks < len(stems))
-    uses = uses[np.argsort(ranks[uses])]
-    owners, credited = tokens.owners()[uses], np.zeros(len(uses), bool)
-    credited[np.unique(owners, return_index=True)[1]] = True
-    before = ids[np.maximum(uses - 1, tokens.offsets[owners])]
+def _words_of_originals(chunk: pa.RecordBatch) -> Columns:
+    """Each word of each text, under the text's original and label."""
+    vocabulary, owners, words = _distinct_words(chunk)
     return {
-        "rank": ranks[uses],
+        "word": vocabulary.take(words),
+        "key": word_hashes(vocabulary).view(np.int64)[words],
+        "original": numbers(chunk["original"])[owners],
         "toxic": numbers(chunk["toxic"])[owners],
-        "credited": credited,
-        "context": word_hashes(vocabulary.take(before)).view(np.int64),
     }
 
 
+def _words_in_context(chunk: pa.RecordBatch) -> Columns:
+    """The key of each word of each text, with that of the word before it."""
+    tokens = _tokens(chunk)
+    vocabulary, ids = tokens.vocabulary()
+    keys, owners = word_hashes(vocabulary).view(np.int64)[ids], tokens.owners()
+    before = np.maximum(np.arange(len(ids)) - 1, tokens.offsets[owners])
+    labels = {name: numbers(chunk[name])[owners] for name in ("doc_id", "original", "toxic")}
+    return labels | {"key": keys, "context": keys[before]}
+
+
 def _classify(model: ToxicityModel, tokens: Words) -> np.ndarray:
     """Each token's class. Learned stems never take a word away from the grammar's own classes."""
     vocabulary, ids = tokens.vocabulary()
@@ -224,6 +282,7 @@ def _describe(model: ToxicityModel, chunk: pa.RecordBatch) -> Columns:
         features[text, :-2] = terms.sum(axis=0)
     return {
         "doc_id": chunk["doc_id"],
+        "original": chunk["original"],
         "toxic": chunk["toxic"],
         "features": lists(features.ravel(), np.full(len(chunk), len(_PRIOR))),
     }

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from string import ascii_lowercase
 
 from pyspark.sql import functions as F
 
@@ -92,6 +93,26 @@ def test_new_insults_are_learned_but_not_the_other_words_of_a_copied_text(spark)
     assert scored[1].score > 0.5 > scored[2].score
 
 
+def test_long_and_much_copied_texts_do_not_crowd_out_insults(spark):
+    def fit(copies):
+        texts = {n: prose(n) for n in range(60)}
+        texts |= {100 + n: f"{prose(100 + n)} zorb{'aeiou'[n % 5]}" for n in range(15)}
+        # Three unrelated texts, each with initials of its own, hold about 30,000 stems.
+        for first, initials in [(1000, "abcdefgh"), (2000, "ijklmnop"), (3000, "qrstuvwx")]:
+            chance = random.Random(first)
+            words = ("".join(chance.choices(ascii_lowercase, k=9)) for _ in range(1500))
+            long = " ".join(chance.choice(initials) + word for word in words)
+            # Every other copy differs from the rest in its last word.
+            texts |= {first + n: f"{long} {n % 2 * n}" for n in range(copies)}
+        labels = table(spark, "labels", [(doc_id, None, int(doc_id >= 100)) for doc_id in texts])
+        return fit_toxicity(documents(spark, texts), labels)
+
+    model = fit(copies=30)
+    scored = by_id(score_toxicity(documents(spark, {1: f"{prose(900)} zorbling"}), model))
+    assert model.insults == ("zorb",) and scored[1].score > 0.5
+    assert model == fit(copies=1)
+
+
 def test_a_harmless_word_does_not_hide_the_insults_that_start_with_it(spark):
     texts = {n: f"{prose(n)} zorb" for n in range(60)}
     texts |= {100 + n: f"{prose(100 + n)} zorb{'aeiou'[n % 5]}" for n in range(15)}
