@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -11,14 +10,22 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import Batches, Columns, chunks, lists, map_tasks, numbers
 from tallyhouse.llm.tables import one_per_id, text_of, texts
-from tallyhouse.llm.templates import FIXED, NAME, NUMBER, UNIT, canonicalise
+from tallyhouse.llm.templates import (
+    FIXED,
+    NAME,
+    NUMBER,
+    UNIT,
+    Templates,
+    canonicalise,
+    with_punctuation,
+)
 from tallyhouse.llm.words import rolling_hashes
 from tallyhouse.operators.joins import HotKeys
 from tallyhouse.sources.folders import materialize
 
 WINDOW_WORDS = 8
 
-# Fewer words than this do not tell a question from ordinary text.
+# A template of fewer words than this does not tell a question from ordinary text.
 MIN_ITEM_WORDS = 5
 
 # Two numbers of a question can be equal by chance, so this many may break a repetition.
@@ -32,6 +39,9 @@ _PROBE_SHIFTS = (37, 10)
 _BY_WORD = 0
 _KEYS_PER_WORD = 3
 
+# The further reading in which items too short for a template are sought.
+_PUNCTUATED = 2
+
 _ITEM = ("item_id", "item_words", "copies")
 
 
@@ -45,9 +55,10 @@ def find_contamination(
     """Judge whether each of ``docs`` (doc_id, text) holds an item of ``benchmark`` (item_id, text).
 
     Both sides are reduced to templates, and their windows of ``window_words`` words are joined by
-    hash. A shorter item is one window, and one under ``MIN_ITEM_WORDS`` is ignored. A name or
-    number may be replaced by one of more or fewer words. Windows are also joined as written,
-    ignoring case, which finds copies whose capitals were changed.
+    hash. A shorter item is one window. A name or number may be replaced by one of more or fewer
+    words. Windows are also joined as written, ignoring case, which finds copies whose capitals were
+    changed. An item with stretches of little else than slots is also one whole template, if it has
+    any fixed word. One under ``MIN_ITEM_WORDS`` must occur whole, with its punctuation.
 
     A document holds an item if a passage with consistent slots matches ``min_words`` of its words,
     or all such passages together cover ``min_coverage`` of it. Items with the same text are
@@ -93,11 +104,11 @@ def _aligned_passages(docs: DataFrame, known: DataFrame) -> DataFrame:
     Returns doc_id, item_id, item_words, copies, places (the item's matched words), first_word and
     reparameterised.
     """
-    size, widths = known.selectExpr("count(*)", "collect_set(size(kinds))").first()
+    size, shapes = known.selectExpr("count(*)", "collect_set((reading, size(kinds)))").first()
     seen = materialize(
         map_tasks(
             texts(docs),
-            partial(_document_windows, widths, _bitmap(known, size)),
+            partial(_document_windows, list(map(tuple, shapes)), _bitmap(known, size)),
             "key bigint, doc_id bigint, position int, first_word int, found array<bigint>",
         )
     )
@@ -204,43 +215,72 @@ def _gathered(column: np.ndarray, starts: np.ndarray, width: int) -> pa.ListArra
 
 
 def _item_windows(window_words: int, batches: Batches) -> Iterator[Columns]:
-    widths = range(min(MIN_ITEM_WORDS, window_words), window_words + 1)
     for chunk in chunks(batches):
-        readings = canonicalise(chunk["text"])
-        item_words = np.diff(readings[_BY_WORD].offsets)
-        for (reading, parts), width in product(enumerate(readings), widths):
+        readings = (*canonicalise(chunk["text"]), with_punctuation(chunk["text"]))
+        item_words = np.maximum(np.diff(readings[_BY_WORD].offsets), 1)
+        for reading, hashes, width, firsts in _choose_windows(readings, window_words):
+            parts = readings[reading]
+            items = np.searchsorted(parts.offsets, firsts, "right") - 1
+            yield {
+                "key": _keys(hashes, width, reading)[firsts],
+                "item_id": numbers(chunk["item_id"])[items],
+                "item_words": item_words[items],
+                "copies": numbers(chunk["copies"])[items],
+                "reading": np.full(len(firsts), reading),
+                "start": firsts - parts.offsets[items],
+                "places": _gathered(parts.places, firsts, width),
+                "kinds": _gathered(parts.kinds, firsts, width),
+                "expected": _gathered(parts.values.view(np.int64), firsts, width),
+            }
+
+
+def _choose_windows(
+    readings: Sequence[Templates], window_words: int
+) -> Iterator[tuple[int, np.ndarray, int, np.ndarray]]:
+    """The windows to search for: their reading, the hashes that key them, width and starts."""
+    widths = range(min(MIN_ITEM_WORDS, window_words), window_words + 1)
+    item_words = np.diff(readings[_BY_WORD].offsets)
+    short = item_words < widths.start
+
+    def whole(reading: int, chosen: np.ndarray) -> Iterator[tuple]:
+        parts = readings[reading]
+        sizes = np.diff(parts.offsets)
+        for size in np.unique(sizes[chosen & (sizes > 0)]).tolist():
+            yield reading, parts.symbols, size, parts.offsets[:-1][chosen & (sizes == size)]
+
+    yield from whole(_PUNCTUATED, short)
+    for reading, parts in enumerate(readings[:_PUNCTUATED]):
+        covered = np.zeros(len(parts.kinds), bool)
+        for width in widths:
             starts, owners = parts.windows(width)
+            spans = starts[:, None] + np.arange(width)
             fitting = np.minimum(item_words[owners], window_words) == width
-            fixed = np.count_nonzero(parts.kinds[starts[:, None] + np.arange(width)] == FIXED, 1)
+            fixed = np.count_nonzero(parts.kinds[spans] == FIXED, 1)
             # A template of little else than slots would fit any table of numbers or list of names.
             telling = fitting & (3 * fixed > width)
-            forms = [(parts.symbols, telling)]
+            covered[spans[telling]] = True
+            yield reading, parts.symbols, width, starts[telling]
             if reading == _BY_WORD:
-                forms.append((parts.values, fitting & (fixed < width)))
-            for hashes, chosen in forms:
-                firsts, items = starts[chosen], owners[chosen]
-                yield {
-                    "key": _keys(hashes, width, reading)[firsts],
-                    "item_id": numbers(chunk["item_id"])[items],
-                    "item_words": item_words[items],
-                    "copies": numbers(chunk["copies"])[items],
-                    "reading": np.full(len(firsts), reading),
-                    "start": firsts - parts.offsets[items],
-                    "places": _gathered(parts.places, firsts, width),
-                    "kinds": _gathered(parts.kinds, firsts, width),
-                    "expected": _gathered(parts.values.view(np.int64), firsts, width),
-                }
+                yield reading, parts.values, width, starts[fitting & (fixed < width)]
+        long_enough = np.diff(parts.offsets) >= widths.start
+        yield from whole(
+            reading, long_enough & parts.having(~covered) & parts.having(parts.kinds == FIXED)
+        )
 
 
 def _document_windows(
-    widths: Sequence[int], bitmap: np.ndarray, batches: Batches
+    shapes: Sequence[tuple[int, int]], bitmap: np.ndarray, batches: Batches
 ) -> Iterator[Columns]:
     def listed(keys: np.ndarray, shift: int) -> np.ndarray:
         bits = keys >> shift & 64 * len(bitmap) - 1
         return bitmap[bits >> 6] >> (bits & 63) & 1 == 1
 
     for chunk in chunks(batches):
-        for (reading, parts), width in product(enumerate(canonicalise(chunk["text"])), widths):
+        readings = canonicalise(chunk["text"])
+        if any(reading == _PUNCTUATED for reading, _ in shapes):
+            readings = (*readings, with_punctuation(chunk["text"]))
+        for reading, width in shapes:
+            parts = readings[reading]
             template = _keys(parts.symbols, width, reading)
             forms = [(template, True)]
             if reading == _BY_WORD:

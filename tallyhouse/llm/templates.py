@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tallyhouse.llm.batches import ranges
-from tallyhouse.llm.words import matches, places_in, split_tokens, word_hashes
+from tallyhouse.llm.words import Words, matches, places_in, split_tokens, word_hashes
 
 FIXED, NUMBER, NAME, UNIT = range(4)
 _PLACEHOLDERS = ["", "<number>", "<name>", "<unit>"]
@@ -39,6 +39,11 @@ SENTENCE_OPENERS = """
     yesterday you your
 """.split()
 
+# Signs of arithmetic, each with its usual spelling. They count as words only between operands.
+OPERATORS = dict(zip("+-−–*×·/÷^=<>≤≥", "+---***//^=<>≤≥", strict=True))
+
+_LINE_BREAK = "\x1e"
+
 
 class Templates(NamedTuple):
     """The parts of many texts in a row, each text beginning at its entry in ``offsets``.
@@ -58,6 +63,10 @@ class Templates(NamedTuple):
         counts = np.maximum(np.diff(self.offsets) - width + 1, 0)
         return ranges(self.offsets[:-1], counts), np.repeat(np.arange(len(counts)), counts)
 
+    def having(self, marked: np.ndarray) -> np.ndarray:
+        """For each text, whether any of its parts is ``marked``."""
+        return np.diff(np.searchsorted(np.flatnonzero(marked), self.offsets)) > 0
+
     def joined(self, continues: np.ndarray) -> "Templates":
         """The same texts, with each part that ``continues`` the one before it merged into that."""
         firsts = np.flatnonzero(~continues)
@@ -69,17 +78,19 @@ class Templates(NamedTuple):
 def canonicalise(texts: pa.Array) -> tuple[Templates, Templates]:
     """Drop punctuation, fold case and find the slots. A name is any other capitalised word.
 
+    Operators between numbers, brackets or single letters are kept as fixed words.
+
     Returns two readings: one word by word, and one in which a name or number of several words,
     such as "Mary Ann" or "twenty-five", is a single slot. Punctuation and line breaks end it.
     """
-    tokens = split_tokens(pc.replace_substring(texts, "\n", ";"))
+    tokens = split_tokens(pc.replace_substring(texts, "\n", _LINE_BREAK))
     spelt, ids = tokens.vocabulary()
     folded = pc.utf8_lower(spelt)
     units = places_in(folded, UNIT_WORDS) >= 0
     numeric = matches(spelt, r"^\pN") | (places_in(folded, NUMBER_WORDS) >= 0)
     names = matches(spelt, r"^\p{Lu}\p{Ll}") & (places_in(folded, SENTENCE_OPENERS) < 0)
 
-    meaningful = (matches(spelt, r"^[\pL\pN]") | units)[ids]
+    meaningful = _are_words(tokens, spelt, ids)
     linking = meaningful | matches(spelt, "^-$")[ids]
     unpunctuated = np.roll(linking, 1)[meaningful]
     words, ids = tokens.where(meaningful), ids[meaningful]
@@ -96,8 +107,38 @@ def canonicalise(texts: pa.Array) -> tuple[Templates, Templates]:
     places = ranges(np.zeros_like(words.counts), words.counts)
     continues &= (places > 0) & (kinds == np.roll(kinds, 1))
 
-    values = word_hashes(folded)[ids]
+    usual = pa.array(list(OPERATORS.values())).take(pc.index_in(spelt, pa.array(list(OPERATORS))))
+    values = word_hashes(pc.coalesce(usual, folded))[ids]
     placeholders = word_hashes(pa.array(_PLACEHOLDERS))
     symbols = np.where(kinds == FIXED, values, placeholders[kinds])
     by_word = Templates(words.offsets, values, kinds, symbols, places)
     return by_word, by_word.joined(continues)
+
+
+def with_punctuation(texts: pa.Array) -> Templates:
+    """A reading without slots, in which every word and mark is a part. Only case is folded.
+
+    A mark has the place of the word after it, or else that of the last word.
+    """
+    tokens = split_tokens(pc.replace_substring(texts, "\n", _LINE_BREAK))
+    spelt, ids = tokens.vocabulary()
+    words, owners = _are_words(tokens, spelt, ids), tokens.owners()
+    before = np.cumsum(words) - words
+    last = np.maximum(tokens.totals(words) - 1, 0)
+    places = np.minimum(before - before[tokens.offsets[owners]], last[owners])
+
+    kept = (places_in(spelt, [_LINE_BREAK]) < 0)[ids]
+    values = word_hashes(pc.utf8_lower(spelt))[ids[kept]]
+    kinds = np.full(len(values), FIXED, np.int8)
+    return Templates(tokens.where(kept).offsets, values, kinds, values, places[kept])
+
+
+def _are_words(tokens: Words, spelt: pa.Array, ids: np.ndarray) -> np.ndarray:
+    """Which tokens are words, numbers, signs of units, or operators between two operands."""
+    words = (matches(spelt, r"^[\pL\pN]") | (places_in(spelt, UNIT_WORDS) >= 0))[ids]
+    signs = np.flatnonzero((places_in(spelt, list(OPERATORS)) >= 0)[ids])
+    signs = signs[~np.isin(signs, tokens.offsets) & ~np.isin(signs + 1, tokens.offsets)]
+    left = matches(spelt.take(ids[signs - 1]), r"^(\pN|[\pL\p{Sc})%]$)")
+    right = matches(spelt.take(ids[signs + 1]), r"^(\pN|[\pL\p{Sc}(−-]$)")
+    words[signs[left & right]] = True
+    return words

@@ -16,6 +16,11 @@ QUESTION = (
 )
 ITEM = QUESTION.format("Mara", "3 km", 12, "$4.50", "Mara", 5, "Tobin", "Mara")
 SHORT_ITEM = "Which planet has the longest day?"
+OTHER_ITEMS = {
+    5: "What is 12 + 7 - 3 * 4?",
+    6: "Sort descending: 4, 19, 7, 23, 8, 15, 42, 16, 11",
+    7: "Capital of Peru?\n",
+}
 
 CASES = {
     "copy": (ITEM, 1, False),
@@ -50,12 +55,19 @@ CASES = {
     "a phrase only": ("walks 3 km to the market and buys 12 pears", None, None),
     "shuffled": (" ".join(sorted(ITEM.split())), None, None),
     "other numbers": (" ".join(map(str, range(50, 90))), None, None),
+    "new operands": ("What is 20+5 − 6 × 9?", 5, True),
+    "other operators": ("What is 12 * 7 + 3 - 4?", None, None),
+    "mostly slots": ("Sort descending: 1, 2, 3, 4, 5, 6, 7, 8, 9", 6, True),
+    "too few slots": ("Sort descending: 1, 2, 3, 4, 5, 6, 7", None, None),
+    "three words": ("capital of\nPeru?", 7, False),
+    "three words in a statement": ("Lima is the capital of Peru.", None, None),
 }
 
 
 @pytest.fixture(scope="module")
 def verdicts(spark):
     items = [(1, ITEM), (2, SHORT_ITEM), (3, " ".join(map(str, range(20)))), (4, ITEM)]
+    items += OTHER_ITEMS.items()
     texts = {n: f"{prose(n)}\n{CASES[name][0]}\n{prose(n + 99)}" for n, name in enumerate(CASES)}
     found = by_id(find_contamination(documents(spark, texts), table(spark, "benchmark", items)))
     return {name: found[n] for n, name in enumerate(CASES)}
@@ -109,7 +121,8 @@ def test_a_stock_phrase_pairs_nothing_but_still_counts(spark, monkeypatch):
 def test_odd_rows(spark):
     items = [(1, ODD_TEXTS[8][-200:]), (2, None), (3, ""), (4, "one"), (None, ODD_TEXTS[5])]
     found = by_id(find_contamination(odd_documents(spark), table(spark, "benchmark", items * 2)))
-    assert {n: row.contaminated for n, row in found.items()} == {n: n == 8 for n in ODD_TEXTS}
+    expected = {n: n in (4, 8) for n in ODD_TEXTS}
+    assert {n: row.contaminated for n, row in found.items()} == expected
 
 
 def test_empty_tables(spark):
