@@ -15,15 +15,17 @@ from tallyhouse.llm.templates import (
     NAME,
     NUMBER,
     UNIT,
+    UNIT_NUMBERS,
     Templates,
     canonicalise,
     with_punctuation,
 )
-from tallyhouse.llm.words import rolling_hashes
+from tallyhouse.llm.words import rolling_hashes, word_hashes
 from tallyhouse.operators.joins import HotKeys
 from tallyhouse.sources.folders import materialize
 
 WINDOW_WORDS = 8
+MIN_WORDS = 13
 
 # A template of fewer words than this does not tell a question from ordinary text.
 MIN_ITEM_WORDS = 5
@@ -49,7 +51,7 @@ def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
     window_words: int = WINDOW_WORDS,
-    min_words: int = 13,
+    min_words: int = MIN_WORDS,
     min_coverage: float = 0.6,
 ) -> DataFrame:
     """Judge whether each of ``docs`` (doc_id, text) holds an item of ``benchmark`` (item_id, text).
@@ -63,6 +65,7 @@ def find_contamination(
     A document holds an item if a passage with consistent slots matches ``min_words`` of its words,
     or all such passages together cover ``min_coverage`` of it. Items with the same text are
     searched once, and phrases that many items share are only looked up where they can matter.
+    A run of ``min_words`` words as written counts whatever the slots around it hold.
 
     Returns doc_id, contaminated, n_items (how many it holds), and for the best covered of them,
     or else null: item_id, matched_words, coverage, first_word (where the match starts, counting
@@ -71,7 +74,7 @@ def find_contamination(
     """
     known = materialize(_benchmark_windows(benchmark, window_words))
     found = (
-        _aligned_passages(docs, _mark_stock_phrases(known, min_words, min_coverage))
+        _aligned_passages(docs, _mark_stock_phrases(known, min_words, min_coverage), min_words)
         .groupBy("doc_id", *_ITEM)
         .agg(
             F.expr("size(array_distinct(flatten(collect_set(places)))) AS matched_words"),
@@ -93,13 +96,13 @@ def find_contamination(
     )
 
 
-def _aligned_passages(docs: DataFrame, known: DataFrame) -> DataFrame:
+def _aligned_passages(docs: DataFrame, known: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """The passages of documents that follow an item part for part, but for the slots' values.
 
     Only windows that pass a bitmap of the ``known`` keys leave the task that reads the document.
     Those at the same distance between document and item form a passage. It counts if its slots
     are consistent: names, units and numbers that are equal in the item are equal in the document,
-    and different ones different.
+    and different ones different. Otherwise only its runs of ``min_words`` words as written count.
 
     Returns doc_id, item_id, item_words, copies, places (the item's matched words), first_word and
     reparameterised.
@@ -121,21 +124,28 @@ def _aligned_passages(docs: DataFrame, known: DataFrame) -> DataFrame:
 
     pairs = """transform(kinds, (kind, i) ->
         struct(places[i] AS place, kind, expected[i] AS expected, found[i] AS found))"""
+    consistent = f"""NOT exists(pairs, p -> p.kind = {FIXED} AND p.expected != p.found)
+        AND {_conflicts(NAME)} + {_conflicts(UNIT)} = 0
+        AND {_conflicts(NUMBER)} <= {CHANCE_REPEATS}"""
+    last = min_words - 1
+    starts = f"filter(same, (place, i) -> get(same, i + {last}) = place + {last})"
+    quoted = f"array_distinct(flatten(transform(runs, s -> sequence(s, s + {last}))))"
     return (
         matches.groupBy("doc_id", *_ITEM, "reading", F.expr("position - start"))
         .agg(
             F.expr(f"array_distinct(flatten(collect_list({pairs}))) AS pairs"),
             F.expr("min(first_word) AS first_word"),
         )
-        .where(f"NOT exists(pairs, p -> p.kind = {FIXED} AND p.expected != p.found)")
-        .where(f"{_conflicts(NAME)} + {_conflicts(UNIT)} = 0")
-        .where(f"{_conflicts(NUMBER)} <= {CHANCE_REPEATS}")
+        .withColumn("consistent", F.expr(consistent))
+        .withColumn("same", F.expr("sort_array(filter(pairs, p -> p.expected = p.found).place)"))
+        .withColumn("runs", F.expr(starts))
+        .where(f"consistent OR reading = {_BY_WORD} AND size(runs) > 0")
         .selectExpr(
             "doc_id",
             *_ITEM,
-            "pairs.place AS places",
-            "first_word",
-            "exists(pairs, p -> p.expected != p.found) AS reparameterised",
+            f"IF(consistent, pairs.place, {quoted}) AS places",
+            "first_word + IF(consistent, 0, runs[0] - array_min(pairs.place)) AS first_word",
+            "consistent AND exists(pairs, p -> p.expected != p.found) AS reparameterised",
         )
     )
 
@@ -182,15 +192,25 @@ def _mark_stock_phrases(known: DataFrame, min_words: int, min_coverage: float) -
 
 def _conflicts(kind: int) -> str:
     """How many bindings of one kind of slot stand in the way of a one-to-one renaming."""
+    slots = f"filter(pairs, p -> p.kind = {kind})"
+    if kind == UNIT:
+        folded = f"{_unit('p.expected')} AS expected, {_unit('p.found')} AS found"
+        slots = f"transform({slots}, p -> struct({folded}))"
 
     def distinct(value: str) -> str:
-        slots = f"filter(pairs, p -> p.kind = {kind})"
         return f"size(array_distinct(transform({slots}, p -> {value})))"
 
     sides = f"least({distinct('p.expected')}, {distinct('p.found')})"
     return f"({distinct('(p.expected, p.found)')} - {sides})"
 
 
+def _unit(value: str) -> str:
+    """One number for all spellings of the unit whose hash is ``value``."""
+    hashes = word_hashes(pa.array(list(UNIT_NUMBERS))).view(np.int64)
+    entries = ", ".join(f"{key}L, {unit}L" for key, unit in zip(hashes, UNIT_NUMBERS.values()))
+    return f"coalesce(try_element_at(map({entries}), {value}), {value})"
+
+
 def _bitmap(known: DataFrame, size: int) -> np.ndarray:
     """64-bit words in which each of the ``size`` known keys has set one bit for each probe."""
     bits = 1 << min(size.bit_length() + 7, _MAX_BITMAP_BITS)

@@ -20,15 +20,18 @@ NUMBER_WORDS = """
 """.split()
 
 # Units of money, length, mass, volume, time and others. They are slots only beside a number.
-UNIT_WORDS = """
-    $ € £ ¥ dollar dollars cent cents euro euros pound pounds yen rupee rupees usd eur gbp
-    mm cm m km meter meters metre metres centimeter centimeters centimetre centimetres kilometer
-    kilometers kilometre kilometres inch inches ft foot feet yard yards mile miles
-    mg g kg gram grams kilogram kilograms ton tons tonne tonnes oz ounce ounces lb lbs
-    ml l liter liters litre litres gallon gallons cup cups pint pints
-    second seconds min minute minutes h hour hours day days week weeks month months year years
-    % percent ° degree degrees mph kph watt watts volt volts calorie calories
+# Slashes join the spellings of one unit.
+_UNITS = """
+    $/dollar/dollars/usd €/euro/euros/eur £/gbp ¥/yen cent/cents pound/pounds rupee/rupees
+    mm cm/centimeter/centimeters/centimetre/centimetres m/meter/meters/metre/metres
+    km/kilometer/kilometers/kilometre/kilometres inch/inches ft/foot/feet yard/yards mile/miles
+    mg g/gram/grams kg/kilogram/kilograms ton/tons tonne/tonnes oz/ounce/ounces lb/lbs
+    ml l/liter/liters/litre/litres gallon/gallons cup/cups pint/pints
+    second/seconds min/minute/minutes h/hour/hours day/days week/weeks month/months year/years
+    %/percent °/degree/degrees mph kph watt/watts volt/volts calorie/calories
 """.split()
+UNIT_NUMBERS = {word: number for number, unit in enumerate(_UNITS) for word in unit.split("/")}
+UNIT_WORDS = list(UNIT_NUMBERS)
 
 # Words that often open a sentence, and are no names although they are capitalised there.
 SENTENCE_OPENERS = """

@@ -16,10 +16,12 @@ QUESTION = (
 )
 ITEM = QUESTION.format("Mara", "3 km", 12, "$4.50", "Mara", 5, "Tobin", "Mara")
 SHORT_ITEM = "Which planet has the longest day?"
+TRIP = "The ferry needs {} to cross and the barge {} in all."
 OTHER_ITEMS = {
     5: "What is 12 + 7 - 3 * 4?",
     6: "Sort descending: 4, 19, 7, 23, 8, 15, 42, 16, 11",
     7: "Capital of Peru?\n",
+    8: TRIP.format("1 hour", "3 hours"),
 }
 
 CASES = {
@@ -42,8 +44,17 @@ CASES = {
         True,
     ),
     "title case": (ITEM.title(), 1, False),
-    "names mixed up": (
+    "names mixed up around a long quote": (
         QUESTION.format("Ilse", "3 km", 12, "$4.50", "Omar", 5, "Ilse", "Pia"),
+        1,
+        False,
+    ),
+    # The misspelling is made up for the test.
+    "one name misspelt": (ITEM.replace("does Mara", "does Marra"), 1, False),
+    "plural for singular": (TRIP.format("2 hours", "5 hours"), 8, True),
+    "units mixed up": (TRIP.format("2 days", "5 weeks"), None, None),
+    "names mixed up": (
+        QUESTION.format("Ilse", "3 km", 14, "$4.50", "Omar", 5, "Ilse", "Pia"),
         None,
         None,
     ),
@@ -85,6 +96,11 @@ def test_a_copy_is_located_and_ties_go_to_the_first_item(verdicts):
     assert (row.n_items, row.item_id, row.coverage, row.first_word) == (2, 1, 1.0, 120)
 
 
+def test_only_the_quoted_run_of_an_inconsistent_passage_counts(verdicts):
+    row = verdicts["names mixed up around a long quote"]
+    assert (row.matched_words, row.first_word) == (14, 121)
+
+
 def test_sample_verdicts_equal_searching_for_every_item(spark, sample_folder, spread_out):
     items = values(read_table(spark, sample_folder, "benchmark"), "text")
     docs = read_table(spark, sample_folder, "documents").collect()
