@@ -1,7 +1,7 @@
 """Working folders on the cluster's shared storage, and the few small files kept beside tables."""
 
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -32,13 +32,17 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tallyhouse/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(
+    rows: DataFrame, partition_by: Sequence[str] = (), options: Mapping[str, int] | None = None
+) -> DataFrame:
     """Compute rows once and continue from a table written to the shared folder.
 
     The result survives the loss of any executor, and its true size is known when later joins are
     planned. The table is removed when the application, or an enclosing ``scratch_scope``, ends.
+    The ``options`` are for the Parquet writer.
     """
-    return rows.sparkSession.read.schema(rows.schema).parquet(_write_scratch(rows, partition_by))
+    folder = _write_scratch(rows, partition_by, **(options or {}))
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def materialize_by(rows: DataFrame, column: str) -> tuple[DataFrame, set[str]]:
@@ -48,10 +52,10 @@ def materialize_by(rows: DataFrame, column: str) -> tuple[DataFrame, set[str]]:
     return spark.read.schema(rows.schema).parquet(folder), names
 
 
-def _write_scratch(rows: DataFrame, partition_by: Sequence[str]) -> str:
+def _write_scratch(rows: DataFrame, partition_by: Sequence[str], **options: int) -> str:
     spark = rows.sparkSession
     folder = fresh_folder(spark, "scratch")
-    rows.write.options(**UNMARKED).partitionBy(*partition_by).parquet(folder)
+    rows.write.options(**UNMARKED, **options).partitionBy(*partition_by).parquet(folder)
     file_system, path = locate(spark, folder)
     if (cleanup := _cleanup.get()) is None:
         file_system.deleteOnExit(path)
