@@ -41,7 +41,7 @@ def map_chunks(
 
 
 def map_groups(
-    rows: DataFrame, key: str, work: Callable[[Batches], Iterable[Columns]], schema: str
+    rows: DataFrame, key: str | list[str], work: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Stream the rows of each ``key`` through ``work``, which never has to hold them all."""
     return rows.groupBy(key).applyInArrow(_task(rows, work, schema), schema)
@@ -100,6 +100,12 @@ def numbers(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values.to_numpy(zero_copy_only=False)
 
 
+def interned(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order of appearance, and each value's place among them."""
+    encoded = pa.array(values).dictionary_encode()
+    return numbers(encoded.dictionary), numbers(encoded.indices).astype(np.int64)
+
+
 def offsets_of(counts: np.ndarray) -> np.ndarray:
     """Where each of consecutive stretches begins, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import Batches, Columns, chunks, lists, map_tasks, numbers
+from tallyhouse.llm.bitmaps import key_bitmap, possible_keys
 from tallyhouse.llm.tables import one_per_id, text_of, texts
 from tallyhouse.llm.templates import (
     FIXED,
@@ -33,10 +34,6 @@ MIN_ITEM_WORDS = 5
 # Two numbers of a question can be equal by chance, so this many may break a repetition.
 CHANCE_REPEATS = 1
 
-# The bitmap that tasks test windows against has at most 2^27 bits, 16 MiB, for any benchmark.
-_MAX_BITMAP_BITS = 27
-_PROBE_SHIFTS = (37, 10)
-
 # A word starts a template window in each of the two readings, and in the first one also as written.
 _BY_WORD = 0
 _KEYS_PER_WORD = 3
@@ -111,7 +108,7 @@ def _aligned_passages(docs: DataFrame, known: DataFrame, min_words: int = MIN_WO
     seen = materialize(
         map_tasks(
             texts(docs),
-            partial(_document_windows, list(map(tuple, shapes)), _bitmap(known, size)),
+            partial(_document_windows, list(map(tuple, shapes)), key_bitmap(known, size)),
             "key bigint, doc_id bigint, position int, first_word int, found array<bigint>",
         )
     )
@@ -211,21 +208,6 @@ def _unit(value: str) -> str:
     return f"coalesce(try_element_at(map({entries}), {value}), {value})"
 
 
-def _bitmap(known: DataFrame, size: int) -> np.ndarray:
-    """64-bit words in which each of the ``size`` known keys has set one bit for each probe."""
-    bits = 1 << min(size.bit_length() + 7, _MAX_BITMAP_BITS)
-    probes = ", ".join(f"shiftrightunsigned(key, {shift}) & {bits - 1}" for shift in _PROBE_SHIFTS)
-    filled = (
-        known.selectExpr(f"explode(array({probes})) AS bit")
-        .groupBy(F.expr("bit DIV 64 AS word"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(bit % 64))) AS bits"))
-        .toArrow()
-    )
-    bitmap = np.zeros(bits // 64, np.int64)
-    bitmap[numbers(filled["word"])] = numbers(filled["bits"])
-    return bitmap
-
-
 def _keys(hashes: np.ndarray, width: int, reading: int) -> np.ndarray:
     return rolling_hashes(hashes, width).view(np.int64) ^ -reading
 
@@ -291,10 +273,6 @@ def _choose_windows(
 def _document_windows(
     shapes: Sequence[tuple[int, int]], bitmap: np.ndarray, batches: Batches
 ) -> Iterator[Columns]:
-    def listed(keys: np.ndarray, shift: int) -> np.ndarray:
-        bits = keys >> shift & 64 * len(bitmap) - 1
-        return bitmap[bits >> 6] >> (bits & 63) & 1 == 1
-
     for chunk in chunks(batches):
         readings = canonicalise(chunk["text"])
         if any(reading == _PUNCTUATED for reading, _ in shapes):
@@ -302,13 +280,12 @@ def _document_windows(
         for reading, width in shapes:
             parts = readings[reading]
             template = _keys(parts.symbols, width, reading)
-            forms = [(template, True)]
+            forms = [(template, possible_keys(bitmap, template))]
             if reading == _BY_WORD:
                 written = _keys(parts.values, width, reading)
-                forms.append((written, written != template))
-            for keys, wanted in forms:
-                starts = np.flatnonzero(listed(keys, _PROBE_SHIFTS[0]) & wanted)
-                starts = starts[listed(keys[starts], _PROBE_SHIFTS[1])]
+                starts = possible_keys(bitmap, written)
+                forms.append((written, starts[written[starts] != template[starts]]))
+            for keys, starts in forms:
                 owners = np.searchsorted(parts.offsets, starts, "right") - 1
                 inside = starts + width <= parts.offsets[owners + 1]
                 starts, owners = starts[inside], owners[inside]

@@ -25,11 +25,11 @@ from tallyhouse.llm.batches import (
     slices,
 )
 from tallyhouse.llm.tables import texts
-from tallyhouse.llm.words import places_in, split_words
+from tallyhouse.llm.words import WordMemo, split_words
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
-# When a worker's remembered words and ids exceed this, it forgets the later, mostly rarer, half.
+# How much of the words and ids that it has seen a worker remembers.
 MAX_CACHE_BYTES = 64 << 20
 
 _CHUNK_BYTES = 6 << 20
@@ -71,8 +71,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
+        self._memo = WordMemo(partial(_encode_each, encode=self._encode_word), MAX_CACHE_BYTES)
         self._merge = self._tokenizer.model.tokenize
         self._spellings = [self._respell(chr(code)) for code in range(256)]
         probe = pa.array([_PROBE])
@@ -104,24 +103,7 @@ class Encoder:
         return numbers(ids.flatten()), numbers(pc.list_value_length(ids))
 
     def _encode_words(self, documents: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if self._words.nbytes + self._ids.nbytes > MAX_CACHE_BYTES:
-            kept = len(self._words) // 2
-            self._words, self._ids = self._words[:kept], self._ids[:kept]
-        words = split_words(documents)
-        vocabulary, uses = words.vocabulary()
-
-        # The last place collects the remembered words that these documents do not use.
-        entries = np.full(len(vocabulary) + 1, -1)
-        entries[places_in(self._words, vocabulary)] = np.arange(len(self._words))
-        unknown = np.flatnonzero(entries[:-1] < 0)
-        entries[unknown] = len(self._words) + np.arange(len(unknown))
-        new_words = vocabulary.take(unknown)
-        self._words, self._ids = (
-            pa.concat_arrays([self._words, new_words]),
-            pa.concat_arrays([self._ids, *_encode_each(new_words, self._encode_word)]),
-        )
-        ids = self._ids.take(entries[:-1]).take(uses)
-        return numbers(ids.flatten()), words.totals(numbers(pc.list_value_length(ids)))
+        return self._memo.ids_of(split_words(documents))
 
 
 def _encode_each(strings: pa.Array, encode: Callable[[str], list[int]]) -> Iterator[pa.Array]:

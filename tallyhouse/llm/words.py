@@ -1,13 +1,13 @@
 """The words of many texts as flat arrays, and hashes of word sequences."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from tallyhouse.llm.batches import lists, numbers, offsets_of, ranges
+from tallyhouse.llm.batches import blobs, lists, numbers, offsets_of, ranges
 
 # A number with its separators, or any single character that is no letter and no space.
 _NUMBER_OR_MARK = r"\pN+(?:[.,/:]\pN+)*|[^\pL\pM\pN\s]"
@@ -56,6 +56,46 @@ class Words:
         return map(text.__getitem__, map(slice, places[starts].data, (places[stops] - 1).data))
 
 
+class WordMemo:
+    """Remembers the lists of token ids that ``encode`` yields for an array of new words.
+
+    Beyond ``max_bytes`` of words and ids it forgets the later, mostly rarer, half.
+    """
+
+    def __init__(self, encode: Callable[[pa.Array], Iterable[pa.Array]], max_bytes: int):
+        self._encode = encode
+        self._max_bytes = max_bytes
+        self._words = pa.array([], pa.string())
+        self._ids = pa.array([], pa.list_(pa.uint32()))
+
+    def ids_of(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in order, and how many each has."""
+        if self._words.nbytes + self._ids.nbytes > self._max_bytes:
+            kept = len(self._words) // 2
+            self._words, self._ids = self._words[:kept], self._ids[:kept]
+        vocabulary, uses = words.vocabulary()
+
+        # The last place collects the remembered words that these texts do not use.
+        entries = np.full(len(vocabulary) + 1, -1)
+        entries[places_in(self._words, vocabulary)] = np.arange(len(self._words))
+        unknown = np.flatnonzero(entries[:-1] < 0)
+        entries[unknown] = len(self._words) + np.arange(len(unknown))
+        new_words = vocabulary.take(unknown)
+        self._words, self._ids = (
+            pa.concat_arrays([self._words, new_words]),
+            pa.concat_arrays([self._ids, *self._encode(new_words)]),
+        )
+        ids = self._ids.take(entries[:-1]).take(uses)
+        return numbers(ids.flatten()), words.totals(numbers(pc.list_value_length(ids)))
+
+
+def lowered(texts: pa.Array, marks: bytes, replacement: bytes) -> pa.Array:
+    """The texts with A-Z in lower case, and one ASCII character in place of each of the marks."""
+    table = bytes.maketrans(marks, replacement * len(marks)).lower()
+    codes = np.frombuffer(b"".join(numbers(texts.view(pa.binary()))).translate(table), np.uint8)
+    return blobs(codes, numbers(pc.binary_length(texts))).view(pa.string())
+
+
 def split_words(texts: pa.Array) -> Words:
     """Split at spaces, tabs and ASCII line breaks, and at nothing else."""
     pieces = pc.ascii_split_whitespace(texts)
@@ -78,6 +118,11 @@ def places_in(words: pa.Array, known: pa.Array | list[str]) -> np.ndarray:
     return numbers(pc.index_in(words, pa.array(known, pa.string())).fill_null(-1))
 
 
+def positions_in(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Each number's place in ``known``, or -1."""
+    return numbers(pc.index_in(pa.array(values), pa.array(known)).fill_null(-1)).astype(np.int64)
+
+
 def word_hashes(words: pa.Array) -> np.ndarray:
     encoded = numbers(words.view(pa.binary()))
     return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(words))
