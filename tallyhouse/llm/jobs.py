@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.addresses import path_of, site_of
+from tallyhouse.llm.collocations import mine_collocations
 from tallyhouse.llm.decontamination import find_contamination
+from tallyhouse.llm.divergence import audit_sources
 from tallyhouse.llm.language import fit_languages, identify_languages
 from tallyhouse.llm.lm_scoring import score_documents
 from tallyhouse.llm.packing import assemble_sequences, pack_pieces
+from tallyhouse.llm.pieces import encode_texts
 from tallyhouse.llm.quality import score_quality
 from tallyhouse.llm.simhash import near_duplicate_groups
 from tallyhouse.llm.substrings import remove_repeats
@@ -130,3 +133,29 @@ def repeated_passages(spark: SparkSession, source: Source, window_words: int = 5
 def language_model_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Score every document by a recurrent model that is trained on four fifths of them."""
     return score_documents(read_table(spark, source, "documents"), held_out=fold() == 1)
+
+
+def phrase_collocations(
+    spark: SparkSession, source: Source, top: int = 2000, min_count: int = 100
+) -> DataFrame:
+    """List each language's phrases of two to five words that hold together most beyond chance."""
+    return mine_collocations(read_table(spark, source, "documents"), top, min_count)
+
+
+def source_divergence(
+    spark: SparkSession, source: Source, min_documents: int = 10, top_terms: int = 10
+) -> DataFrame:
+    """Measure how far each source's terms are from every other source's, and which stand out."""
+    return audit_sources(read_table(spark, source, "documents"), min_documents, top_terms)
+
+
+def piece_round_trip(
+    spark: SparkSession, source: Source, model_file: str | None = None
+) -> DataFrame:
+    """Encode every document with a SentencePiece model, decode it again, and digest both."""
+    return encode_texts(read_table(spark, source, "documents"), model_file, decode=True).selectExpr(
+        "doc_id",
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(array_join(CAST(ids AS array<string>), ','), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )

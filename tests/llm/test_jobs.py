@@ -10,7 +10,13 @@ from tests.support import assert_rows
 
 
 @pytest.mark.parametrize(
-    "job, name", [(jobs.nearest_vectors, "embeddings"), (jobs.repeated_passages, "documents")]
+    "job, name",
+    [
+        (jobs.nearest_vectors, "embeddings"),
+        (jobs.repeated_passages, "documents"),
+        (jobs.phrase_collocations, "documents"),
+        (jobs.source_divergence, "documents"),
+    ],
 )
 def test_job_matches_its_sql(spark, sample_folder, job, name):
     with duckdb.connect() as database:
@@ -30,7 +36,8 @@ def test_tables_of_nothing_but_nulls(spark, job):
         "benchmark": table(spark, "benchmark", [(1, prose(1)), (2, None)]),
         "embeddings": table(spark, "embeddings", [(n, None) for n in range(3)]),
     }
-    expected = {jobs.nearest_vectors: 0, jobs.training_sequences: 1}.get(job, 3)
+    without_rows = (jobs.nearest_vectors, jobs.phrase_collocations, jobs.source_divergence)
+    expected = {**dict.fromkeys(without_rows, 0), jobs.training_sequences: 1}.get(job, 3)
     assert len(job(spark, tables).collect()) == expected
 
 
