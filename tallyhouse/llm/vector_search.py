@@ -1,6 +1,7 @@
 """Exact top-k inner-product search over a vector-approximation file (Weber et al., 1998)."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import Batches, Columns, arrow_schema, map_groups, numbers
 from tallyhouse.llm.tables import one_per_id
+from tallyhouse.operators.joins import lookup
 from tallyhouse.session import shuffle_tasks
 from tallyhouse.sources.folders import materialize
 
@@ -19,25 +21,26 @@ CELL_BITS = 6
 BLOCK_COMPONENTS = 1 << 20
 
 _BOUNDS_AT_ONCE = 1 << 21
+_LONG = np.iinfo(np.int64)
 
 _BLOCK = (
-    "block bigint, bits int, vec_ids array<bigint>, lows array<bigint>, highs array<bigint>, "
+    "block bigint, bits int, vec_ids array<bigint>, lows array<double>, highs array<double>, "
     "cells binary, component_type string, vectors binary"
 )
-_HITS = "query_id bigint, vec_id bigint, score bigint"
 
 
 def integer_vectors(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """The vec_id and ``vector`` of ``embeddings``, with each component x as floor(scale * x).
 
-    Vectors that are null, or hold a null or non-finite component, are left out. So are those whose
-    product with themselves would not fit 64 bits; the product of any two others does.
+    These whole numbers are kept as doubles, so they may be of any size. Vectors that are null, or
+    in which a scaled component is null or not finite, are left out.
     """
     scaled = f"transform(embedding, x -> double(x) * {scale})"
+    floored = f"transform({scaled}, x -> IF(abs(x) < {2**53}, double(floor(x)), x))"
     return (
         one_per_id(embeddings.select("vec_id", "embedding"), "vec_id")
-        .where(f"aggregate({scaled}, 0D, (total, x) -> total + pow(abs(x) + 1, 2)) < 9.2e18")
-        .selectExpr("bigint(vec_id) AS vec_id", f"transform({scaled}, x -> floor(x)) AS vector")
+        .where(f"forall({scaled}, x -> abs(x) < double('inf'))")
+        .selectExpr("bigint(vec_id) AS vec_id", f"{floored} AS vector")
     )
 
 
@@ -48,12 +51,13 @@ def approximation_file(
 
     In a block each dimension is cut into ``2 ** bits`` equally populated cells (at most 256). The
     row holds the cells' lowest and highest values, every vector's packed cell numbers, and apart
-    from those the exact vectors. Blocks are dealt by id, so copies of one vector spread out.
+    from those the exact vectors. Blocks are dealt by id, so copies of one vector spread out. Only
+    vectors of similar length share a block, so a very long one does not widen the others.
     """
     if not 1 <= bits <= 8:
         raise ValueError("A cell number must have 1 to 8 bits")
     dealt, _ = _deal(vectors, "block", block_components)
-    return materialize(map_groups(dealt, "block", lambda rows: _approximate(bits, rows), _BLOCK))
+    return materialize(map_groups(dealt, "block", partial(_approximate, bits), _BLOCK))
 
 
 def top_k(
@@ -61,61 +65,127 @@ def top_k(
 ) -> DataFrame:
     """For each of ``queries`` (vec_id, vector), the ``k`` highest inner products in the index.
 
-    Each block of queries meets each block of the index in one task. There the cells give bounds
-    on every score, and exact vectors are read from the most promising bound on, until none that
-    is left could enter the result. The answer is exact.
+    First the cells alone bound every score, and the ``k`` highest lower bounds of all blocks tell
+    what a query is assured of. It then goes only to the blocks that could offer that much. There
+    exact vectors are read from the most promising bound on, until none that is left could enter
+    the result. The answer is exact.
 
     Returns query_id, rank (from 1), vec_id and score. A query never finds its own id, ties go to
     the smaller vec_id, and with fewer than ``k`` candidates all are returned. A shorter vector,
-    even an empty one, counts as padded with zeros.
+    even an empty one, counts as padded with zeros. Products may be of any size, but the job fails
+    if a score that it has to return does not fit 64 bits.
     """
-    queries, query_blocks = _deal(queries, "query_block", block_components)
-    tile, tasks, layout = ["block", "query_block"], shuffle_tasks(index), arrow_schema(_HITS)
-
-    def copied(rows: DataFrame, name: str, copies: int):
-        rows = rows.withColumn(name, F.expr(f"explode(sequence(0L, {max(copies, 1) - 1}L))"))
-        return rows.repartition(tasks, *tile).groupBy(*tile)
+    visits = materialize(
+        _promising_blocks(index, queries, k, block_components).join(queries, "vec_id")
+    )
+    crowds = visits.groupBy("block").agg(
+        F.expr(f"sum(size(vector)) DIV {block_components} + 1 AS tiles")
+    )
+    every_tile = F.expr("explode(sequence(0, tiles - 1))")
+    hits = _meet(
+        index.join(crowds.select("block", every_tile.alias("tile")), "block"),
+        lookup(visits, crowds, "block").selectExpr(
+            *visits.columns, "pmod(xxhash64(vec_id), tiles) AS tile"
+        ),
+        partial(_search_block, k),
+        "query_id bigint, vec_id bigint, excess int, score bigint",
+    )
+    order = Window.partitionBy("query_id").orderBy(F.desc("excess"), F.desc("score"), "vec_id")
+    too_wide = "raise_error('A score of query ' || query_id || ' does not fit 64 bits')"
+    return (
+        hits.withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") <= k)
+        .selectExpr("query_id", "rank", "vec_id", f"IF(excess = 0, score, {too_wide}) AS score")
+    )
 
-    def search(block: pa.Table, asked: pa.Table) -> pa.Table:
-        hits = list(_search_block(block, asked, k)) if len(block) and len(asked) else []
-        return pa.table(list(np.hstack([np.empty((3, 0), np.int64), *hits])), schema=layout)
 
+def _promising_blocks(
+    index: DataFrame, queries: DataFrame, k: int, block_components: int
+) -> DataFrame:
+    """Each query's vec_id and ``assured`` score, with every block that could reach that score."""
+    queries, tiles = _deal(queries, "tile", block_components)
     blocks = index.selectExpr("coalesce(max(block) + 1, 0)").first()[0]
-    tiles = copied(index, "query_block", query_blocks).cogroup(copied(queries, "block", blocks))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+
+    def copied(rows: DataFrame, name: str, copies: int) -> DataFrame:
+        return rows.withColumn(name, F.expr(f"explode(sequence(0L, {max(copies, 1) - 1}L))"))
+
+    bounds = materialize(
+        _meet(
+            copied(index.drop("vectors"), "tile", tiles),
+            copied(queries, "block", blocks),
+            partial(_bound_block, k),
+            "vec_id bigint, block bigint, most double, least array<double>",
+        )
+    )
+    assured = (
+        bounds.selectExpr("vec_id", "explode(least) AS assured")
+        .withColumn("rank", F.expr("row_number() OVER (PARTITION BY vec_id ORDER BY assured DESC)"))
+        .where(F.col("rank") == k)
+    )
     return (
-        tiles.applyInArrow(search, _HITS)
-        .select("query_id", rank.alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= k)
+        bounds.join(assured, "vec_id", "left")
+        .fillna({"assured": -np.inf})
+        .where("most >= assured")
+        .select("vec_id", "block", "assured")
     )
 
 
+def _meet(
+    blocks: DataFrame,
+    queries: DataFrame,
+    work: Callable[[dict, pa.Table], Iterable[tuple]],
+    schema: str,
+) -> DataFrame:
+    """Give ``work`` each block's values together with the queries of one of its tiles."""
+    layout, tasks = arrow_schema(schema), shuffle_tasks(blocks)
+
+    def run(block: pa.Table, asked: pa.Table) -> pa.Table:
+        if not (len(block) and len(asked)):
+            return layout.empty_table()
+        rows = work({name: block[name][0] for name in block.column_names}, asked)
+        return pa.Table.from_struct_array(pa.array(list(rows), pa.struct(layout)))
+
+    blocks, queries = (
+        side.repartition(tasks, "block", "tile").groupBy("block", "tile")
+        for side in (blocks, queries)
+    )
+    return blocks.cogroup(queries).applyInArrow(run, schema)
+
+
 def _deal(vectors: DataFrame, name: str, block_components: int) -> tuple[DataFrame, int]:
-    """The vectors with the number of their block, and how many blocks there are."""
-    rows, width = vectors.selectExpr("count(*)", "greatest(max(size(vector)), 1)").first()
-    blocks = rows * width // block_components + 1
-    block = F.pmod(F.xxhash64("vec_id"), blocks).alias(name)
-    return vectors.select(block, "vec_id", "vector"), blocks
-
-
-def _matrix(vectors: pa.ChunkedArray, width: int = 1) -> np.ndarray:
-    """The vectors as rows, padded with zeros to the longest of them or to ``width``."""
-    lengths = numbers(pc.list_value_length(vectors))
-    present = np.arange(max(lengths.max(), width)) < lengths[:, None]
-    matrix = np.zeros(present.shape, np.int64)
+    """The vectors with the number of their block, and how many blocks there are.
+
+    Lengths with the same number of binary digits form a class, and each class has its own blocks.
+    """
+    digits = F.length(F.bin(F.size("vector")))
+    classes = vectors.groupBy(digits).agg(F.count("*"), F.expr("greatest(max(size(vector)), 1)"))
+    block, blocks = F.lit(0).cast("bigint"), 0
+    for size, rows, width in sorted(classes.collect()):
+        needed = min(rows, rows * width // block_components + 1)
+        own = blocks + F.pmod(F.xxhash64("vec_id"), needed)
+        block, blocks = F.when(digits == size, own).otherwise(block), blocks + needed
+    return vectors.select(block.alias(name), "vec_id", "vector"), blocks
+
+
+def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
+    """The vectors as rows, cut or padded with zeros to ``width``."""
+    vectors = pc.list_slice(vectors, 0, width)
+    present = np.arange(width) < numbers(pc.list_value_length(vectors))[:, None]
+    matrix = np.zeros(present.shape)
     matrix[present] = numbers(pc.list_flatten(vectors))
     return matrix
 
 
 def _approximate(bits: int, batches: Batches) -> Iterator[Columns]:
     rows = pa.Table.from_batches(list(batches))
-    vectors = _matrix(rows["vector"])
+    vectors = _matrix(rows["vector"], max(numbers(pc.list_value_length(rows["vector"])).max(), 1))
     ordered = np.sort(vectors, axis=0)
     firsts = np.arange(2**bits + 1) * len(vectors) // 2**bits
     lows, highs = ordered[firsts[:-1]].T, ordered[np.maximum(firsts[1:], 1) - 1].T
     cells = np.column_stack([*map(np.searchsorted, highs, vectors.T)]).astype(np.uint8)
     packed = np.packbits(np.unpackbits(cells[..., None], axis=-1, count=bits, bitorder="little"))
-    narrowest = np.min_scalar_type(-np.abs(vectors).max() - 1)
+    largest = int(np.abs(vectors).max())
+    narrowest = np.min_scalar_type(-largest - 1) if largest <= _LONG.max else vectors.dtype
     yield {
         "block": rows["block"][:1].to_pylist(),
         "bits": [bits],
@@ -128,50 +198,68 @@ def _approximate(bits: int, batches: Batches) -> Iterator[Columns]:
     }
 
 
-def _search_block(block: pa.Table, asked: pa.Table, k: int) -> Iterator[np.ndarray]:
-    """For each query, the rows query_id, vec_id and score of its best hits in one block."""
-    stored = {name: block[name][0] for name in block.column_names}
-    ids, bits = numbers(stored["vec_ids"].values), stored["bits"].as_py()
-    exact = np.frombuffer(stored["vectors"].as_buffer(), stored["component_type"].as_py())
-    exact = exact.reshape(len(ids), -1)
-    width = exact.shape[1]
-
-    cells = np.unpackbits(np.frombuffer(stored["cells"].as_buffer(), np.uint8))[: exact.size * bits]
-    cells = np.packbits(cells.reshape(-1, width, bits), axis=-1, bitorder="little")[..., 0]
-    places = cells + np.arange(width) * 2**bits
-    lows, highs = (numbers(stored[side].values)[places].T for side in ("lows", "highs"))
-    centres = (highs + lows) / 2
+def _scan_cells(block: dict, asked: pa.Table) -> Iterator[tuple]:
+    """Each query's id and vector, and the least and the most that each stored vector can score."""
+    ids, bits = numbers(block["vec_ids"].values), block["bits"].as_py()
+    width = len(block["lows"]) >> bits
+    cells = np.unpackbits(np.frombuffer(block["cells"].as_buffer(), np.uint8))
+    cells = cells[: len(ids) * width * bits].reshape(-1, width, bits)
+    places = np.packbits(cells, axis=-1, bitorder="little")[..., 0] + np.arange(width) * 2**bits
+    lows, highs = (numbers(block[side].values)[places].T / 2 for side in ("lows", "highs"))
     # The slight widening covers what floating-point sums can be off by.
-    radii = (highs - lows) / 2 + 1e-9 * (np.abs(highs) + np.abs(lows))
-
-    query_ids, queries = numbers(asked["vec_id"]), _matrix(asked["vector"], width)[:, :width]
-    step = _BOUNDS_AT_ONCE // len(ids) + 1
-    for start in range(0, len(queries), step):
-        some = queries[start : start + step]
-        bounds = zip(some.astype(float) @ centres, np.abs(some).astype(float) @ radii)
-        for query_id, query, (middle, slack) in zip(query_ids[start:], some, bounds):
-            middle[ids == query_id] = -np.inf
-            rows, scores = _refine(query, middle - slack, middle + slack, exact, ids, k)
-            yield np.stack([np.full(len(rows), query_id), ids[rows], scores])
+    centres, radii = highs + lows, highs - lows + 2e-9 * (np.abs(highs) + np.abs(lows))
+
+    step = _BOUNDS_AT_ONCE // max(len(ids), width) + 1
+    for some in (asked.slice(start, step) for start in range(0, len(asked), step)):
+        queries = _matrix(some["vector"], width)
+        with np.errstate(over="ignore", invalid="ignore"):
+            middle, slack = queries @ centres, np.abs(queries) @ radii
+            least, most = middle - slack, middle + slack
+        unknown = ~(np.isfinite(least) & np.isfinite(most))
+        least[unknown], most[unknown] = -np.inf, np.inf
+        own = numbers(some["vec_id"])[:, None] == ids
+        least[own] = most[own] = -np.inf
+        yield from zip(some["vec_id"].to_pylist(), queries, least, most)
+
+
+def _bound_block(k: int, block: dict, asked: pa.Table) -> Iterator[tuple]:
+    for query_id, _, least, most in _scan_cells(block, asked):
+        highest = np.partition(least, -k)[-k:] if len(least) > k else least
+        yield query_id, block["block"].as_py(), most.max(), highest.tolist()
+
+
+def _search_block(k: int, block: dict, asked: pa.Table) -> Iterator[tuple]:
+    """Each query's best hits in one block. The excess tells on which side a score passes a long."""
+    ids = numbers(block["vec_ids"].values)
+    exact = np.frombuffer(block["vectors"].as_buffer(), block["component_type"].as_py())
+    exact = exact.reshape(len(ids), -1)
+    for (query_id, query, _, most), assured in zip(_scan_cells(block, asked), asked["assured"]):
+        rows, scores = _refine(query, assured.as_py(), most, exact, ids, k)
+        for vec_id, score in zip(ids[rows].tolist(), scores.tolist()):
+            fitting = min(max(score, _LONG.min), _LONG.max)
+            yield query_id, vec_id, (score > fitting) - (score < fitting), fitting
 
 
 def _refine(
-    query: np.ndarray,
-    least: np.ndarray,
-    most: np.ndarray,
-    exact: np.ndarray,
-    ids: np.ndarray,
-    k: int,
+    query: np.ndarray, assured: float, most: np.ndarray, exact: np.ndarray, ids: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The best ``k`` rows and their scores, given the ``least`` and ``most`` each can score."""
-    assured = np.partition(least, -k)[-k] if len(ids) >= k else -np.inf
+    """The best ``k`` rows and their scores, of those whose ``most`` reaches the assured score."""
     waiting = np.flatnonzero((most >= assured) & (most > -np.inf))
     waiting = waiting[np.argsort(-most[waiting])]
 
     rows, scores, step = waiting[:0], np.empty(0, np.int64), 4 * k
-    while len(waiting) and (len(rows) < k or most[waiting[0]] >= scores[-1]):
+    while len(waiting) and (len(rows) < k or float(most[waiting[0]]) >= int(scores[-1])):
         read, waiting, step = waiting[:step], waiting[step:], 2 * step
-        rows, scores = np.append(rows, read), np.append(scores, exact[read] @ query)
+        rows, scores = np.append(rows, read), np.append(scores, _products(exact[read], query))
         best = np.lexsort((ids[rows], -scores))[:k]
         rows, scores = rows[best], scores[best]
     return rows, scores
+
+
+def _products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Exact inner products: in 64 bits where that is safe, and else in integers of any width."""
+    largest = [int(np.abs(side).max()) + 1 for side in (vectors, query)]
+    if largest[0] * largest[1] * len(query) <= _LONG.max:
+        return vectors.astype(np.int64) @ query.astype(np.int64)
+    widened = np.frompyfunc(int, 1, 1)
+    return widened(vectors) @ widened(query)

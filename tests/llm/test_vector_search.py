@@ -32,12 +32,43 @@ def test_many_blocks_with_a_third_of_copies_equal_all_products(spark, bits):
 
 def test_odd_vectors(spark):
     usable = {-50: [1.0, -0.001], 0: [], 7: [0.5], 100: [2.0**22, 2.0**22 + 1, 3.0], 9: [2.0**22]}
-    unusable = [(50, None), (1, [None, 1.0]), (2, [math.nan]), (150, [math.inf]), (3, [1e30])]
+    unusable = [(50, None), (1, [None, 1.0]), (2, [math.nan]), (150, [math.inf])]
     rows = [*usable.items(), *unusable, (7, [0.5]), (None, [1.0])]
     embeddings = with_clashing_columns(table(spark, "embeddings", rows))
     assert_rows(nearest_vectors(spark, {"embeddings": embeddings}), by_all_products(usable, 50))
 
 
+def test_large_components_are_scored_exactly(spark):
+    # The third's products cancel beyond 64 bits, and the fourth's score would not fit a long.
+    vectors = {0: [1.0, 0.0, 1.0, 1.0], 1: [2.0**24], 2: [1e30, 5.0, -1e30, 3.0], 3: [-1e300]}
+    vectors |= {n: [n / 10] for n in range(4, 9)}
+    found = nearest_vectors(spark, {"embeddings": table(spark, "embeddings", vectors.items())})
+    assert_rows(found, by_all_products(vectors, 50))
+    assert_rows(found.where("rank = 1"), [(0, 1, 1, 2**40)])
+
+
+def test_a_result_that_no_long_can_hold_is_an_error(spark):
+    embeddings = table(spark, "embeddings", [(0, [1.0]), (1, [1e30])])
+    with pytest.raises(Exception, match="does not fit 64 bits"):
+        nearest_vectors(spark, {"embeddings": embeddings}).collect()
+
+
+def test_one_very_long_vector_does_not_widen_the_others(spark):
+    embeddings = {n: [n % 7 / 7, 1.0] for n in range(200)} | {1000: [0.5] * 50_000}
+    vectors = integer_vectors(table(spark, "embeddings", embeddings.items()))
+    index = approximation_file(vectors, block_components=1000)
+    assert index.count() == 2
+    assert_rows(top_k(index, vectors.where("vec_id % 50 = 0")), by_all_products(embeddings, 50))
+
+
+def test_a_query_meets_the_exact_vectors_of_few_blocks(spark):
+    matrix = np.random.default_rng(0).normal(0, 0.3, (3000, 8))
+    vectors = integer_vectors(table(spark, "embeddings", enumerate(matrix.tolist())))
+    index = approximation_file(vectors, block_components=600)
+    visits = vector_search._promising_blocks(index, vectors.where("vec_id < 20"), 3, 600)
+    assert index.count() == 41 and visits.count() < 20 * 5
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])], [(1, [1.0]), (2, [1.0])]])
 def test_no_queries_or_no_candidates(spark, rows):
     assert nearest_vectors(spark, {"embeddings": table(spark, "embeddings", rows)}).collect() == []
@@ -52,6 +83,6 @@ def test_reading_stops_once_the_result_is_certain():
             return rows[:, None]
 
     query, scores = np.array([1]), np.arange(1000)
-    rows, _ = vector_search._refine(query, scores - 300.0, scores + 2.0, Watched(), scores, 3)
+    rows, _ = vector_search._refine(query, 697.0, scores + 2.0, Watched(), scores, 3)
     assert rows.tolist() == [999, 998, 997]
     assert read == list(range(999, 987, -1))
