@@ -28,9 +28,12 @@ from tallyhouse.sources.folders import materialize
 WINDOW_WORDS = 8
 MIN_WORDS = 13
 
-# A template of fewer words than this does not tell a question from ordinary text.
+# Fewer words than this do not tell a question from ordinary text.
 MIN_ITEM_WORDS = 5
 
+# A window that more items than this share is joined once for each class of them, not for each item.
+MAX_SHARERS = 8
+
 # Two numbers of a question can be equal by chance, so this many may break a repetition.
 CHANCE_REPEATS = 1
 
@@ -59,37 +62,48 @@ def find_contamination(
     changed. An item with stretches of little else than slots is also one whole template, if it has
     any fixed word. One under ``MIN_ITEM_WORDS`` must occur whole, with its punctuation.
 
-    A document holds an item if a passage with consistent slots matches ``min_words`` of its words,
-    or all such passages together cover ``min_coverage`` of it. Items with the same text are
-    searched once, and phrases that many items share are only looked up where they can matter.
-    A run of ``min_words`` words as written counts whatever the slots around it hold.
+    A document matches an item if a passage with consistent slots has ``min_words`` of its words,
+    or all such passages together cover ``min_coverage`` of it. A run of ``min_words`` words as
+    written counts whatever the slots around it hold. The match is a mere mention if it has fewer
+    than ``MIN_ITEM_WORDS`` words, or nothing but boilerplate, such as an instruction that many
+    items put before their own question. Otherwise the document holds the item.
+
+    Items with the same text are searched once. So is a passage that many items share, and where a
+    document has nothing else of them, they count as one.
 
     Returns doc_id, contaminated, n_items (how many it holds), and for the best covered of them,
     or else null: item_id, matched_words, coverage, first_word (where the match starts, counting
-    from 0) and reparameterised (some slot has another value). Ties go to the smaller item_id.
-    Null and empty texts are clean, and so is everything under an empty benchmark.
+    from 0) and reparameterised (some slot has another value); then n_mentions. Ties go to the
+    smaller item_id. Null and empty texts are clean, and so is everything under an empty benchmark.
     """
     known = materialize(_benchmark_windows(benchmark, window_words))
     found = (
-        _aligned_passages(docs, _mark_stock_phrases(known, min_words, min_coverage), min_words)
+        _aligned_passages(docs, _mark_shared_windows(known, min_words, min_coverage), min_words)
         .groupBy("doc_id", *_ITEM)
         .agg(
             F.expr("size(array_distinct(flatten(collect_set(places)))) AS matched_words"),
             F.expr("max(size(places)) AS longest"),
             F.expr("min(first_word) AS first_word"),
             F.expr("any(reparameterised) AS reparameterised"),
+            F.expr("every(boilerplate) AS boilerplate"),
         )
         .withColumn("coverage", F.expr("matched_words / item_words"))
         .where((F.col("longest") >= min_words) | (F.col("coverage") >= min_coverage))
     )
+    holds = F.expr(f"matched_words >= {MIN_ITEM_WORDS} AND NOT boilerplate")
     details = F.struct("item_id", "matched_words", "coverage", "first_word", "reparameterised")
     best = found.groupBy("doc_id").agg(
-        F.sum("copies").alias("n_items"),
-        F.max_by(details, F.expr("struct(coverage, ~item_id)")).alias("best"),
+        F.sum(F.when(holds, F.col("copies"))).alias("n_items"),
+        F.max_by(details, F.when(holds, F.expr("struct(coverage, ~item_id)"))).alias("best"),
+        F.sum(F.when(~holds, F.col("copies"))).alias("n_mentions"),
     )
     everyone = docs.selectExpr("bigint(doc_id) AS doc_id").dropna().distinct()
     return everyone.join(best, "doc_id", "left").selectExpr(
-        "doc_id", "n_items IS NOT NULL AS contaminated", "coalesce(n_items, 0) AS n_items", "best.*"
+        "doc_id",
+        "n_items IS NOT NULL AS contaminated",
+        "coalesce(n_items, 0) AS n_items",
+        "best.*",
+        "coalesce(n_mentions, 0) AS n_mentions",
     )
 
 
@@ -101,8 +115,8 @@ def _aligned_passages(docs: DataFrame, known: DataFrame, min_words: int = MIN_WO
     are consistent: names, units and numbers that are equal in the item are equal in the document,
     and different ones different. Otherwise only its runs of ``min_words`` words as written count.
 
-    Returns doc_id, item_id, item_words, copies, places (the item's matched words), first_word and
-    reparameterised.
+    Returns doc_id, item_id, item_words, copies, places (the item's matched words), first_word,
+    reparameterised and boilerplate.
     """
     size, shapes = known.selectExpr("count(*)", "collect_set((reading, size(kinds)))").first()
     seen = materialize(
@@ -132,6 +146,7 @@ def _aligned_passages(docs: DataFrame, known: DataFrame, min_words: int = MIN_WO
         .agg(
             F.expr(f"array_distinct(flatten(collect_list({pairs}))) AS pairs"),
             F.expr("min(first_word) AS first_word"),
+            F.expr("every(boilerplate) AS boilerplate"),
         )
         .withColumn("consistent", F.expr(consistent))
         .withColumn("same", F.expr("sort_array(filter(pairs, p -> p.expected = p.found).place)"))
@@ -143,6 +158,7 @@ def _aligned_passages(docs: DataFrame, known: DataFrame, min_words: int = MIN_WO
             f"IF(consistent, pairs.place, {quoted}) AS places",
             "first_word + IF(consistent, 0, runs[0] - array_min(pairs.place)) AS first_word",
             "consistent AND exists(pairs, p -> p.expected != p.found) AS reparameterised",
+            "boilerplate",
         )
     )
 
@@ -162,29 +178,63 @@ def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     )
 
 
-def _mark_stock_phrases(known: DataFrame, min_words: int, min_coverage: float) -> DataFrame:
-    """Mark as ``stock`` each item's most widely shared windows, while they cannot convict alone.
+def _mark_shared_windows(known: DataFrame, min_words: int, min_coverage: float) -> DataFrame:
+    """Mark the windows that are ``boilerplate``, and as ``stock`` those that need start no pair.
 
-    A document that holds the item then has one of its other windows too. So a stock phrase is
-    only looked up for those pairs, and never joins all its documents to all its items.
+    A stock window is only looked up for the documents that another window of its item has found,
+    so it never joins all its documents to all its items. An item's most widely shared windows are
+    stock while they cannot match alone, or if another item stands for its whole shared passage.
     """
     shared = known.groupBy("key").agg(F.count_distinct("item_id").alias("items")).where("items > 1")
     if shared.isEmpty():
-        return known.withColumn("stock", F.lit(False))
+        return known.withColumns({"stock": F.lit(False), "boilerplate": F.lit(False)})
+    shared = materialize(HotKeys(known, "key", "item_id").lookup(shared))
     window = ["item_id", "start", "key"]
     commonest = Window.partitionBy("item_id").orderBy(F.desc("items"), "start", "key")
     covered = F.size(F.array_distinct(F.flatten(F.collect_list("places").over(commonest))))
-    stock = (
-        HotKeys(known, "key", "item_id")
-        .lookup(shared)
+    too_few = (
         # More windows than this would start at too many words.
-        .withColumn("rank", F.row_number().over(commonest))
+        shared.withColumn("rank", F.row_number().over(commonest))
         .where(F.col("rank") < _KEYS_PER_WORD * min_words)
         .withColumn("covered", covered)
         .where((F.col("covered") < min_words) & (F.expr("covered / item_words") < min_coverage))
-        .selectExpr(*window, "true AS stock")
+        .selectExpr(*window, "true AS stock", "false AS boilerplate")
+    )
+    wide = shared.where(F.col("items") > MAX_SHARERS)
+    marks = (
+        too_few.union(wide.join(_passage_classes(wide), "item_id").select(too_few.columns))
+        .groupBy(window)
+        .agg(F.expr("any(stock) AS stock"), F.expr("any(boilerplate) AS boilerplate"))
+    )
+    return materialize(known.join(marks, window, "left").fillna(False))
+
+
+def _passage_classes(windows: DataFrame) -> DataFrame:
+    """For each item, whether its widely shared ``windows`` are ``stock`` and ``boilerplate``.
+
+    Items that have the same windows in the same places, with their slots repeating alike, match
+    the same passages. The shortest, which these cover best, stands for the whole class.
+    """
+    slots = f"""flatten(transform(windows, w -> array_compact(zip_with(
+        w.kinds, w.expected, (kind, value) -> IF(kind = {FIXED}, NULL, {_unit("value")})))))"""
+    signature = """xxhash64(
+        transform(windows, w -> struct(w.key, w.start - w.places[0])),
+        transform(places, place -> place - places[0]),
+        transform(slots, slot -> array_position(slots, slot)))"""
+    parts = F.struct("reading", "start", "key", "places", "kinds", "expected")
+    passages = (
+        windows.groupBy("item_id", "item_words")
+        .agg(F.sort_array(F.collect_list(parts)).alias("windows"))
+        .withColumns({"places": F.flatten("windows.places"), "slots": F.expr(slots)})
+    )
+    shortest = passages.groupBy(F.expr(signature)).agg(
+        F.expr("min(struct(item_words, item_id)).item_id AS item_id"), F.lit(False).alias("stock")
+    )
+    return passages.join(shortest, "item_id", "left").selectExpr(
+        "item_id",
+        "stock IS NULL AS stock",
+        f"item_words - size(array_distinct(places)) >= {MIN_ITEM_WORDS} AS boilerplate",
     )
-    return materialize(known.join(stock, window, "left").fillna(False, "stock"))
 
 
 def _conflicts(kind: int) -> str:

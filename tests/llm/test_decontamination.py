@@ -1,5 +1,7 @@
 """The questions here are made up for the tests."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -70,7 +72,7 @@ CASES = {
     "other operators": ("What is 12 * 7 + 3 - 4?", None, None),
     "mostly slots": ("Sort descending: 1, 2, 3, 4, 5, 6, 7, 8, 9", 6, True),
     "too few slots": ("Sort descending: 1, 2, 3, 4, 5, 6, 7", None, None),
-    "three words": ("capital of\nPeru?", 7, False),
+    "three words": ("capital of\nPeru?", None, None),
     "three words in a statement": ("Lima is the capital of Peru.", None, None),
 }
 
@@ -124,21 +126,67 @@ def test_a_stock_phrase_pairs_nothing_but_still_counts(spark, monkeypatch):
     docs, benchmark = documents(spark, texts), table(spark, "benchmark", items)
 
     known = decontamination._benchmark_windows(benchmark, 8)
-    marked = decontamination._mark_stock_phrases(known, 13, 0.6)
+    marked = decontamination._mark_shared_windows(known, 13, 0.6)
     assert set(values(decontamination._aligned_passages(docs, marked), "doc_id")) == {99}
 
     found = find_contamination(docs, benchmark)
     assert_rows(found.where("contaminated").select("item_id", "matched_words"), [(7, 13)])
-    unmarked = known.withColumn("stock", F.lit(False))
-    monkeypatch.setattr(decontamination, "_mark_stock_phrases", lambda *_: unmarked)
+    unmarked = marked.withColumn("stock", F.lit(False))
+    monkeypatch.setattr(decontamination, "_mark_shared_windows", lambda *_: unmarked)
     assert_rows(found, find_contamination(docs, benchmark))
 
 
+def test_a_brief_item_is_reported_but_convicts_nobody(spark, verdicts):
+    assert [name for name, row in verdicts.items() if row.n_mentions] == ["three words"]
+    docs = documents(spark, {1: "The cat sat.", 2: "the", 3: "A cat."})
+    found = find_contamination(docs, table(spark, "benchmark", [(1, "the")]))
+    assert_rows(found.select("contaminated", "n_mentions"), [(False, 1), (False, 1), (False, 0)])
+
+
+def test_a_shared_instruction_is_joined_once_and_convicts_nobody(spark):
+    instruction = "read the question below with care and then give only the final answer as text"
+    items = [(n, f"{instruction} topic{'x' * n} {prose(n, 8).lower()}") for n in range(100)]
+    texts = {n: f"{prose(n + 100)} {instruction} none" for n in range(100)}
+    docs, benchmark = documents(spark, texts | {999: items[7][1]}), table(spark, "benchmark", items)
+
+    known = decontamination._benchmark_windows(benchmark, 8)
+    marked = decontamination._mark_shared_windows(known, 13, 0.6)
+    # In each of the two readings, one passage for each document and one for the real question.
+    assert decontamination._aligned_passages(docs, marked).count() == 2 * (101 + 1)
+    found = find_contamination(docs, benchmark).select("contaminated", "item_id", "n_mentions")
+    assert_rows(found, [(False, None, 1)] * 100 + [(True, 7, 1)])
+
+
+def test_verdicts_on_templates_equal_trying_every_item_on_every_text(spark):
+    chance, names = random.Random(0), ["Ana", "Bo", "Cy", "Di", "Ed"]
+    frames = ["{} gave {} to {} who kept {} for {}", "{} owes {} and {} lends {} to {}"]
+
+    def question(people):
+        slots = [chance.choice(people if place % 2 == 0 else "123") for place in range(5)]
+        return chance.choice(frames), slots
+
+    def conflicts(expected, found):
+        return len(set(zip(expected, found))) - min(len(set(expected)), len(set(found)))
+
+    def holds(text, item):
+        (frame, found), (item_frame, expected) = text, item
+        by_kind = [conflicts(expected[kind::2], found[kind::2]) for kind in (0, 1)]
+        return frame == item_frame and by_kind[0] == 0 and by_kind[1] <= 1
+
+    items, texts = [question(names[:2]) for _ in range(40)], [question(names) for _ in range(150)]
+    spelt = [[frame.format(*slots) for frame, slots in side] for side in (texts, items)]
+    docs = documents(spark, dict(enumerate(spelt[0])))
+    found = find_contamination(docs, table(spark, "benchmark", enumerate(spelt[1])))
+    expected = [n for n, text in enumerate(texts) if any(holds(text, item) for item in items)]
+    assert values(found.where("contaminated"), "doc_id") == expected
+    assert 30 < len(expected) < 120
+
+
 def test_odd_rows(spark):
     items = [(1, ODD_TEXTS[8][-200:]), (2, None), (3, ""), (4, "one"), (None, ODD_TEXTS[5])]
     found = by_id(find_contamination(odd_documents(spark), table(spark, "benchmark", items * 2)))
-    expected = {n: n in (4, 8) for n in ODD_TEXTS}
-    assert {n: row.contaminated for n, row in found.items()} == expected
+    expected = {n: (n == 8, n == 4) for n in ODD_TEXTS}
+    assert {n: (row.contaminated, row.n_mentions) for n, row in found.items()} == expected
 
 
 def test_empty_tables(spark):
