@@ -4,7 +4,7 @@ import html
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,10 +32,10 @@ from tallyhouse.sources.folders import materialize
 
 UNDETERMINED = "und"
 
-# Byte trigrams are hashed into this many buckets. With the limit on languages, that bounds the
-# model which every task gets at 32 MiB.
+# Byte trigrams are hashed into this many buckets, and one pass over the pages scores this many
+# languages. That bounds the part of the model which a task gets at 32 MiB.
 BUCKETS = 1 << 15
-MAX_LANGUAGES = 256
+LANGUAGES_PER_PASS = 256
 
 # Before a crawl says otherwise, a declared language is believed as if 9 of 10 had been right.
 _DECLARED_RIGHT, _DECLARED_WRONG = 9.0, 1.0
@@ -61,19 +61,19 @@ class LanguageModel:
 
 
 def fit_languages(docs: DataFrame) -> LanguageModel:
-    """Count the byte trigrams of all ``docs`` (text, lang). Rows without a language are ignored."""
-    labelled = docs.select(F.expr("lower(trim(lang)) AS lang"), text_of()).where("lang != ''")
-    named = labelled.select("lang").distinct().take(MAX_LANGUAGES + 1)
-    languages = sorted(row.lang for row in named)
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"The documents name more than {MAX_LANGUAGES} languages")
+    """Count the byte trigrams of all ``docs`` (doc_id, text, lang), in any number of languages.
 
+    Rows without a language are ignored, and rows that share an id count once.
+    """
+    labelled = one_per_id(docs).select(F.expr("lower(trim(lang)) AS lang"), text_of())
+    labelled = labelled.where("lang != ''")
     seen = (
         map_tasks(labelled, _count_trigrams, "lang string, bucket int, uses bigint")
         .groupBy("lang", "bucket")
         .agg(F.sum("uses").alias("uses"))
         .toArrow()
     )
+    languages = sorted(pc.unique(seen["lang"]).to_pylist())
     counts = np.zeros((len(languages) or 1, BUCKETS))
     counts[places_in(seen["lang"], languages), numbers(seen["bucket"])] = numbers(seen["uses"])
     # All languages get the same floor, so a trigram that none has seen favours none.
@@ -99,8 +99,7 @@ def identify_languages(pages: DataFrame, model: LanguageModel) -> DataFrame:
     located = one_per_id(pages.select("page_id", "url", "html"), "page_id").select(
         "page_id", host.alias("host"), text_of("html")
     )
-    schema = "page_id bigint, host string, declared_lang string, worded boolean, text array<double>"
-    read = materialize(map_chunks(located, partial(_read_pages, model), schema, "html"))
+    read = materialize(_with_text_chances(located, model))
 
     languages = F.array(*map(F.lit, model.languages))
     declared = F.coalesce(F.array_position(languages, F.col("declared_lang")), F.lit(0))
@@ -131,14 +130,32 @@ def identify_languages(pages: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def _with_text_chances(pages: DataFrame, model: LanguageModel) -> DataFrame:
+    """Each page's declared_lang, whether it is worded, and the languages' chances by its text."""
+    schema = "page_id bigint, host string, declared_lang string, worded boolean, fits array<double>"
+    firsts = range(LANGUAGES_PER_PASS, len(model.languages), LANGUAGES_PER_PASS)
+    blocks = np.split(model.log_chances, firsts)
+
+    def extended(read: DataFrame, further: DataFrame) -> DataFrame:
+        both = read.join(further.selectExpr("page_id", "fits AS further"), "page_id")
+        return both.withColumn("fits", F.concat("fits", "further")).drop("further")
+
+    passes = (map_chunks(pages, partial(_read_pages, block), schema, "html") for block in blocks)
+    odds = "transform(array(array_max(fits)), best -> transform(fits, fit -> exp(fit - best)))[0]"
+    return reduce(extended, passes).withColumn("text", _normalised(F.expr(odds))).drop("fits")
+
+
 def _fused(chances: Column, more_chances: Column) -> Column:
-    """The product of two arrays of chances, scaled to a sum of one."""
-    product = F.zip_with(chances, more_chances, lambda one, other: one * other)
+    return _normalised(F.zip_with(chances, more_chances, lambda one, other: one * other))
+
+
+def _normalised(odds: Column) -> Column:
+    """An array scaled to a sum of one."""
     return F.aggregate(
-        product,
+        odds,
         F.lit(0.0),
         lambda total, chance: total + chance,
-        lambda total: F.transform(product, lambda chance: chance / total),
+        lambda total: F.transform(odds, lambda chance: chance / total),
     )
 
 
@@ -176,14 +193,12 @@ def _count_trigrams(batches: Batches) -> Iterator[Columns]:
         yield {"lang": [language] * len(buckets), "bucket": buckets, "uses": uses[buckets]}
 
 
-def _read_pages(model: LanguageModel, chunk: pa.RecordBatch) -> Columns:
+def _read_pages(log_chances: np.ndarray, chunk: pa.RecordBatch) -> Columns:
     prose = numbers(pc.replace_substring_regex(chunk["html"], _MARKUP, " "))
     buckets, counts = _trigrams(pa.array(map(html.unescape, prose), pa.string()))
     owners = np.repeat(np.arange(len(chunk)), counts)
-    fits = np.array([np.bincount(owners, row[buckets], len(chunk)) for row in model.log_chances]).T
     # Every byte lies in three trigrams, and would otherwise count three times.
-    chances = np.exp((fits - fits.max(axis=1, keepdims=True)) / 3)
-    chances /= chances.sum(axis=1, keepdims=True)
+    fits = np.array([np.bincount(owners, row[buckets], len(chunk)) for row in log_chances]).T / 3
     codes = [
         pc.struct_field(pc.extract_regex(chunk["html"], pattern), "code")
         for pattern in (_DECLARED, _DECLARED_IN_HEADER)
@@ -193,5 +208,5 @@ def _read_pages(model: LanguageModel, chunk: pa.RecordBatch) -> Columns:
         "host": chunk["host"],
         "declared_lang": pc.ascii_lower(pc.coalesce(*codes)),
         "worded": counts > 0,
-        "text": lists(chances.ravel(), np.full(len(chunk), len(model.languages))),
+        "fits": lists(fits.ravel(), np.full(len(chunk), len(log_chances))),
     }

@@ -1,12 +1,25 @@
 """All pages and addresses here are made up."""
 
+import math
+import random
+from collections import Counter
+from itertools import product
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.jobs import page_languages
-from tallyhouse.llm.language import fit_languages, identify_languages
+from tallyhouse.llm.language import BUCKETS, fit_languages, identify_languages
 from tallyhouse.llm.tables import read_table
+from tallyhouse.llm.words import scrambled
 from tests.llm.corpus import SYLLABLES, by_id, documents, prose, table, with_clashing_columns
+from tests.llm.plain_priors import plain_priors
+
+TRAINING = [
+    (doc_id, prose(seed, 300, lang), lang, None, 0)
+    for doc_id, (lang, seed) in enumerate(product(SYLLABLES, range(5)))
+]
 
 
 def page(text, declared=None):
@@ -16,9 +29,8 @@ def page(text, declared=None):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(n, prose(n, 300, lang), lang, None, 0) for lang in SYLLABLES for n in range(5)]
-    odd = [(None, None, "de", None, None), (7, "unlabelled", None, None, 0)]
-    return fit_languages(with_clashing_columns(table(spark, "documents", rows + odd)))
+    odd = [(None, None, "de", None, None), (77, "unlabelled", None, None, 0)]
+    return fit_languages(with_clashing_columns(table(spark, "documents", TRAINING + odd)))
 
 
 def test_sample_pages_are_recognised_without_their_declaration(spark, sample_folder):
@@ -54,6 +66,56 @@ def test_each_kind_of_evidence_decides_where_the_others_are_silent(spark, model)
     assert judged[2].text_lang is None
 
 
+def test_posteriors_equal_a_plain_computation(spark, model):
+    def buckets(text):
+        letters = f" {' '.join(text.lower().replace('.', ' ').split())} ".encode()
+        trigrams = [int.from_bytes(letters[n : n + 3]) for n in range(len(letters) - 2)]
+        return (scrambled(np.array(trigrams)) % BUCKETS).tolist()
+
+    def fit(text, uses):
+        chances = (0.99 * uses[bucket] / uses.total() + 0.01 / BUCKETS for bucket in buckets(text))
+        return sum(map(math.log, chances)) / 3
+
+    def normalised(odds):
+        return odds / odds.sum(axis=1, keepdims=True)
+
+    languages, chance = sorted(SYLLABLES), random.Random(0)
+    counts = {lang: Counter() for lang in languages}
+    for _, text, lang, *_ in TRAINING:
+        counts[lang].update(buckets(text))
+    crawl = []
+    for n in range(90):
+        host = chance.choice(["a.one.de", "b.one.de", "c.two.de", "d.three.fr", "e.four.com"])
+        lang = chance.choice([*languages, *[host[-2:]] * 5 * (host[-2:] in languages)])
+        crawl.append((host, prose(n, n % 2, lang), chance.choice([None, lang, lang, "en"])))
+
+    by_text = normalised(np.exp([[fit(row[1], uses) for uses in counts.values()] for row in crawl]))
+    declares = np.array([[row[2] == lang for lang in languages] for row in crawl])
+    agreement = 0.5 + 8.5 * np.eye(3) + declares.T @ by_text
+    by_markup = np.where(declares.any(1)[:, None], declares @ (agreement / agreement.sum(0)), 1)
+    shares = normalised(by_text * by_markup)
+    sites = [tuple(reversed(host.split("."))) for host, *_ in crawl]
+    posteriors = normalised(shares * plain_priors(sites, shares))
+
+    pages = [(n, f"http://{host}/", page(*content)) for n, (host, *content) in enumerate(crawl)]
+    judged = sorted(identify_languages(table(spark, "pages", pages), model).collect())
+    assert [row.lang for row in judged] == [languages[best] for best in posteriors.argmax(1)]
+    assert [row.confidence for row in judged] == pytest.approx(posteriors.max(1), rel=1e-4)
+
+
+def test_a_repeated_document_counts_once(spark, model):
+    repeated = fit_languages(table(spark, "documents", TRAINING + TRAINING[:1] * 9))
+    assert np.array_equal(repeated.log_chances, model.log_chances)
+
+
+def test_more_languages_than_one_pass_scores(spark):
+    words = ["".join(letters) * 3 for letters in product("abcdefg", repeat=3)][:257]
+    rows = [(n, word, f"l{n:03}", None, 0) for n, word in enumerate(words)]
+    pages = table(spark, "pages", [(n, None, f"{words[n]} " * 9) for n in (0, 255, 256)])
+    judged = identify_languages(pages, fit_languages(table(spark, "documents", rows)))
+    assert [row.lang for row in sorted(judged.collect())] == ["l000", "l255", "l256"]
+
+
 def test_odd_pages(spark, model):
     long_text = prose(1, 2000) + " " + prose(2, 400_000, "de")
     rows = [(1, None, None), (1, None, None), (2, "", ""), (3, "no address", long_text)]

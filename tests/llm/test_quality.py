@@ -1,3 +1,6 @@
+import random
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +10,7 @@ from tallyhouse.llm.quality import score_quality
 from tallyhouse.llm.tables import bounded_sample, fold, read_table
 from tallyhouse.sources.tables import literal_table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, odd_documents, prose, table
+from tests.llm.plain_priors import plain_priors
 from tests.support import values
 
 
@@ -44,6 +48,27 @@ def test_the_site_decides_doubtful_texts_and_sparse_sites_are_shrunk(spark):
     assert 0.4 < score["https://new.test/a/"] < 0.6
 
 
+def test_posteriors_equal_a_plain_computation(spark):
+    chance, docs, labels = random.Random(0), [], {}
+    for n in range(150):
+        host, path = chance.choice("aaabcde"), chance.choice("xyz")
+        good = chance.random() < (0.9 if host < "c" and path < "z" else 0.2)
+        text = prose(n, 30) if chance.random() < 0.3 + 0.5 * good else prose(n, 30).upper()
+        docs.append((n, text, path, host, 0))
+        labels |= {n: int(good)} if n % 3 else {}
+    marks = table(spark, "labels", [(n, label, None) for n, label in labels.items()])
+    scored = score_quality(table(spark, "documents", docs), marks, "source", "lang")
+    _, by_text, site_priors, scores, _ = np.array(sorted(scored.collect())).T
+
+    good = np.array([labels.get(n, chance) for n, chance in enumerate(by_text)])
+    sites = [(host, path) for _, _, path, host, _ in docs]
+    priors = plain_priors(sites, np.column_stack([1 - good, good]))[:, 1]
+    base_odds = (sum(labels.values()) + 1) / (len(labels) - sum(labels.values()) + 1)
+    odds = by_text / (1 - by_text) * priors / (1 - priors) / base_odds
+    assert site_priors == pytest.approx(priors) and np.ptp(priors) > 0.3
+    assert scores == pytest.approx(odds / (1 + odds))
+
+
 def test_groups_that_differ_only_by_chance_all_get_the_overall_prior(spark):
     rows = [(n, f"host{n % 10}", [1.0, 0.0] if n // 10 % 4 else [0.0, 1.0]) for n in range(400)]
     shares = literal_table(spark, rows, "id int, host string, shares array<double>")
