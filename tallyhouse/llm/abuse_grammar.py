@@ -5,7 +5,8 @@ from tallyhouse.llm.transducers import OTHERWISE, START, Arc, Tables, Transducer
 LINE_BREAK = "¶"
 
 # The built-in words of each class in English, German, French and Spanish. A slight is an insult
-# that also has harmless uses, and "t" is what remains of "don't" or "isn't".
+# that also has harmless uses, and "t" is what remains of "don't" or "isn't". An aside is an
+# auxiliary or an adverb that may stand between the speaker and their verb.
 WORD_CLASSES = {
     "word": "",
     "insult": """
@@ -21,13 +22,17 @@ WORD_CLASSES = {
         matarte golpear""",
     "intent": "will ll shall gonna going wanna want werde werden vais allons voy vamos",
     "speaker": "i we ich wir je nous yo",
+    "aside": """
+        ' ’ ve d have had already just also once always often even really habe haben hab schon
+        bereits ai avons déjà ya hemos""",
     "target": "you your yourself u du dich dir tu te toi vous tú eres usted",
     "negation": "not no never t nicht kein keine nie pas jamais nunca",
     "report": """
         said says wrote writes told called calls claimed shouted quoted sagte schrieb nannte dit
         disait écrit dijo escribió llamó""",
     "quote": '" “ ” „ « »',
-    "pause": ", :",
+    "pause": ",",
+    "colon": ":",
     "end": ". ! ? ; but aber mais pero",
     "line": LINE_BREAK,
 }
@@ -70,21 +75,30 @@ def threats(reach: int = 3) -> Transducer:
 
 def negation(reach: int = 3) -> Transducer:
     """Takes back an attack soon after a negation, unless a comma lies between: "no, idiot"."""
-    return _scope("negation", reach, {**_withdrawn("negated", 1), "pause": Arc(START)})
+    breaks = {"pause": Arc(START), "colon": Arc(START)}
+    return _scope("negation", reach, {**_withdrawn("negated", 1), **breaks})
 
 
 def reported_speech() -> Transducer:
-    """Takes back what someone else is said to have said, to the end of the clause or quotation."""
+    """Takes back what someone else is said to have said, to the end of the clause or quotation.
+
+    A comma ends the report too, unless it follows the verb or a quotation follows it. What the
+    speaker says of their own words, as in "I have already told you", is no report.
+    """
+    openers = {"report": Arc("introducing"), "speaker": Arc("own words")}
+    reporting = {
+        **_withdrawn("reported", "reporting"),
+        **_CLAUSE_ENDS,
+        "quote": Arc("quoting"),
+        OTHERWISE: Arc("reporting"),
+    }
     return Transducer(
         {
-            START: {"report": Arc("reporting"), "speaker": Arc("own words")},
-            "own words": {},
-            "reporting": {
-                **_withdrawn("reported", "reporting"),
-                **_CLAUSE_ENDS,
-                "quote": Arc("quoting"),
-                OTHERWISE: Arc("reporting"),
-            },
+            START: openers,
+            "own words": dict.fromkeys(["speaker", "aside", "target"], Arc("own words")),
+            "introducing": reporting,
+            "reporting": {**reporting, "pause": Arc("pausing")},
+            "pausing": {**openers, "quote": Arc("quoting")},
             "quoting": {
                 **_withdrawn("reported", "quoting"),
                 "quote": Arc(START),

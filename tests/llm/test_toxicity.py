@@ -1,9 +1,11 @@
 """The abusive sentences here are made up for the tests."""
 
+import math
 import random
 from collections import Counter
 from string import ascii_lowercase
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import abuse_grammar as grammar
@@ -25,6 +27,9 @@ TOXIC = [
     "He is not smart but you are a moron.",
     'She said "hello". You idiot.',
     'He wrote "never closed\nYou idiot',
+    "I already told you, you idiot, I will kill you.",
+    "I've just said you are an idiot.",
+    "She told me so, you moron.",
 ]
 HARMLESS = [
     "You are not an idiot.",
@@ -36,6 +41,10 @@ HARMLESS = [
     "He called you an idiot.",
     'She wrote: "Go away. You idiot." and left.',
     "Thank you. Trash goes here.",
+    'He told me, "You idiot, I will kill you."',
+    "I heard he called you an idiot.",
+    "Er sagte, du bist ein Trottel.",
+    "She wrote to me: you are an idiot.",
 ]
 
 
@@ -46,23 +55,47 @@ def test_the_grammar_judges_clauses_and_not_words(spark):
     assert scored[7].worst_clause == "you are a moron ."
 
 
-def test_the_composition_equals_running_one_transducer_after_another():
-    def run(transducer, symbols, weight):
-        state, written = START, []
-        for symbol in symbols:
+CASCADE = [
+    grammar.insults(),
+    grammar.threats(),
+    grammar.negation(),
+    grammar.reported_speech(),
+    grammar.targets(),
+]
+
+
+def run(cascade, symbols):
+    """What the last transducer writes when each reads its forerunner's, and all their weights."""
+    weight = Counter()
+    for transducer in cascade:
+        state, read, symbols = START, symbols, []
+        for symbol in read:
             state, output, terms = transducer.follow(state, symbol)
-            written.append(output)
+            symbols.append(output)
             weight.update(terms)
-        return written
+    return symbols, weight
 
-    cascade = [grammar.insults(), grammar.threats(), grammar.negation()]
-    cascade += [grammar.reported_speech(), grammar.targets()]
-    symbols = stepwise = random.Random(1).choices(grammar.ALPHABET, k=5000)
-    apart, together = Counter(), Counter()
-    for transducer in cascade:
-        stepwise = run(transducer, stepwise, apart)
-    assert run(compose(cascade, grammar.ALPHABET), symbols, together) == stepwise
-    assert together == apart and set(+apart) == set(grammar.PRIOR_WEIGHTS)
+
+def test_the_composition_equals_running_one_transducer_after_another():
+    symbols = random.Random(1).choices(grammar.ALPHABET, k=5000)
+    written, weight = run(CASCADE, symbols)
+    assert run([compose(CASCADE, grammar.ALPHABET)], symbols) == (written, weight)
+    assert set(+weight) == set(grammar.PRIOR_WEIGHTS)
+
+
+def test_scores_equal_a_plain_computation_word_by_word(spark):
+    classes = {words.split()[0]: name for name, words in grammar.WORD_CLASSES.items() if words}
+    classes |= {"plain": "word", "zorbling": "insult", "zorb": "word", "meh": "slight"}
+    chance = random.Random(2)
+    texts = {n: chance.choices(list(classes), k=chance.randrange(25)) for n in range(300)}
+
+    def score(words):
+        _, terms = run(CASCADE, [classes[word] for word in words])
+        return 1 / (1 + math.exp(3 - sum(grammar.PRIOR_WEIGHTS[t] * n for t, n in terms.items())))
+
+    docs = documents(spark, {n: " ".join(words) for n, words in texts.items()})
+    scored = sorted(score_toxicity(docs, ToxicityModel(["zorb"], ["meh "])).collect())
+    assert [row.score for row in scored] == pytest.approx([*map(score, texts.values())])
 
 
 def test_held_out_labels_are_predicted(spark, large_folder):
