@@ -34,8 +34,8 @@ class Shape(NamedTuple):
     """Symbol s is member ``s % members`` of class ``s // members``."""
 
     hidden: int = 16
-    classes: int = 24
-    members: int = 24
+    classes: int = 64
+    members: int = 64
 
     @property
     def symbols(self) -> int:

@@ -34,6 +34,9 @@ from tallyhouse.sources.folders import materialize
 COMMON_WORDS = 1 << 18
 MAX_COMMON_BYTES = 64
 
+# This share of the network's symbols stands for single words, and the rest for their beginnings.
+WHOLE_WORD_SHARE = 0.75
+
 # For each stage of training, its sixteenths of the documents and its learning rate. Early stages
 # are short, so that the tasks' networks are still alike when they are averaged.
 TRAINING_STAGES = ((1, 0.02), (2, 0.02), (5, 0.01), (8, 0.004))
@@ -154,10 +157,11 @@ def _vocabulary(counts: DataFrame, shape: gru.Shape, common_words: int) -> Vocab
     common = _commonest(short, common_words)
     words = pa.concat_arrays([pa.array([_END]), common["word"].combine_chunks()])
     uses = np.append(ends, numbers(common["uses"]))
-    own = min(len(words), shape.symbols // 3)
+    own = min(len(words), int(shape.symbols * WHOLE_WORD_SHARE))
 
+    with_symbol = counts.sparkSession.createDataFrame(pa.table({"word": words[:own]}))
     prefixes = (
-        counts.where(~F.col("word").isin(words[:own].to_pylist()))
+        counts.join(F.broadcast(with_symbol), "word", "left_anti")
         .groupBy(F.substring("word", 1, _PREFIX_LENGTH).alias("prefix"))
         .agg(F.expr("sum(uses + 0.5D) AS mass"))
         .orderBy(F.desc("mass"), "prefix")

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import gru
+from tallyhouse.llm import gru, lm_scoring
 from tallyhouse.llm.jobs import language_model_scores
 from tallyhouse.llm.lm_scoring import score_documents
 from tallyhouse.llm.tables import fold, read_table
@@ -51,6 +51,36 @@ def test_word_order_is_learned(spark):
     assert scored[-1].score > scored[-2].score + 2
 
 
+def plain_log10_chance(network, symbols):
+    """The recurrence and both softmaxes, one symbol after another."""
+    state, last, total = np.zeros(SHAPE.hidden), gru.END, 0.0
+    for symbol in symbols:
+        drive = np.split(network.from_input @ network.embedding[last] + network.bias[:, 0], 3)
+        echo = np.split(network.from_state @ state, 3)
+        reset, update = (1 / (1 + np.exp(-drive[gate] - echo[gate])) for gate in (0, 1))
+        state = update * state + (1 - update) * np.tanh(drive[2] + reset * echo[2])
+        group, member = divmod(last := symbol, SHAPE.members)
+        for weights, chosen in ((network.to_class, group), (network.to_member[group], member)):
+            odds = np.exp(weights @ np.append(state, 1))
+            total += math.log10(odds[chosen] / odds.sum())
+    return total
+
+
+def test_scores_equal_a_plain_recurrence(spark, network, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "_train", lambda *_: network.flat)
+    # The letters are the symbols 1 to 8. Symbol 9 stands for "pre...", and 10 for all other words.
+    training = " ".join(f"{letter} " * (12 - place) for place, letter in enumerate("abcdefgh"))
+    texts = {1: f"{training} prefix prefix press", 2: "b press unseen a h " * 20, 3: ""}
+    symbols = dict(zip("abcdefgh", range(1, 9)), prefix=9, press=9, unseen=10)
+    shares = {"prefix": 2.5 / 4.5, "press": 1.5 / 4.5}
+
+    scored = by_id(score_documents(documents(spark, texts), F.col("doc_id") > 1, SHAPE))
+    for n, words in ((n, text.split()) for n, text in texts.items()):
+        expected = plain_log10_chance(network, [*map(symbols.get, words), gru.END])
+        expected += sum(math.log10(shares.get(word, 1)) for word in words)
+        assert scored[n].score == pytest.approx(expected, rel=1e-5)
+
+
 def test_odd_rows(spark):
     scored = language_model_scores(spark, {"documents": odd_documents(spark)})
     assert_counts(by_id(scored), ODD_TEXTS)
