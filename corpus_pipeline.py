@@ -6,16 +6,21 @@ columns that they were given. Rows without a doc_id go, rows that share one coun
 empty table stays empty.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import jobs
 from tallyhouse.llm.bloom import drop_documents
 from tallyhouse.llm.decontamination import find_contamination
+from tallyhouse.llm.packing import assemble_sequences, pack_pieces
 from tallyhouse.llm.simhash import near_duplicate_groups
 from tallyhouse.llm.substrings import remove_repeats
 from tallyhouse.llm.tables import one_per_id, read_table
-from tallyhouse.sources.folders import materialize
+from tallyhouse.llm.tokens import tokenize_pieces
+from tallyhouse.sources import Store
+from tallyhouse.sources.folders import fresh_folder, locate, materialize, scratch_scope
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,15 +39,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut passages of 50 words or more that an earlier document has, and correct ``n_chars``.
 
     A document that loses all its words goes. One that loses none is unchanged, even if it is empty.
+    Documents without the column ``n_chars`` do not gain it.
     """
-    was_cut, text = F.col("n_removed") > 0, F.col("document.text")
-    n_chars = F.when(was_cut, F.length(text)).otherwise(F.col("document.n_chars"))
-    return (
-        remove_repeats(docs, window_words=50)
-        .where(~was_cut | text.rlike(r"\S"))
-        .select(F.col("document").withField("n_chars", n_chars).alias("document"))
-        .select("document.*")
-    )
+    was_cut, text, document = F.col("n_removed") > 0, F.col("document.text"), F.col("document")
+    if "n_chars" in docs.columns:
+        n_chars = F.when(was_cut, F.length(text)).otherwise(F.col("document.n_chars"))
+        document = document.withField("n_chars", n_chars)
+    kept = remove_repeats(docs, window_words=50).where(~was_cut | text.rlike(r"\S"))
+    return kept.select(document.alias("document")).select("document.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,7 +56,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place each piece of each document in a sequence of at most 2048 tokens."""
+    """Place each piece of each document in a sequence of at most 2048 tokens.
+
+    A null or empty text is one piece, the end id alone. A longer text than a sequence is cut.
+    """
     return jobs.packing_plan(spark, {"documents": docs})
 
 
@@ -65,9 +72,34 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to the shared folder and reread."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``, and return the packing plan.
+
+    The plan's places refer to the shortened texts. Given a ``target``, those are published there
+    as ``documents``, together with the ``packing_plan`` and the ids of the ``training_sequences``.
+    """
+    if target is None:
+        return _apply(spark, sf_dir, STAGES)
+    docs, store = _apply(spark, sf_dir, STAGES[:-1]), Store(spark, target)
+    with scratch_scope(), store.change() as draft:
+        draft.replace("documents", docs)
+        packed = materialize(pack_pieces(tokenize_pieces(docs)))
+        draft.replace("packing_plan", jobs.with_checksums(packed))
+        draft.replace("training_sequences", assemble_sequences(packed))
+    return store["packing_plan"]
+
+
+def _apply(spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Callable]]) -> DataFrame:
+    """Write each stage's result to the shared folder, and then free what it was computed from."""
+    docs, earlier = read_table(spark, sf_dir, "documents"), None
+    for name, stage in stages:
+        folder = fresh_folder(spark, name)
+        with scratch_scope():
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(folder)
+        file_system, path = locate(spark, folder)
+        file_system.deleteOnExit(path)
+        if earlier is not None:
+            file_system.delete(earlier, True)
+        docs, earlier = spark.read.schema(result.schema).parquet(folder), path
     return docs

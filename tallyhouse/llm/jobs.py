@@ -90,7 +90,11 @@ def packing_plan(
 ) -> DataFrame:
     """Place every piece of every document in a training sequence, with a checksum of its ids."""
     pieces = tokenize_pieces(read_table(spark, source, "documents"), max_tokens, tokenizer_file)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), max_tokens)
+    return pack_pieces(with_checksums(pieces), max_tokens)
+
+
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
 def training_sequences(

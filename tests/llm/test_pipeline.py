@@ -1,9 +1,14 @@
+import zlib
+from pathlib import Path
+
 import pytest
 
 import corpus_pipeline
+from tallyhouse.llm.jobs import packing_plan
+from tallyhouse.sources import Store
 from tallyhouse.sources.folders import materialize
-from tests.llm.corpus import by_id, documents, odd_documents, prose, table
-from tests.support import values
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, odd_documents, prose, table
+from tests.support import assert_rows, values
 
 PASSAGE, ITEM = prose(500, 70), prose(501, 30)
 
@@ -41,7 +46,37 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, folder):
         assert docs.dtypes == columns
         assert {n: row.text for n, row in rows.items()} == kept
         assert all(row.n_chars == len(row.text) for row in rows.values())
+
+    shared = Path(spark.conf.get("spark.checkpoint.dir"), "tallyhouse")
+    before = set(shared.iterdir())
     assert set(values(corpus_pipeline.run(spark, folder), "doc_id")) == set(kept)
+    assert len(set(shared.iterdir()) - before) == 1
+
+
+def test_the_published_sequences_hold_the_pieces_of_the_published_texts(spark, folder, target):
+    corpus_pipeline.run(spark, folder, target)
+    store = Store(spark.newSession(), target)
+    plan, afresh = store["packing_plan"], packing_plan(store.spark, store)
+    assert plan.columns == afresh.columns
+    assert_rows(plan.drop("sequence_id"), afresh.drop("sequence_id"))
+    sequences = by_id(store["training_sequences"], "sequence_id")
+    for piece in plan.collect():
+        ids = sequences[piece.sequence_id].ids[4 * piece.offset :][: 4 * piece.length]
+        assert zlib.crc32(ids) == piece.ids_crc32
+    assert by_id(store["documents"])[33].text == prose(33)
+
+
+def test_passages_are_cut_from_documents_without_a_length(spark, folder):
+    docs = documents(spark, {n: TEXTS[n] for n in (32, 33)}).select("doc_id", "text")
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, folder)
+    assert_rows(cut, [(32, TEXTS[32]), (33, prose(33))])
+
+
+def test_odd_rows_are_all_packed(spark, folder):
+    plan = corpus_pipeline.pack_sequences(spark, odd_documents(spark), folder).collect()
+    assert sorted(row.doc_id for row in plan if row.piece == 0) == sorted(ODD_TEXTS)
+    assert [row.length for row in plan if row.doc_id in (1, 2, 3)] == [1, 1, 1]
+    assert max(row.offset + row.length for row in plan) == 2048
 
 
 @pytest.mark.parametrize(
