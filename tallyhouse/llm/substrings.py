@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import (
@@ -16,10 +16,7 @@ from tallyhouse.llm.batches import (
     blobs,
     buffered,
     chunks,
-    from_blobs,
-    lists,
     map_chunks,
-    map_groups,
     map_tasks,
     numbers,
     ranges,
@@ -27,19 +24,15 @@ from tallyhouse.llm.batches import (
 from tallyhouse.llm.bloom import BlockedBloomFilter
 from tallyhouse.llm.count_min import possibly_repeated
 from tallyhouse.llm.tables import one_per_id, text_of, texts
-from tallyhouse.llm.words import rolling_hashes, scrambled, split_words, word_hashes
-from tallyhouse.session import shuffle_tasks
+from tallyhouse.llm.words import rolling_hashes, split_words, word_hashes
 from tallyhouse.sources.folders import materialize
 
 WINDOW_WORDS = 50
 
 # How many windows a task groups at once.
-WINDOWS_PER_BUCKET = 1 << 19
+WINDOWS_AT_ONCE = 1 << 19
 
-_WINDOW = np.dtype([("digest", "<u8", 2), ("doc_id", "<i8"), ("start", "<i4")])
-_SPAN = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("stop", "<i4")])
-_DEALT = "bucket bigint, settled boolean, packed binary"
-_REPEATS = "doc_id bigint, repeats array<struct<start: int, stop: int>>"
+_WINDOW = np.dtype([("digest", "<i8", 2), ("doc_id", "<i8"), ("start", "<i4")])
 
 
 def find_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -54,7 +47,7 @@ def find_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame
     looked up once. The second pass groups only the windows whose estimate is above one, by a
     128-bit digest of their words. Documents with the same lowest key, as copies have, go to the
     same tasks, and each task first settles the repeats among its own documents. A window is thus
-    shuffled about once for each group of copies, and at most a few times for each task.
+    shuffled about once for each group of copies, and no digest has more than a few rows a task.
 
     Returns doc_id and ``repeats`` for the documents that have any: ascending, disjoint ranges
     (start, stop) of word positions, counted from 0 and without the stop.
@@ -70,22 +63,20 @@ def find_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame
     suspects = materialize(
         possibly_repeated(runs.drop("first_use"), runs.where("first_use"), "doc_id")
         .groupBy("doc_id")
-        .agg(
-            F.collect_list(F.struct("start", "windows")).alias("runs"),
-            F.sum("windows").alias("n"),
-            F.min("key").alias("lowest"),
-        )
+        .agg(F.expr("collect_list(struct(start, windows)) AS runs"), F.min("key").alias("lowest"))
     )
-    documents, windows = suspects.selectExpr("count(*)", "coalesce(sum(n), 0)").first()
-    buckets = max(windows // WINDOWS_PER_BUCKET + 1, shuffle_tasks(docs))
-
-    candidates, _ = BlockedBloomFilter(suspects.select("doc_id"), documents).split(docs, "doc_id")
+    known = BlockedBloomFilter(suspects.select("doc_id"), suspects.count())
+    candidates, _ = known.split(docs, "doc_id")
     alike = candidates.join(suspects, "doc_id").hint("rebalance", "lowest")
-    deal = partial(_deal_windows, window_words, buckets)
     # In a total order, a task that is run again after a loss settles exactly the same windows.
-    dealt = map_tasks(alike.sortWithinPartitions("lowest", "doc_id"), deal, _DEALT)
-    spans = map_groups(dealt, "bucket", partial(_group_windows, window_words, buckets), _DEALT)
-    return map_groups(spans, "bucket", _gather_spans, _REPEATS)
+    spans = map_tasks(
+        alike.sortWithinPartitions("lowest", "doc_id"),
+        partial(_settle_locally, window_words),
+        "high bigint, low bigint, doc_id bigint, start int, stop int",
+    )
+    earliest = F.min("doc_id").over(Window.partitionBy("high", "low"))
+    repeated = spans.withColumn("earliest", earliest).where("low IS NULL OR doc_id > earliest")
+    return _gathered(repeated)
 
 
 def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -146,21 +137,19 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _deal(records: np.ndarray, buckets: int) -> Columns:
-    """One row for each bucket: of windows by their digest, or of ``settled`` spans by document."""
-    settled = records.dtype == _SPAN
-    places = (scrambled(records["doc_id"]) if settled else records["digest"][:, 0]) % buckets
-    names, sizes = np.unique(places, return_counts=True)
-    packed = blobs(records[np.argsort(places, kind="stable")], sizes)
-    return {"bucket": names, "settled": [settled] * len(names), "packed": packed}
+def _settle_locally(window_words: int, batches: Batches) -> Iterator[Columns]:
+    """The windows that other tasks must judge, under the two halves of their digest.
 
-
-def _deal_windows(window_words: int, buckets: int, batches: Batches) -> Iterator[Columns]:
+    Spans that are repeated already come with their document in place of a digest.
+    """
     suspects = map(partial(_suspect_windows, window_words), chunks(batches))
-    for windows in buffered(suspects, WINDOWS_PER_BUCKET):
+    for windows in buffered(suspects, WINDOWS_AT_ONCE):
         earliest, repeated = _settle(windows)
-        yield _deal(earliest, buckets)
-        yield _deal(_covered_words(repeated, window_words), buckets)
+        high, low = earliest["digest"].T
+        spans = {name: earliest[name] for name in ("doc_id", "start")}
+        yield {"high": high, "low": low, **spans, "stop": spans["start"] + window_words}
+        spans = _covered_words(repeated, window_words)
+        yield {"high": spans["doc_id"], "low": pa.nulls(len(spans["doc_id"]), pa.int64()), **spans}
 
 
 def _suspect_windows(window_words: int, chunk: pa.RecordBatch) -> np.ndarray:
@@ -175,7 +164,7 @@ def _suspect_windows(window_words: int, chunk: pa.RecordBatch) -> np.ndarray:
     windows["start"] = ranges(numbers(runs.field("start")), sizes)
     starts = words.offsets[owners] + windows["start"]
     digests = b"".join(map(xxhash.xxh3_128_digest, words.phrases(starts, starts + window_words)))
-    windows["digest"] = np.frombuffer(digests, "<u8").reshape(-1, 2)
+    windows["digest"] = np.frombuffer(digests, "<i8").reshape(-1, 2)
     return windows
 
 
@@ -190,37 +179,28 @@ def _settle(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return windows[~repeated], windows[repeated]
 
 
-def _group_windows(window_words: int, buckets: int, batches: Batches) -> Iterator[Columns]:
-    """The spans of a bucket's repeated windows. Only the earliest windows are kept in memory."""
-    earliest = np.empty(0, _WINDOW)
-    for batch in batches:
-        settled = from_blobs(batch["packed"].filter(batch["settled"]), _SPAN)
-        windows = from_blobs(batch["packed"].filter(pc.invert(batch["settled"])), _WINDOW)
-        earliest, repeated = _settle(np.concatenate([earliest, windows]))
-        yield _deal(np.concatenate([settled, _covered_words(repeated, window_words)]), buckets)
-
-
-def _covered_words(windows: np.ndarray, window_words: int) -> np.ndarray:
-    return _merged(windows["doc_id"], windows["start"], windows["start"] + window_words)
-
-
-def _merged(doc_ids: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    """Spans in order of document and start, merged where they overlap or touch."""
-    names, owners = np.unique(doc_ids, return_inverse=True)
-    starts, stops = np.sort(owners << 32 | starts), np.sort(owners << 32 | stops)
-    opens = starts > np.append(-1, stops)[:-1]
-    spans = np.empty(np.count_nonzero(opens), _SPAN)
-    spans["doc_id"] = names[starts[opens] >> 32]
-    spans["start"], spans["stop"] = starts[opens], stops[np.roll(opens, -1)]
-    return spans
+def _covered_words(windows: np.ndarray, window_words: int) -> Columns:
+    """The spans of the windows, merged where they overlap or touch."""
+    doc_ids, owners = np.unique(windows["doc_id"], return_inverse=True)
+    starts = np.sort(owners << 32 | windows["start"])
+    opens = np.diff(starts, prepend=-window_words - 1) > window_words
+    return {
+        "doc_id": doc_ids[starts[opens] >> 32],
+        "start": starts[opens].astype(np.int32),
+        "stop": starts[np.roll(opens, -1)].astype(np.int32) + window_words,
+    }
 
 
-def _gather_spans(batches: Batches) -> Iterator[Columns]:
-    spans = np.concatenate([from_blobs(batch["packed"], _SPAN) for batch in batches])
-    spans = _merged(spans["doc_id"], spans["start"], spans["stop"])
-    doc_ids, sizes = np.unique(spans["doc_id"], return_counts=True)
-    edges = pa.StructArray.from_arrays([spans["start"], spans["stop"]], ["start", "stop"])
-    yield {"doc_id": doc_ids, "repeats": lists(edges, sizes)}
+def _gathered(spans: DataFrame) -> DataFrame:
+    """Each document's spans in order, merged where they overlap or touch."""
+    starts = "filter(starts, (start, i) -> i = 0 OR start > stops[i - 1]) AS start"
+    stops = "filter(stops, (stop, i) -> i + 1 = size(stops) OR stop < starts[i + 1]) AS stop"
+    return (
+        spans.groupBy("doc_id")
+        .agg(*[F.sort_array(F.collect_list(edge)).alias(f"{edge}s") for edge in ("start", "stop")])
+        .selectExpr("doc_id", starts, stops)
+        .selectExpr("doc_id", "arrays_zip(start, stop) AS repeats")
+    )
 
 
 def _cut(originals: pa.Array, repeats: pa.Array) -> pa.Array:

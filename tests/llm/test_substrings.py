@@ -4,11 +4,13 @@ from hashlib import sha256
 import pytest
 
 from tallyhouse.llm import substrings
+from tallyhouse.llm.batches import map_tasks
 from tallyhouse.llm.count_min import possibly_repeated
 from tallyhouse.llm.jobs import repeated_passages
 from tallyhouse.llm.substrings import find_repeats, remove_repeats
+from tallyhouse.sources.folders import materialize
 from tests.llm.corpus import ODD_TEXTS, documents, odd_documents, prose, words_of
-from tests.support import assert_rows
+from tests.support import assert_rows, session_settings
 
 
 def by_all_windows(texts, width):
@@ -25,7 +27,7 @@ def by_all_windows(texts, width):
 
 @pytest.mark.parametrize("width", [1, 2, 7, 12])
 def test_texts_full_of_chance_repeats_equal_comparing_all_windows(spark, monkeypatch, width):
-    monkeypatch.setattr(substrings, "WINDOWS_PER_BUCKET", 500)
+    monkeypatch.setattr(substrings, "WINDOWS_AT_ONCE", 500)
     chance = random.Random(width)
     texts = {n: " ".join(chance.choices("aab", k=chance.randint(0, 60))) for n in range(200)}
     found = repeated_passages(spark, {"documents": documents(spark, texts)}, width)
@@ -54,6 +56,22 @@ def test_the_boundaries_of_a_repeat(spark, spread_out):
     ]
 
 
+def test_shuffled_rows_do_not_multiply_with_the_partitions(spark, spread_out, monkeypatch):
+    shuffled = []
+
+    def counted(*arguments):
+        shuffled.append((rows := materialize(map_tasks(*arguments))).count())
+        return rows
+
+    monkeypatch.setattr(substrings, "map_tasks", counted)
+    docs = documents(spark, {n: prose(n % 40) for n in range(400)})
+    for partitions in ("4", "211"):
+        with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+            find_repeats(docs)
+    # Each of the 71 windows of the 40 texts once, and one span for each of their copies.
+    assert shuffled == [40 * 71 + 360] * 2
+
+
 def test_odd_rows(spark):
     found = repeated_passages(spark, {"documents": odd_documents(spark)})
     assert_rows(found, by_all_windows(ODD_TEXTS, 50))
