@@ -1,7 +1,7 @@
 """Find substitutes for the sessions that have no usable instructor.
 
 Gaps and instructors are never paired off against each other. In each pass, every stretch of free
-time volunteers for one of the day's open time slots that it holds, and within a slot the n-th
+time volunteers for a chain of the day's open time slots that it holds, and within a slot the n-th
 volunteer gets the n-th gap. Passes go on until nobody can volunteer.
 """
 
@@ -48,17 +48,18 @@ def assign_substitute_staff(spark: SparkSession, source: Source) -> DataFrame:
 
     worst_day = gaps.groupBy("class_date").count().selectExpr("coalesce(max(count), 0)").first()[0]
     share = worst_day / max(instructors.count(), 1)
-    given, still_open = gaps.limit(0), gaps
+    given, still_open, booked = gaps.limit(0), gaps, sessions
     for turn in count():
         if still_open.isEmpty():
             break
         share = min(share * ASKED_PER_GAP, 1.0)
         asked = instructors.where(F.pmod(F.xxhash64("staff_id"), 2**40) < share * 2**40)
-        free = _free_time(asked, sessions.unionByName(given), still_open)
-        matched = materialize(_match(free, still_open, turn))
+        open_days = still_open.select("class_date").distinct()
+        booked = materialize(lookup(booked, open_days, "class_date", "left_semi"))
+        matched = materialize(_match(_free_time(asked, booked, open_days), still_open, turn))
         if share == 1 and matched.isEmpty():
             break
-        given = given.unionByName(matched)
+        given, booked = given.unionByName(matched), booked.unionByName(matched)
         still_open = materialize(still_open.join(matched, "schedule_id", "left_anti"))
 
     substitutes = given.selectExpr("schedule_id", "staff_id AS substitute_id")
@@ -66,14 +67,15 @@ def assign_substitute_staff(spark: SparkSession, source: Source) -> DataFrame:
     return plan.select("schedule_id", "class_date", "staff_id", "substitute_id")
 
 
-def _free_time(instructors: DataFrame, booked: DataFrame, gaps: DataFrame) -> DataFrame:
+def _free_time(instructors: DataFrame, booked: DataFrame, open_days: DataFrame) -> DataFrame:
     """The stretches between an instructor's bookings, on the days that have gaps.
 
     A day's first stretch has no ``free_from``.
     """
-    days = gaps.select(F.collect_set("class_date")).scalar()
-    on_duty = instructors.withColumn("days", days).withColumn("class_date", F.explode("days"))
-    on_duty = on_duty.where(_EMPLOYED).select(_DAY_OF_STAFF)
+    days = open_days.select(F.collect_list("class_date")).scalar()
+    on_duty = instructors.withColumn("days", days).selectExpr(
+        "staff_id", f"explode(filter(days, class_date -> {_EMPLOYED})) AS class_date"
+    )
     bookings = booked.groupBy(*_DAY_OF_STAFF, "start_time").agg(F.max("end_time").alias("end_time"))
     closing = on_duty.withColumn("start_time", F.lit(_AFTER_ALL_TIMES))
     return (
@@ -90,12 +92,16 @@ def _match(free: DataFrame, gaps: DataFrame, turn: int) -> DataFrame:
     )
     fitting = """filter(slots, slot ->
         (slot.start_time < free_from) IS NOT TRUE AND slot.end_time <= free_until)"""
+    # A chain starts from a slot drawn by lot, so that the volunteers spread over all slots.
+    chain = """aggregate(slots, array(slots[pmod(lot, size(slots))]), (taken, slot) -> IF(
+        exists(taken, own -> own.start_time < slot.end_time AND slot.start_time < own.end_time),
+        taken, array_append(taken, slot)))"""
     volunteers = (
         lookup(free, slots, "class_date")
         .withColumn("slots", F.expr(fitting))
         .where("size(slots) > 0")
         .withColumn("lot", F.xxhash64(*_DAY_OF_STAFF, "free_until", F.lit(turn)))
-        .withColumn("slot", F.expr("slots[pmod(lot, size(slots))]"))
+        .withColumn("slot", F.explode(F.expr(chain)))
         .selectExpr("class_date", "slot.*", "false AS is_gap", "lot", "staff_id")
     )
     waiting = gaps.selectExpr(*_SLOT, "true AS is_gap", "schedule_id")

@@ -5,7 +5,7 @@ from random import Random
 
 import pytest
 
-from tallyhouse.camp import requests
+from tallyhouse.camp import requests, substitutes
 from tallyhouse.camp.substitutes import assign_substitute_staff
 from tallyhouse.sources import Store, open_tables
 from tallyhouse.sources.tables import literal_table
@@ -124,3 +124,16 @@ def test_scarce_instructors_get_the_same_plan_however_the_input_is_split(spark):
     assert 0 < plan.where("substitute_id IS NULL").count() < plan.count()
     shuffled = {name: rows.repartition(5) for name, rows in tables.items()}
     assert_rows(assign_substitute_staff(spark, shuffled), plan)
+
+
+def test_one_instructor_takes_a_whole_day_of_gaps_in_one_pass(spark, monkeypatch):
+    passes, match, day = [], substitutes._match, date(2024, 7, 1)
+    monkeypatch.setattr(substitutes, "_match", lambda *given: passes.append(1) or match(*given))
+    sessions = [
+        {"schedule_id": n, "class_date": day, "start_time": n, "end_time": n + 1, "is_active": True}
+        for n in range(16)
+    ]
+    users = [{"user_id": 1, "is_active": True, "role_ids": [2], "start_date": day}]
+    tables = tables_of(spark, camp_schedule=sessions, camp_users=users)
+    assert_rows(assign_substitute_staff(spark, tables).select("substitute_id"), [(1,)] * 16)
+    assert len(passes) == 1
