@@ -15,6 +15,8 @@ ROWS_PER_LANE = 1000
 MIN_HOT_ROWS = 100
 MAX_HOT_KEYS = 1000
 
+_ANY_NUMBER = 2**31 - 1
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames. A column that a frame lacks is null in its rows."""
@@ -30,22 +32,30 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, in which a key may be hot, to ``entries``, in which none is.
 
-    Spark broadcasts the entries if it finds them small enough. Otherwise adaptive execution
-    splits a hot key's rows over many tasks, but only if the join shares its shuffles with no
-    aggregation or window before or after it. Joining on ``greatest(key, key)``, which equals the
-    key but is not known to be partitioned like it, gives the join shuffles of its own. Two
-    lookups in a row on the same key would still share theirs: join their entries first instead.
-
-    Filters on the key do not cross this join, so views that callers filter use plain joins.
+    It is a plain equi-join, so filters on the key reach both sides. Spark broadcasts the entries
+    if it finds them small enough. Otherwise adaptive execution splits a hot key's rows over many
+    tasks, which it can only do if the entries are shuffled for this join. A ``coalesce`` that
+    merges nothing sees to that, even where an aggregation has just partitioned them by the key.
     """
     keys = {key: f"_entry_{key}" for key in ([on] if isinstance(on, str) else on)}
-    equals = "<=>" if nulls_match else "="
-    tests = [f"greatest({a}, {a}) {equals} greatest({b}, {b})" for a, b in keys.items()]
-    if how in ("inner", "left_semi") and not nulls_match:
-        # Stated outright, this reaches the scan, and rows without a key are never shuffled.
-        tests += [f"{key} IS NOT NULL" for key in keys]
-    joined = rows.join(entries.withColumnsRenamed(keys), F.expr(" AND ".join(tests)), how)
-    return joined.drop(*keys.values())
+    tests = [f"{key} {'<=>' if nulls_match else '='} {own}" for key, own in keys.items()]
+    entries = entries.withColumnsRenamed(keys).coalesce(_ANY_NUMBER)
+    return rows.join(entries, F.expr(" AND ".join(tests)), how).drop(*keys.values())
+
+
+def hot_key_condition(rows: DataFrame, keys: Sequence[str], tasks: int) -> str | None:
+    """SQL for the keys that hold over a quarter of one task's fair share of the rows, if any do."""
+    digest = f"xxhash64({', '.join(f'string({key})' for key in keys)})"
+    heaviest = (
+        rows.groupBy(F.expr(digest).alias("digest"))
+        .count()
+        .where(F.col("count") >= MIN_HOT_ROWS)
+        .orderBy(F.desc("count"), "digest")
+        .take(MAX_HOT_KEYS)
+    )
+    least = rows.count() / tasks / 4 if heaviest else 0
+    hot = [f"{row.digest}L" for row in heaviest if row["count"] >= least]
+    return f"{digest} IN ({', '.join(hot)})" if hot else None
 
 
 class HotKeys:
@@ -60,17 +70,7 @@ class HotKeys:
         self._rows = rows
         self._keys = [on] if isinstance(on, str) else list(on)
         self._lanes = shuffle_tasks(rows)
-        digest = f"xxhash64({', '.join(f'string({key})' for key in self._keys)})"
-        heaviest = (
-            rows.groupBy(F.expr(digest).alias("digest"))
-            .count()
-            .where(F.col("count") >= MIN_HOT_ROWS)
-            .orderBy(F.desc("count"), "digest")
-            .take(MAX_HOT_KEYS)
-        )
-        least = rows.count() / self._lanes / 4 if heaviest else 0
-        hot = [f"{row.digest}L" for row in heaviest if row["count"] >= least]
-        self._is_hot = f"{digest} IN ({', '.join(hot)})" if hot else "false"
+        self._is_hot = hot_key_condition(rows, self._keys, self._lanes) or "false"
         self._lane = F.expr(f"IF({self._is_hot}, pmod(hash({row_id}), {self._lanes}), 0)")
 
     def lookup(
