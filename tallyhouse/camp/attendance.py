@@ -11,6 +11,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import group_sum, position, scan_groups
 from tallyhouse.sources import Source, open_store, open_tables
 from tallyhouse.sources.folders import scratch_scope
+from tallyhouse.sources.layouts import Partitioned
 
 
 @scratch_scope()
@@ -44,7 +45,7 @@ def class_rosters(spark: SparkSession, source: Source, target: str | None = None
         "class_date",
     )
     with store.change() as draft:
-        draft.replace("rosters", rosters, partition_by="class_date")
+        draft.replace("rosters", rosters, Partitioned("class_date"))
     return store["rosters"].drop("class_date")
 
 

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.changes.guarded import insert_rows, update_rows
+from tallyhouse.changes.guarded import insert_rows, matching_rows, update_rows
 from tallyhouse.changes.ledger import unseen
 from tallyhouse.errors import ChangeRefused
 from tallyhouse.functions.clock import moment, pin_clock
@@ -57,7 +57,7 @@ def change_sessions(
     Returns the new notifications.
     """
     at = pin_clock(at)
-    notices = store["schedule"].where(where).select(
+    notices = matching_rows(store, CAMP_MODEL, "schedule", where).select(
         "schedule_id", F.lit(False).alias("notify_status"), moment(at).alias("created_date")
     )
     with store.change() as draft:
@@ -71,8 +71,9 @@ def deactivate_users(store: Store, where: Column, at: datetime | None = None) ->
 
     Returns the ids of those who were active.
     """
-    users, is_leaving = store["user"], where & F.col("is_active")
+    is_leaving = where & F.col("is_active")
+    leaving = matching_rows(store, CAMP_MODEL, "user", is_leaving)
     assignments = {"is_active": F.lit(False), "updated_date": moment(pin_clock(at))}
     with store.change() as draft:
         update_rows(draft, CAMP_MODEL, "user", is_leaving, assignments)
-    return users.where(is_leaving).select("user_id")
+    return leaving.select("user_id")

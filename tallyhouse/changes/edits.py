@@ -1,41 +1,52 @@
-"""Single guarded changes to any table of a loaded model, each published as one step."""
+"""Single guarded changes to any table of a loaded model, each published as one step.
+
+A table is named with its model, as in ``expense.report``, or alone.
+"""
 
 from pyspark.sql import Column, DataFrame
 
-from tallyhouse.changes.guarded import delete_rows, insert_rows, matching_rows, update_rows
-from tallyhouse.model import MODELS, Model
+from tallyhouse.changes import guarded
+from tallyhouse.model import Model, Table, resolve
 from tallyhouse.plans.load import require_model
 from tallyhouse.sources import Store
 
 
 def insert_into(store: Store, table: str, rows: DataFrame) -> DataFrame:
     """Insert rows unless one breaks a declared rule, and return them as stored."""
-    model = _model_of(store, table)
-    number_by = rows.columns if model[table].identity else ()
+    model, declared = _loaded(store, table)
+    number_by = rows.columns if declared.identity else ()
     with store.change() as draft:
-        return insert_rows(draft, model, table, rows, number_by)
+        return guarded.insert_rows(draft, model, declared.name, rows, number_by)
 
 
 def update_where(store: Store, table: str, where: str, **assignments: Column) -> DataFrame:
     """Update rows unless a rule or a guard objects, and return them as they were."""
     if not assignments:
         raise ValueError("An update must assign at least one column")
-    model = _model_of(store, table)
-    before = matching_rows(store, model, table, where)
+    model, declared = _loaded(store, table)
+    before = guarded.matching_rows(store, model, declared.name, where)
     with store.change() as draft:
-        update_rows(draft, model, table, where, assignments)
+        guarded.update_rows(draft, model, declared.name, where, assignments)
     return before
 
 
 def delete_where(store: Store, table: str, where: str) -> DataFrame:
     """Delete rows unless others refer to them or a guard objects, and return them."""
+    model, declared = _loaded(store, table)
+    with store.change() as draft:
+        return guarded.delete_rows(draft, model, declared.name, where)
+
+
+def delete_by_keys(store: Store, table: str, keys: DataFrame, preview: bool = False) -> DataFrame:
+    """Delete the rows that a batch of keys names and return them. A preview only returns them."""
+    model, declared = _loaded(store, table)
+    if preview:
+        return guarded.rows_of_keys(store, declared, keys)
     with store.change() as draft:
-        return delete_rows(draft, _model_of(store, table), table, where)
+        return guarded.delete_keys(draft, model, declared.name, keys)
 
 
-def _model_of(store: Store, table: str) -> Model:
-    for model in MODELS:
-        if table in model.names:
-            require_model(store, model)
-            return model
-    raise ValueError(f"No model has a table named {table}")
+def _loaded(store: Store, table: str) -> tuple[Model, Table]:
+    model, declared = resolve(table)
+    require_model(store, model)
+    return model, declared

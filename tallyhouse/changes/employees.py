@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.changes import statements
+from tallyhouse.changes.checked import checked_change
 from tallyhouse.changes.ledger import next_id, unseen
 from tallyhouse.model.expense import EMPLOYEE
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.mutations import update
 from tallyhouse.operators.ordering import number_rows
-from tallyhouse.sources import Source, open_store, open_tables
+from tallyhouse.sources import Draft, Source, open_store, open_tables
 from tallyhouse.sources.folders import materialize
 
 # The id that each inserted change was given, so that no employee is appended twice.
@@ -35,7 +36,7 @@ def append_partial_employees(
         order=["issued_at", "change_id"],
         start=next_id(store, "employees", "employee_id"),
     ).drop("issued_at")
-    with store.change() as draft:
+    with checked_change(store) as draft:
         draft.append("employees", inserted.select(EMPLOYEE.columns))
         draft.append(ISSUED_IDS, inserted.select("change_id", "employee_id"))
         statements.record_refusals(draft, statements.refusals(changes, "insert"))
@@ -51,14 +52,19 @@ def guarded_employee_update(
     refused and recorded. Of the rest, the last assignment to each column wins.
     """
     store = open_store(spark, source, target)
-    changes = store["employee_changes"]
+    with checked_change(store) as draft:
+        update_employees(draft)
+    return store["employees"]
+
+
+def update_employees(draft: Draft) -> None:
+    """Write the effect of the update statements, and their refusals, into a checked draft."""
+    employees, changes = draft["employees"], draft["employee_changes"]
     updates = statements.permitted(changes, "update")
     latest = statements.last_assignments(statements.assignments(updates))
-    with store.change() as draft:
-        draft.replace("employees", statements.apply_assignments(store["employees"], latest))
-        statements.record_first_cost_centers(draft, store["employees"], latest)
-        statements.record_refusals(draft, statements.refusals(changes, "update"))
-    return store["employees"]
+    draft.replace("employees", statements.apply_assignments(employees, latest))
+    statements.record_first_cost_centers(draft, employees, latest)
+    statements.record_refusals(draft, statements.refusals(changes, "update"))
 
 
 def guarded_employee_delete(
@@ -71,7 +77,7 @@ def guarded_employee_delete(
     """
     store = open_store(spark, source, target)
     outcomes = materialize(statements.judge_deletes(store["employee_changes"], store))
-    with store.change() as draft:
+    with checked_change(store) as draft:
         statements.record_refusals(draft, statements.delete_refusals(outcomes.where("matched > 0")))
     return outcomes
 
@@ -107,7 +113,7 @@ def deactivate_instead_of_delete(
         update(requested, is_leaving, {"is_active_flag": F.lit(False)}, EMPLOYEE.protected)
     )
     leavers = result.where(is_leaving).select("employee_id", "deactivated_at")
-    with store.change() as draft:
+    with checked_change(store) as draft:
         draft.replace("employees", result.select(EMPLOYEE.columns))
         draft.append("employee_deactivations", leavers)
     return result

@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.camp.people import IS_STAFF, IS_STUDENT
+from tallyhouse.changes.archive import archives_of
+from tallyhouse.changes.checked import checked_change
 from tallyhouse.errors import ConstraintViolation
 from tallyhouse.functions.labels import first_label
+from tallyhouse.model import CAMP_MODEL
 from tallyhouse.operators.constraints import count_referrers
 from tallyhouse.operators.joins import lookup, union_all
-from tallyhouse.sources import Source, Tables, open_store
+from tallyhouse.sources import Draft, Source, Tables, open_store
 from tallyhouse.sources.folders import materialize
 
 # The ids that were erased, and the inactive students who had to stay with the reason.
@@ -23,6 +26,18 @@ OWNED = {
 }
 REASONS_TO_STAY = {"named_as_parent": "children > 0", "named_as_staff": "sessions > 0"}
 
+# The tables that hold a person's own rows, and the column that tells whose they are: among the
+# input tables, and in a loaded camp.
+_OWNERS = {"camp_users": "user_id", **dict.fromkeys(OWNED.values(), "student_id")}
+_MODEL_OWNERS = {
+    "user": "user_id",
+    **{
+        table.name: field.name
+        for person in ("user", "student")
+        for table, field in CAMP_MODEL.referrers(person)
+    },
+}
+
 
 def erase_former_students(
     spark: SparkSession, source: Source, target: str | None = None
@@ -31,41 +46,56 @@ def erase_former_students(
 
     A student stays while someone names them as a parent or a session as its staff. A parent of an
     erased student goes too, if they are neither student nor staff and nothing that is left refers
-    to them. The four tables are adopted together, once no row in them refers to an erased user.
+    to them. The tables are adopted together, once no row in them refers to an erased user. If the
+    target holds a loaded camp, that is what is erased from, archives included.
     """
-    store = open_store(spark, source, target)
-    users = store["camp_users"]
-    former = users.where(f"{IS_STUDENT} AND NOT is_active").select(
-        "user_id", "primary_parent_id", "secondary_parent_id"
+    with checked_change(open_store(spark, source, target), erasing=True) as draft:
+        return erase_into(draft)
+
+
+def erase_into(draft: Draft) -> DataFrame:
+    """Write the erasure into a draft that is ``erasing``, and return who goes."""
+    erased, retained = _choose(draft)
+    owners = _MODEL_OWNERS if CAMP_MODEL in draft.store.models else _OWNERS
+    for table, column in owners.items():
+        ids = erased.select("user_id").toDF(column)
+        for name in (table, *archives_of(draft, table)):
+            draft.replace(name, lookup(draft[name], ids, column, "left_anti"))
+    draft.append(ERASED, erased)
+    draft.replace(RETAINED, retained)
+
+    references = _references(draft["camp_users"], draft).values()
+    named = union_all(ids.toDF("user_id") for ids in references)
+    if row := lookup(named, erased, "user_id", "left_semi").first():
+        raise ConstraintViolation(f"A remaining row refers to the erased user {row.user_id}")
+    return erased
+
+
+def _choose(tables: Tables) -> tuple[DataFrame, DataFrame]:
+    """The users who go, with the rows that they own, and the inactive students who must stay."""
+    users = materialize(
+        tables["camp_users"].selectExpr(
+            "user_id",
+            "primary_parent_id",
+            "secondary_parent_id",
+            f"{IS_STUDENT} AND NOT is_active AS is_former",
+            f"NOT ({IS_STUDENT} OR {IS_STAFF}) AS is_only_parent",
+        )
     )
-    former = count_referrers(former, "user_id", **_references(store))
+    former = count_referrers(users.where("is_former"), "user_id", **_references(users, tables))
     former = materialize(former.withColumn("reason", first_label(REASONS_TO_STAY)))
     students = former.where("reason IS NULL")
 
-    only_parents = users.where(f"NOT ({IS_STUDENT} OR {IS_STAFF})").select("user_id")
-    bereft = only_parents.join(_named_parents(students).distinct(), "user_id", "left_semi")
-    remaining = {"children": _named_parents(users.join(students, "user_id", "left_anti"))}
-    parents = count_referrers(bereft, "user_id", **(_references(store) | remaining))
+    named = _named_parents(students).distinct()
+    bereft = users.where("is_only_parent").join(named, "user_id", "left_semi")
+    remaining = users.join(students, "user_id", "left_anti")
+    parents = count_referrers(bereft, "user_id", **_references(remaining, tables))
     parents = parents.where(F.greatest("children", "sessions", *OWNED) == 0)
 
     kinds = {"student": students, "parent": parents}
-    erased = materialize(
-        union_all(rows.withColumn("kind", F.lit(kind)) for kind, rows in kinds.items()).select(
-            "user_id", "kind", *OWNED
-        )
-    )
-    with store.change() as draft:
-        draft.replace("camp_users", users.join(erased, "user_id", "left_anti"))
-        owners = erased.selectExpr("user_id AS student_id")
-        for name in OWNED.values():
-            draft.replace(name, lookup(store[name], owners, "student_id", "left_anti"))
-        draft.append(ERASED, erased)
-        draft.replace(RETAINED, former.where("reason IS NOT NULL").select("user_id", "reason"))
-
-        named = union_all(ids.toDF("user_id") for ids in _references(draft).values())
-        if row := lookup(named, erased, "user_id", "left_semi").first():
-            raise ConstraintViolation(f"A remaining row refers to the erased user {row.user_id}")
-    return erased
+    erased = union_all(rows.withColumn("kind", F.lit(kind)) for kind, rows in kinds.items())
+    retained = former.where("reason IS NOT NULL").select("user_id", "reason")
+    return materialize(erased.select("user_id", "kind", *OWNED)), retained
 
 
 def _named_parents(users: DataFrame) -> DataFrame:
@@ -73,9 +103,9 @@ def _named_parents(users: DataFrame) -> DataFrame:
     return users.selectExpr(f"explode({both}) AS user_id")
 
 
-def _references(tables: Tables) -> dict[str, DataFrame]:
+def _references(users: DataFrame, tables: Tables) -> dict[str, DataFrame]:
     return {
-        "children": _named_parents(tables["camp_users"]),
+        "children": _named_parents(users),
         "sessions": tables["camp_schedule"].select("staff_id"),
         **{rows: tables[name].select("student_id") for rows, name in OWNED.items()},
     }

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.changes.checked import checked_change
 from tallyhouse.changes.feed import (
     VALUES,
     convert_records,
     expenses_with_versions,
     quarantine_invalid,
     record_versions,
+    upsert_corrections,
     valid,
     winning_corrections,
 )
@@ -54,7 +56,7 @@ def append_new_expenses(
     feed = store["expense_feed"].where("expense_id IS NULL")
     records = materialize(convert_records(feed.distinct()))
     appended = _number_new_expenses(records, store)
-    with store.change() as draft:
+    with checked_change(store) as draft:
         draft.append("expenses", appended.select(EXPENSE.columns))
         draft.append(ISSUED_IDS, appended.select("feed_id", "expense_id"))
         quarantine_invalid(draft, records)
@@ -70,16 +72,19 @@ def merge_expense_corrections(
     A correction of an unknown expense adds it. Invalid ones go to the quarantine.
     """
     store = open_store(spark, source, target)
-    feed = store["expense_feed"].where("expense_id IS NOT NULL")
-    records = materialize(convert_records(feed.distinct()))
-    winners = materialize(winning_corrections(records, store))
-    with store.change() as draft:
-        draft.replace("expenses", _with_rows(store["expenses"], winners))
-        record_versions(draft, winners)
-        quarantine_invalid(draft, records)
+    with checked_change(store) as draft:
+        merge_corrections(draft)
     return expenses_with_versions(store).drop("sent_at")
 
 
+def merge_corrections(draft: Draft) -> None:
+    """Write the feed's winning corrections, and its invalid ones, into a checked draft."""
+    feed = draft["expense_feed"].where("expense_id IS NOT NULL")
+    records = materialize(convert_records(feed.distinct()))
+    upsert_corrections(draft, materialize(winning_corrections(records, draft)))
+    quarantine_invalid(draft, records)
+
+
 def _with_rows(expenses: DataFrame, rows: DataFrame) -> DataFrame:
     return overlay(expenses, rows.select(EXPENSE.columns), ["expense_id"])
 
@@ -110,7 +115,7 @@ def apply_batches_atomic(
     additions = _number_new_expenses(clean, store)
     changed = corrections.select(EXPENSE.columns).union(additions.select(EXPENSE.columns))
 
-    with store.change() as draft:
+    with checked_change(store) as draft:
         draft.replace("expenses", _with_rows(stored, changed))
         draft.append(ISSUED_IDS, additions.select("feed_id", "expense_id"))
         record_versions(draft, corrections)
@@ -148,8 +153,8 @@ def purge_deleted_expenses(
     )
     blocked = outcomes.where("outcome = 'blocked'").select(expenses.columns)
     purged = outcomes.where("outcome = 'purged'").select(expenses.columns)
-    with store.change() as draft:
+    with checked_change(store) as draft:
         draft.append("purged_expenses", purged)
-        retire_ids(draft, "expenses", "expense_id")
+        retire_ids(draft, "expenses", purged.select("expense_id"))
         draft.replace("expenses", expenses.where("is_deleted_flag IS NOT TRUE").union(blocked))
     return outcomes.select("expense_id", "reports", "exceptions", "outcome")

@@ -7,6 +7,7 @@ from tallyhouse.changes.ledger import append_unseen, stored_rows
 from tallyhouse.model.expense import EXPENSE
 from tallyhouse.operators.conform import convert_literals
 from tallyhouse.sources import Draft, Source, Tables, open_tables
+from tallyhouse.sources.layouts import IdRanges
 
 VALUES = [field.name for field in EXPENSE.value_fields]
 
@@ -16,6 +17,8 @@ QUARANTINE = "feed_quarantine"
 VERSIONS = "expense_versions"
 VERSION_COLUMNS = ("expense_id", "sent_at", "feed_id")
 
+_BY_EXPENSE = IdRanges("expense_id")
+
 
 def convert_records(feed: DataFrame) -> DataFrame:
     """Records with typed values. Invalid ones have a ``reason`` and keep their ``literals``."""
@@ -76,13 +79,13 @@ def winning_corrections(records: DataFrame, tables: Tables) -> DataFrame:
 
 
 def upsert_corrections(draft: Draft, corrections: DataFrame) -> None:
-    """Put winning corrections into the expense table without rewriting the rest of it."""
-    draft.upsert("expenses", corrections.select(EXPENSE.columns), ["expense_id"])
+    """Put winning corrections into the expense table, rewriting only their ranges of ids."""
+    draft.upsert("expenses", corrections.select(EXPENSE.columns), ["expense_id"], _BY_EXPENSE)
     record_versions(draft, corrections)
 
 
 def record_versions(draft: Draft, corrections: DataFrame) -> None:
-    draft.upsert(VERSIONS, corrections.select(*VERSION_COLUMNS), ["expense_id"])
+    draft.upsert(VERSIONS, corrections.select(*VERSION_COLUMNS), ["expense_id"], _BY_EXPENSE)
 
 
 def expenses_with_versions(tables: Tables) -> DataFrame:

@@ -2,6 +2,9 @@
 
 The functions write into a draft and raise if a guard or a constraint objects. Several of them in
 one ``with store.change()`` block are therefore published together or not at all.
+
+Conditions and assigned values compare text ignoring case and trailing spaces, while the text
+itself is stored as it is written.
 """
 
 from collections import ChainMap
@@ -11,7 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.changes.ledger import next_id, retire_ids
-from tallyhouse.model import Model
+from tallyhouse.functions.text import (
+    as_written,
+    collated,
+    query_collated,
+    replace_in_sql,
+    resolving_collated,
+)
+from tallyhouse.model import Model, Table
 from tallyhouse.operators import mutations
 from tallyhouse.operators.conform import fit, fit_by_position
 from tallyhouse.operators.constraints import (
@@ -20,10 +30,12 @@ from tallyhouse.operators.constraints import (
     declared_keys,
     enforce,
 )
+from tallyhouse.operators.existence import refuse_if_any
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.sources import Draft, Tables
 from tallyhouse.sources.folders import materialize
+from tallyhouse.sources.reads import read_keys
 
 _MATCHES = "_matches"
 
@@ -52,32 +64,47 @@ def insert_rows(
     enforce(ChainMap({name: inserted}, draft), own_rules)
     draft.append(name, inserted)
     for key_rule in declared_keys(table):
-        exact = [column for column in key_rule.columns if not table[column].is_text]
-        enforce({name: _sharing(draft[name], inserted, exact)}, [key_rule])
+        enforce({name: rivals_for_key(draft, table, key_rule.columns, inserted)}, [key_rule])
     return inserted
 
 
-def _sharing(rows: DataFrame, others: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows that agree with one of the others in all of the columns."""
-    if not columns:
-        return rows
-    return lookup(rows, others.select(columns).distinct(), columns, "left_semi", nulls_match=True)
+def rivals_for_key(tables: Tables, table: Table, key: Sequence[str], rows: DataFrame) -> DataFrame:
+    """The table's rows that could share a key with ``rows``: those equal in all but its text."""
+    if not (exact := [column for column in key if not table[column].is_text]):
+        return tables[table.name]
+    keys = rows.select(exact).distinct()
+    return lookup(tables[table.name], keys, exact, "left_semi", nulls_match=True)
+
+
+def referrers_of(tables: Tables, model: Model, name: str) -> dict[str, DataFrame]:
+    """The ids in each column that refers to a table, under the name of that table's key."""
+    return {
+        f"{child.name}.{field.name}": tables[child.name].select(field.name).toDF(*model[name].key)
+        for child, field in model.referrers(name)
+    }
 
 
 def _flagged(tables: Tables, model: Model, name: str, where: Column | str) -> DataFrame:
-    """A table with ``_MATCHES``. A condition in SQL may query any table of the model by name."""
-    rows = tables[name]
+    """A table, collated, with ``_MATCHES``.
+
+    A condition in SQL may query any table of the model, by its plain or its qualified name. Both
+    mean the table as ``tables`` has it, with the earlier changes of the same draft.
+    """
+    rows = collated(tables[name])
     if isinstance(where, Column):
-        return rows.withColumn(_MATCHES, where)
-    used = {each: tables[each] for each in model.names if each == name or each in where.lower()}
+        with resolving_collated(rows.sparkSession):
+            return rows.withColumn(_MATCHES, where)
+    qualifier = rf"`?\b{model.name}`?\.(?=`?(?:{'|'.join(model.names)})\b)"
+    condition = replace_in_sql(where, qualifier, "").replace("{", "{{").replace("}", "}}")
+    others = [each for each in model.names if each != name and each in where.lower()]
+    used = {name: rows} | {each: collated(tables[each]) for each in others}
     named = ", ".join(f"`{each}` AS (TABLE {{{each}}})" for each in used)
-    condition = where.replace("{", "{{").replace("}", "}}")
     query = f"WITH {named} SELECT *, ({condition}) AS {_MATCHES} FROM `{name}`"
-    return rows.sparkSession.sql(query, **used)
+    return query_collated(rows.sparkSession, query, **used)
 
 
 def matching_rows(tables: Tables, model: Model, name: str, where: Column | str) -> DataFrame:
-    return _flagged(tables, model, name, where).where(_MATCHES).drop(_MATCHES)
+    return as_written(_flagged(tables, model, name, where).where(_MATCHES).drop(_MATCHES))
 
 
 def update_rows(
@@ -87,14 +114,18 @@ def update_rows(
     table, rows = model[name], _flagged(draft, model, name, where)
     if unknown := sorted(set(assignments) - set(table.columns)):
         raise ValueError(f"{name} has no column {', '.join(unknown)}")
-    new_values = rows.where(_MATCHES).select(*assignments.values()).toDF(*assignments)
+    new = {column: f"_new_{column}" for column in assignments}
+    with resolving_collated(rows.sparkSession):
+        values = {new[each]: F.when(F.col(_MATCHES), assignments[each]) for each in new}
+        rows = as_written(rows.withColumns(values))
+    new_values = rows.where(_MATCHES).select(*new.values()).toDF(*new)
     fit_by_position(new_values, [table[column] for column in assignments], strict=True)
 
     fitted = {
-        column: fit(assignments[column], kind, table[column]) for column, kind in new_values.dtypes
+        column: fit(F.col(new[column]), kind, table[column]) for column, kind in new_values.dtypes
     }
     updated = mutations.update(rows, F.col(_MATCHES), fitted, table.key + table.protected)
-    draft.replace(name, updated.drop(_MATCHES))
+    draft.replace(name, updated.select(table.columns))
     unique = [rule for rule in declared_keys(table) if set(rule.columns) & set(assignments)]
     parents = [rule for rule in declared_foreign_keys(model, table) if rule.column in assignments]
     enforce(draft, declared_checks(table) + unique + parents)
@@ -103,13 +134,38 @@ def update_rows(
 def delete_rows(draft: Draft, model: Model, name: str, where: Column | str) -> DataFrame:
     """Delete the matching rows and return them. Nothing cascades: rows in use refuse the delete."""
     table, rows = model[name], _flagged(draft, model, name, where)
-    referrers = {
-        f"{child.name}.{field.name}": draft[child.name].select(field.name).toDF(*table.key)
-        for child, field in model.referrers(name)
-    }
+    referrers = referrers_of(draft, model, name)
     remaining = mutations.delete(rows, F.col(_MATCHES), referrers, table.delete_refusal)
+    removed = as_written(rows.where(_MATCHES).drop(_MATCHES))
     if table.delete_refusal is None:
-        if len(table.key) == 1:
-            retire_ids(draft, name, table.key[0])
-        draft.replace(name, remaining.drop(_MATCHES))
-    return rows.where(_MATCHES).drop(_MATCHES)
+        _retire(draft, table, removed)
+        draft.replace(name, as_written(remaining.drop(_MATCHES)))
+    return removed
+
+
+def rows_of_keys(tables: Tables, table: Table, keys: DataFrame) -> DataFrame:
+    """The rows that a batch of keys names. Its columns may be any of the table's but text."""
+    usable = [field.name for field in table.fields if not field.is_text]
+    if unusable := sorted(set(keys.columns) - set(usable)):
+        raise ValueError(f"Rows of {table.name} cannot be named by {', '.join(unusable)}")
+    return read_keys(tables, table.name, keys)
+
+
+def delete_keys(draft: Draft, model: Model, name: str, keys: DataFrame) -> DataFrame:
+    """Delete the rows that a batch of keys names, under the rules of ``delete_rows``.
+
+    Returns them. Of a table in id ranges, only the folders that hold them are read and rewritten.
+    """
+    table = model[name]
+    removed = materialize(rows_of_keys(draft, table, keys))
+    referrers = referrers_of(draft, model, name)
+    refuse_if_any(mutations.delete_objections(removed, referrers, table.delete_refusal))
+    if table.delete_refusal is None:
+        _retire(draft, table, removed)
+        draft.remove(name, removed.select(keys.columns).distinct())
+    return removed
+
+
+def _retire(draft: Draft, table: Table, removed: DataFrame) -> None:
+    if len(table.key) == 1:
+        retire_ids(draft, table.name, removed.select(*table.key))

@@ -3,12 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.changes.checked import checked_change
+from tallyhouse.changes.guarded import delete_rows
 from tallyhouse.expenses.exceptions import detect_claim_exceptions
 from tallyhouse.functions.text import fold
+from tallyhouse.model import CAMP_MODEL
 from tallyhouse.model.expense import EMPLOYEE
 from tallyhouse.operators.mutations import delete, update
+from tallyhouse.plans.arrange import arranged
 from tallyhouse.sources import Source, open_store
 from tallyhouse.sources.folders import materialize
+from tallyhouse.sources.layouts import IdRanges
+from tallyhouse.sources.reads import read_keys
 
 
 def record_detected_exceptions(
@@ -28,11 +34,29 @@ def record_detected_exceptions(
             "expense_id",
         ).distinct()
     )
-    with store.change() as draft:
+    with checked_change(store) as draft:
         draft.append("expense_exceptions", exceptions)
     return exceptions
 
 
+def retract_exceptions(
+    spark: SparkSession, source: Source, target: str | None = None, width: int = IdRanges.width
+) -> DataFrame:
+    """Delete the exceptions of soft-deleted expenses, and return the deleted rows.
+
+    The exceptions are kept in folders of ``width`` expense ids, so that only those with such an
+    expense are read and rewritten. The deleted rows are kept whole in ``retracted_exceptions``.
+    """
+    name, layout = "expense_exceptions", IdRanges("expense_id", width)
+    store = arranged(open_store(spark, source, target), expense_exceptions=layout)
+    withdrawn = store["expenses"].where("is_deleted_flag").select("expense_id")
+    deleted = materialize(read_keys(store, name, withdrawn))
+    with checked_change(store) as draft:
+        draft.remove(name, deleted.select("expense_id").distinct())
+        draft.append("retracted_exceptions", deleted)
+    return deleted
+
+
 def normalise_email_addresses(
     spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
@@ -40,7 +64,7 @@ def normalise_email_addresses(
     store = open_store(spark, source, target)
     assignments = {"email_address": fold("email_address")}
     employees = update(store["employees"], F.col("is_active_flag"), assignments, EMPLOYEE.protected)
-    with store.change() as draft:
+    with checked_change(store) as draft:
         draft.replace("employees", employees)
     return store["employees"]
 
@@ -55,6 +79,11 @@ def delete_reversed_consents(
     store = open_store(spark, source, target)
     consents, is_reversed = store["student_consents"], F.expr("end_date < start_date")
     with store.change() as draft:
-        draft.replace("student_consents", delete(consents, is_reversed))
+        if CAMP_MODEL in store.models:
+            for kind in ("permission", "release"):
+                where = f"{kind}_end_date < {kind}_start_date"
+                delete_rows(draft, CAMP_MODEL, f"map_student_{kind}", where)
+        else:
+            draft.replace("student_consents", delete(consents, is_reversed))
         draft.append("deleted_consents", consents.where(is_reversed))
     return store["student_consents"]

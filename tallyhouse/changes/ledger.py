@@ -46,9 +46,13 @@ def next_id(tables: Store | Draft, name: str, column: str) -> int:
 def first_free_id(tables: Store | Draft, name: str, used: DataFrame) -> int:
     """Like ``next_id``, but above all ids in the one column of ``used``."""
     above_used = used.agg(F.zeroifnull(F.max(*used.columns))).first()[0] + 1
-    return max(above_used, tables.marks.get(f"next_id.{name}", above_used))
+    return max(above_used, tables.marks.get(_id_mark(tables, name), above_used))
 
 
-def retire_ids(draft: Draft, name: str, column: str) -> None:
-    """Before deleting from a table, note its highest id so that it is not issued again."""
-    draft.marks[f"next_id.{name}"] = next_id(draft, name, column)
+def retire_ids(draft: Draft, name: str, removed: DataFrame) -> None:
+    """Note the highest of the ids that leave a table, so that none of them is issued again."""
+    draft.marks[_id_mark(draft, name)] = first_free_id(draft, name, removed)
+
+
+def _id_mark(tables: Store | Draft, name: str) -> str:
+    return f"next_id.{tables.stored_name(name)}"

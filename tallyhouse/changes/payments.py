@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.changes.checked import checked_change
 from tallyhouse.expenses.claims import claims
 from tallyhouse.functions.clock import moment, pin_clock
 from tallyhouse.functions.money import total
@@ -12,9 +13,13 @@ from tallyhouse.functions.text import full_name
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.mutations import delete, update
 from tallyhouse.operators.ordering import number_rows
-from tallyhouse.sources import Source, open_store, open_tables
+from tallyhouse.sources import Draft, Source, open_store, open_tables
 from tallyhouse.sources.folders import materialize
 
+# For every run, what each employee was paid, and for which reports.
+PAYOUTS = "payouts"
+PAID_REPORTS = "paid_reports"
+
 
 def payment_vouchers(spark: SparkSession, source: Source, start: int = 1) -> DataFrame:
     """Give every paid report a voucher number, without gaps and in order of payment."""
@@ -35,8 +40,13 @@ def reimbursement_payment_run(
     reports stamped as paid are published together, so nobody is paid twice or marked unpaid.
     The ``run_time`` is now unless it is given.
     """
-    store = open_store(spark, source, target)
-    reports, now = store["expense_reports"], moment(pin_clock(run_time))
+    with checked_change(open_store(spark, source, target)) as draft:
+        return pay_due_claims(draft, pin_clock(run_time))
+
+
+def pay_due_claims(draft: Draft, run_time: datetime) -> DataFrame:
+    """Write one payment run into a checked draft, and return its payouts."""
+    reports, now = draft["expense_reports"], moment(run_time)
     is_due = (F.col("approve_date") <= now) & F.expr(
         "paid_date IS NULL AND employee_amount_reimbursement IS NOT NULL"
     )
@@ -45,13 +55,14 @@ def reimbursement_payment_run(
         total("employee_amount_reimbursement").alias("amount"),
         F.min("approve_date").alias("oldest_approval"),
     )
-    payees = store["employees"].select("employee_id", full_name().alias("payee"))
+    payees = draft["employees"].select("employee_id", full_name().alias("payee"))
     payouts = materialize(payees.join(balances.where("amount > 0"), "employee_id"))
 
     # Only the due reports are joined; all others pass straight from the old files to the new.
     due = lookup(reports.where(is_due), payouts, "employee_id", "left")
-    settled = update(due, F.isnotnull("amount"), {"paid_date": now}).select(reports.columns)
-    with store.change() as draft:
-        draft.append("payouts", payouts.withColumn("paid_at", now))
-        draft.replace("expense_reports", delete(reports, is_due).union(settled))
+    is_paid = F.isnotnull("amount")
+    settled = update(due, is_paid, {"paid_date": now}).select(reports.columns)
+    draft.append(PAYOUTS, payouts.withColumn("paid_at", now))
+    draft.append(PAID_REPORTS, due.where(is_paid).select("report_id", now.alias("paid_at")))
+    draft.replace("expense_reports", delete(reports, is_due).union(settled))
     return payouts

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.changes.guarded import delete_rows, matching_rows, update_rows
 from tallyhouse.errors import ChangeRefused, ConstraintViolation, RowsInUse
-from tallyhouse.model import EXPENSE_MODEL, Model
-from tallyhouse.plans.load import load_if_missing
+from tallyhouse.functions.text import for_collated
+from tallyhouse.model import EXPENSE_MODEL, Model, resolve
+from tallyhouse.plans.load import load_if_missing, require_model
 from tallyhouse.sources import Draft, Source, Store, open_store
 from tallyhouse.sources.folders import scratch_scope
 from tallyhouse.sources.tables import literal_table
@@ -35,6 +36,15 @@ class Statement:
     where: str
     assignments: Mapping[str, str] | None = None
 
+    def apply(self, draft: Draft) -> None:
+        model, table = resolve(self.table)
+        require_model(draft.store, model)
+        if self.assignments is None:
+            delete_rows(draft, model, table.name, self.where)
+        else:
+            values = {name: F.expr(for_collated(sql)) for name, sql in self.assignments.items()}
+            update_rows(draft, model, table.name, self.where, values)
+
 
 _IDLE = "employee_id IN (SELECT employee_id FROM employee EXCEPT SELECT employee_id FROM report)"
 _DISPOSABLE = """expense_id IN (
@@ -73,27 +83,23 @@ def change_loaded_model(
     decided = {row[0] for row in store[LOG].where(is_listed).collect()} if LOG in store else ()
     for statement in statements:
         if statement.number not in decided:
-            _decide(store, model, statement)
+            _decide(store, statement)
     log = store[LOG] if LOG in store else literal_table(spark, [], _LOG_SCHEMA)
     return log.where(is_listed).drop("reason")
 
 
 @scratch_scope()
-def _decide(store: Store, model: Model, statement: Statement) -> None:
-    name, where = statement.table, statement.where
-    matched = matching_rows(store, model, name, where).count()
+def _decide(store: Store, statement: Statement) -> None:
+    model, table = resolve(statement.table)
+    matched = matching_rows(store, model, table.name, statement.where).count()
 
     def record(draft: Draft, outcome: str, reason: str | None = None) -> None:
-        entry = (statement.number, matched, outcome, draft[name].count(), reason)
+        entry = (statement.number, matched, outcome, draft[table.name].count(), reason)
         draft.append(LOG, literal_table(store.spark, [entry], _LOG_SCHEMA))
 
     try:
         with store.change() as draft:
-            if statement.assignments is None:
-                delete_rows(draft, model, name, where)
-            else:
-                values = {column: F.expr(sql) for column, sql in statement.assignments.items()}
-                update_rows(draft, model, name, where, values)
+            statement.apply(draft)
             record(draft, "applied")
     except tuple(OUTCOMES) as refusal:
         with store.change() as draft:

@@ -5,6 +5,7 @@ from hashlib import sha256
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.changes.checked import checked_change
 from tallyhouse.changes.feed import convert_records, upsert_corrections, winning_corrections
 from tallyhouse.changes.ledger import stored_rows
 from tallyhouse.expenses.claims import categorised
@@ -61,7 +62,7 @@ def fold_corrections(store: Store, records: DataFrame) -> None:
     _catch_up(store)
     changed = materialize(winning_corrections(records, store))
     replaced = stored_rows(store, "expenses", changed, ["expense_id"])
-    with store.change() as draft:
+    with checked_change(store) as draft:
         draft.replace(TOTALS, _add_up(store[TOTALS], _entries(changed, 1), _entries(replaced, -1)))
         upsert_corrections(draft, changed)
         draft.marks[_STATE_MARK] = _state_of_expenses(draft)

@@ -70,7 +70,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     if parameter.default is parameter.empty:
         options = {"required": True}
     elif parameter.default is not None:
-        options["help"] = f"default: {parameter.default}"
+        options["help"] = f"default: {parameter.default}".replace("%", "%%")
     if get_origin(kind) is Sequence:
         kind, options["nargs"] = get_args(kind)[0], "+"
 

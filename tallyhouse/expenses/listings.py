@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse.expenses.claims import approved_claims, claims
 from tallyhouse.expenses.exceptions import MAX_CLAIM_AGE_DAYS
-from tallyhouse.expenses.reports import PERIOD_END, PERIOD_START, created_between
+from tallyhouse.expenses.reports import PERIOD_END, PERIOD_START, reports_created
 from tallyhouse.functions.clock import days_before
 from tallyhouse.functions.money import total, usd_rate
 from tallyhouse.functions.text import fold, full_name
-from tallyhouse.operators.joins import lookup
 from tallyhouse.sources import Source, open_tables
+from tallyhouse.sources.reads import read_joined
 
 _CLAIM = ("report_id", "employee_id", "creation_date", "reimbursement")
+_WITH_CLAIMANT = (*_CLAIM, "expense_id", "employee", "cost_center")
 
 
 def read_table(spark: SparkSession, source: Source, name: str = "expenses") -> DataFrame:
@@ -69,7 +70,7 @@ def reports_of_period(
     spark: SparkSession, source: Source, start: datetime = PERIOD_START, end: datetime = PERIOD_END
 ) -> DataFrame:
     """List the reports created in a range, both bounds included."""
-    return _claims(spark, source).where(created_between(start, end)).select(*_CLAIM)
+    return claims(reports_created(open_tables(spark, source), start, end)).select(*_CLAIM)
 
 
 def reports_to_follow_up(spark: SparkSession, source: Source) -> DataFrame:
@@ -85,18 +86,23 @@ def claim_windows(spark: SparkSession, source: Source, days: int = MAX_CLAIM_AGE
     return _claims(spark, source).select("report_id", "creation_date", oldest)
 
 
+def _claimants(spark: SparkSession, source: Source) -> DataFrame:
+    return read_table(spark, source, "employees").withColumn("employee", full_name())
+
+
 def reports_with_claimants(spark: SparkSession, source: Source) -> DataFrame:
     """List the reports of known employees with the claimant's name and cost center."""
-    employees = read_table(spark, source, "employees")
-    return lookup(_claims(spark, source), employees, "employee_id").select(
-        *_CLAIM, "expense_id", full_name().alias("employee"), "cost_center"
-    )
+    tables, claimants = open_tables(spark, source), _claimants(spark, source)
+    reports = read_joined(tables, "expense_reports", claimants, "employee_id")
+    return claims(reports).select(*_WITH_CLAIMANT)
 
 
 def claimed_purchases(spark: SparkSession, source: Source) -> DataFrame:
     """List the reports whose employee and expense are both known, with the details of each."""
-    purchases = purchase_register(spark, source)
-    return lookup(reports_with_claimants(spark, source), purchases, "expense_id")
+    tables, purchases = open_tables(spark, source), purchase_register(spark, source)
+    reports = read_joined(tables, "expense_reports", purchases, "expense_id")
+    claimed = claims(reports).join(_claimants(spark, source), "employee_id")
+    return claimed.select(*_WITH_CLAIMANT, *purchases.drop("expense_id").columns)
 
 
 def reimbursed_per_claimant(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,6 +1,6 @@
 """Tables and files that are handed to other systems."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import reduce
 from operator import or_
@@ -8,6 +8,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import ConstraintViolation
 from tallyhouse.expenses.claims import claims, priced
 from tallyhouse.functions.clock import moment, month_of
 from tallyhouse.functions.labels import first_label
@@ -16,12 +17,13 @@ from tallyhouse.functions.text import fold, full_name
 from tallyhouse.model import Field, Kind
 from tallyhouse.model.expense import EXPENSE, REPORT
 from tallyhouse.operators.conform import fit_by_position
-from tallyhouse.operators.constraints import reconcile_counts, row_counts
+from tallyhouse.operators.control_totals import copy_observed, require_totals
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources import Source, Tables, open_store, open_tables
 from tallyhouse.sources.delimited import read_delimited, write_delimited
 from tallyhouse.sources.folders import fresh_folder
-from tallyhouse.sources.tables import EXPENSE_TABLES
+from tallyhouse.sources.layouts import Partitioned
+from tallyhouse.sources.tables import EXPENSE_TABLES, literal_table
 
 EMPLOYEE_LAYOUT = (
     Field("employee_code", Kind.CHAR, 5),
@@ -36,15 +38,23 @@ def snapshot_tables(
     source: Source,
     target: str | None = None,
     names: Sequence[str] = EXPENSE_TABLES,
+    declared: Mapping[str, int] | None = None,
 ) -> DataFrame:
-    """Copy tables into a store as one version, and compare their sizes before and after."""
+    """Copy tables into a store as one version, and compare their sizes before and after.
+
+    Each source is read once, and is counted and checksummed by the job that copies it. Nothing is
+    published unless the copies, read back, have the same totals, and any ``declared`` sizes.
+    """
     tables = open_tables(spark, source)
-    store = open_store(spark, {}, target)
-    with store.change() as draft:
-        for name in names:
-            draft.replace(name, tables[name])
-        expected = dict(row_counts(tables, names).collect())
-    return reconcile_counts(store, expected)
+    with open_store(spark, {}, target).change() as draft:
+        read = copy_observed(draft, {name: tables[name] for name in names})
+        for name, size in (declared or {}).items():
+            if read[name].rows != size:
+                raise ConstraintViolation(f"{name} has {read[name].rows} rows, not {size}")
+        written = require_totals(draft, read)
+    sizes = [(name, read[name].rows, written[name].rows) for name in names]
+    compared = literal_table(spark, sizes, "table_name string, expected bigint, actual bigint")
+    return compared.withColumn("ok", F.expr("expected = actual"))
 
 
 def expenses_as_literals(spark: SparkSession, source: Source) -> DataFrame:
@@ -93,12 +103,12 @@ def build_claim_facts(
     reports = store["expense_reports"]
     with store.change() as draft:
         if months is None:
-            draft.replace("claim_facts", _claim_facts(reports, store), partition_by="month")
+            draft.replace("claim_facts", _claim_facts(reports, store), Partitioned("month"))
         else:
             first_days = [month.replace(day=1) for month in months]
             chosen = reports.where(reduce(or_, map(_created_in, first_days), F.lit(False)))
             facts = _claim_facts(chosen, store)
-            draft.replace_partitions("claim_facts", facts, "month", first_days)
+            draft.replace_partitions("claim_facts", facts, Partitioned("month"), first_days)
     return store["claim_facts"]
 
 

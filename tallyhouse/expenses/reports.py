@@ -4,15 +4,15 @@ from collections.abc import Mapping
 from datetime import datetime
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.expenses.claims import approved_claims, claims, cost_centers
-from tallyhouse.functions.clock import moment
 from tallyhouse.functions.money import USD_RATES, in_dollars, total
 from tallyhouse.functions.text import fold, full_name
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sources import Source, open_tables
+from tallyhouse.sources import Source, Tables, open_tables
+from tallyhouse.sources.reads import read_period
 
 # The reporting period, and the employee id of the central travel desk, as default parameters.
 PERIOD_START = datetime(2023, 4, 1)
@@ -20,9 +20,9 @@ PERIOD_END = datetime(2024, 9, 30)
 TRAVEL_DESK = 7
 
 
-def created_between(start: datetime | None, end: datetime | None) -> Column:
+def reports_created(tables: Tables, start: datetime | None, end: datetime | None) -> DataFrame:
     """Both bounds are inclusive. A null bound or reversed bounds match nothing."""
-    return F.col("creation_date").between(moment(start), moment(end))
+    return read_period(tables, "expense_reports", "creation_date", start, end)
 
 
 def spend_by_cost_center(
@@ -37,8 +37,7 @@ def spend_by_cost_center(
         raise ValueError("Both a start and an end are required")
     tables = open_tables(spark, source)
     return (
-        approved_claims(tables["expense_reports"])
-        .where(created_between(start, end))
+        approved_claims(reports_created(tables, start, end))
         .groupBy("employee_id")
         .agg(F.sum("reimbursement").alias("spent"))
         .join(cost_centers(tables), "employee_id")
@@ -104,8 +103,7 @@ def employee_reimbursements(
     tables = open_tables(spark, source)
     employee = tables["employees"].where(F.col("employee_id") == F.lit(employee_id))
     return (
-        claims(tables["expense_reports"])
-        .where(created_between(start, end))
+        claims(reports_created(tables, start, end))
         .join(F.broadcast(employee), "employee_id", "left_semi")
         .select("employee_id", "report_purpose", "reimbursement")
     )

@@ -8,8 +8,8 @@ from tallyhouse.expenses.claims import claims
 from tallyhouse.expenses.reports import (
     PERIOD_END,
     PERIOD_START,
-    created_between,
     frequent_expense_types,
+    reports_created,
 )
 from tallyhouse.model import Field, Kind
 from tallyhouse.operators.conform import fit_by_position
@@ -123,7 +123,7 @@ def reimbursements_declared_shape(
     With ``strict``, a row that does not fit fails the job instead.
     """
     tables = open_tables(spark, source)
-    in_range = claims(tables["expense_reports"]).where(created_between(start, end))
+    in_range = claims(reports_created(tables, start, end))
     rows = lookup(in_range, tables["employees"], "employee_id", "left_semi").select(
         "report_id", "employee_id", "report_purpose", "reimbursement"
     )

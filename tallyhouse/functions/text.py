@@ -1,14 +1,100 @@
-"""Text rules. Both models compare text ignoring case and trailing spaces."""
+"""Text rules. Both models compare text ignoring case and trailing spaces.
 
-from pyspark.sql import Column
+The library's own jobs compare folded text, which Spark hashes and sorts fastest. Conditions and
+queries that callers write run on collated columns instead, so they follow the rule unasked.
+"""
+
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import RLock
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+COLLATION = "UTF8_LCASE_RTRIM"
+
+_STRING_OR_COMMENT = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|--[^\n]*|/\*.*?\*/"""
+_PATTERN_OPERATOR = r"(?<=\s)(?:NOT\s+)?(?:[IR]?LIKE|REGEXP)(?=[\s'])"
+
+_INLINING = "spark.sql.alwaysInlineCommonExpr"
+_INLINING_LOCK = RLock()
+
 
 def fold(text: Column | str) -> Column:
     """The form in which text is compared. Leading spaces, tabs and accents still count."""
     return F.lower(F.rtrim(text))
 
 
+def comparable(rows: DataFrame, name: str) -> Column:
+    """A column of any type in the form in which it is compared."""
+    return fold(name) if dict(rows.dtypes)[name] == "string" else F.col(name)
+
+
+def collated(rows: DataFrame) -> DataFrame:
+    """The same values, with text that compares, joins and groups by the rule."""
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    return rows.withColumns({name: F.collate(f"`{name}`", COLLATION) for name in texts})
+
+
+def as_written(rows: DataFrame) -> DataFrame:
+    """Undo ``collated``, also within arrays and structs, before rows are stored or handed out."""
+    suffix = f" collate {COLLATION}"
+    places = {f"c{place}": kind for place, (_, kind) in enumerate(rows.dtypes)}
+    plain = [
+        f"CAST({place} AS {kind.replace(suffix, '')})" if suffix in kind else place
+        for place, kind in places.items()
+    ]
+    return rows.toDF(*places).selectExpr(*plain).toDF(*rows.columns)
+
+
+def for_collated(sql: str) -> str:
+    """A caller's SQL, fit for collated columns.
+
+    Spark matches no patterns under a collation that trims. Before LIKE and its kin the text is
+    therefore given the one that only ignores case.
+    """
+    return replace_in_sql(sql, _PATTERN_OPERATOR, r"COLLATE UTF8_LCASE \g<0>")
+
+
+@contextmanager
+def resolving_collated(spark: SparkSession) -> Iterator[None]:
+    """While a caller's SQL is resolved, have BETWEEN and NULLIF spelt out as plain comparisons.
+
+    In their usual form Spark loses track of the operand's collation, and refuses the query.
+    """
+    with _INLINING_LOCK:
+        before = spark.conf.get(_INLINING)
+        spark.conf.set(_INLINING, "true")
+        try:
+            yield
+        finally:
+            spark.conf.set(_INLINING, before)
+
+
+def query_collated(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFrame:
+    """``spark.sql`` for a caller's query over collated tables."""
+    with resolving_collated(spark):
+        return spark.sql(for_collated(sql), **tables)
+
+
+def with_conditions(rows: DataFrame, **conditions: str) -> DataFrame:
+    """Add the outcome of each SQL condition under the rule, and leave the text as it is."""
+    outcomes = {name: F.expr(for_collated(sql)) for name, sql in conditions.items()}
+    with resolving_collated(rows.sparkSession):
+        return as_written(collated(rows).withColumns(outcomes))
+
+
+def replace_in_sql(sql: str, pattern: str, replacement: str) -> str:
+    """``re.sub`` ignoring case, which leaves string literals and comments alone."""
+    return re.sub(
+        f"{pattern}|(?P<kept>{_STRING_OR_COMMENT})",
+        lambda match: match["kept"] or match.expand(replacement),
+        sql,
+        flags=re.IGNORECASE | re.DOTALL,
+    )
+
+
 def width(text: Column | str) -> Column:
     """The code points that count against a declared width: all but trailing spaces."""
     return F.length(F.rtrim(text))

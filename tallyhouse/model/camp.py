@@ -27,6 +27,7 @@ _PEOPLE = (
         key=("user_id",),
         protected=("uid",),
         delete_refusal="Users are never deleted; clear their is_active flag instead",
+        erasable=True,
     ),
     Table(
         "parent",

@@ -67,7 +67,8 @@ class Table:
 
     With ``identity`` the load numbers the rows itself and ignores any key they come with. An
     update may not assign a ``protected`` column. A table with a ``delete_refusal`` never loses a
-    row, and answers attempts with that message.
+    row, and answers attempts with that message. The one exception is the erasure of a person with
+    all their records, and only if the table is ``erasable``.
     """
 
     name: str
@@ -77,6 +78,7 @@ class Table:
     identity: bool = False
     protected: tuple[str, ...] = ()
     delete_refusal: str | None = None
+    erasable: bool = False
 
     def __getitem__(self, name: str) -> Field:
         return {field.name: field for field in self.fields}[name]

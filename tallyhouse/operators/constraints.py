@@ -1,6 +1,7 @@
 """Constraints as jobs: each check returns the rows or keys that break it.
 
-Parquet enforces nothing, so rules are stated as data and checked against any named tables.
+Parquet enforces nothing, so rules are stated as data and checked against any named tables. Their
+conditions compare text ignoring case and trailing spaces.
 """
 
 from collections import defaultdict
@@ -13,9 +14,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import ConstraintViolation
 from tallyhouse.functions.labels import with_each_label
-from tallyhouse.functions.text import fold
+from tallyhouse.functions.text import comparable, with_conditions
 from tallyhouse.model import Kind, Model, Table
+from tallyhouse.operators.existence import have_rows
 from tallyhouse.operators.joins import lookup, union_all
+from tallyhouse.operators.key_batches import key_batch
 from tallyhouse.sources import Tables
 from tallyhouse.sources.tables import literal_table
 
@@ -50,7 +53,8 @@ class Parents:
     where: str = "true"
 
     def keys(self, tables: Tables) -> DataFrame:
-        return tables[self.table].where(self.where).select(self.key)
+        rows = with_conditions(tables[self.table], _is_parent=self.where)
+        return rows.where("_is_parent").select(self.key)
 
 
 @dataclass(frozen=True)
@@ -110,28 +114,29 @@ def declared_foreign_keys(model: Model, declaration: Table) -> list[ForeignKey]:
     ]
 
 
-def _comparable(rows: DataFrame, columns: Sequence[str]) -> list[Column]:
-    """Key columns in the form in which they are compared."""
-    types = dict(rows.dtypes)
-    return [fold(name).alias(name) if types[name] == "string" else F.col(name) for name in columns]
+def _judged(rows: DataFrame, checks: Iterable[Check]) -> tuple[DataFrame, dict[Check, str]]:
+    """The rows with a column that tells for each check whether they break it, and its name."""
+    flags = {check: f"_breaks_{number}" for number, check in enumerate(checks)}
+    return with_conditions(rows, **{flags[check]: check.broken_if for check in flags}), flags
 
 
 def broken_checks(rows: DataFrame, checks: Iterable[Check]) -> DataFrame:
     """Each row once for every check it breaks, named in ``rule``. One scan, no shuffle."""
-    return with_each_label(rows, "rule", {check.name: check.broken_if for check in checks})
+    judged, flags = _judged(rows, checks)
+    labelled = with_each_label(judged, "rule", {check.name: flags[check] for check in flags})
+    return labelled.drop(*flags.values())
 
 
 def count_outcomes(rows: DataFrame, checks: Iterable[Check]) -> DataFrame:
     """Per check the rows it could be ``checked`` on and its ``violations``, from one scan."""
+    judged, flags = _judged(rows, checks)
     outcomes = [
         F.struct(
-            *_labels(check),
-            F.count(F.expr(check.broken_if)).alias("checked"),
-            F.count_if(F.expr(check.broken_if)).alias("violations"),
+            *_labels(check), F.count(flag).alias("checked"), F.count_if(flag).alias("violations")
         )
-        for check in checks
+        for check, flag in flags.items()
     ]
-    return rows.select(F.array(*outcomes).alias("outcomes")).selectExpr("inline(outcomes)")
+    return judged.select(F.array(*outcomes).alias("outcomes")).selectExpr("inline(outcomes)")
 
 
 def _labels(rule: Rule) -> list[Column]:
@@ -140,7 +145,7 @@ def _labels(rule: Rule) -> list[Column]:
 
 def repeated_keys(rows: DataFrame, columns: Sequence[str], *aggregates: Column) -> DataFrame:
     """The key values held by several rows, with their ``copies`` and any further aggregates."""
-    keys = rows.groupBy(_comparable(rows, columns))
+    keys = rows.groupBy([comparable(rows, name).alias(name) for name in columns])
     return keys.agg(F.count("*").alias("copies"), *aggregates).where("copies > 1")
 
 
@@ -160,16 +165,18 @@ def flag_orphans(rows: DataFrame, column: str, parent_keys: DataFrame, flag: str
 def count_referrers(parents: DataFrame, key: str, **referrers: DataFrame) -> DataFrame:
     """Add to each parent how many rows of each one-column frame hold its key.
 
-    A parent with any such row cannot be deleted. All frames are counted in one aggregation.
+    A parent with any such row cannot be deleted. All frames are counted in one aggregation, and
+    the rows of other parents are dropped before it, as ``key_batch`` describes.
     """
     tagged = union_all(
         ids.toDF(key).withColumn("referrer", F.lit(index))
         for index, ids in enumerate(referrers.values())
     )
     counts = tagged.groupBy(key).agg(
-        *[F.expr(f"count_if(referrer = {index}) AS {name}") for index, name in enumerate(referrers)]
+        *[F.expr(f"count_if(referrer = {n}) AS `{name}`") for n, name in enumerate(referrers)]
     )
-    return parents.join(counts, key, "left").fillna(0, list(referrers))
+    wanted = counts.join(key_batch(parents.select(key)), key, "left_semi")
+    return parents.join(wanted, key, "left").fillna(0, [f"`{name}`" for name in referrers])
 
 
 def audit(tables: Tables, rules: Iterable[Rule]) -> DataFrame:
@@ -197,6 +204,24 @@ def _count_key_violations(tables: Tables, rule: Unique | ForeignKey) -> DataFram
     return missing.selectExpr("zeroifnull(sum(count)) AS violations")
 
 
+def any_broken(tables: Tables, rules: Iterable[Rule]) -> DataFrame:
+    """For each ``table_name`` and ``rule``, whether a violation ``is_present``.
+
+    Unlike ``audit`` it counts nothing, so each task of a row check stops at its first violation.
+    """
+
+    def violations(rule: Rule) -> DataFrame:
+        rows = tables[rule.table]
+        if isinstance(rule, Check):
+            return with_conditions(rows, _breaks=rule.broken_if).where("_breaks")
+        if isinstance(rule, Unique):
+            return repeated_keys(rows, rule.columns)
+        return orphans(rows.select(rule.column), rule.column, rule.parents.keys(tables))
+
+    questions = {(rule.table, rule.name): violations(rule) for rule in rules}
+    return have_rows(questions, ["table_name", "rule"])
+
+
 def enforce(tables: Tables, rules: Sequence[Rule]) -> None:
     """Raise ``ConstraintViolation`` unless every rule holds."""
     broken = audit(tables, rules).where("violations > 0").collect() if rules else []

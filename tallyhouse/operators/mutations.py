@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import ChangeRefused, RowsInUse
+from tallyhouse.operators.existence import refuse_if_any
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.key_batches import key_batch
 
 
 def update(
@@ -44,10 +46,20 @@ def delete(
     row that one of them holds is refused. With a ``refusal`` message, so is removing any row at
     all. A delete that matches nothing always succeeds.
     """
-    matched = rows.where(where)
-    for child, keys in (referrers or {}).items():
-        if not lookup(keys, matched.select(keys.columns), keys.columns, "left_semi").isEmpty():
-            raise RowsInUse(f"{child} still refers to rows that would be deleted")
-    if refusal and not matched.isEmpty():
-        raise ChangeRefused(refusal)
+    refuse_if_any(delete_objections(rows.where(where), referrers or {}, refusal))
     return rows.where(~where.eqNullSafe(True))
+
+
+def delete_objections(
+    removed: DataFrame, referrers: Mapping[str, DataFrame], refusal: str | None
+) -> dict[Exception, DataFrame]:
+    """Each reason not to remove rows, with the rows that would give it. References come first."""
+    keys = {tuple(held.columns) for held in referrers.values()}
+    batches = {key: key_batch(removed.select(*key)) for key in keys}
+    objections = {
+        RowsInUse(f"{child} still refers to rows that would be deleted"): lookup(
+            held, batches[tuple(held.columns)], held.columns, "left_semi"
+        )
+        for child, held in referrers.items()
+    }
+    return {**objections, ChangeRefused(refusal): removed} if refusal else objections

@@ -13,6 +13,7 @@ from tallyhouse.camp import procedures
 from tallyhouse.camp.requests import decide_enrolments
 from tallyhouse.camp.views import VIEWS
 from tallyhouse.changes import edits
+from tallyhouse.functions.text import as_written, collated, query_collated
 from tallyhouse.model import CAMP_MODEL
 from tallyhouse.operators.constraints import row_counts
 from tallyhouse.plans.load import load_if_missing, require_model
@@ -79,6 +80,7 @@ def install_routines(store: Store) -> SimpleNamespace:
     """Register the views and functions in the session, and return the procedures for this store.
 
     The views show the store's current version, and follow the changes that the procedures make.
+    Their text compares ignoring case and trailing spaces.
     """
     _register_views(require_model(store, CAMP_MODEL))
     for function in FUNCTIONS:
@@ -98,13 +100,13 @@ def install_routines(store: Store) -> SimpleNamespace:
 def _register_views(store: Store) -> None:
     camp = {name: store[name] for name in CAMP_MODEL.names}
     for view in VIEWS:
-        view(camp).createOrReplaceTempView(view.__name__)
+        collated(view(camp)).createOrReplaceTempView(view.__name__)
 
 
 def query_camp(store: Store, sql: str) -> DataFrame:
     """Answer a SQL query over a loaded camp's views and table functions, in any session."""
     install_routines(store)
-    return store.spark.sql(sql)
+    return as_written(query_collated(store.spark, sql))
 
 
 def deploy_camp_routines(

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.changes.checked import checked_change
 from tallyhouse.changes.ledger import first_free_id
 from tallyhouse.model import EXPENSE_MODEL
 from tallyhouse.operators.constraints import row_counts
@@ -46,7 +47,7 @@ def consolidate_expense_sites(
     """
     store, mark = open_store(spark, source, target), f"consolidated.{site}"
     if mark not in store.marks:
-        with store.change() as draft:
+        with checked_change(store) as draft:
             _add_site(draft, site, load_time)
             draft.marks[mark] = True
     return store[ID_MAP].where(F.col("site") == site).select("line_id", "table_name", *ID_COLUMNS)

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.labels import first_label
-from tallyhouse.model import EXPENSE_MODEL
+from tallyhouse.model import EXPENSE_MODEL, model_named
 from tallyhouse.operators.constraints import (
     Check,
     ForeignKey,
     Parents,
     Rule,
     Unique,
+    any_broken,
     audit,
     broken_checks,
     count_outcomes,
@@ -25,7 +26,7 @@ from tallyhouse.operators.constraints import (
 )
 from tallyhouse.operators.joins import union_all
 from tallyhouse.sources import Source, open_store, open_tables
-from tallyhouse.sources.tables import INPUT_NAMES
+from tallyhouse.sources.loaded import under_model_names
 
 PROPOSED_RULES = (
     ForeignKey("employees", "manager_exists", "manager_id", Parents("employees", "employee_id")),
@@ -75,7 +76,7 @@ def audit_declared_constraints(spark: SparkSession, source: Source) -> DataFrame
     for table in EXPENSE_MODEL.tables:
         rules += declared_checks(table) + declared_keys(table)
         rules += declared_foreign_keys(EXPENSE_MODEL, table)
-    return audit({table: tables[name] for table, name in INPUT_NAMES.items()}, rules)
+    return audit(under_model_names(tables, EXPENSE_MODEL), rules)
 
 
 def incomplete_reports(
@@ -87,11 +88,23 @@ def incomplete_reports(
     return broken_checks(reports, checks).selectExpr("report_id", "rule AS column_name")
 
 
-def warning_signs(spark: SparkSession, source: Source) -> DataFrame:
-    """Answer yes or no to a few questions that should all be no before the books are closed."""
-    return audit(open_tables(spark, source), WARNING_SIGNS).selectExpr(
-        "table_name", "rule AS sign", "violations > 0 AS is_present"
-    )
+def warning_signs(
+    spark: SparkSession, source: Source, signs: Sequence[Rule] = WARNING_SIGNS
+) -> DataFrame:
+    """Answer yes or no to a few questions that should all be no before the books are closed.
+
+    All answers come from one lazy plan, in which every task stops at the first row that it finds.
+    """
+    return any_broken(open_tables(spark, source), signs).withColumnRenamed("rule", "sign")
+
+
+def broken_keys(spark: SparkSession, source: Source, model: str = "expense") -> DataFrame:
+    """Tell for every declared key and reference of a model whether any row breaks it."""
+    declared, rules = model_named(model), []
+    for table in declared.tables:
+        rules += declared_keys(table) + declared_foreign_keys(declared, table)
+    answers = any_broken(under_model_names(open_tables(spark, source), declared), rules)
+    return answers.withColumnRenamed("is_present", "is_broken")
 
 
 def audit_new_constraints(

@@ -15,6 +15,14 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2000 shuffle partitions Spark would average their sizes and so overlook the hot ones.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Keys that are too many to broadcast, up to some millions, filter any large table that they are
+    # joined to before it is shuffled, as a Bloom filter of at most 8 MiB.
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "64MB",
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "1GB",
+    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": "4000000",
+    "spark.sql.optimizer.runtime.bloomFilter.numBits": str(1 << 26),
+    # Bucketed tables are stored sorted, and need not be sorted again for a join.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     # Recording the Python call site of every column operation makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -89,6 +89,12 @@ def locate(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def absolute(spark: SparkSession, location: str) -> str:
+    """One spelling of a location, which means the same to readers, writers and the catalog."""
+    file_system, path = locate(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder, sorted. A missing folder has none."""
     file_system, path = locate(spark, folder)

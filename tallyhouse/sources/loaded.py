@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.model import CAMP_MODEL, EXPENSE_MODEL
+from tallyhouse.model import CAMP_MODEL, EXPENSE_MODEL, Model
 from tallyhouse.sources.tables import INPUT_NAMES, SCHEMAS, Tables
 
-_RENAMED = {
+RENAMED = {
     **{name: table for table, name in INPUT_NAMES.items()},
     "camp_schedule": "schedule",
     "student_payments": "map_student_payment",
@@ -19,12 +19,21 @@ _RENAMED = {
 def is_view(name: str, stored: Container[str]) -> bool:
     """Whether an input table's name stands for rows of a model that is among the stored tables."""
     model = EXPENSE_MODEL if name in INPUT_NAMES.values() else CAMP_MODEL
-    known = name in _RENAMED or name in _ASSEMBLED
+    known = name in RENAMED or name in _ASSEMBLED
     return known and all(table in stored for table in model.names)
 
 
 def view(name: str, model: Tables) -> DataFrame:
-    return model[_RENAMED[name]] if name in _RENAMED else _ASSEMBLED[name](model)
+    return model[RENAMED[name]] if name in RENAMED else _ASSEMBLED[name](model)
+
+
+def under_model_names(tables: Tables, model: Model) -> Tables:
+    """A loaded model, or else the typed expense tables under the names that their model has."""
+    if all(name in tables for name in model.names):
+        return tables
+    if model is not EXPENSE_MODEL:
+        raise ValueError(f"Load the {model.name} model first")
+    return {table: tables[name] for table, name in INPUT_NAMES.items()}
 
 
 def _camp_users(camp: Tables) -> DataFrame:

@@ -12,40 +12,21 @@ import json
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, replace
+from dataclasses import replace
 from typing import Any
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import ChangeRefused, ConcurrentChange
+from tallyhouse.model import MODELS, Model
+from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.session import JobPool
-from tallyhouse.sources.folders import (
-    UNMARKED,
-    arranged_by,
-    fresh_folder,
-    list_names,
-    publish_text,
-    read_text,
-)
-from tallyhouse.sources.loaded import is_view, view
+from tallyhouse.sources import databases
+from tallyhouse.sources.folders import absolute, fresh_folder, list_names, publish_text, read_text
+from tallyhouse.sources.layouts import Bucketed, IdRanges, Layout, Partitioned, TableFiles
+from tallyhouse.sources.loaded import RENAMED, is_view, view
 from tallyhouse.sources.tables import Source, Tables, literal_table, open_tables
 
-UPSERTS_BETWEEN_REWRITES = 16
-APPENDS_PER_MERGE = 16
-
-
-@dataclass(frozen=True)
-class TableFiles:
-    """Where a table's rows are. Rows in the ``patch`` folder replace those with the same key."""
-
-    types: dict[str, str]
-    folders: list[str]
-    appends: int = 0
-    patch: str | None = None
-    key: list[str] | None = None
-    upserts: int = 0
-
 
 class Store(Mapping[str, DataFrame]):
     """The tables published under ``root``, as of opening or of the last change made through it.
@@ -57,17 +38,15 @@ class Store(Mapping[str, DataFrame]):
 
     def __init__(self, spark: SparkSession, root: str, base: Tables | None = None):
         self.spark = spark
-        self.root = str(root).rstrip("/")
+        self.root = absolute(spark, str(root))
         self.base = {} if base is None else base
         self.version = 0
         self.files: dict[str, TableFiles] = {}
         self.marks: dict[str, Any] = {}
         names = list_names(spark, f"{self.root}/_versions")
         if newest := max((name for name in names if name.endswith(".json")), default=None):
-            listing = json.loads(read_text(spark, f"{self.root}/_versions/{newest}"))
-            self.version = int(newest.removesuffix(".json"))
-            self.files = {name: TableFiles(**files) for name, files in listing["tables"].items()}
-            self.marks = listing["marks"]
+            listing = read_text(spark, f"{self.root}/_versions/{newest}")
+            self._follow(int(newest.removesuffix(".json")), json.loads(listing))
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in self.files:
@@ -83,156 +62,230 @@ class Store(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len({*self.files, *self.base})
 
+    @property
+    def models(self) -> list[Model]:
+        """The models that have been loaded here."""
+        return [model for model in MODELS if all(name in self.files for name in model.names)]
+
+    def stored_name(self, name: str) -> str:
+        """The loaded model's own name for an input table, or else the name itself."""
+        is_renamed = name not in self.files and is_view(name, self.files)
+        return RENAMED.get(name, name) if is_renamed else name
+
     def read_files(self, name: str, files: TableFiles) -> DataFrame:
-        home = f"{self.root}/{name}"
-        schema = ", ".join(f"`{column}` {kind}" for column, kind in files.types.items())
-        reader = self.spark.read.schema(schema).option("basePath", home)
-        folders = [f"{home}/{folder}" for folder in files.folders]
-        rows = reader.parquet(*folders) if folders else literal_table(self.spark, [], schema)
-        if files.patch:
-            rows = overlay(rows, reader.parquet(f"{home}/{files.patch}"), files.key)
-        return rows.select(*files.types)
+        return union_all(self.scans(name, files)).select(*files.types)
+
+    def scans(self, name: str, files: TableFiles) -> list[DataFrame]:
+        """Each part of a table, with the hidden columns by which a filter can skip its files."""
+        home, columns = f"{self.root}/{name}", [*files.types, *files.layout.hidden]
+
+        def scan(part: TableFiles) -> DataFrame:
+            if not part.folders:
+                return literal_table(self.spark, [], part.schema)
+            if isinstance(part.layout, Bucketed):
+                return self.spark.sql(databases.table_over(self.spark, home, part))
+            reader = self.spark.read.schema(part.schema).option("basePath", home)
+            return reader.parquet(*[f"{home}/{folder}" for folder in part.folders]).select(columns)
+
+        return [scan(part) for part in files.parts()]
+
+    def attach(self) -> None:
+        """Give each loaded model a database in the session's catalog, as in ``expense.report``.
+
+        The names follow every later change that this application publishes to the store. They are
+        taken over from any other store that had them, so they never show two stores at once.
+        """
+        for model in MODELS:
+            if model in self.models:
+                tables = {name: self.files[name] for name in model.names}
+                databases.show_tables(self.spark, model.name, self.root, tables)
+            else:
+                databases.withdraw_names(self.spark, model.name, model.names)
 
     @contextmanager
-    def change(self) -> Iterator["Draft"]:
-        """Collect writes and publish them when the block ends, unless it raises."""
+    def change(self, check: Callable[["Draft"], None] | None = None) -> Iterator["Draft"]:
+        """Collect writes and publish them when the block ends, unless it or ``check`` raises.
+
+        Only a change that is checked may write to a loaded model under the input tables' names.
+        """
         with JobPool(self.spark) as pool:
-            draft = Draft(self, pool)
+            draft = Draft(self, pool, is_checked=check is not None)
             yield draft
             files = draft.finish()
-        tables = {name: asdict(table) for name, table in files.items()}
+        if check:
+            check(draft)
+        tables = {name: table.to_json() for name, table in files.items()}
         listing = json.dumps({"tables": tables, "marks": draft.marks}, indent=1)
         version = self.version + 1
         if not publish_text(self.spark, f"{self.root}/_versions/{version:010d}.json", listing):
             raise ConcurrentChange(f"Version {version} of {self.root} exists already")
-        self.version, self.files, self.marks = version, files, draft.marks
+        self._follow(version, json.loads(listing))
+        self._move_names(draft.written)
+
+    def _follow(self, version: int, listing: dict) -> None:
+        self.version, self.marks = version, listing["marks"]
+        self.files = {name: TableFiles.from_json(each) for name, each in listing["tables"].items()}
+
+    def _move_names(self, written: list[str]) -> None:
+        for model in self.models:
+            tables = {name: self.files[name] for name in written if name in model.names}
+            with databases.NAMES_LOCK:
+                if tables and databases.shown_store(self.spark, model.name) == self.root:
+                    databases.show_tables(self.spark, model.name, self.root, tables)
 
 
 class Draft(Mapping[str, DataFrame]):
-    """The next version of a store. Writes to different tables run side by side.
+    """The next version of a ``store``. Writes to different tables run side by side.
 
     Reading a table waits for its write, so the written rows can be checked before publishing.
     """
 
-    def __init__(self, store: Store, pool: JobPool):
+    def __init__(self, store: Store, pool: JobPool, is_checked: bool = False):
+        self.store = store
         self.root = store.root
         self.marks = dict(store.marks)
-        self._store = store
         self._pool = pool
+        self._is_checked = is_checked
         self._writes: dict[str, Future[TableFiles]] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        files = self._files(name)
-        return self._store.read_files(name, files) if files else self._store[name]
+        if files := self.files_of(name):
+            return self.store.read_files(name, files)
+        return view(name, self) if is_view(name, self.store.files) else self.store[name]
 
     def __contains__(self, name: object) -> bool:
-        return name in self._writes or name in self._store
+        return name in self._writes or name in self.store
 
     def __iter__(self) -> Iterator[str]:
-        return iter(dict.fromkeys([*self._writes, *self._store]))
+        return iter(dict.fromkeys([*self._writes, *self.store]))
 
     def __len__(self) -> int:
-        return len({*self._writes, *self._store})
+        return len({*self._writes, *self.store})
+
+    @property
+    def written(self) -> list[str]:
+        return list(self._writes)
+
+    def stored_name(self, name: str) -> str:
+        return self.store.stored_name(name)
+
+    def files_of(self, name: str) -> TableFiles | None:
+        return self._writes[name].result() if name in self._writes else self.store.files.get(name)
+
+    def difference(self, name: str) -> tuple[DataFrame, DataFrame]:
+        """A stored table's rows in the folders that this change drops, and in those it adds."""
+        old, new = self.store.files[name], self.files_of(name)
+        dropped, added = old.without(new.folders), new.without(old.folders)
+        return self.store.read_files(name, dropped), self.store.read_files(name, added)
+
+    def rewrites(self, name: str) -> bool:
+        """Whether this change keeps none of a stored table's folders."""
+        return set(self.store.files[name].folders).isdisjoint(self.files_of(name).folders)
 
     def create(self, name: str, types: dict[str, str]) -> None:
         """Make the table an empty one with the given column types."""
-        self._start(name, lambda _: TableFiles(types, []))
+        self._start(name, lambda _, old: TableFiles(types, [], _layout_for(types, old)))
 
-    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Make ``rows`` the whole table, with a folder per value of ``partition_by`` if given."""
-        self._start(name, lambda _: self._write(name, rows, partition_by))
+    def replace(self, name: str, rows: DataFrame, layout: Layout | None = None) -> None:
+        """Make ``rows`` the whole table, in the given layout or else in the one that it has."""
 
-    def replace_partitions(self, name: str, rows: DataFrame, column: str, values: Iterable) -> None:
+        def write(own: str, old: TableFiles | None) -> TableFiles:
+            return self._write(own, rows, layout or _layout_for(dict(rows.dtypes), old))
+
+        self._start(name, write)
+
+    def replace_partitions(
+        self, name: str, rows: DataFrame, layout: Partitioned | IdRanges, values: Iterable
+    ) -> None:
         """Replace the partitions of the given dates or numbers, also those now without rows.
 
-        Rows of other partitions are added. A ``column`` that starts with ``_`` is not read back.
+        Rows of other partitions are added.
         """
-        replaced = {f"{column}={value}" for value in values}
+        self._start(name, lambda own, old: self._write_over(own, old, rows, layout, values))
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows in folders of their own, without rewriting any."""
 
-        def write(old: TableFiles | None) -> TableFiles:
-            new = self._write(name, rows, column)
-            folders = old.folders if old else []
-            kept = [folder for folder in folders if folder.partition("/")[2] not in replaced]
-            return replace(new, folders=kept + new.folders)
+        def write(own: str, old: TableFiles | None) -> TableFiles:
+            old = self._files_to_extend(own, old, rows)
+            return replace(old, folders=old.folders + self._write(own, rows, old.layout).folders)
 
         self._start(name, write)
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows without rewriting the table.
-
-        Every so often the last few additions are merged into one folder, and those likewise, so
-        that a table which grows every minute still has few folders.
-        """
+    def upsert(self, name: str, rows: DataFrame, key: list[str], layout: Layout = Layout()) -> None:
+        """Add rows or replace those with the same key. A table without a layout gets the given."""
 
-        def write(old: TableFiles | None) -> TableFiles:
-            old = self._files_to_extend(name, old, rows)
-            if old is None:
-                return self._write(name, rows)
-            kept, turn = len(old.folders), old.appends + 1
-            while turn % APPENDS_PER_MERGE == 0:
-                kept, turn = kept - (APPENDS_PER_MERGE - 1), turn // APPENDS_PER_MERGE
-            added = rows
-            if recent := old.folders[kept:]:
-                earlier = self._store.read_files(name, TableFiles(old.types, recent))
-                added = earlier.unionByName(rows)
-            folders = old.folders[:kept] + self._write(name, added).folders
-            return replace(old, folders=folders, appends=old.appends + 1)
+        def write(own: str, old: TableFiles | None) -> TableFiles:
+            if old is None and own in self.store.base:
+                return self._write(own, overlay(self.store.base[own], rows, key), layout)
+            old = self._files_to_extend(own, old, rows)
+            return self._rewrite(own, old, rows, lambda stored: overlay(stored, rows, key), layout)
 
         self._start(name, write)
 
-    def upsert(self, name: str, rows: DataFrame, key: list[str]) -> None:
-        """Add rows or replace those with the same key.
+    def remove(self, name: str, keys: DataFrame) -> None:
+        """Remove the rows of a stored table that agree with one of the distinct ``keys``."""
 
-        Only the changed rows are written. Every so often they are folded into the table, so that
-        frequent small changes do not each pay for rewriting it.
-        """
-
-        def write(old: TableFiles | None) -> TableFiles:
-            old = self._files_to_extend(name, old, rows)
-            if old is None:
-                return self._write(name, rows)
-            if old.upserts >= UPSERTS_BETWEEN_REWRITES:
-                return self._write(name, overlay(self._store.read_files(name, old), rows, key))
-            changed = rows
-            if old.patch:
-                earlier = self._store.read_files(name, TableFiles(old.types, [old.patch]))
-                changed = overlay(earlier, rows, key)
-            [patch] = self._write(name, changed).folders
-            return replace(old, patch=patch, key=key, upserts=old.upserts + 1)
+        def others(stored: DataFrame) -> DataFrame:
+            return lookup(stored, keys, keys.columns, "left_anti")
 
-        self._start(name, write)
+        self._start(name, lambda own, old: self._rewrite(own, old, keys, others, Layout()))
 
     def finish(self) -> dict[str, TableFiles]:
-        return {**self._store.files, **{name: self._files(name) for name in self._writes}}
-
-    def _files(self, name: str) -> TableFiles | None:
-        return self._writes[name].result() if name in self._writes else self._store.files.get(name)
+        return {**self.store.files, **{name: self.files_of(name) for name in self._writes}}
 
-    def _start(self, name: str, write: Callable[[TableFiles | None], TableFiles]) -> None:
-        if name not in self._store.files and is_view(name, self._store.files):
+    def _start(self, name: str, write: Callable[[str, TableFiles | None], TableFiles]) -> None:
+        own = self.stored_name(name) if self._is_checked else name
+        if own not in self.store.files and is_view(own, self.store.files):
             raise ChangeRefused(f"{name} shows a loaded model, which only guarded changes alter")
-        self._writes[name] = self._pool.submit(write, self._files(name))
+        self._writes[own] = self._pool.submit(write, own, self.files_of(own))
 
-    def _files_to_extend(
-        self, name: str, old: TableFiles | None, rows: DataFrame
-    ) -> TableFiles | None:
+    def _files_to_extend(self, name: str, old: TableFiles | None, rows: DataFrame) -> TableFiles:
         """The table that rows are added to, copied from the base if this is its first change."""
-        if old is None and name in self._store.base:
-            old = self._write(name, self._store.base[name])
+        if old is None and name in self.store.base:
+            old = self._write(name, self.store.base[name], Layout())
         if old and old.types != dict(rows.dtypes):
             raise ValueError(f"{name} has the columns {old.types}, not {dict(rows.dtypes)}")
-        return old
-
-    def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> TableFiles:
-        folder = f"write=w{uuid4().hex}"
-        location = f"{self.root}/{name}/{folder}"
-        writer = arranged_by(rows, partition_by).write.options(**UNMARKED)
-        writer.parquet(location, partitionBy=partition_by)
-        if partition_by is None:
-            return TableFiles(dict(rows.dtypes), [folder])
-        partitions = [entry for entry in list_names(self._store.spark, location) if "=" in entry]
-        shown = rows.drop(partition_by) if partition_by.startswith("_") else rows
-        return TableFiles(dict(shown.dtypes), [f"{folder}/{entry}" for entry in partitions])
+        return old or TableFiles(dict(rows.dtypes), [])
+
+    def _rewrite(
+        self,
+        name: str,
+        old: TableFiles,
+        keys: DataFrame,
+        changed: Callable[[DataFrame], DataFrame],
+        fallback: Layout,
+    ) -> TableFiles:
+        """Write the id ranges that hold the keys anew, or the whole of a table that has none."""
+        layout = fallback if old.layout == Layout() else old.layout
+        if not (isinstance(old.layout, IdRanges) and layout.key in keys.columns):
+            return self._write(name, changed(self.store.read_files(name, old)), layout)
+        touched, [scan] = layout.touched_by(keys), self.store.scans(name, old)
+        stored = scan.where(layout.is_among(touched)).select(*old.types)
+        return self._write_over(name, old, changed(stored), layout, touched)
+
+    def _write_over(
+        self,
+        name: str,
+        old: TableFiles | None,
+        rows: DataFrame,
+        layout: Partitioned | IdRanges,
+        values: Iterable,
+    ) -> TableFiles:
+        if old and old.layout != layout:
+            raise ValueError(f"{name} is stored as {old.layout}, not as {layout}")
+        replaced = {f"{layout.column}={value}" for value in values}
+        kept = [each for each in (old.folders if old else []) if each.split("/")[1] not in replaced]
+        new = self._write(name, rows, layout)
+        return replace(new, folders=kept + new.folders)
+
+    def _write(self, name: str, rows: DataFrame, layout: Layout) -> TableFiles:
+        return TableFiles(dict(rows.dtypes), layout.write(rows, f"{self.root}/{name}"), layout)
+
+
+def _layout_for(types: dict[str, str], old: TableFiles | None) -> Layout:
+    """A table keeps its layout for as long as it keeps its columns."""
+    return old.layout if old and old.types == types else Layout()
 
 
 def overlay(rows: DataFrame, newer: DataFrame, key: list[str]) -> DataFrame:

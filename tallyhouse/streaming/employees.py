@@ -8,11 +8,13 @@ from tallyhouse.changes.ledger import stored_rows
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources import Draft, Store, Tables
 from tallyhouse.sources.folders import materialize
+from tallyhouse.sources.layouts import IdRanges
 from tallyhouse.streaming.increments import follow
 
 # Per updated employee and column, the winning assignment with its time stamp.
 ASSIGNMENTS = "employee_assignments"
 _KEY = ["employee_id"]
+_BY_EMPLOYEE = IdRanges("employee_id")
 
 
 def apply_employee_changes(
@@ -28,9 +30,10 @@ def apply_employee_changes(
         draft.append(statements.REFUSALS, _refusals(increment, store))
         latest = materialize(_latest_assignments(increment, store))
         employees = stored_rows(store, "employees", latest, _KEY)
-        draft.upsert(ASSIGNMENTS, latest, _KEY)
+        draft.upsert(ASSIGNMENTS, latest, _KEY, _BY_EMPLOYEE)
         statements.record_first_cost_centers(draft, employees, latest)
-        draft.upsert("employees", statements.apply_assignments(employees, latest), _KEY)
+        updated = statements.apply_assignments(employees, latest)
+        draft.upsert("employees", updated, _KEY, _BY_EMPLOYEE)
 
     changes = streams["employee_changes"].where("change_kind != 'insert'")
     return follow(changes, store, "apply_employee_changes", apply, interval)

@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.changes.checked import checked_change
 from tallyhouse.sources import Draft, Store, Tables
 from tallyhouse.sources.folders import scratch_scope
 from tallyhouse.sources.tables import SCHEMAS, ParquetFolder
@@ -55,7 +56,7 @@ def follow(
             # Spark still has to run the increment to rebuild any state of its own.
             increment.write.format("noop").mode("append").save()
             return
-        with scratch_scope(), store.change() as draft:
+        with scratch_scope(), checked_change(store) as draft:
             apply(increment, draft)
             draft.marks[mark] = number
 

@@ -1,58 +1,33 @@
 """A stream's growing state, kept in folders by id range so that increments cost what they touch."""
 
-from collections import Counter
-from collections.abc import Collection
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tallyhouse.sources import Draft, Store, Tables
+from tallyhouse.sources.layouts import IdRanges
 
-# Ranges share folders in rotation beyond this many, which bounds what is collected and listed.
-MAX_SLICES = 4096
 
-# A slice that has been added to this often is merged into one folder.
-FOLDERS_PER_SLICE = 16
-
-_SLICE = "_slice"
-
-
-@dataclass(frozen=True)
 class Slicing:
     """Cuts tables of a store into slices of ``width`` consecutive values of the ``key``."""
 
-    store: Store
-    key: str
-    width: int
+    def __init__(self, store: Store, key: str, width: int):
+        self._store = store
+        self._layout = IdRanges(key, width)
 
-    def touched_by(self, rows: DataFrame) -> set[int]:
-        return {row[0] for row in rows.select(self._slice()).distinct().collect()}
+    def touched_by(self, rows: DataFrame) -> list[int]:
+        return self._layout.touched_by(rows)
 
-    def read(self, slices: Collection[int], *names: str) -> Tables:
-        """The given slices of those named tables that exist. No other folder is looked at."""
+    def read(self, slices: Sequence[int], *names: str) -> Tables:
+        """The given slices of those named tables that exist, chosen by a partition filter."""
         tables = {}
-        for name in self.store.files.keys() & names:
-            files = self.store.files[name]
-            folders = [folder for folder in files.folders if _slice_of(folder) in slices]
-            tables[name] = self.store.read_files(name, replace(files, folders=folders))
+        for name in self._store.files.keys() & names:
+            [rows] = self._store.scans(name, self._store.files[name])
+            tables[name] = rows.where(self._layout.is_among(slices)).drop(self._layout.column)
         return tables
 
     def write(
-        self, draft: Draft, name: str, rows: DataFrame, replacing: Collection[int] = ()
+        self, draft: Draft, name: str, rows: DataFrame, replacing: Sequence[int] = ()
     ) -> None:
         """Add rows to a table, in place of all that it holds in the slices named."""
-        folders = self.store.files[name].folders if name in self.store.files else []
-        sizes = Counter(map(_slice_of, folders))
-        crowded = {each for each in sizes if sizes[each] >= FOLDERS_PER_SLICE} - set(replacing)
-        if crowded:
-            rows = rows.unionByName(self.read(crowded, name)[name])
-        sliced = rows.withColumn(_SLICE, self._slice())
-        draft.replace_partitions(name, sliced, _SLICE, [*replacing, *crowded])
-
-    def _slice(self) -> Column:
-        return F.expr(f"pmod({self.key} DIV {self.width}, {MAX_SLICES})")
-
-
-def _slice_of(folder: str) -> int:
-    return int(folder.rpartition("=")[2])
+        draft.replace_partitions(name, rows, self._layout, replacing)

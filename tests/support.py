@@ -99,6 +99,33 @@ def executed_plan(result: DataFrame) -> str:
     return physical_plan(result)
 
 
+def plan_metrics(result: DataFrame, operator: str, metric: str) -> list[int]:
+    """Run a query and return a metric of each of its operators of one kind, subqueries included."""
+
+    def members(sequence) -> list:
+        return [sequence.apply(index) for index in range(sequence.size())]
+
+    result.collect()
+    found, pending = [], [result._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == operator:
+            found.append(node.metrics().apply(metric).value())
+        if kind == "AdaptiveSparkPlanExec":
+            pending.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            pending.append(node.plan())
+        else:
+            pending += members(node.children()) + members(node.subqueries())
+    return sorted(found)
+
+
+def scanned_rows(result: DataFrame) -> int:
+    """How many rows a query reads from Parquet, before any filter but what the files can skip."""
+    return sum(plan_metrics(result, "FileSourceScanExec", "numOutputRows"))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]):
     before = {name: spark.conf.get(name, None) for name in settings}

@@ -147,6 +147,14 @@ def test_routines_answer_in_a_new_session(spark, deployed):
     assert_rows(query_camp(fresh, "SELECT student_name FROM session_roster(1)"), [("Sam 2",)])
 
 
+def test_views_and_functions_compare_text_ignoring_case_and_trailing_spaces(store):
+    sql = """SELECT student_name, consent_type FROM session_roster(1) JOIN camp_consents
+             USING (student_id) WHERE consent_type = 'CONSENT ' AND student_name LIKE 'sam%'"""
+    answer = query_camp(store, sql)
+    assert answer.dtypes == [("student_name", "string"), ("consent_type", "string")]
+    assert_rows(answer, [("Sam 2", "Consent")])
+
+
 def test_a_roster_reads_only_its_own_session(store):
     filters = pushed_filters(query_camp(store, "SELECT * FROM session_roster(1)"))
     assert sum("EqualTo(schedule_id,1)" in scan for scan in filters) == 2

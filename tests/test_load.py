@@ -141,8 +141,10 @@ def test_every_refused_odd_line_is_quarantined_as_it_came(spark, odd_folder, tar
 def test_jobs_read_a_loaded_model_and_not_the_source(spark, source, company, target):
     load.load_expense_model(spark, source, target)
     assert employee_directory(spark, open_store(spark, company, target)).count() == 1
-    with pytest.raises(ChangeRefused, match="only guarded changes"):
-        normalise_email_addresses(spark, company, target)
+    assert normalise_email_addresses(spark, company, target).count() == 1
+    store = Store(spark, target)
+    with pytest.raises(ChangeRefused, match="only guarded changes"), store.change() as draft:
+        draft.replace("employees", company["employees"])
 
 
 def test_camp_jobs_are_published_from_the_loaded_camp(spark, target):

@@ -5,7 +5,8 @@ import re
 import pytest
 
 from tallyhouse.camp.timetable import staffing_gaps
-from tallyhouse.expenses import audit, exceptions, reports, spend, table_functions
+from tallyhouse.changes.employees import preview_employee_deletes
+from tallyhouse.expenses import audit, exceptions, listings, reports, spend, table_functions
 from tallyhouse.model import CAMP_MODEL, EXPENSE_MODEL
 from tallyhouse.plans import verdicts
 from tallyhouse.quality import keys
@@ -39,6 +40,20 @@ def test_a_table_function_pushes_its_id_to_both_scans(spark, sample_folder):
     assert ["EqualTo(employee_id,7)" in scan for scan in filters] == [True, True]
 
 
+@pytest.mark.parametrize(
+    "job, key",
+    [
+        (listings.reports_with_claimants, "employee_id"),
+        (listings.claimed_purchases, "employee_id"),
+        (listings.claimed_purchases, "expense_id"),
+        (preview_employee_deletes, "employee_id"),
+    ],
+)
+def test_a_filter_on_a_joins_key_reaches_both_scans(spark, sample_folder, job, key):
+    filters = pushed_filters(job(spark, sample_folder).where(f"{key} = 7"))
+    assert sum(f"EqualTo({key},7)" in scan for scan in filters) == 2
+
+
 def test_foreign_keys_are_counted_before_they_meet_their_parents(spark, sample_folder):
     plan = physical_plan(keys._missing_parents(open_tables(spark, sample_folder)))
     assert plan.count("Join") == 1 and plan.index("LeftAnti") < plan.index("HashAggregate")
@@ -85,6 +100,7 @@ def hot_tables(spark, sample_folder):
 @pytest.mark.parametrize(
     "job, hot_joins",
     [
+        (listings.claimed_purchases, 2),
         (reports.rejected_expenses, 2),
         (table_functions.sql_table_functions, 2),
         (exceptions.reconcile_exception_counts, 1),

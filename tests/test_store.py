@@ -5,7 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import ConcurrentChange
+from tallyhouse.plans.arrange import merge_files
 from tallyhouse.sources import Store, folders
+from tallyhouse.sources.layouts import IdRanges, Layout, Partitioned
 from tallyhouse.sources.tables import literal_table
 from tests.support import assert_rows, values
 
@@ -65,14 +67,13 @@ def test_appending_keeps_the_stored_files(store, pairs):
     assert_rows(store["items"], [(1, "base"), (2, "base"), (3, "new"), (3, "new")])
 
 
-def test_many_appends_leave_few_folders(store, pairs, monkeypatch):
-    monkeypatch.setattr("tallyhouse.sources.store.APPENDS_PER_MERGE", 2)
-    folder_counts = []
+def test_appends_add_folders_until_they_are_merged(store, pairs):
     for key in range(3, 8):
         with store.change() as draft:
             draft.append("items", pairs((key, "new")))
-        folder_counts.append(len(store.files["items"].folders))
-    assert folder_counts == [2, 2, 3, 2, 3]
+    assert len(store.files["items"].folders) == 6
+    assert values(merge_files(store), "table_name") == ["items"]
+    assert len(store.files["items"].folders) == 1 and merge_files(store).isEmpty()
     assert values(store["items"], "key") == list(range(1, 8))
 
 
@@ -81,26 +82,27 @@ def test_rows_of_another_shape_are_refused(store, pairs):
         draft.append("items", pairs((3, "new")).withColumn("key", F.lit("three")))
 
 
-def test_upserts_rewrite_the_table_only_now_and_then(store, pairs, monkeypatch):
-    monkeypatch.setattr("tallyhouse.sources.store.UPSERTS_BETWEEN_REWRITES", 2)
-    expected, layouts = {1: "base", 2: "base"}, set()
+@pytest.mark.parametrize("layout, kept", [(Layout(), 0), (IdRanges("key", 2), 1)])
+def test_an_upsert_rewrites_only_the_id_ranges_that_it_touches(store, pairs, layout, kept):
+    expected, listed = {1: "base", 2: "base"}, []
     for key, value in [(2, "a"), (3, "b"), (2, None), (4, "d")]:
         with store.change() as draft:
-            draft.upsert("items", pairs((key, value)), ["key"])
+            draft.upsert("items", pairs((key, value)), ["key"], layout)
         expected[key] = value
-        layouts.add(tuple(store.files["items"].folders))
+        listed.append(set(store.files["items"].folders))
         assert_rows(store["items"], expected.items())
-    assert len(layouts) == 2
+    assert len(set.intersection(*listed)) == kept
 
 
 def test_replacing_partitions_leaves_the_others(spark, store):
     def facts(*rows):
         return literal_table(spark, rows, "month date, value int")
 
+    monthly = Partitioned("month")
     with store.change() as draft:
-        draft.replace("facts", facts((JANUARY, 1), (FEBRUARY, 2), (MARCH, 3)), "month")
+        draft.replace("facts", facts((JANUARY, 1), (FEBRUARY, 2), (MARCH, 3)), monthly)
     with store.change() as draft:
-        draft.replace_partitions("facts", facts((FEBRUARY, 20)), "month", [FEBRUARY, MARCH])
+        draft.replace_partitions("facts", facts((FEBRUARY, 20)), monthly, [FEBRUARY, MARCH])
     assert_rows(store["facts"], [(JANUARY, 1), (FEBRUARY, 20)])
 
 

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from tallyhouse.changes.feed import QUARANTINE
 from tallyhouse.changes.statements import REFUSALS
+from tallyhouse.plans.arrange import merge_files
 from tallyhouse.sources import Store, open_store
 from tallyhouse.sources.folders import publish_text
 from tallyhouse.streaming import budgets, employees, enrolments, feed, matching, open_inbox, totals
@@ -183,11 +184,11 @@ def test_an_increment_neither_reads_nor_rewrites_distant_state(spark, deliver, t
         assert store[name].count() == 2 * sizes[name]
 
 
-def test_a_slice_that_is_added_to_often_is_merged(spark, target, monkeypatch):
-    monkeypatch.setattr("tallyhouse.streaming.state.FOLDERS_PER_SLICE", 2)
+def test_merging_leaves_one_folder_for_each_slice(spark, target):
     store = Store(spark, target)
     for start in range(5):
         with store.change() as draft:
             Slicing(store, "id", 100).write(draft, "ids", spark.range(start, 200, 100))
+    merge_files(store)
     assert len(store.files["ids"].folders) == 2
     assert values(store["ids"], "id") == [*range(5), *range(100, 105)]
