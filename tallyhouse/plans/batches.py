@@ -10,6 +10,7 @@ from tallyhouse.errors import ChangeRefused
 from tallyhouse.functions.clock import pin_clock
 from tallyhouse.model import MODELS
 from tallyhouse.operators.constraints import row_counts
+from tallyhouse.operators.control_totals import ControlTotals, control_totals
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.operators.ordering import group_sum, number_rows, position, scan_groups
 from tallyhouse.plans.load import REFUSAL_GROUPS, create_tables, require_counts
@@ -21,6 +22,8 @@ from tallyhouse.sources.folders import materialize, scratch_scope
 OUTCOMES = "batch_outcomes"
 QUARANTINE = "batch_quarantine"
 
+_LINE = ["line_id", "model_name", "table_name", "column_names", "literals"]
+
 
 @scratch_scope()
 def append_batch(
@@ -29,16 +32,18 @@ def append_batch(
     """Add one numbered batch of raw lines to all its tables at once, and tell each line's outcome.
 
     Keys and references are checked against the stored rows and the batch itself, and identities
-    continue after the last id issued. A batch that was appended before changes nothing.
+    continue after the last id issued. A batch that was appended before changes nothing, and other
+    lines under its number are refused.
     """
-    mark, size = f"batch.{batch}.lines", lines.count()
+    mark = f"batch.{batch}.totals"
+    totals = control_totals({mark: lines.select(_LINE)}, [mark])[mark]
     if mark not in store.marks:
         create_tables(store, *MODELS)
         with store.change() as draft:
             _append(draft, lines, batch, load_time)
-            draft.marks[mark] = size
-    elif store.marks[mark] != size:
-        raise ChangeRefused(f"Batch {batch} had {store.marks[mark]} lines; number this one anew")
+            draft.marks[mark] = totals
+    elif (earlier := ControlTotals(*store.marks[mark])) != totals:
+        raise ChangeRefused(f"Batch {batch} had {earlier.rows} lines, not these; renumber them")
     return store[OUTCOMES].where(F.col("batch") == batch)
 
 

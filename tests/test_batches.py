@@ -46,6 +46,20 @@ def test_later_batches_build_on_earlier_ones_and_none_is_taken_twice(spark, targ
         batches.append_batch(store, source["load_rows"], 1)
 
 
+def test_another_delivery_of_the_same_size_is_refused(spark, target):
+    def append(*employees):
+        lines = numbered(*[line("employee", **each) for each in employees])
+        rows = tables_of(spark, load_rows=lines)["load_rows"]
+        return batches.append_batch(Store(spark, target), rows, 1)
+
+    first = [{"employee_id": 1}, {"employee_id": 2, "manager_id": None}]
+    append(*first)
+    for other in ({"employee_id": 3}, {"employee_id": 2, "manager_id": 1}):
+        with pytest.raises(ChangeRefused, match="Batch 1 had 2 lines, not these"):
+            append(first[0], other)
+    assert values(append(*first), "outcome") == ["loaded", "loaded"]
+
+
 def test_a_batch_extends_a_model_that_a_first_load_built(spark, target):
     source = tables_of(spark, load_rows=numbered(line("employee"), line("report", employee_id=1)))
     load.load_expense_model(spark, source, target)
