@@ -27,7 +27,6 @@ from tallyhouse.llm.batches import (
     slices,
 )
 from tallyhouse.llm.piece_model import (
-    BYTE,
     CONTROL,
     NORMAL,
     SPACE_MARK,
