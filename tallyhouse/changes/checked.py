@@ -9,8 +9,6 @@ from contextlib import AbstractContextManager
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
-
 from tallyhouse.changes.guarded import referrers_of, rivals_for_key
 from tallyhouse.errors import ChangeRefused
 from tallyhouse.model import Model, Table

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.catalog import batch_jobs, routines, stream_jobs
 from tallyhouse.errors import ChangeRefused, ConcurrentChange, ConstraintViolation
+from tallyhouse.functions.text import for_collated
 from tallyhouse.session import build_session
 from tallyhouse.sources import Store, open_store
 from tallyhouse.streaming import open_inbox
@@ -107,16 +108,20 @@ def _run_routine(
     assign: Sequence[str] = (),
     **given,
 ) -> None:
-    makers = {DataFrame: spark.read.parquet, Column: F.expr}
+    makers = {DataFrame: spark.read.parquet, Column: _expression}
     for name, parameter in inspect.signature(job).parameters.items():
         if name in given and parameter.annotation in makers:
             given[name] = makers[parameter.annotation](given[name])
     for assignment in assign:
         column, _, sql = assignment.partition("=")
-        given[column.strip()] = F.expr(sql)
+        given[column.strip()] = _expression(sql)
     _deliver(job(_existing_store(spark, store), **given), output)
 
 
+def _expression(sql: str) -> Column:
+    return F.expr(for_collated(sql))
+
+
 def _run_stream(
     spark: SparkSession,
     job: Callable,

@@ -11,10 +11,12 @@ from tallyhouse.expenses.reports import (
     frequent_expense_types,
     reports_created,
 )
+from tallyhouse.functions.text import COLLATION, as_written
 from tallyhouse.model import Field, Kind
 from tallyhouse.operators.conform import fit_by_position
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources import Source, open_tables
+from tallyhouse.sources.databases import NAMES_LOCK
 
 # The fixed-width layouts in which the two reports are handed to other systems.
 EXPENSE_TYPES_LAYOUT = (Field("expense_type", Kind.CHAR, 20), Field("total", Kind.SMALLINT))
@@ -24,18 +26,20 @@ REIMBURSEMENTS_LAYOUT = (
     Field("reimbursement", Kind.MONEY, required=False),
 )
 
+_TEXT = f"STRING COLLATE {COLLATION}"
+
 # A parameter named like a column would be shadowed by it, hence the prefix.
 _FUNCTIONS = (
-    """
+    f"""
     CREATE OR REPLACE TEMPORARY FUNCTION frequent_expense_types(p_min_count BIGINT DEFAULT 2)
-    RETURNS TABLE (expense_type STRING, total BIGINT)
+    RETURNS TABLE (expense_type {_TEXT}, total BIGINT)
     RETURN SELECT expense_type, total FROM expense_type_counts WHERE total >= p_min_count
     """,
-    """
+    f"""
     CREATE OR REPLACE TEMPORARY FUNCTION employee_reimbursements(
         p_start TIMESTAMP_NTZ, p_end TIMESTAMP_NTZ, p_employee_id BIGINT
     )
-    RETURNS TABLE (employee_id BIGINT, report_purpose STRING, reimbursement DECIMAL(20, 2))
+    RETURNS TABLE (employee_id BIGINT, report_purpose {_TEXT}, reimbursement DECIMAL(20, 2))
     RETURN SELECT employee_id, report_purpose, reimbursement
            FROM expense_claims
            WHERE employee_id = p_employee_id AND creation_date BETWEEN p_start AND p_end
@@ -65,7 +69,8 @@ def register_table_functions(spark: SparkSession, source: Source) -> None:
     """Make two reports usable in the session's SQL ``FROM`` clauses.
 
     They are ``frequent_expense_types([min_count])`` and
-    ``employee_reimbursements(start, end, employee_id)``.
+    ``employee_reimbursements(start, end, employee_id)``. Their text compares ignoring case and
+    trailing spaces.
     """
     tables = open_tables(spark, source)
     employees, reports = tables["employees"], claims(tables["expense_reports"])
@@ -90,14 +95,16 @@ def sql_table_functions(
 
     Spark turns the calls into one join, so the reports are read once.
     """
-    register_table_functions(spark, source)
-    return spark.sql(_REIMBURSEMENTS_OF_EVERYONE, args={"start": str(start), "end": str(end)})
+    with NAMES_LOCK:
+        register_table_functions(spark, source)
+        return spark.sql(_REIMBURSEMENTS_OF_EVERYONE, args={"start": str(start), "end": str(end)})
 
 
 def frequent_expense_types_from_sql(spark: SparkSession, source: Source) -> DataFrame:
     """Register the table functions and read the frequent categories through theirs."""
-    register_table_functions(spark, source)
-    return spark.sql("SELECT * FROM frequent_expense_types()")
+    with NAMES_LOCK:
+        register_table_functions(spark, source)
+        return as_written(spark.sql("SELECT * FROM frequent_expense_types()"))
 
 
 def expense_types_declared_shape(

@@ -18,6 +18,7 @@ from tallyhouse.model import CAMP_MODEL
 from tallyhouse.operators.constraints import row_counts
 from tallyhouse.plans.load import load_if_missing, require_model
 from tallyhouse.sources import Source, Store, open_store
+from tallyhouse.sources.databases import NAMES_LOCK
 from tallyhouse.sources.tables import literal_table
 
 
@@ -77,12 +78,13 @@ GUARDS = (edits.insert_into, edits.update_where, edits.delete_where)
 
 
 def install_routines(store: Store) -> SimpleNamespace:
-    """Register the views and functions in the session, and return the procedures for this store.
+    """Register the tables, views and functions in the session, and return this store's procedures.
 
     The views show the store's current version, and follow the changes that the procedures make.
     Their text compares ignoring case and trailing spaces.
     """
-    _register_views(require_model(store, CAMP_MODEL))
+    require_model(store, CAMP_MODEL).attach()
+    _register_views(store)
     for function in FUNCTIONS:
         store.spark.sql(
             f"CREATE OR REPLACE TEMPORARY FUNCTION {function.signature} "
@@ -104,9 +106,10 @@ def _register_views(store: Store) -> None:
 
 
 def query_camp(store: Store, sql: str) -> DataFrame:
-    """Answer a SQL query over a loaded camp's views and table functions, in any session."""
-    install_routines(store)
-    return as_written(query_collated(store.spark, sql))
+    """Answer a SQL query over a loaded camp's tables, views and table functions, in any session."""
+    with NAMES_LOCK:
+        install_routines(store)
+        return as_written(query_collated(store.spark, sql))
 
 
 def deploy_camp_routines(

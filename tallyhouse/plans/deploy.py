@@ -75,7 +75,8 @@ def deploy_and_report(
     """Load the expense model, resuming where an earlier run stopped, and publish one report.
 
     The report is written as a table of its own name and takes those of the remaining parameters
-    that it knows. Its range ends at the load time unless an ``end`` is given.
+    that it knows. Its range ends at the load time unless an ``end`` is given. From then on the
+    session knows the model's tables by name, as in ``expense.report``.
     """
     if report not in REPORTS:
         raise ValueError(f"No report named {report}; choose from {', '.join(REPORTS)}")
@@ -85,6 +86,7 @@ def deploy_and_report(
         unfinished = deploy_next_stage(spark, source, target, load_time)
 
     store = Store(spark, target)
+    store.attach()
     offered = {
         "start": start,
         "end": end or _load_time(store),

@@ -10,12 +10,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.changes.script import Statement
+from tallyhouse.expenses.table_functions import register_table_functions
 from tallyhouse.functions.text import as_written, query_collated
-from tallyhouse.model import MODELS, model_named
+from tallyhouse.model import CAMP_MODEL, EXPENSE_MODEL, MODELS, model_named
 from tallyhouse.operators.constraints import row_counts
+from tallyhouse.plans.camp_routines import install_routines
 from tallyhouse.plans.load import load_if_missing
 from tallyhouse.sources import Source, Store, open_store
-from tallyhouse.sources.databases import NAMES_LOCK
+from tallyhouse.sources.databases import NAMES_LOCK, withdraw_names
 from tallyhouse.sources.folders import scratch_scope
 
 TRAVEL_CLEANUP = (
@@ -45,9 +47,20 @@ LEFT JOIN expense.employee AS manager ON manager.employee_id = claimant.manager_
 
 
 def query_model(store: Store, sql: str) -> DataFrame:
-    """Answer a SQL query over the store's loaded models by qualified names, in any session."""
+    """Answer a SQL query over the store's loaded models by qualified names, in any session.
+
+    The query may also use the models' table functions and the camp's views. The qualified names of
+    a model that the store lacks are withdrawn, so that no other store answers for them.
+    """
     with NAMES_LOCK:
-        store.attach()
+        for absent in (model for model in MODELS if model not in store.models):
+            withdraw_names(store.spark, absent.name, absent.names)
+        if CAMP_MODEL in store.models:
+            install_routines(store)
+        else:
+            store.attach()
+        if EXPENSE_MODEL in store.models:
+            register_table_functions(store.spark, store)
         try:
             # In brackets the text can only be a query. Changes have to pass the model's rules.
             return as_written(query_collated(store.spark, f"(\n{sql.strip().rstrip(';')}\n)"))

@@ -23,6 +23,7 @@ WITH
 ), fates AS (
     SELECT table_name,
            CASE WHEN coalesce(v['user_id'], v['student_id'], v['parent_id']) IN (FROM gone)
+                    OR table_name = 'staff' AND v['staff_id'] IN (FROM gone)
                     THEN 'erased'
                 WHEN v['schedule_id'] IN (FROM old_sessions) OR v['camp_year'] = '2022'
                     OR coalesce(v['permission_end_date'], v['release_end_date']) LIKE '2022-%'

@@ -93,14 +93,10 @@ class Store(Mapping[str, DataFrame]):
         """Give each loaded model a database in the session's catalog, as in ``expense.report``.
 
         The names follow every later change that this application publishes to the store. They are
-        taken over from any other store that had them, so they never show two stores at once.
+        taken over from any other store that had them.
         """
-        for model in MODELS:
-            if model in self.models:
-                tables = {name: self.files[name] for name in model.names}
-                databases.show_tables(self.spark, model.name, self.root, tables)
-            else:
-                databases.withdraw_names(self.spark, model.name, model.names)
+        for model in self.models:
+            self._show(model)
 
     @contextmanager
     def change(self, check: Callable[["Draft"], None] | None = None) -> Iterator["Draft"]:
@@ -127,11 +123,14 @@ class Store(Mapping[str, DataFrame]):
         self.files = {name: TableFiles.from_json(each) for name, each in listing["tables"].items()}
 
     def _move_names(self, written: list[str]) -> None:
-        for model in self.models:
-            tables = {name: self.files[name] for name in written if name in model.names}
+        for model in (model for model in self.models if set(model.names) & set(written)):
             with databases.NAMES_LOCK:
-                if tables and databases.shown_store(self.spark, model.name) == self.root:
-                    databases.show_tables(self.spark, model.name, self.root, tables)
+                if databases.shown_store(self.spark, model.name) == self.root:
+                    self._show(model)
+
+    def _show(self, model: Model) -> None:
+        tables = {name: self.files[name] for name in model.names}
+        databases.show_tables(self.spark, model.name, self.root, tables)
 
 
 class Draft(Mapping[str, DataFrame]):

@@ -1,7 +1,6 @@
 """Checks that read no more than they must: observed totals, runtime filters and subqueries."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallyhouse.changes.previews import delete_blockers
 from tallyhouse.errors import ConstraintViolation

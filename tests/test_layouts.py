@@ -26,7 +26,6 @@ from tests.support import (
     assert_rows,
     executed_plan,
     physical_plan,
-    plan_metrics,
     pushed_filters,
     scanned_rows,
     tables_of,

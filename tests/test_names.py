@@ -91,6 +91,12 @@ def test_queries_join_and_group_by_the_rule(store):
     assert any("EqualTo(expense_id,2)" in scan for scan in pushed_filters(pairs))
 
 
+def test_table_functions_join_the_named_tables_by_the_rule(store):
+    sql = """SELECT expense_id, total FROM frequent_expense_types()
+             JOIN expense.expense ON expense_category = expense_type WHERE expense_type = 'MEAL'"""
+    assert_rows(query_model(store, sql), [(1, 2), (2, 2)])
+
+
 def test_names_follow_changes_and_refreshes_in_every_session(spark, store):
     store.attach()
     other = spark.newSession()
