@@ -4,7 +4,8 @@ The functions write into a draft and raise if a guard or a constraint objects. S
 one ``with store.change()`` block are therefore published together or not at all.
 
 Conditions and assigned values compare text ignoring case and trailing spaces, while the text
-itself is stored as it is written.
+itself is stored as it is written. Of a table that is kept in ranges of its key, a change rewrites
+only the ranges in which it alters a row.
 """
 
 from collections import ChainMap
@@ -25,6 +26,7 @@ from tallyhouse.model import Model, Table
 from tallyhouse.operators import mutations
 from tallyhouse.operators.conform import fit, fit_by_position
 from tallyhouse.operators.constraints import (
+    Unique,
     declared_checks,
     declared_foreign_keys,
     declared_keys,
@@ -35,6 +37,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.sources import Draft, Tables
 from tallyhouse.sources.folders import materialize
+from tallyhouse.sources.layouts import IdRanges
 from tallyhouse.sources.reads import read_keys
 
 _MATCHES = "_matches"
@@ -63,11 +66,15 @@ def insert_rows(
     own_rules = declared_checks(table) + declared_foreign_keys(model, table)
     enforce(ChainMap({name: inserted}, draft), own_rules)
     draft.append(name, inserted)
-    for key_rule in declared_keys(table):
-        enforce({name: rivals_for_key(draft, table, key_rule.columns, inserted)}, [key_rule])
+    _enforce_keys(draft, table, declared_keys(table), inserted)
     return inserted
 
 
+def _enforce_keys(draft: Draft, table: Table, keys: Sequence[Unique], written: DataFrame) -> None:
+    for rule in keys:
+        enforce({table.name: rivals_for_key(draft, table, rule.columns, written)}, [rule])
+
+
 def rivals_for_key(tables: Tables, table: Table, key: Sequence[str], rows: DataFrame) -> DataFrame:
     """The table's rows that could share a key with ``rows``: those equal in all but its text."""
     if not (exact := [column for column in key if not table[column].is_text]):
@@ -125,10 +132,15 @@ def update_rows(
         column: fit(F.col(new[column]), kind, table[column]) for column, kind in new_values.dtypes
     }
     updated = mutations.update(rows, F.col(_MATCHES), fitted, table.key + table.protected)
-    draft.replace(name, updated.select(table.columns))
+    changed = updated.where(_MATCHES).select(table.columns)
+    if _is_in_key_ranges(draft, table):
+        draft.upsert(name, changed := materialize(changed), list(table.key))
+    else:
+        draft.replace(name, updated.select(table.columns))
     unique = [rule for rule in declared_keys(table) if set(rule.columns) & set(assignments)]
     parents = [rule for rule in declared_foreign_keys(model, table) if rule.column in assignments]
-    enforce(draft, declared_checks(table) + unique + parents)
+    enforce(ChainMap({name: changed}, draft), declared_checks(table) + parents)
+    _enforce_keys(draft, table, unique, changed)
 
 
 def delete_rows(draft: Draft, model: Model, name: str, where: Column | str) -> DataFrame:
@@ -139,7 +151,10 @@ def delete_rows(draft: Draft, model: Model, name: str, where: Column | str) -> D
     removed = as_written(rows.where(_MATCHES).drop(_MATCHES))
     if table.delete_refusal is None:
         _retire(draft, table, removed)
-        draft.replace(name, as_written(remaining.drop(_MATCHES)))
+        if _is_in_key_ranges(draft, table):
+            draft.remove(name, materialize(removed.select(*table.key)))
+        else:
+            draft.replace(name, as_written(remaining.drop(_MATCHES)))
     return removed
 
 
@@ -166,6 +181,11 @@ def delete_keys(draft: Draft, model: Model, name: str, keys: DataFrame) -> DataF
     return removed
 
 
+def _is_in_key_ranges(draft: Draft, table: Table) -> bool:
+    files = draft.files_of(table.name)
+    return bool(files) and isinstance(files.layout, IdRanges) and files.layout.key in table.key
+
+
 def _retire(draft: Draft, table: Table, removed: DataFrame) -> None:
     if len(table.key) == 1:
         retire_ids(draft, table.name, removed.select(*table.key))

@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.sources import Draft, Store, Tables
+from tallyhouse.sources.reads import read_ranges
 
 
 def stored_rows(tables: Tables, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The stored rows that share a key with ``rows``.
 
-    When ``rows`` are few, Spark sends their keys to the stored table, which is not shuffled.
+    When ``rows`` are few, Spark sends their keys to the stored table, which is not shuffled. Of a
+    table in id ranges only their folders are read.
     """
-    return tables[name].join(rows.select(*key), list(key), "left_semi")
+    keys = rows.select(*key)
+    return read_ranges(tables, name, keys).join(keys, list(key), "left_semi")
 
 
 def around(tables: Tables, name: str, rows: DataFrame, column: str) -> Tables:

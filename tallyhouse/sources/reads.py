@@ -39,21 +39,24 @@ def read_period(
     return rows.drop(*layout.hidden)
 
 
-def read_keys(tables: Tables, name: str, keys: DataFrame) -> DataFrame:
-    """The rows that agree with one of ``keys`` in its columns. A null matches nothing.
+def read_ranges(tables: Tables, name: str, keys: DataFrame) -> DataFrame:
+    """A table without the folders that, by its id ranges, cannot hold any of ``keys``.
 
-    Of a table in id ranges only the folders that hold the keys are read. Spark finds those while
-    the query runs, by dynamic partition pruning. It prunes by what a join broadcasts, so the keys'
-    ranges, of which there are at most 4096, get a join of their own, and the keys can be many.
+    Spark finds them while the query runs, by dynamic partition pruning. It prunes by what a join
+    broadcasts, so the keys' ranges, at most 4096, get a join of their own, and keys can be many.
     """
     scans, layout = _scans(tables, name)
     rows = union_all(scans)
-    columns = [column for column in rows.columns if column not in layout.hidden]
     if isinstance(layout, IdRanges) and layout.key in keys.columns:
         # The filter drops nothing, but Spark prunes only by a side that has one.
-        ranges = layout.locate(keys).select(layout.column).where(F.col(layout.column) >= 0)
-        rows = rows.join(F.broadcast(ranges.distinct()), layout.column, "left_semi")
-    return lookup(rows, keys.distinct(), keys.columns, "left_semi").select(columns)
+        ranges = layout.locate(keys).groupBy(layout.column).count().where("count > 0")
+        rows = rows.join(F.broadcast(ranges), layout.column, "left_semi")
+    return rows.drop(*layout.hidden)
+
+
+def read_keys(tables: Tables, name: str, keys: DataFrame) -> DataFrame:
+    """The rows that agree with one of ``keys`` in its columns. A null matches nothing."""
+    return lookup(read_ranges(tables, name, keys), keys.distinct(), keys.columns, "left_semi")
 
 
 def read_joined(tables: Tables, name: str, parents: DataFrame, key: str) -> DataFrame:

@@ -17,7 +17,6 @@ from tallyhouse.expenses import listings, reports, serving
 from tallyhouse.plans import arrange
 from tallyhouse.plans.typed_load import store_typed_tables
 from tallyhouse.sources import Store, open_store, open_tables
-from tallyhouse.sources.folders import materialize
 from tallyhouse.sources.layouts import IdRanges, Sorted
 from tallyhouse.sources.reads import read_keys
 from tallyhouse.sources.tables import literal_table
@@ -40,7 +39,7 @@ def shuffle_keys(result) -> set[str]:
 
 
 def ids(spark, column, *numbers):
-    return materialize(literal_table(spark, zip(numbers), f"{column} bigint"))
+    return literal_table(spark, zip(numbers), f"{column} bigint")
 
 
 @pytest.fixture(scope="module")
@@ -165,6 +164,18 @@ def test_a_delete_by_keys_obeys_the_rules_and_rewrites_only_its_partitions(spark
     assert model.files["expense"].folders == before.folders[:3]
 
 
+def test_changes_by_condition_rewrite_only_the_partitions_that_they_match(model):
+    arrange.partition_by_ids(model, "expense.report", "report_id", width=2)
+    before = set(model.files["report"].folders)
+    with pytest.raises(ConstraintViolation, match="expense_id_exists"):
+        edits.update_where(model, "report", "approve_by = ''", expense_id=F.lit(99))
+    edits.update_where(model, "report", "approve_by = ''", approve_by=F.lit("Lee"))
+    edits.delete_where(model, "report", "approve_by IS NULL")
+    assert len(before) == 4 and len(before & set(model.files["report"].folders)) == 2
+    expected = [(n, "Lee" if n == 3 else "Kim No1") for n in (1, 2, 3, 4, 6)]
+    assert_rows(model["report"].select("report_id", "approve_by"), expected)
+
+
 def test_exceptions_are_retracted_once(spark, company, target):
     recorded = [{"exception_code": "late", "expense_id": n} for n in (1, 5, 5, 6, 99, None)]
     source = company | tables_of(spark, expense_exceptions=recorded)

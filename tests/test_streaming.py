@@ -156,6 +156,7 @@ ARRIVALS_BY_ID = {
         "expense_reports": [report(n, 1, n, 0, "1"), report(n + 50, 1, n + 50, 0, "1")],
         "expenses": [expense(n, "Taxi", "1")],
     },
+    feed.upsert_expenses: lambda n: {"expense_feed": [record(n, n, "1")]},
     enrolments.count_session_heads: lambda n: {
         "student_schedule": [{"student_id": student, "schedule_id": n} for student in (1, 9)]
     },
