@@ -16,6 +16,7 @@ from tallyhouse.llm.batches import (
     blobs,
     buffered,
     chunks,
+    interned,
     map_chunks,
     map_tasks,
     numbers,
@@ -140,16 +141,17 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 def _settle_locally(window_words: int, batches: Batches) -> Iterator[Columns]:
     """The windows that other tasks must judge, under the two halves of their digest.
 
-    Spans that are repeated already come with their document in place of a digest.
+    Equal windows that overlap, as in a text that repeats one phrase, are one span. Spans that
+    are repeated already come with their document in place of a digest.
     """
     suspects = map(partial(_suspect_windows, window_words), chunks(batches))
     for windows in buffered(suspects, WINDOWS_AT_ONCE):
-        earliest, repeated = _settle(windows)
-        high, low = earliest["digest"].T
-        spans = {name: earliest[name] for name in ("doc_id", "start")}
-        yield {"high": high, "low": low, **spans, "stop": spans["start"] + window_words}
-        spans = _covered_words(repeated, window_words)
-        yield {"high": spans["doc_id"], "low": pa.nulls(len(spans["doc_id"]), pa.int64()), **spans}
+        groups, repeated = _settle(windows)
+        firsts, spans = _merged(windows[~repeated], groups[~repeated], window_words)
+        yield {"high": firsts["digest"][:, 0], "low": firsts["digest"][:, 1], **spans}
+        _, documents = interned(windows["doc_id"][repeated])
+        firsts, spans = _merged(windows[repeated], documents, window_words)
+        yield {"high": spans["doc_id"], "low": pa.nulls(len(firsts), pa.int64()), **spans}
 
 
 def _suspect_windows(window_words: int, chunk: pa.RecordBatch) -> np.ndarray:
@@ -169,26 +171,25 @@ def _suspect_windows(window_words: int, chunk: pa.RecordBatch) -> np.ndarray:
 
 
 def _settle(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Part the windows that lie in the smallest document with their digest from the others."""
+    """Number the windows' digests, and mark the windows that a smaller document has as well."""
     digests = blobs(windows["digest"], np.full(len(windows), 2)).dictionary_encode()
-    groups = numbers(digests.indices)
+    groups = numbers(digests.indices).astype(np.int64)
     smallest = np.full(len(digests.dictionary), np.iinfo(np.int64).max)
     doc_ids = windows["doc_id"].copy()
     np.minimum.at(smallest, groups, doc_ids)
-    repeated = doc_ids > smallest[groups]
-    return windows[~repeated], windows[repeated]
-
-
-def _covered_words(windows: np.ndarray, window_words: int) -> Columns:
-    """The spans of the windows, merged where they overlap or touch."""
-    doc_ids, owners = np.unique(windows["doc_id"], return_inverse=True)
-    starts = np.sort(owners << 32 | windows["start"])
-    opens = np.diff(starts, prepend=-window_words - 1) > window_words
-    return {
-        "doc_id": doc_ids[starts[opens] >> 32],
-        "start": starts[opens].astype(np.int32),
-        "stop": starts[np.roll(opens, -1)].astype(np.int32) + window_words,
-    }
+    return groups, doc_ids > smallest[groups]
+
+
+def _merged(
+    windows: np.ndarray, groups: np.ndarray, window_words: int
+) -> tuple[np.ndarray, Columns]:
+    """Merge the windows of each group where they overlap or touch: their firsts, and the spans."""
+    places = groups << 32 | windows["start"]
+    order = np.argsort(places, kind="stable")
+    opens = np.diff(places[order], prepend=-window_words - 1) > window_words
+    firsts = windows[order[opens]]
+    stops = windows["start"][order[np.roll(opens, -1)]] + window_words
+    return firsts, {"doc_id": firsts["doc_id"], "start": firsts["start"], "stop": stops}
 
 
 def _gathered(spans: DataFrame) -> DataFrame:

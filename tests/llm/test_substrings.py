@@ -64,12 +64,12 @@ def test_shuffled_rows_do_not_multiply_with_the_partitions(spark, spread_out, mo
         return rows
 
     monkeypatch.setattr(substrings, "map_tasks", counted)
-    docs = documents(spark, {n: prose(n % 40) for n in range(400)})
+    docs = documents(spark, {n: prose(n % 40) if n < 400 else "ho hum " * 900 for n in range(402)})
     for partitions in ("4", "211"):
         with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
             find_repeats(docs)
-    # Each of the 71 windows of the 40 texts once, and one span for each of their copies.
-    assert shuffled == [40 * 71 + 360] * 2
+    # Each distinct window once, and one span for each copy of a text.
+    assert shuffled == [40 * 71 + 2 + 361] * 2
 
 
 def test_odd_rows(spark):
