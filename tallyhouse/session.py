@@ -25,6 +25,10 @@ SETTINGS = {
     "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     # Recording the Python call site of every column operation makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loads and iterations run many small plans whose generated code recurs. Keep it compiled, and
+    # compile it without asking the driver for classes that a session might have added.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
