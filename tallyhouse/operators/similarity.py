@@ -1,6 +1,6 @@
 """Find texts that are one typing error apart, without comparing all pairs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
@@ -19,17 +19,28 @@ def one_edit_apart(left: DataFrame, right: DataFrame) -> DataFrame:
     [left_text], [right_text] = left.columns, right.columns
     matches = (
         _patterns(left, right, "left_id")
-        .join(_patterns(right, left, "right_id").hint("merge"), "pattern")
-        .select("left_id", "right_id")
-        .distinct()
+        .join(_patterns(right, left, "right_id").drop("hole").hint("merge"), "pattern")
+        .groupBy("left_id", "right_id")
+        .agg(F.min("hole").alias("_hole"))
     )
     matches = lookup(matches, left.withColumn("left_id", F.xxhash64(left_text)), "left_id")
     matches = lookup(matches, right.withColumn("right_id", F.xxhash64(right_text)), "right_id")
     # Only hashes were joined, so confirm each pair on its texts.
-    confirmed = matches.where(F.levenshtein(left_text, right_text, threshold=1) == 1)
+    confirmed = matches.where(_differ_only_at(F.col("_hole"), F.col(left_text), F.col(right_text)))
     return confirmed.select(left_text, right_text)
 
 
+def _differ_only_at(hole: Column, one: Column, other: Column) -> Column:
+    """This takes linear time, while ``levenshtein`` takes quadratic time even with a threshold."""
+    after = F.greatest(F.length(one), F.length(other)) - hole - 1
+    return (
+        (one != other)
+        & (F.abs(F.length(one) - F.length(other)) <= 1)
+        & (F.left(one, hole) == F.left(other, hole))
+        & (F.right(one, after) == F.right(other, after))
+    )
+
+
 def _patterns(texts: DataFrame, others: DataFrame, id_column: str) -> DataFrame:
     """The hashed one-hole patterns of the texts whose length is within one of another's."""
     [text], [other] = texts.columns, others.columns
@@ -41,6 +52,7 @@ def _patterns(texts: DataFrame, others: DataFrame, id_column: str) -> DataFrame:
         comparable.selectExpr("*", f"explode(sequence(0, size, {_STRETCH})) AS skipped")
         .selectExpr(
             f"xxhash64({text}) AS {id_column}",
+            "skipped",
             f"xxhash64(left({text}, skipped)) AS head",
             f"substr({text}, skipped + 1, {_STRETCH + 1}) AS middle",
             f"array({', '.join(tails)}) AS tails",
@@ -50,6 +62,7 @@ def _patterns(texts: DataFrame, others: DataFrame, id_column: str) -> DataFrame:
         .selectExpr("*", "col DIV 2 AS place", "col % 2 AS gap")
         .selectExpr(
             id_column,
+            "int(skipped + place) AS hole",
             "xxhash64(head, place, left(middle, place),"
             f" substr(middle, place + gap + 1, {_STRETCH} - place), tails[gap]) AS pattern",
         )
