@@ -159,10 +159,9 @@ def delete_rows(draft: Draft, model: Model, name: str, where: Column | str) -> D
 
 
 def rows_of_keys(tables: Tables, table: Table, keys: DataFrame) -> DataFrame:
-    """The rows that a batch of keys names. Its columns may be any of the table's but text."""
-    usable = [field.name for field in table.fields if not field.is_text]
-    if unusable := sorted(set(keys.columns) - set(usable)):
-        raise ValueError(f"Rows of {table.name} cannot be named by {', '.join(unusable)}")
+    """The rows that a batch of keys names. Its columns may be any of the table's."""
+    if unknown := sorted(set(keys.columns) - set(table.columns)):
+        raise ValueError(f"Rows of {table.name} cannot be named by {', '.join(unknown)}")
     return read_keys(tables, table.name, keys)
 
 

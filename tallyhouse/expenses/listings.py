@@ -12,7 +12,7 @@ from tallyhouse.functions.clock import days_before
 from tallyhouse.functions.money import total, usd_rate
 from tallyhouse.functions.text import fold, full_name
 from tallyhouse.sources import Source, open_tables
-from tallyhouse.sources.reads import read_joined
+from tallyhouse.sources.reads import read_equal, read_joined
 
 _CLAIM = ("report_id", "employee_id", "creation_date", "reimbursement")
 _WITH_CLAIMANT = (*_CLAIM, "expense_id", "employee", "cost_center")
@@ -35,7 +35,11 @@ def employee_directory(spark: SparkSession, source: Source) -> DataFrame:
 
 def purchase_register(spark: SparkSession, source: Source) -> DataFrame:
     """List every purchase under the short column names of a ledger."""
-    return read_table(spark, source, "expenses").selectExpr(
+    return _as_register(read_table(spark, source, "expenses"))
+
+
+def _as_register(expenses: DataFrame) -> DataFrame:
+    return expenses.selectExpr(
         "transaction_date AS bought_at",
         "expense_id",
         "expense_category AS category",
@@ -48,7 +52,8 @@ def purchases_in_currency(
     spark: SparkSession, source: Source, currency: str | None = "EUR"
 ) -> DataFrame:
     """List the purchases made in one currency. A null currency matches none."""
-    return purchase_register(spark, source).where(fold("currency") == fold(F.lit(currency)))
+    tables = open_tables(spark, source)
+    return _as_register(read_equal(tables, "expenses", expense_currency=currency))
 
 
 def applied_exchange_rates(spark: SparkSession, source: Source) -> DataFrame:

@@ -12,7 +12,7 @@ from tallyhouse.functions.money import USD_RATES, in_dollars, total
 from tallyhouse.functions.text import fold, full_name
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources import Source, Tables, open_tables
-from tallyhouse.sources.reads import read_period
+from tallyhouse.sources.reads import read_joined, read_period
 
 # The reporting period, and the employee id of the central travel desk, as default parameters.
 PERIOD_START = datetime(2023, 4, 1)
@@ -61,9 +61,8 @@ def expenses_in_usd(
 def rejected_expenses(spark: SparkSession, source: Source) -> DataFrame:
     """List claimed expenses that have no approval date, pending ones too, with the claimant."""
     tables = open_tables(spark, source)
-    unapproved = tables["expense_reports"].where("approve_date IS NULL")
-    claimed = lookup(unapproved, tables["expenses"], "expense_id")
-    return lookup(claimed, tables["employees"], "employee_id").select(
+    claimed = read_joined(tables, "expense_reports", tables["expenses"], "expense_id")
+    return lookup(claimed.where("approve_date IS NULL"), tables["employees"], "employee_id").select(
         "expense_category",
         "expense_amount",
         "report_name",

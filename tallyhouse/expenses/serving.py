@@ -20,7 +20,7 @@ from tallyhouse.plans.arrange import arranged
 from tallyhouse.session import shuffle_tasks
 from tallyhouse.sources import Source, open_store
 from tallyhouse.sources.layouts import Bucketed, Sorted
-from tallyhouse.sources.reads import read_joined
+from tallyhouse.sources.reads import read_joined, read_period
 
 _CREATED = ("creation_date",)
 
@@ -93,3 +93,25 @@ def daily_claims_of_period(
         .groupBy(day_of("creation_date").alias("day"))
         .agg(F.count("*").alias("reports"), total("reimbursement").alias("claimed"))
     )
+
+
+def category_statement(
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    category: str = "Taxi",
+    start: datetime = PERIOD_START,
+    end: datetime = PERIOD_END,
+    rows_per_group: int = Sorted.rows_per_group,
+) -> DataFrame:
+    """List one category's purchases of a period in dollars, from expenses sorted by category.
+
+    All spellings that differ only in case and trailing spaces lie together, and only their row
+    groups of the period are read. A Bloom filter finds the purchases in a rare currency there.
+    """
+    bought, texts = "transaction_date", ("expense_category", "expense_currency")
+    order = ("expense_category", bought, "expense_id")
+    layout = Sorted(order, ("expense_currency",), (bought,), rows_per_group, texts)
+    store = arranged(open_store(spark, source, target), expenses=layout)
+    purchases = read_period(store, "expenses", bought, start, end, expense_category=category)
+    return priced(purchases).select("expense_id", bought, *texts, "expense_amount", "amount_usd")

@@ -56,8 +56,12 @@ def sort_table(
 ) -> DataFrame:
     """Keep a table sorted, so that filters on these columns skip most of its row groups."""
     name = _stored(store, table)
-    times = [column for column in order if store.files[name].types[column] == "timestamp_ntz"]
-    layout = Sorted(tuple(order), tuple(bloom_filters), tuple(times))
+    types, searched = store.files[name].types, dict.fromkeys([*order, *bloom_filters])
+    if unknown := [column for column in searched if column not in types]:
+        raise ValueError(f"{name} has no column {', '.join(unknown)}")
+    times = tuple(column for column in order if types[column] == "timestamp_ntz")
+    texts = tuple(column for column in searched if types[column] == "string")
+    layout = Sorted(tuple(order), tuple(bloom_filters), times, texts=texts)
     return _rewrite_and_list(store, {name: layout})
 
 

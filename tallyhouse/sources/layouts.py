@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import day_of
-from tallyhouse.functions.text import comparable
+from tallyhouse.functions.text import comparable, fold
 from tallyhouse.operators.joins import hot_key_condition
 from tallyhouse.sources.folders import UNMARKED, arranged_by, list_names
 
@@ -48,26 +48,33 @@ class Sorted(Layout):
 
     A filter on the leading columns then skips all other row groups by their statistics. A Bloom
     filter on each of ``bloom_filters`` does the same for single values of unsorted columns. Spark
-    skips nothing by zoneless timestamps, so the day of each of ``times`` is stored beside it.
+    skips nothing by zoneless timestamps, so the day of each of ``times`` is stored beside it. Nor
+    does it skip by text that is compared ignoring case, so ``texts`` are also stored folded, and
+    their Bloom filters are of that form.
     """
 
     order: Sequence[str]
     bloom_filters: Sequence[str] = ()
     times: Sequence[str] = ()
     rows_per_group: int = 250_000
+    texts: Sequence[str] = ()
 
     @property
     def hidden(self) -> dict[str, str]:
-        return {day_column(time): "date" for time in self.times}
+        days = dict.fromkeys(map(day_column, self.times), "date")
+        return days | dict.fromkeys(map(folded_column, self.texts), "string")
 
     def write(self, rows: DataFrame, home: str) -> list[str]:
         order = [comparable(rows, name) for name in self.order]
-        dated = rows.withColumns({day_column(time): day_of(time) for time in self.times})
-        return super().write(dated.repartitionByRange(*order).sortWithinPartitions(*order), home)
+        hidden = {day_column(time): day_of(time) for time in self.times}
+        hidden |= {folded_column(text): fold(text) for text in self.texts}
+        ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        return super().write(ordered.withColumns(hidden), home)
 
     def _options(self) -> dict[str, Any]:
         options = {"parquet.block.row.count.limit": self.rows_per_group}
-        for name in self.bloom_filters:
+        for column in self.bloom_filters:
+            name = folded_column(column) if column in self.texts else column
             options[f"parquet.bloom.filter.enabled#{name}"] = True
             options[f"parquet.bloom.filter.expected.ndv#{name}"] = self.rows_per_group
         return options
@@ -173,13 +180,20 @@ class TableFiles:
 
     @classmethod
     def from_json(cls, entry: dict) -> "TableFiles":
-        layout = _LAYOUTS[entry["layout_kind"]](**entry["layout"])
-        return cls(entry["types"], entry["folders"], layout)
+        settings = {
+            name: tuple(value) if isinstance(value, list) else value
+            for name, value in entry["layout"].items()
+        }
+        return cls(entry["types"], entry["folders"], _LAYOUTS[entry["layout_kind"]](**settings))
 
 
 def day_column(time: str) -> str:
     return f"_{time}_day"
 
 
+def folded_column(text: str) -> str:
+    return f"_{text}_folded"
+
+
 def _new_folder(beginning: str = "write=w") -> str:
     return f"{beginning}{uuid4().hex}"

@@ -1,13 +1,15 @@
 """Reads that make use of a table's layout where it has one, and give the same rows where not."""
 
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import moment
+from tallyhouse.functions.text import comparable, fold
 from tallyhouse.operators.joins import lookup, union_all
-from tallyhouse.sources.layouts import IdRanges, Layout, day_column
+from tallyhouse.sources.layouts import IdRanges, Layout, day_column, folded_column
 from tallyhouse.sources.store import Draft, Store
 from tallyhouse.sources.tables import Tables
 
@@ -24,16 +26,44 @@ def _scans(tables: Tables, name: str) -> tuple[list[DataFrame], Layout]:
     return (store.scans(own, files), files.layout) if files else ([tables[name]], Layout())
 
 
+def _scan_equal(tables: Tables, name: str, values: dict[str, Any]) -> tuple[DataFrame, Layout]:
+    scans, layout = _scans(tables, name)
+    rows = union_all(scans)
+    for column, value in values.items():
+        wanted = moment(value) if isinstance(value, datetime) else F.lit(value)
+        wanted = fold(wanted) if dict(rows.dtypes)[column] == "string" else wanted
+        folded = folded_column(column)
+        stored = F.col(folded) if folded in layout.hidden else comparable(rows, column)
+        rows = rows.where(stored == wanted)
+    return rows, layout
+
+
+def read_equal(tables: Tables, name: str, /, **values: Any) -> DataFrame:
+    """The rows that have the given values, ignoring case and trailing spaces. Null matches none.
+
+    Where the table is sorted by such a column, or has a Bloom filter on it, row groups without the
+    value are not read.
+    """
+    rows, layout = _scan_equal(tables, name, values)
+    return rows.drop(*layout.hidden)
+
+
 def read_period(
-    tables: Tables, name: str, time: str, start: datetime | None, end: datetime | None
+    tables: Tables,
+    name: str,
+    time: str,
+    start: datetime | None,
+    end: datetime | None,
+    **values: Any,
 ) -> DataFrame:
     """The rows whose ``time`` lies within both bounds. A null bound or reversed ones match none.
 
-    Where the table stores that time's day, row groups outside the period are not read.
+    Where the table stores that time's day, row groups outside the period are not read. Any
+    ``values`` narrow the rows as in ``read_equal``.
     """
-    scans, layout = _scans(tables, name)
+    rows, layout = _scan_equal(tables, name, values)
     bounds = moment(start), moment(end)
-    rows = union_all(scans).where(F.col(time).between(*bounds))
+    rows = rows.where(F.col(time).between(*bounds))
     if (day := day_column(time)) in layout.hidden:
         rows = rows.where(F.col(day).between(*[bound.cast("date") for bound in bounds]))
     return rows.drop(*layout.hidden)
@@ -55,8 +85,15 @@ def read_ranges(tables: Tables, name: str, keys: DataFrame) -> DataFrame:
 
 
 def read_keys(tables: Tables, name: str, keys: DataFrame) -> DataFrame:
-    """The rows that agree with one of ``keys`` in its columns. A null matches nothing."""
-    return lookup(read_ranges(tables, name, keys), keys.distinct(), keys.columns, "left_semi")
+    """The rows that agree with one of ``keys`` in its columns.
+
+    A null matches nothing, and text matches ignoring case and trailing spaces.
+    """
+    rows = read_ranges(tables, name, keys)
+    texts = [column for column in keys.columns if dict(rows.dtypes)[column] == "string"]
+    folded = {folded_column(text): fold(text) for text in texts}
+    wanted = keys.withColumns(folded).drop(*texts).distinct()
+    return lookup(rows.withColumns(folded), wanted, wanted.columns, "left_semi").drop(*folded)
 
 
 def read_joined(tables: Tables, name: str, parents: DataFrame, key: str) -> DataFrame:

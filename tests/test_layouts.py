@@ -18,7 +18,7 @@ from tallyhouse.plans import arrange
 from tallyhouse.plans.typed_load import store_typed_tables
 from tallyhouse.sources import Store, open_store, open_tables
 from tallyhouse.sources.layouts import IdRanges, Sorted
-from tallyhouse.sources.reads import read_keys
+from tallyhouse.sources.reads import read_equal, read_keys
 from tallyhouse.sources.tables import literal_table
 from tests.company import employee
 from tests.support import (
@@ -69,6 +69,14 @@ def test_reports_meet_their_expenses_and_exceptions_without_a_shuffle(
     assert not re.search(r"Exchange|Sort \[", executed_plan(joined))
 
 
+@pytest.mark.usefixtures("spread_out")
+def test_rejected_expenses_use_the_buckets_too(spark, sample_folder, bucketed):
+    plain, served = (reports.rejected_expenses(spark, each) for each in (sample_folder, bucketed))
+    assert shuffle_keys(plain) - shuffle_keys(served) == {"expense_id"}
+    assert any("IsNull(approve_date)" in scan for scan in pushed_filters(served))
+    assert_rows(served, plain)
+
+
 @pytest.mark.usefixtures("spread_out")
 def test_a_filter_on_the_key_opens_one_bucket_of_each_table(spark, sample_folder, bucketed):
     one = serving.bucketed_claims(spark, sample_folder, bucketed.root).where("expense_id = 12")
@@ -135,6 +143,49 @@ def test_a_period_of_all_employees_skips_the_other_days(spark, sample_folder, ta
     assert_rows(served, plain)
 
 
+def test_text_in_any_spelling_skips_the_row_groups_without_it(spark, sample_folder, target):
+    statement = serving.category_statement(spark, sample_folder, target, "TAXI  ", *MARCH, 100)
+    assert 0 < statement.count() <= scanned_rows(statement) <= 400
+
+    given, store = open_tables(spark, sample_folder), open_store(spark, sample_folder, target)
+    plain, served = (read_equal(t, "expenses", expense_category="tAxi") for t in (given, store))
+    assert len(set(values(served, "expense_category"))) > 1
+    assert scanned_rows(served) <= plain.count() + 200 < scanned_rows(plain) / 5
+    assert_rows(served, plain)
+    assert read_equal(store, "expenses", expense_category=None).isEmpty()
+
+    # Every row group spans this currency, so only the Bloom filter can tell that none holds it.
+    assert scanned_rows(listings.purchases_in_currency(spark, store, "no money")) <= 400
+    assert_rows(*[listings.purchases_in_currency(spark, each) for each in (store, given)])
+
+
+def test_a_sorted_table_is_not_sorted_again_for_the_next_statement(spark, company, target):
+    for category in ("meal", "hotel"):
+        serving.category_statement(spark, company, target, category)
+    assert Store(spark, target).version == 1
+
+
+def test_a_table_sorted_by_text_is_searchable_after_changes_and_by_name(spark, model):
+    with pytest.raises(ValueError, match="expense has no column colour"):
+        arrange.sort_table(model, "expense.expense", ["expense_id"], ["colour"])
+    arrange.sort_table(model, "expense.expense", ["expense_category"], ["expense_currency"])
+    edits.update_where(model, "expense", "expense_id = 3", expense_category=F.lit("MEAL "))
+    assert values(read_equal(model, "expense", expense_category="meal"), "expense_id") == [1, 2, 3]
+    model.attach()
+    assert spark.table("expense.expense").columns == model["expense"].columns
+
+
+def test_keys_may_hold_text_in_any_spelling(spark, model):
+    arrange.partition_by_ids(model, "expense.report", "report_id", width=2)
+    before = set(model.files["report"].folders)
+    keys = [(1, "KIM NO1  "), (1, "kim no1"), (2, " Kim No1"), (5, None)]
+    keys = literal_table(spark, keys, "report_id bigint, approve_by string")
+    deleted = edits.delete_by_keys(model, "report", keys)
+    assert_rows(deleted.select(keys.columns), [(1, "Kim No1")])
+    assert values(model["report"], "report_id") == [2, 3, 4, 5, 6]
+    assert len(before - set(model.files["report"].folders)) == 1
+
+
 @pytest.mark.usefixtures("spread_out")
 def test_a_batch_of_keys_reads_only_the_partitions_that_hold_them(spark, sample_folder, target):
     store = open_store(spark, sample_folder, target)
