@@ -123,6 +123,16 @@ def refresh_model(store: Store, model: Model, load_time: datetime | None = None)
         return load_tables(draft, model, model.names, load_time)
 
 
+def _load_and_name(
+    store: Store, target: str | None, model: Model, load_time: datetime | None
+) -> DataFrame:
+    """Only a target of the caller's takes the free names, which a trial load would else hold."""
+    summary = refresh_model(store, model, load_time)
+    if target:
+        store.offer_names()
+    return summary
+
+
 def load_if_missing(store: Store, model: Model, load_time: datetime | None = None) -> Store:
     if any(name not in store.files for name in model.names):
         refresh_model(store, model, load_time)
@@ -149,12 +159,13 @@ def load_expense_model(
 ) -> DataFrame:
     """Build the four expense tables from raw lines, and count what was loaded and refused.
 
-    This is a first load: it fails if any of the tables already holds rows.
+    This is a first load: it fails if any of the tables already holds rows. The session then
+    knows a target's tables by name, as in ``expense.report``, unless those names are taken.
     """
     store = open_store(spark, source, target)
     create_tables(store, EXPENSE_MODEL)
     require_counts(store, dict.fromkeys(EXPENSE_MODEL.names, 0))
-    summary = refresh_model(store, EXPENSE_MODEL, load_time)
+    summary = _load_and_name(store, target, EXPENSE_MODEL, load_time)
     amounts = union_all(
         store[table.name].select(F.lit(table.name), total(field.name)).toDF("table_name", "amount")
         for table in EXPENSE_MODEL.tables
@@ -173,7 +184,7 @@ def refresh_expense_model(
     load_time: datetime | None = None,
 ) -> DataFrame:
     """Rebuild the four expense tables from raw lines, replacing whatever they held."""
-    return refresh_model(open_store(spark, source, target), EXPENSE_MODEL, load_time)
+    return _load_and_name(open_store(spark, source, target), target, EXPENSE_MODEL, load_time)
 
 
 def refresh_camp_model(
@@ -183,7 +194,7 @@ def refresh_camp_model(
     load_time: datetime | None = None,
 ) -> DataFrame:
     """Rebuild the nineteen camp tables from raw lines, and count what was loaded and refused."""
-    return refresh_model(open_store(spark, source, target), CAMP_MODEL, load_time)
+    return _load_and_name(open_store(spark, source, target), target, CAMP_MODEL, load_time)
 
 
 def load_dry_run(

@@ -34,6 +34,8 @@ def store_expense_tables(
     another row has its key.
     """
     store = store_typed_tables(open_store(spark, source, target))
+    if target:
+        store.offer_names()
     outcomes = union_all(
         union_all([store[name], store[refusals_of(name)]]).select(
             F.lit(name).alias("table_name"), F.coalesce("reason", F.lit("stored")).alias("outcome")

@@ -55,6 +55,11 @@ def shown_store(spark: SparkSession, database: str) -> str | None:
     return description.removeprefix(_OWNER) if description.startswith(_OWNER) else None
 
 
+def is_free(spark: SparkSession, database: str) -> bool:
+    """Whether a database's name is unused, or was given up by the store that had it."""
+    return not spark.catalog.databaseExists(database) or shown_store(spark, database) == ""
+
+
 def show_tables(
     spark: SparkSession, database: str, root: str, tables: Mapping[str, TableFiles]
 ) -> None:

@@ -98,6 +98,13 @@ class Store(Mapping[str, DataFrame]):
         for model in self.models:
             self._show(model)
 
+    def offer_names(self) -> None:
+        """``attach`` those models whose names neither another store nor another database has."""
+        with databases.NAMES_LOCK:
+            for model in self.models:
+                if databases.is_free(self.spark, model.name):
+                    self._show(model)
+
     @contextmanager
     def change(self, check: Callable[["Draft"], None] | None = None) -> Iterator["Draft"]:
         """Collect writes and publish them when the block ends, unless it or ``check`` raises.

@@ -109,6 +109,15 @@ def test_names_follow_changes_and_refreshes_in_every_session(spark, store):
     assert sizes == {"employee": 0, "expense": 0, "exception": 0, "report": 1}
 
 
+def test_a_plain_load_takes_the_names_only_while_they_are_free(spark, company, tmp_path):
+    spark.sql("DROP DATABASE IF EXISTS expense CASCADE")
+    lines = tables_of(spark, load_rows=numbered(line("report")))
+    refresh_expense_model(spark, lines, str(tmp_path / "first"))
+    assert spark.table("expense.report").count() == 1
+    store_expense_tables(spark, company, str(tmp_path / "second"))
+    assert spark.table("expense.report").count() == 1
+
+
 def test_a_change_to_another_store_leaves_the_names_alone(spark, stored, store):
     Store(spark, stored).attach()
     edits.delete_where(store, "expense.report", "true")
@@ -122,6 +131,8 @@ def test_the_catalog_owns_no_rows_and_a_foreign_database_is_not_taken(spark, sto
     spark.sql("CREATE DATABASE expense")
     with pytest.raises(ValueError, match="another database named expense"):
         store.attach()
+    store.offer_names()
+    assert spark.sql("SHOW TABLES IN expense").where("NOT isTemporary").isEmpty()
     spark.sql("DROP DATABASE expense")
     main(["query_model", "--store", store.root, "--sql", "TABLE expense.employee"])
     assert "kim4@corp.example" in capsys.readouterr().out
