@@ -15,11 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.changes.ledger import next_id, retire_ids
+from tallyhouse.functions.patterns import replace_in_sql
 from tallyhouse.functions.text import (
     as_written,
     collated,
+    fit_for_collated,
     query_collated,
-    replace_in_sql,
     resolving_collated,
 )
 from tallyhouse.model import Model, Table
@@ -100,9 +101,10 @@ def _flagged(tables: Tables, model: Model, name: str, where: Column | str) -> Da
     rows = collated(tables[name])
     if isinstance(where, Column):
         with resolving_collated(rows.sparkSession):
-            return rows.withColumn(_MATCHES, where)
+            return rows.withColumn(_MATCHES, fit_for_collated(rows, where))
     qualifier = rf"`?\b{model.name}`?\.(?=`?(?:{'|'.join(model.names)})\b)"
-    condition = replace_in_sql(where, qualifier, "").replace("{", "{{").replace("}", "}}")
+    condition = replace_in_sql(where, qualifier, lambda _: "")
+    condition = condition.replace("{", "{{").replace("}", "}}")
     others = [each for each in model.names if each != name and each in where.lower()]
     used = {name: rows} | {each: collated(tables[each]) for each in others}
     named = ", ".join(f"`{each}` AS (TABLE {{{each}}})" for each in used)
@@ -123,7 +125,10 @@ def update_rows(
         raise ValueError(f"{name} has no column {', '.join(unknown)}")
     new = {column: f"_new_{column}" for column in assignments}
     with resolving_collated(rows.sparkSession):
-        values = {new[each]: F.when(F.col(_MATCHES), assignments[each]) for each in new}
+        values = {
+            new[column]: F.when(F.col(_MATCHES), fit_for_collated(rows, value))
+            for column, value in assignments.items()
+        }
         rows = as_written(rows.withColumns(values))
     new_values = rows.where(_MATCHES).select(*new.values()).toDF(*new)
     fit_by_position(new_values, [table[column] for column in assignments], strict=True)

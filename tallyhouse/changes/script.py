@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.changes.guarded import delete_rows, matching_rows, update_rows
 from tallyhouse.errors import ChangeRefused, ConstraintViolation, RowsInUse
-from tallyhouse.functions.text import for_collated
+from tallyhouse.functions.patterns import for_collated
 from tallyhouse.model import EXPENSE_MODEL, Model, resolve
 from tallyhouse.plans.load import load_if_missing, require_model
 from tallyhouse.sources import Draft, Source, Store, open_store

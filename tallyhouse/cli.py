@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.catalog import batch_jobs, routines, stream_jobs
 from tallyhouse.errors import ChangeRefused, ConcurrentChange, ConstraintViolation
-from tallyhouse.functions.text import for_collated
+from tallyhouse.functions.patterns import for_collated
 from tallyhouse.session import build_session
 from tallyhouse.sources import Store, open_store
 from tallyhouse.streaming import open_inbox

@@ -4,18 +4,15 @@ The library's own jobs compare folded text, which Spark hashes and sorts fastest
 queries that callers write run on collated columns instead, so they follow the rule unasked.
 """
 
-import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from threading import RLock
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-COLLATION = "UTF8_LCASE_RTRIM"
-
-_STRING_OR_COMMENT = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|--[^\n]*|/\*.*?\*/"""
-_PATTERN_OPERATOR = r"(?<=\s)(?:NOT\s+)?(?:[IR]?LIKE|REGEXP)(?=[\s'])"
+from tallyhouse.functions.patterns import COLLATION, for_collated
 
 _INLINING = "spark.sql.alwaysInlineCommonExpr"
 _INLINING_LOCK = RLock()
@@ -48,15 +45,6 @@ def as_written(rows: DataFrame) -> DataFrame:
     return rows.toDF(*places).selectExpr(*plain).toDF(*rows.columns)
 
 
-def for_collated(sql: str) -> str:
-    """A caller's SQL, fit for collated columns.
-
-    Spark matches no patterns under a collation that trims. Before LIKE and its kin the text is
-    therefore given the one that only ignores case.
-    """
-    return replace_in_sql(sql, _PATTERN_OPERATOR, r"COLLATE UTF8_LCASE \g<0>")
-
-
 @contextmanager
 def resolving_collated(spark: SparkSession) -> Iterator[None]:
     """While a caller's SQL is resolved, have BETWEEN and NULLIF spelt out as plain comparisons.
@@ -85,14 +73,19 @@ def with_conditions(rows: DataFrame, **conditions: str) -> DataFrame:
         return as_written(collated(rows).withColumns(outcomes))
 
 
-def replace_in_sql(sql: str, pattern: str, replacement: str) -> str:
-    """``re.sub`` ignoring case, which leaves string literals and comments alone."""
-    return re.sub(
-        f"{pattern}|(?P<kept>{_STRING_OR_COMMENT})",
-        lambda match: match["kept"] or match.expand(replacement),
-        sql,
-        flags=re.IGNORECASE | re.DOTALL,
-    )
+def fit_for_collated(rows: DataFrame, expression: Column) -> Column:
+    """A caller's expression, fit for the collated ``rows``.
+
+    One that they refuse, as they do ``like`` and ``regexp_replace``, is resolved against the plain
+    rows instead, and then takes the way of a caller's SQL.
+    """
+    with resolving_collated(rows.sparkSession):
+        try:
+            rows.select(expression)
+            return expression
+        except AnalysisException:
+            plan = as_written(rows).select(expression.alias("value"))._jdf.queryExecution()
+            return F.expr(for_collated(plan.analyzed().expressions().head().child().sql()))
 
 
 def width(text: Column | str) -> Column:

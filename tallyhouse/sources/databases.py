@@ -12,7 +12,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
-from tallyhouse.functions.text import COLLATION
+from tallyhouse.functions.patterns import COLLATION
 from tallyhouse.sources.folders import fresh_folder
 from tallyhouse.sources.layouts import Bucketed, IdRanges, Partitioned, TableFiles
 

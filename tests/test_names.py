@@ -3,15 +3,16 @@
 import shutil
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tallyhouse.changes import edits
-from tallyhouse.changes.guarded import matching_rows
+from tallyhouse.changes.guarded import matching_rows, update_rows
 from tallyhouse.changes.previews import preview_matching_rows
 from tallyhouse.changes.script import Statement
 from tallyhouse.cli import main
 from tallyhouse.errors import ChangeRefused
-from tallyhouse.functions.text import for_collated
+from tallyhouse.functions.patterns import for_collated
 from tallyhouse.model import EXPENSE_MODEL
 from tallyhouse.operators.constraints import Check, audit
 from tallyhouse.plans.load import refresh_expense_model
@@ -60,10 +61,62 @@ def test_conditions_in_python_and_in_audits_follow_the_rule_too(store):
     assert values(audit(store, [no_meals]), "violations") == [2]
 
 
-def test_only_pattern_operators_get_another_collation():
-    untouched = "a = 'not like this' -- or like 'that\n OR unlike = \"a like b\" OR like(a, b)"
-    assert for_collated(untouched) == untouched
+def test_only_matched_text_gets_another_collation():
+    for untouched in (
+        "a = 'not like this' -- or like 'that\n OR unlike = \"a like b\"",
+        "`a like b` = t.like /* split(a, b) */ OR own.split(a, b) = r'\\' OR c = 'split(a, b)'",
+        "a), ((b, c",
+    ):
+        assert for_collated(untouched) == untouched
     assert for_collated("a not  like 'x'") == "a COLLATE UTF8_LCASE not  like 'x'"
+    called = "NOT `like`((a) COLLATE UTF8_LCASE,(b) COLLATE UTF8_LCASE)"
+    assert for_collated("NOT like(a,b)") == called
+
+
+@pytest.mark.parametrize(
+    "where, expected",
+    [
+        ("regexp_like(expense_currency, '^EUR')", [2]),
+        ("NOT like (expense_currency, '%U%')", [3, 4]),
+        ("(expense_currency)LIKE('E%') OR expense_currency ILIKE ANY ('i%', 'x%')", [2, 3]),
+        ("regexp_count(expense_currency, '[ER]') = 2 AND expense_id < 4", [2]),
+        ("regexp_instr(concat(expense_currency, ',', ')'), 'E') = 1", [2]),
+        ("regexp_replace(expense_currency, '^E', 'o') = 'OUR'", [2]),
+        ("regexp_replace(regexp_replace(expense_currency, 'E', ''), 'U', '') LIKE 'R%'", [2]),
+        ("regexp_extract(expense_currency, '^E(.*)', 1) = 'UR'", [2]),
+        ("regexp_substr(expense_currency, '^E.*') = expense_currency", [2]),
+        ("array_contains(regexp_extract_all(expense_currency, '^E(.*)'), 'UR')", [2]),
+        ("array_contains(split(expense_currency, '^E'), 'UR')", [2]),
+        ("str_to_map('k:' || expense_currency)['K'] = 'EUR'", [2]),
+        ("'EUR or so' LIKE expense_currency || '%'", [2]),
+        ("'in EUR !' LIKE '%' || expense_currency || '!'", [2]),
+        ("regexp_replace('EUR !', expense_currency, expense_category) LIKE 'MEAL%!'", [2]),
+        ("expense_currency COLLATE UTF8_BINARY LIKE 'E%'", []),
+        ("(expense_currency COLLATE UTF8_BINARY) RLIKE '^[Ei]|^U.D$' AND expense_id < 4", [1]),
+        ("regexp_like(collate(expense_currency, 'UTF8_BINARY'), '^E')", []),
+    ],
+)
+def test_patterns_ignore_case_and_their_results_follow_the_rule(spark, company, where, expected):
+    matched = preview_matching_rows(spark, company, "expense.expense", where)
+    assert values(matched, "expense_id") == expected
+
+
+def test_changes_in_python_can_match_patterns(store):
+    currency = F.col("expense_currency")
+    where = currency.like("E%") & (currency == "EUR") & currency.between("EUR", "EUR")
+    respelt = F.regexp_replace(currency, r"^E(\w)", "it's $1")
+    with store.change() as draft:
+        update_rows(draft, EXPENSE_MODEL, "expense", where, {"expense_currency": respelt})
+    stored = store["expense"].where("expense_id < 4").select("expense_id", currency)
+    assert_rows(stored, [(1, "USD"), (2, "it's ur "), (3, "INR")])
+    with pytest.raises(AnalysisException, match="UNRESOLVED_COLUMN"):
+        matching_rows(store, EXPENSE_MODEL, "expense", F.col("nothing").like("E%"))
+
+
+def test_queries_group_by_the_results_of_patterns(store):
+    stem = "regexp_replace(expense_category, 'S$', '')"
+    sql = f"SELECT {stem} = 'MEAL', count(*) FROM expense.expense GROUP BY {stem}"
+    assert_rows(query_model(store, sql), [(True, 3), (False, 2), (False, 1)])
 
 
 def test_changes_match_by_the_rule_and_store_text_as_written(store):
