@@ -23,6 +23,8 @@ SETTINGS = {
     "spark.sql.optimizer.runtime.bloomFilter.numBits": str(1 << 26),
     # Bucketed tables are stored sorted, and need not be sorted again for a join.
     "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
+    # Both sides of a Python task hold several copies of each batch of rows that it is handed.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(12 << 20),
     # Recording the Python call site of every column operation makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Loads and iterations run many small plans whose generated code recurs. Keep it compiled, and
