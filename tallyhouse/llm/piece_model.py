@@ -5,6 +5,8 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from io import BytesIO
 
+from tallyhouse.llm.respelling import parts_of
+
 # How a model file spells the space.
 SPACE_MARK = "▁"
 
@@ -15,25 +17,31 @@ _MERGE_TYPE = 2
 # The format's field numbers: of the file, a piece, the training settings and a normaliser.
 _PIECE, _TRAINER, _NORMALISER, _DENORMALISER = 1, 2, 3, 5
 _TEXT, _SCORE, _KIND = 1, 2, 3
-_MODEL_TYPE, _SPACE_AS_SUFFIX, _BYTE_FALLBACK, _UNKNOWN_TEXT = 3, 24, 35, 44
+_MODEL_TYPE, _SPACE_AS_SUFFIX, _UNKNOWN_TEXT = 3, 24, 44
 _CHARACTER_MAP, _DUMMY_PREFIX, _SQUEEZE_SPACES, _MARK_SPACES = 2, 3, 4, 5
 
 
 @dataclass(frozen=True)
 class PieceModel:
-    """Each id's text, with plain spaces, its merge score and its kind."""
+    """Each id's text, with plain spaces, its merge score and its kind.
+
+    A text is first respelt by the ``character_map``, if there is one. With ``squeeze_spaces`` it
+    then keeps one space of each run, and none at its ends.
+    """
 
     pieces: list[str]
     scores: list[float]
     kinds: list[int]
     leading_space: bool = True
     unknown_text: str = " ⁇ "
+    squeeze_spaces: bool = False
+    character_map: bytes = b""
 
 
 def read_piece_model(content: bytes) -> PieceModel:
     """The model in a file's bytes. Raises ``ValueError`` if its ids would not be reproduced.
 
-    It must be of the merge type, fall back to bytes, and leave the text as it is written.
+    It must be of the merge type, use all of its pieces, and mark the space before each word.
     """
     parts = list(_fields(content))
     pieces = [dict(_fields(value)) for number, value in parts if number == _PIECE]
@@ -42,13 +50,15 @@ def read_piece_model(content: bytes) -> PieceModel:
         for number in (_TRAINER, _NORMALISER, _DENORMALISER)
     )
     kinds = [piece.get(_KIND, NORMAL) for piece in pieces]
+    squeezes = bool(normaliser.get(_SQUEEZE_SPACES, True))
+    character_map = normaliser.get(_CHARACTER_MAP, b"")
     obstacles = {
         "is not of the merge type": trainer.get(_MODEL_TYPE) != _MERGE_TYPE,
-        "has no byte fallback": not trainer.get(_BYTE_FALLBACK),
         "puts spaces after words": trainer.get(_SPACE_AS_SUFFIX),
-        "has user-defined or unused pieces": {USER_DEFINED, UNUSED} & set(kinds),
-        "respells characters": normaliser.get(_CHARACTER_MAP) or denormaliser.get(_CHARACTER_MAP),
-        "removes extra spaces": normaliser.get(_SQUEEZE_SPACES, True),
+        "has unused pieces": UNUSED in kinds,
+        "has pieces with unmarked spaces": any(b" " in piece[_TEXT] for piece in pieces),
+        "both squeezes and makes runs of spaces": squeezes and b"  " in parts_of(character_map)[1],
+        "respells decoded text": denormaliser.get(_CHARACTER_MAP),
         "does not mark spaces": not normaliser.get(_MARK_SPACES, True),
     }
     if found := [obstacle for obstacle, applies in obstacles.items() if applies]:
@@ -59,6 +69,8 @@ def read_piece_model(content: bytes) -> PieceModel:
         kinds,
         bool(normaliser.get(_DUMMY_PREFIX, True)),
         trainer.get(_UNKNOWN_TEXT, PieceModel.unknown_text.encode()).decode(),
+        squeezes,
+        character_map,
     )
 
 

@@ -3,7 +3,7 @@
 import os
 from collections.abc import Iterator
 from functools import cached_property, partial
-from itertools import count
+from itertools import count, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -27,15 +27,18 @@ from tallyhouse.llm.batches import (
     slices,
 )
 from tallyhouse.llm.piece_model import (
+    BYTE,
     CONTROL,
     NORMAL,
     SPACE_MARK,
     UNKNOWN,
+    USER_DEFINED,
     PieceModel,
     read_piece_model,
 )
+from tallyhouse.llm.respelling import CharacterMap, longest_of
 from tallyhouse.llm.tables import one_per_id, texts
-from tallyhouse.llm.words import WordMemo, Words
+from tallyhouse.llm.words import WordMemo, Words, places_in
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
@@ -55,10 +58,12 @@ _UNDECODABLE = {0xDC00 + byte: "�" * (byte != _CONTROL_BYTE) for byte in range
 def encode_texts(docs: DataFrame, model_file: str | None = None, decode: bool = False) -> DataFrame:
     """Encode each of ``docs`` (doc_id, text), without begin or end ids and without a shuffle.
 
-    Texts are cut wherever no piece could span the cut, and a worker encodes each distinct part
-    once, by ``backtracking``. A character that the model lacks becomes the ids of its bytes. The
-    file is read where the job is started; by default it is ``DEFAULT_MODEL`` in the folder that
-    the environment variable TOKENIZER_DIR names.
+    Texts are normalised as the model prescribes, and cut around its user-defined pieces and
+    wherever no piece could span the cut. A worker encodes each distinct part once, by
+    ``backtracking``. A character that the model lacks becomes the ids of its bytes; if the model
+    has none, each run of such characters becomes one unknown id. The file is read where the job is
+    started; by default it is ``DEFAULT_MODEL`` in the folder that the environment variable
+    TOKENIZER_DIR names.
 
     Returns doc_id and ids. With ``decode``, the same task turns the ids back into the text
     ``decoded``. A null or empty text has no ids. Merges of equal score go from left to right.
@@ -87,25 +92,45 @@ class PieceCodec:
     def __init__(self, model: PieceModel):
         self._model = model
         self._kinds = np.array(model.kinds)
-        self._normal = {model.pieces[n]: n for n in np.flatnonzero(self._kinds == NORMAL).tolist()}
-        self._byte_ids = np.array([model.pieces.index(f"<0x{byte:02X}>") for byte in range(256)])
+        self._normal, self._own, byte_ids = (
+            {model.pieces[n]: n for n in np.flatnonzero(self._kinds == kind).tolist()}
+            for kind in (NORMAL, USER_DEFINED, BYTE)
+        )
+        self._unknown = model.kinds.index(UNKNOWN)
+        self._fallback_ids = np.array(
+            [byte_ids.get(f"<0x{byte:02X}>", self._unknown) for byte in range(256)]
+        )
         self._memo = WordMemo(self._encode_words, MAX_CACHE_BYTES)
 
     def encode(self, documents: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids, counts = self._memo.ids_of(self._cut(self._normalised(documents)))
+        if self._unknown not in self._fallback_ids:
+            return ids, counts
+        bounds, is_unknown = offsets_of(counts), ids == self._unknown
+        stays = ~(np.append(is_unknown, False) & np.append(False, is_unknown))
+        stays[bounds] = True
+        return ids[stays[:-1]], np.diff(offsets_of(stays)[bounds])
+
+    def _normalised(self, documents: pa.Array) -> pa.Array:
+        """A space mark in a text becomes a space only after runs of spaces have been squeezed."""
+        model = self._model
+        leading = pc.if_else(pc.equal(documents, ""), "", " " if model.leading_space else "")
+        if model.character_map:
+            documents = self._character_map.apply(documents)
+        if model.squeeze_spaces:
+            documents = pc.replace_substring_regex(pc.ascii_ltrim(documents, " "), "  +", " ")
         spaced = pc.replace_substring(documents, SPACE_MARK, " ")
-        if self._model.leading_space:
-            leading = pc.if_else(pc.equal(spaced, ""), "", " ")
-            spaced = pc.binary_join_element_wise(leading, spaced, "")
-        return self._memo.ids_of(self._cut(spaced))
+        spaced = pc.binary_join_element_wise(leading, spaced, "")
+        return pc.ascii_rtrim(spaced, " ") if model.squeeze_spaces else spaced
 
     def decode(self, ids: np.ndarray, counts: np.ndarray) -> pa.Array:
         size = len(self._kinds)
-        ids = np.where((ids >= 0) & (ids < size), ids, self._model.kinds.index(UNKNOWN))
-        if self._model.leading_space:
-            bounds = offsets_of(counts)
-            shown = np.append(np.flatnonzero(self._kinds[ids] != CONTROL), len(ids))
-            firsts = shown[np.searchsorted(shown, bounds[:-1])]
-            ids[firsts[firsts < bounds[1:]]] += size
+        ids = np.where((ids >= 0) & (ids < size), ids, self._unknown)
+        if self._model.leading_space or self._model.squeeze_spaces:
+            starts = offsets_of(counts)[:-1]
+            shown = np.append(np.flatnonzero(self._opens_text[ids]), len(ids))
+            firsts = shown[np.searchsorted(shown, starts)]
+            ids[ranges(starts, np.minimum(firsts + 1 - starts, counts))] += size
         joined = pc.binary_join(lists(self._spellings.take(ids), counts), pa.scalar(b""))
         try:
             return joined.cast(pa.string())
@@ -113,14 +138,25 @@ class PieceCodec:
             escaped = (text.decode(errors="surrogateescape") for text in numbers(joined))
             return pa.array([text.translate(_UNDECODABLE) for text in escaped], pa.string())
 
+    @cached_property
+    def _character_map(self) -> CharacterMap:
+        protected = [piece.replace(" ", SPACE_MARK) for piece in self._own]
+        return CharacterMap(self._model.character_map, protected)
+
+    @cached_property
+    def _opens_text(self) -> np.ndarray:
+        """For each id, whether a decoded text has begun with it, so that later spaces stay."""
+        is_squeezed = [self._model.squeeze_spaces and piece == " " for piece in self._model.pieces]
+        return (self._kinds != CONTROL) & ~np.array(is_squeezed)
+
     @cached_property
     def _spellings(self) -> pa.Array:
         """The bytes of each id, and then again those of each id at the start of a text."""
         spellings = [piece.encode() for piece in self._model.pieces]
         opening = [spelling.removeprefix(b" ") for spelling in spellings]
-        special = {n: bytes([min(byte, _STRAY_BYTE)]) for byte, n in enumerate(self._byte_ids)}
+        special = {n: bytes([min(byte, _STRAY_BYTE)]) for byte, n in enumerate(self._fallback_ids)}
         special |= dict.fromkeys(np.flatnonzero(self._kinds == CONTROL), bytes([_CONTROL_BYTE]))
-        special[self._model.kinds.index(UNKNOWN)] = self._model.unknown_text.encode()
+        special[self._unknown] = self._model.unknown_text.encode()
         for number, spelling in special.items():
             spellings[number] = opening[number] = spelling
         return pa.array(spellings + opening, pa.binary())
@@ -154,10 +190,26 @@ class PieceCodec:
         is_cut = np.ones(len(codes) + 1, bool)
         is_cut[1:-1] = self._separable[codes[:-1], codes[1:]]
         is_cut[bounds] = True
+        for start, end in self._own_spans(codes, bounds) if self._own else ():
+            is_cut[start:end] = False
+            is_cut[start] = is_cut[end] = True
         cuts = np.flatnonzero(is_cut)
         parts = blobs(codes, np.diff(cuts)).view(pa.string())
         return Words(parts, np.diff(np.searchsorted(cuts, bounds)))
 
+    def _own_spans(self, codes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Where user-defined pieces stand. They are never split, nor merged with a neighbour."""
+        pattern = longest_of(self._own)
+        for text in pairwise(bounds.tolist()):
+            yield from (match.span() for match in pattern.finditer(codes.data, *text))
+
+    def _with_own_ids(self, words: pa.Array, encoded: pa.Array) -> pa.Array:
+        """``encoded``, but with its one id for each word that is a user-defined piece."""
+        own = pa.array([[number] for number in self._own.values()], encoded.type)
+        places = places_in(words, list(self._own))
+        chosen = np.where(places < 0, len(own) + np.arange(len(words)), places)
+        return pa.concat_arrays([own, encoded]).take(chosen)
+
     def _encode_words(self, words: pa.Array) -> Iterator[pa.Array]:
         sizes = numbers(pc.utf8_length(words)) + 1
         for start, stop in slices(sizes, _ENCODED_AT_ONCE):
@@ -171,10 +223,11 @@ class PieceCodec:
             ids = self._token_ids[tokens]
             counts = np.where(ids < 0, np.diff(byte_places), 1)
             counts[firsts[1:] - 1] = 0
-            fallback = self._byte_ids[codes[ranges(byte_places[:-1], counts)]]
+            fallback = self._fallback_ids[codes[ranges(byte_places[:-1], counts)]]
             ids = np.repeat(ids, counts)
             ids = np.where(ids < 0, fallback, ids).astype(np.uint32)
-            yield lists(ids, np.diff(offsets_of(counts)[firsts]))
+            encoded = lists(ids, np.diff(offsets_of(counts)[firsts]))
+            yield self._with_own_ids(words[start:stop], encoded) if self._own else encoded
 
 
 def _share_model(spark: SparkSession, model_file: str | None) -> Broadcast:

@@ -133,5 +133,5 @@ def test_empty_table(spark):
 
 def test_a_model_of_another_kind_is_refused(model_bytes):
     # A made-up training section that names the unigram type and replaces the file's own.
-    with pytest.raises(ValueError, match="not of the merge type, has no byte fallback"):
+    with pytest.raises(ValueError, match="model is not of the merge type$"):
         read_piece_model(model_bytes + b"\x12\x02\x18\x01")
