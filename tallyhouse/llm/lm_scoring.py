@@ -26,7 +26,7 @@ from tallyhouse.llm.batches import (
 )
 from tallyhouse.llm.tables import one_per_id, text_of
 from tallyhouse.llm.words import Words, places_in, split_words
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import HotKeys
 from tallyhouse.sources.folders import materialize
 
 # Every task gets the counts of this many of the commonest words, up to this length. That leaves
@@ -115,9 +115,11 @@ def score_documents(
         partial(_score, shape, weights),
         "doc_id bigint, log_symbols double",
     )
+    # Words are "rare" if the tasks were not given them, so a very long one may be common.
     rare_words = encoded.selectExpr("doc_id", "explode(rare_words) AS word")
     rare = (
-        lookup(rare_words, counts.hint("shuffle_hash"), "word")
+        HotKeys(rare_words, "word", "doc_id")
+        .lookup(counts.hint("shuffle_hash"))
         .groupBy("doc_id")
         .agg(F.count("*").alias("n_rare"), F.expr("sum(log10(2 * uses + 1)) AS log_rare"))
     )

@@ -11,6 +11,7 @@ from tallyhouse.llm.jobs import language_model_scores
 from tallyhouse.llm.lm_scoring import score_documents
 from tallyhouse.llm.tables import fold, read_table
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, by_id, documents, odd_documents, words_of
+from tests.support import physical_plan
 
 SHAPE = gru.Shape(hidden=4, classes=3, members=4)
 
@@ -124,3 +125,11 @@ def test_the_gradient_equals_finite_differences(network):
     nudges = 0.01 * np.eye(len(network.flat))
     measured = [(loss(network.flat + by) - loss(network.flat - by)) / 0.02 for by in nudges]
     assert slope.flat == pytest.approx(measured, abs=2e-4)
+
+
+def test_a_very_long_word_in_every_document_is_counted_over_many_tasks(spark):
+    docs = documents(spark, dict.fromkeys(range(200), "x" * 70 + " y"))
+    scores = score_documents(docs, F.lit(False))
+    assert "pmod(hash(doc_id" in physical_plan(scores)
+    [(tokens, known, base)] = set(scores.select("n_tokens", "n_known", "base_score").collect())
+    assert (tokens, known, base) == (3, 3, pytest.approx(3 * np.log10(200.5 / 602)))
