@@ -24,6 +24,7 @@ from tallyhouse.llm.simhash import near_duplicate_groups
 from tallyhouse.llm.tables import bounded_sample, texts
 from tallyhouse.llm.transducers import Tables
 from tallyhouse.llm.words import Words, matches, places_in, split_tokens, word_hashes
+from tallyhouse.operators.joins import HotKeys
 from tallyhouse.sources.folders import materialize
 
 # A stem is the start of longer words, or a whole word if it ends in a space. The two are judged
@@ -126,7 +127,7 @@ def _learn_stems(training: DataFrame) -> ToxicityModel:
     suspects, _ = BlockedBloomFilter(candidates.select("key"), size).split(
         map_chunks(training, _words_in_context, schema), "key"
     )
-    uses = materialize(suspects).join(candidates, "key")
+    uses = HotKeys(materialize(suspects), "key", "doc_id").lookup(candidates)
 
     credited = (
         uses.groupBy("doc_id", "original", "toxic")
