@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,45 +46,62 @@ def lookup(
 
 def hot_key_condition(rows: DataFrame, keys: Sequence[str], tasks: int) -> str | None:
     """SQL for the keys that hold over a quarter of one task's fair share of the rows, if any do."""
-    digest = f"xxhash64({', '.join(f'string({key})' for key in keys)})"
+    return _is_among(keys, _lanes_needed(rows, keys, tasks))
+
+
+def _digest(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(f'string({key})' for key in keys)})"
+
+
+def _is_among(keys: Sequence[str], digests: Iterable[int]) -> str | None:
+    listed = ", ".join(f"{digest}L" for digest in digests)
+    return f"{_digest(keys)} IN ({listed})" if listed else None
+
+
+def _lanes_needed(rows: DataFrame, keys: Sequence[str], tasks: int) -> dict[int, int]:
+    """For each hot key's digest, heaviest first, in how many lanes it would cease to be hot."""
     heaviest = (
-        rows.groupBy(F.expr(digest).alias("digest"))
+        rows.groupBy(F.expr(_digest(keys)).alias("digest"))
         .count()
         .where(F.col("count") >= MIN_HOT_ROWS)
         .orderBy(F.desc("count"), "digest")
         .take(MAX_HOT_KEYS)
     )
     least = rows.count() / tasks / 4 if heaviest else 0
-    hot = [f"{row.digest}L" for row in heaviest if row["count"] >= least]
-    return f"{digest} IN ({', '.join(hot)})" if hot else None
+    return {digest: min(ceil(size / least), tasks) for digest, size in heaviest if size >= least}
 
 
 class HotKeys:
     """Finds the keys that would overload a task, and salts them in joins of ``rows``.
 
-    A key is hot when it holds over a quarter of one task's fair share of the rows. Unlike adaptive
-    execution, salting works at any size, on any cluster setting and when a single map task wrote
-    the key. It costs one pass over the key columns, so ``rows`` should be cheap to read again.
+    A key is hot when it holds over a quarter of one task's fair share of the rows. It gets lanes in
+    proportion to its rows, so all hot keys together have at most eight for each task. Unlike
+    adaptive execution, salting works at any size, on any cluster setting and when a single map task
+    wrote the key. It costs a pass over the key columns, so ``rows`` should be cheap to read again.
     """
 
     def __init__(self, rows: DataFrame, on: str | Sequence[str], row_id: str):
         self._rows = rows
         self._keys = [on] if isinstance(on, str) else list(on)
-        self._lanes = shuffle_tasks(rows)
-        self._is_hot = hot_key_condition(rows, self._keys, self._lanes) or "false"
-        self._lane = F.expr(f"IF({self._is_hot}, pmod(hash({row_id}), {self._lanes}), 0)")
+        needed = _lanes_needed(rows, self._keys, shuffle_tasks(rows))
+        is_hot = _is_among(self._keys, needed) or "false"
+        pairs = ", ".join(f"{digest}L, {lanes}" for digest, lanes in needed.items())
+        lanes = f"map({pairs})[{_digest(self._keys)}]" if needed else "1"
+        self._lane = F.expr(f"IF({is_hot}, pmod(hash({row_id}), {lanes}), 0)")
+        self._every_lane = F.expr(f"explode(sequence(0, IF({is_hot}, {lanes} - 1, 0)))")
 
     def lookup(
         self, entries: DataFrame, how: str = "inner", rows: DataFrame | None = None
     ) -> DataFrame:
-        """Join the rows to ``entries``, whose few rows of a hot key are copied to every lane.
+        """Join the rows to ``entries``, whose few rows of a hot key are copied to all its lanes.
 
         Other ``rows`` with much the same keys, such as the result of a join, can take their place.
         """
         salted = (self._rows if rows is None else rows).withColumn("_lane", self._lane)
-        lanes = F.expr(f"explode(sequence(0, IF({self._is_hot}, {self._lanes - 1}, 0)))")
-        joined = salted.join(entries.withColumn("_lane", lanes), [*self._keys, "_lane"], how)
-        return joined.drop("_lane")
+        return salted.join(self._copied(entries), [*self._keys, "_lane"], how).drop("_lane")
+
+    def _copied(self, entries: DataFrame) -> DataFrame:
+        return entries.withColumn("_lane", self._every_lane)
 
 
 def join_in_lanes(

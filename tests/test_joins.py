@@ -96,3 +96,20 @@ def test_an_edit_is_found_anywhere_in_a_long_text(spark):
         literal_table(spark, [(text,)], "known string"),
     )
     assert set(values(pairs, "typed")) == edited
+
+
+@pytest.mark.parametrize("tasks", [8, 211])
+def test_copies_for_hot_keys_grow_with_the_tasks_and_not_their_square(spark, monkeypatch, tasks):
+    monkeypatch.setattr("tallyhouse.operators.joins.shuffle_tasks", lambda _: tasks)
+    key = "CASE WHEN id < 1000 THEN NULL WHEN id < 21000 THEN 0 ELSE id % 300 END"
+    rows = spark.range(60_000).selectExpr("id", f"{key} AS key")
+    entries = spark.range(299).selectExpr("id AS key", "-id AS value")
+    hot = HotKeys(rows, "key", "id")
+    lanes = dict(hot._copied(entries).groupBy("key").count().collect())
+    assert lanes[0] == tasks
+    assert sum(lanes.values()) <= len(lanes) + 4 * tasks
+
+    def totals(joined):
+        return joined.groupBy("key", "value").sum("id")
+
+    assert_rows(totals(hot.lookup(entries, "left")), totals(rows.join(entries, "key", "left")))
