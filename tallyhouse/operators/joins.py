@@ -116,6 +116,10 @@ def join_in_lanes(
     Such a key can be small to read and still huge to join, so adaptive execution would not notice
     it. The right rows of a crowded key are salted into lanes of about ``rows_per_lane`` by their
     ``right_id``, and only the left rows of that key are copied to each of its lanes.
+
+    The sides are always sorted and merged, so a task holds only its own share and can spill it.
+    Spark judges exploded rows by the compressed files that they came from, and left to itself
+    would broadcast a side that takes a hundred times that size in memory.
     """
     crowded = (
         right.groupBy(*on)
@@ -123,7 +127,7 @@ def join_in_lanes(
         .where("_lanes > 1")
     )
     if crowded.isEmpty():
-        return left.join(right, list(on))
+        return left.join(right.hint("merge"), list(on))
 
     lanes = F.coalesce("_lanes", F.lit(1))
     keys = [*on, "_lane"]
@@ -134,4 +138,4 @@ def join_in_lanes(
 
     every_lane = salted(left, F.explode(F.sequence(F.lit(0), lanes - 1)))
     one_lane = salted(right, F.pmod(F.xxhash64(right_id), lanes))
-    return every_lane.join(one_lane, keys).drop("_lane")
+    return every_lane.join(one_lane.hint("merge"), keys).drop("_lane")

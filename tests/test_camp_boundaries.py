@@ -7,7 +7,7 @@ import pytest
 
 from tallyhouse.camp import attendance, consents, fees, people, timetable, transfers
 from tests.lines import line, numbered
-from tests.support import assert_rows, tables_of
+from tests.support import assert_rows, plan_metrics, tables_of, write_tables
 
 MONDAY = date(2024, 7, 1)
 
@@ -57,6 +57,23 @@ def test_sessions_that_only_touch_or_take_no_time_do_not_overlap(spark):
     )
 
 
+@pytest.mark.parametrize(
+    ("job", "shared"),
+    [
+        (timetable.booking_conflicts, [("room", 5), ("staff", 5)]),
+        (timetable.student_clashes, [(1,)]),
+    ],
+)
+def test_overlaps_are_found_by_merging_however_small_the_files_are(spark, tmp_path, job, shared):
+    sessions = [session(n, 0, 86_400, room_id=n, staff_id=n) for n in range(50)]
+    sessions.append(session(50, 3000, 9000, room_id=5, staff_id=5))
+    enrolments = enrolled(1, [sessions[5], sessions[50]])
+    folder = write_tables(tmp_path, camp_schedule=sessions, student_schedule=enrolments)
+    overlaps = job(spark, folder)
+    assert plan_metrics(overlaps, "SortMergeJoinExec", "numOutputRows") == [len(shared)]
+    assert_rows(overlaps, [(*each, 5, 50, MONDAY, 6000) for each in shared])
+
+
 def test_staff_are_employed_on_their_first_and_last_day(spark):
     tables = tables_of(
         spark,

@@ -8,7 +8,14 @@ from tallyhouse.operators.intervals import overlapping_pairs
 from tallyhouse.operators.joins import HotKeys, join_in_lanes, lookup
 from tallyhouse.operators.similarity import one_edit_apart
 from tallyhouse.sources.tables import literal_table
-from tests.support import SMALL_SKEW, assert_rows, executed_plan, session_settings, values
+from tests.support import (
+    SMALL_SKEW,
+    assert_rows,
+    executed_plan,
+    plan_metrics,
+    session_settings,
+    values,
+)
 
 pytestmark = pytest.mark.usefixtures("spread_out")
 
@@ -56,6 +63,17 @@ def test_a_crowded_key_is_joined_by_several_tasks(spark):
     assert len({task for key, task in tasks if key == 0}) >= 4
 
 
+@pytest.mark.parametrize(("rows_per_lane", "crowded_keys"), [(4, 1), (1000, 0)])
+def test_a_join_in_lanes_broadcasts_only_its_crowded_keys(spark, rows_per_lane, crowded_keys):
+    right = spark.range(90).selectExpr("IF(id < 60, 0, id) AS key", "id AS b")
+    left = right.selectExpr("key", "explode(sequence(b, b + 3)) AS a")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10MB"}):
+        joined = join_in_lanes(left, right, ["key"], "b", rows_per_lane)
+        broadcast_rows = plan_metrics(joined, "BroadcastExchangeExec", "numOutputRows")
+    assert max(broadcast_rows, default=0) <= crowded_keys
+    assert_rows(joined, left.join(right, "key"))
+
+
 @pytest.mark.parametrize("rows_per_lane", [2, 1000])
 def test_overlaps_equal_a_comparison_of_all_pairs(spark, rows_per_lane):
     dice = Random(3)
