@@ -9,8 +9,12 @@ from contextlib import AbstractContextManager
 from dataclasses import replace
 from functools import partial
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from tallyhouse.changes.guarded import referrers_of, rivals_for_key
 from tallyhouse.errors import ChangeRefused
+from tallyhouse.functions.labels import first_label
 from tallyhouse.model import Model, Table
 from tallyhouse.operators.constraints import (
     declared_checks,
@@ -22,7 +26,7 @@ from tallyhouse.operators.existence import refuse_if_any
 from tallyhouse.operators.mutations import delete_objections
 from tallyhouse.session import JobPool
 from tallyhouse.sources import Draft, Store
-from tallyhouse.sources.folders import scratch_scope
+from tallyhouse.sources.folders import materialize, scratch_scope
 
 
 def checked_change(store: Store, erasing: bool = False) -> AbstractContextManager[Draft]:
@@ -64,12 +68,28 @@ def _check_added(draft: Draft, model: Model, table: Table) -> None:
 def _check_dropped(erasing: bool, draft: Draft, model: Model, table: Table) -> None:
     if not table.key:
         return
-    (dropped, added), key = draft.difference(table.name), list(table.key)
-    gone = dropped.select(key).join(added, key, "left_anti")
+    gone, altered = _gone_and_altered(*draft.difference(table.name), table)
     refusal = None if erasing and table.erasable else table.delete_refusal
     objections = delete_objections(gone, referrers_of(draft, model, table.name), refusal)
-    for column in table.protected:
-        both = added.join(dropped.selectExpr(*key, f"{column} AS before"), key)
-        altered = both.where(f"{column} IS DISTINCT FROM before")
-        objections[ChangeRefused(f"An update may not assign {column}")] = altered
+    for column, rows in altered.items():
+        objections[ChangeRefused(f"An update may not assign {column}")] = rows
     refuse_if_any(objections)
+
+
+def _gone_and_altered(
+    dropped: DataFrame, added: DataFrame, table: Table
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The keys that leave a table, and for each protected column those whose value changes.
+
+    One join answers all of these, and only the keys that a guard may object to are written down.
+    """
+    key = list(table.key)
+    if not table.protected:
+        return dropped.select(key).join(added, key, "left_anti"), {}
+    values = [f"{column} AS _new_{column}" for column in table.protected]
+    both = dropped.join(added.selectExpr(*key, *values, "true AS _stays"), key, "left")
+    differs = {column: f"{column} IS DISTINCT FROM _new_{column}" for column in table.protected}
+    change = first_label({"_gone": "_stays IS NULL", **differs}).alias("_change")
+    changed = materialize(both.select(*key, change).where("_change IS NOT NULL"))
+    altered = {column: changed.where(F.col("_change") == column) for column in table.protected}
+    return changed.where("_change = '_gone'"), altered

@@ -11,7 +11,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.mutations import update
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.sources import Draft, Source, open_store, open_tables
-from tallyhouse.sources.folders import materialize
+from tallyhouse.sources.folders import materialize, scratch_scope
 
 # The id that each inserted change was given, so that no employee is appended twice.
 ISSUED_IDS = "issued_employee_ids"
@@ -43,6 +43,7 @@ def append_partial_employees(
     return inserted
 
 
+@scratch_scope()
 def guarded_employee_update(
     spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
@@ -61,7 +62,7 @@ def update_employees(draft: Draft) -> None:
     """Write the effect of the update statements, and their refusals, into a checked draft."""
     employees, changes = draft["employees"], draft["employee_changes"]
     updates = statements.permitted(changes, "update")
-    latest = statements.last_assignments(statements.assignments(updates))
+    latest = materialize(statements.last_assignments(statements.assignments(updates)))
     draft.replace("employees", statements.apply_assignments(employees, latest))
     statements.record_first_cost_centers(draft, employees, latest)
     statements.record_refusals(draft, statements.refusals(changes, "update"))

@@ -50,7 +50,8 @@ def pay_due_claims(draft: Draft, run_time: datetime) -> DataFrame:
     is_due = (F.col("approve_date") <= now) & F.expr(
         "paid_date IS NULL AND employee_amount_reimbursement IS NOT NULL"
     )
-    balances = reports.where(is_due).groupBy("employee_id").agg(
+    due_reports = materialize(reports.where(is_due))
+    balances = due_reports.groupBy("employee_id").agg(
         F.count("*").alias("reports"),
         total("employee_amount_reimbursement").alias("amount"),
         F.min("approve_date").alias("oldest_approval"),
@@ -59,7 +60,7 @@ def pay_due_claims(draft: Draft, run_time: datetime) -> DataFrame:
     payouts = materialize(payees.join(balances.where("amount > 0"), "employee_id"))
 
     # Only the due reports are joined; all others pass straight from the old files to the new.
-    due = lookup(reports.where(is_due), payouts, "employee_id", "left")
+    due = lookup(due_reports, payouts, "employee_id", "left")
     is_paid = F.isnotnull("amount")
     settled = update(due, is_paid, {"paid_date": now}).select(reports.columns)
     draft.append(PAYOUTS, payouts.withColumn("paid_at", now))

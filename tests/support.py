@@ -10,6 +10,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow
 import pyarrow.parquet
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -126,6 +127,17 @@ def scanned_rows(result: DataFrame) -> int:
     return sum(plan_metrics(result, "FileSourceScanExec", "numOutputRows"))
 
 
+def counted(rows: DataFrame, counter: Accumulator) -> DataFrame:
+    """The same rows, each of which adds one to the counter whenever a job reads it."""
+
+    def count(batches):
+        for batch in batches:
+            counter.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]):
     before = {name: spark.conf.get(name, None) for name in settings}

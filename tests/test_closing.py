@@ -10,17 +10,18 @@ from tallyhouse.changes import erasure, expenses, feed, housekeeping, payments,
 from tallyhouse.changes.change_log import CHANGE_LOG, expense_change_log
 from tallyhouse.changes.checked import checked_change
 from tallyhouse.changes.edits import update_where
+from tallyhouse.changes.employees import guarded_employee_update
 from tallyhouse.errors import ChangeRefused, ConstraintViolation, RowsInUse
 from tallyhouse.model import CAMP_MODEL
 from tallyhouse.plans import camp_years
 from tallyhouse.plans.closing import QUARTER_END, close_expense_books
 from tallyhouse.plans.load import load_expense_model, load_if_missing
 from tallyhouse.plans.typed_load import refusals_of, store_expense_tables, store_typed_tables
-from tallyhouse.sources import Store, open_store
+from tallyhouse.sources import Draft, Store, open_store
 from tallyhouse.sources.folders import publish_text
 from tests.company import COMPANY, TODAY, ago, change, employee, record, report
 from tests.lines import line, numbered
-from tests.support import assert_rows, tables_of, values
+from tests.support import assert_rows, counted, tables_of, values
 
 
 def stop_before(mark: str):
@@ -101,6 +102,60 @@ def test_the_change_jobs_run_on_a_model_loaded_from_raw_lines(spark, target):
     assert "expenses" not in store.files
 
 
+@pytest.fixture
+def reads(spark):
+    return spark.sparkContext.accumulator(0)
+
+
+def test_a_payment_run_reads_the_reports_twice_and_keeps_odd_ones(spark, company, target, reads):
+    repeated = [report(1, 1, 1, 1, "5"), report(1, 1, 1, 1, "5"), report(1, 1, 1, 1, None)]
+    unpaid = [
+        report(2, None, 1, 1, "5"),
+        report(3, 99, 1, 1, "5"),
+        report(4, 2, 1, 1, "-5"),
+        report(5, 1, None, 1, "5", approve_date=None),
+    ]
+    [reports] = tables_of(spark, expense_reports=repeated + unpaid).values()
+    source = company | {"expense_reports": counted(reports, reads)}
+    payouts = payments.reimbursement_payment_run(spark, source, target, QUARTER_END)
+    assert_rows(payouts.select("employee_id", "reports", "amount"), [(1, 2, 10)])
+    stored = Store(spark, target)["expense_reports"]
+    assert_rows(stored.drop("paid_date"), reports.drop("paid_date"))
+    assert values(stored.where("paid_date IS NOT NULL"), "report_id") == [1, 1]
+    assert reads.value <= 2 * reports.count()
+
+
+def test_assignments_are_worked_out_once_for_both_of_their_tables(spark, target, reads):
+    updates = [change(n, n, "update", who, cost_center=n) for n, who in enumerate((1, 1, None, 99))]
+    people = [*map(employee, (1, 1, 2, None))]
+    source = tables_of(spark, employees=people, employee_changes=updates)
+    source["employee_changes"] = counted(source["employee_changes"], reads)
+    updated = guarded_employee_update(spark, source, target)
+    assert_rows(updated.select("employee_id", "cost_center"), [(1, 1), (1, 1), (2, 10), (None, 10)])
+    assert_rows(Store(spark, target)[statements.FIRST_COST_CENTERS], [(1, 10), (1, 10)])
+    assert reads.value <= 3 * len(updates)
+
+
+@pytest.fixture
+def dropped_reads(reads, monkeypatch):
+    """Counts the rows that the guards read from the folders that a change drops."""
+    difference = Draft.difference
+
+    def watched(draft, name):
+        dropped, added = difference(draft, name)
+        return counted(dropped, reads), added
+
+    monkeypatch.setattr(Draft, "difference", watched)
+    return reads
+
+
+def test_all_guards_share_one_pass_over_the_old_rows(spark, company, target, dropped_reads):
+    store_typed_tables(open_store(spark, company, target))
+    source = tables_of(spark, employee_changes=[change(1, 1, "update", 2, cost_center=50)])
+    assert values(guarded_employee_update(spark, source, target), "cost_center") == [10, 20, 30, 50]
+    assert dropped_reads.value == len(COMPANY["employees"])
+
+
 @pytest.fixture(scope="module")
 def model(spark, company, tmp_path_factory):
     return store_typed_tables(open_store(spark, company, str(tmp_path_factory.mktemp("model"))))
@@ -110,7 +165,9 @@ def model(spark, company, tmp_path_factory):
     "name, keep, assignments, error, message",
     [
         ("employees", "true", {"employee_given_budget": "1"}, ChangeRefused, "may not assign"),
+        ("employees", "true", {"employee_given_budget": "NULL"}, ChangeRefused, "may not assign"),
         ("employees", "employee_id > 1", {}, ChangeRefused, "never deleted"),
+        ("employees", "true", {"employee_id": "NULL"}, RowsInUse, "report.employee_id"),
         ("expenses", "expense_id > 1", {}, RowsInUse, "report.expense_id"),
         ("expenses", "true", {"expense_currency": "repeat('x', 11)"}, ConstraintViolation, "width"),
         ("expense_reports", "true", {"employee_id": "99"}, ConstraintViolation, "id_exists"),
