@@ -2,7 +2,7 @@
 
 from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.labels import first_label
@@ -15,8 +15,9 @@ from tallyhouse.operators.constraints import (
     repeated_keys,
 )
 from tallyhouse.operators.joins import lookup, union_all
-from tallyhouse.sources import Source, Store, Tables, open_store
+from tallyhouse.sources import Draft, Source, Store, Tables, open_store
 from tallyhouse.sources.folders import materialize, scratch_scope
+from tallyhouse.sources.layouts import Layout
 from tallyhouse.sources.tables import INPUT_NAMES
 
 
@@ -50,12 +51,34 @@ def store_typed_tables(store: Store) -> Store:
     """Replace the store's expense model in one step with the typed tables that lie beneath it."""
     with store.change() as draft:
         for table in chain(*generations(EXPENSE_MODEL.tables)):
-            judged = materialize(_with_reason(store.base[INPUT_NAMES[table.name]], table, draft))
-            draft.replace(table.name, judged.where("reason IS NULL").drop("reason"))
-            draft.replace(refusals_of(table.name), judged.where("reason IS NOT NULL"))
+            judged = _with_reason(store.base[INPUT_NAMES[table.name]], table, draft)
+            _write_judged(draft, table, judged)
     return store
 
 
+def _write_judged(draft: Draft, table: Table, judged: DataFrame) -> None:
+    """Write the rows that pass as the table, and the others as its refusals.
+
+    Rows that are shuffled, to meet their parents or for a layout, are judged once into a scratch
+    copy. Others go straight to the store, and are read again only if that write met a refusal.
+    """
+    stored = draft.files_of(table.name)
+    if table.foreign_keys or (stored and stored.layout != Layout()):
+        judged = materialize(judged)
+        draft.replace(table.name, _passing(judged))
+    else:
+        met = Observation()
+        draft.replace(table.name, _passing(judged.observe(met, F.count("reason").alias("refused"))))
+        draft.finish()
+        if not met.get["refused"]:
+            judged = judged.limit(0)
+    draft.replace(refusals_of(table.name), judged.where("reason IS NOT NULL"))
+
+
+def _passing(judged: DataFrame) -> DataFrame:
+    return judged.where("reason IS NULL").drop("reason")
+
+
 def _with_reason(given: DataFrame, table: Table, parents: Tables) -> DataFrame:
     rows, faults = given, {check.name: check.broken_if for check in declared_checks(table)}
     for rule in declared_foreign_keys(EXPENSE_MODEL, table):
@@ -63,5 +86,6 @@ def _with_reason(given: DataFrame, table: Table, parents: Tables) -> DataFrame:
         rows = flag_orphans(rows, rule.column, rule.parents.keys(parents), faults[rule.name])
     if table.key:
         faults["primary_key"] = "copies > 1"
-        rows = lookup(rows, repeated_keys(given, table.key), table.key, "left")
+        # Once Spark knows how few keys are repeated, it does not shuffle all rows to meet them.
+        rows = lookup(rows, materialize(repeated_keys(given, table.key)), table.key, "left")
     return rows.select(*table.columns, first_label(faults).alias("reason"))

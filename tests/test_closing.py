@@ -13,15 +13,16 @@ from tallyhouse.changes.edits import update_where
 from tallyhouse.changes.employees import guarded_employee_update
 from tallyhouse.errors import ChangeRefused, ConstraintViolation, RowsInUse
 from tallyhouse.model import CAMP_MODEL
-from tallyhouse.plans import camp_years
+from tallyhouse.plans import camp_years, typed_load
 from tallyhouse.plans.closing import QUARTER_END, close_expense_books
 from tallyhouse.plans.load import load_expense_model, load_if_missing
 from tallyhouse.plans.typed_load import refusals_of, store_expense_tables, store_typed_tables
 from tallyhouse.sources import Draft, Store, open_store
-from tallyhouse.sources.folders import publish_text
+from tallyhouse.sources.folders import materialize, publish_text
+from tallyhouse.sources.layouts import Layout, Sorted
 from tests.company import COMPANY, TODAY, ago, change, employee, record, report
 from tests.lines import line, numbered
-from tests.support import assert_rows, counted, tables_of, values
+from tests.support import assert_rows, counted, physical_plan, tables_of, values, write_tables
 
 
 def stop_before(mark: str):
@@ -51,6 +52,38 @@ def test_typed_rows_are_refused_with_their_reason_and_refusals_cascade(spark, co
     assert_rows(refused, company["expense_reports"].where("report_id NOT IN (4, 6)"))
 
 
+def test_clean_tables_without_parents_are_stored_without_a_copy(
+    spark, company, target, reads, monkeypatch
+):
+    copies = []
+    monkeypatch.setattr(typed_load, "materialize", lambda r: copies.append(r) or materialize(r))
+    source = company | {"expenses": counted(company["expenses"], reads)}
+    store = store_typed_tables(open_store(spark, source, target))
+    assert_rows(store["expense"], company["expenses"])
+    assert store[refusals_of("expense")].columns == [*company["expenses"].columns, "reason"]
+    assert reads.value == 2 * len(COMPANY["expenses"])
+    judged = [rows for rows in copies if "reason" in rows.columns]
+    assert [rows.columns[0] for rows in judged] == ["exception_code", "report_id"]
+    assert "hashpartitioning(report_id" not in physical_plan(judged[1])
+
+
+@pytest.mark.parametrize("layout", [Layout(), Sorted(("employee_id",))])
+@pytest.mark.parametrize(
+    "ids, refused",
+    [
+        ([], []),
+        ([None, 1, 1], [(None, "employee_id_required"), (1, "primary_key"), (1, "primary_key")]),
+    ],
+)
+def test_a_reload_may_leave_no_row_to_store(spark, company, tmp_path, target, layout, ids, refused):
+    store = open_store(spark, write_tables(tmp_path, employees=map(employee, ids)), target)
+    with store.change() as draft:
+        draft.replace("employee", company["employees"], layout)
+    store_typed_tables(store)
+    assert store["employee"].isEmpty() and store.files["employee"].layout == layout
+    assert_rows(store[refusals_of("employee")].select("employee_id", "reason"), refused)
+
+
 def test_a_stopped_closing_resumes_and_pays_once(spark, company, target, monkeypatch):
     source = company | tables_of(
         spark,
