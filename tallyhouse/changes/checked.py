@@ -68,7 +68,7 @@ def _check_added(draft: Draft, model: Model, table: Table) -> None:
 def _check_dropped(erasing: bool, draft: Draft, model: Model, table: Table) -> None:
     if not table.key:
         return
-    gone, altered = _gone_and_altered(*draft.difference(table.name), table)
+    gone, altered = _gone_and_altered(draft, table)
     refusal = None if erasing and table.erasable else table.delete_refusal
     objections = delete_objections(gone, referrers_of(draft, model, table.name), refusal)
     for column, rows in altered.items():
@@ -76,16 +76,15 @@ def _check_dropped(erasing: bool, draft: Draft, model: Model, table: Table) -> N
     refuse_if_any(objections)
 
 
-def _gone_and_altered(
-    dropped: DataFrame, added: DataFrame, table: Table
-) -> tuple[DataFrame, dict[str, DataFrame]]:
+def _gone_and_altered(draft: Draft, table: Table) -> tuple[DataFrame, dict[str, DataFrame]]:
     """The keys that leave a table, and for each protected column those whose value changes.
 
     One join answers all of these, and only the keys that a guard may object to are written down.
     """
-    key = list(table.key)
+    (dropped, added), key = draft.difference(table.name), list(table.key)
     if not table.protected:
-        return dropped.select(key).join(added, key, "left_anti"), {}
+        at_risk = dropped.limit(0) if draft.keeps_keys(table.name, key) else dropped
+        return at_risk.select(key).join(added, key, "left_anti"), {}
     values = [f"{column} AS _new_{column}" for column in table.protected]
     both = dropped.join(added.selectExpr(*key, *values, "true AS _stays"), key, "left")
     differs = {column: f"{column} IS DISTINCT FROM _new_{column}" for column in table.protected}

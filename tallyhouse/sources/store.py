@@ -153,6 +153,7 @@ class Draft(Mapping[str, DataFrame]):
         self._pool = pool
         self._is_checked = is_checked
         self._writes: dict[str, Future[TableFiles]] = {}
+        self._upsert_keys: dict[str, list[str] | None] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if files := self.files_of(name):
@@ -188,6 +189,10 @@ class Draft(Mapping[str, DataFrame]):
         """Whether this change keeps none of a stored table's folders."""
         return set(self.store.files[name].folders).isdisjoint(self.files_of(name).folders)
 
+    def keeps_keys(self, name: str, key: Iterable[str]) -> bool:
+        """Whether a table's only write is an upsert by ``key``, which can take no key away."""
+        return self._upsert_keys.get(name) == list(key)
+
     def create(self, name: str, types: dict[str, str]) -> None:
         """Make the table an empty one with the given column types."""
         self._start(name, lambda _, old: TableFiles(types, [], _layout_for(types, old)))
@@ -227,7 +232,7 @@ class Draft(Mapping[str, DataFrame]):
             old = self._files_to_extend(own, old, rows)
             return self._rewrite(own, old, rows, lambda stored: overlay(stored, rows, key), layout)
 
-        self._start(name, write)
+        self._start(name, write, upsert_key=key)
 
     def remove(self, name: str, keys: DataFrame) -> None:
         """Remove the rows of a stored table that agree with one of the distinct ``keys``."""
@@ -240,10 +245,16 @@ class Draft(Mapping[str, DataFrame]):
     def finish(self) -> dict[str, TableFiles]:
         return {**self.store.files, **{name: self.files_of(name) for name in self._writes}}
 
-    def _start(self, name: str, write: Callable[[str, TableFiles | None], TableFiles]) -> None:
+    def _start(
+        self,
+        name: str,
+        write: Callable[[str, TableFiles | None], TableFiles],
+        upsert_key: list[str] | None = None,
+    ) -> None:
         own = self.stored_name(name) if self._is_checked else name
         if own not in self.store.files and is_view(own, self.store.files):
             raise ChangeRefused(f"{name} shows a loaded model, which only guarded changes alter")
+        self._upsert_keys[own] = None if own in self._writes else upsert_key
         self._writes[own] = self._pool.submit(write, own, self.files_of(own))
 
     def _files_to_extend(self, name: str, old: TableFiles | None, rows: DataFrame) -> TableFiles:

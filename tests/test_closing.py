@@ -189,6 +189,15 @@ def test_all_guards_share_one_pass_over_the_old_rows(spark, company, target, dro
     assert dropped_reads.value == len(COMPANY["employees"])
 
 
+def test_corrections_are_not_searched_for_lost_keys(spark, company, target, dropped_reads):
+    store_typed_tables(open_store(spark, company, target))
+    records = [record(1, 1, "4"), record(1, 1, "4"), record(2, 50, "5"), record(3, None, "6")]
+    source = tables_of(spark, expense_feed=records)
+    merged = expenses.merge_expense_corrections(spark, source, target)
+    assert values(merged, "expense_id") == [*values(company["expenses"], "expense_id"), 50]
+    assert dropped_reads.value == 0
+
+
 @pytest.fixture(scope="module")
 def model(spark, company, tmp_path_factory):
     return store_typed_tables(open_store(spark, company, str(tmp_path_factory.mktemp("model"))))
@@ -220,6 +229,24 @@ def test_an_appended_row_is_checked_against_the_stored_keys(model):
         draft.append("expenses", model["expenses"].where("expense_id = 1"))
 
 
+def test_an_upsert_by_another_column_may_not_lose_a_key_in_use(model):
+    renumbered = model["expenses"].withColumn("expense_id", F.col("expense_id") + 50)
+    with pytest.raises(RowsInUse), checked_change(model) as draft:
+        draft.upsert("expenses", renumbered, ["expense_category"])
+
+
+@pytest.mark.parametrize("steps", [("upsert", "remove"), ("remove", "upsert")])
+def test_an_upsert_does_not_hide_a_delete_in_the_same_change(model, steps):
+    rows = model["expenses"]
+    arguments = {
+        "upsert": (rows.where("expense_id = 2"), ["expense_id"]),
+        "remove": (rows.where("expense_id = 1").select("expense_id"),),
+    }
+    with pytest.raises(RowsInUse), checked_change(model) as draft:
+        for step in steps:
+            getattr(draft, step)("expenses", *arguments[step])
+
+
 def test_a_closed_year_is_archived_once_and_without_the_erased(spark, target, monkeypatch):
     # Students 2 and 6 have left. Parent 1 has no other child, and student 6 is also on the staff.
     parents = {2: 1, 4: 3, 6: 3}
