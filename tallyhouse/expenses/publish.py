@@ -130,16 +130,21 @@ def _claim_facts(reports: DataFrame, tables: Tables) -> DataFrame:
     )
     # Exceptions count even where their expense is unknown, hence the full join.
     expenses = priced(tables["expenses"]).join(exceptions, "expense_id", "full")
-    with_claimant = lookup(claims(reports), tables["employees"], "employee_id", "left")
+    # Derived before the joins, so that three timestamps and two names are not shuffled with them.
+    dated = claims(reports).withColumns(
+        {"month": month_of("creation_date"), "state": first_label(CLAIM_STATES, otherwise="open")}
+    )
+    claimants = tables["employees"].withColumn("employee", full_name())
+    with_claimant = lookup(dated, claimants, "employee_id", "left")
     return lookup(with_claimant, expenses, "expense_id", "left").select(
         "report_id",
-        month_of("creation_date").alias("month"),
-        full_name().alias("employee"),
+        "month",
+        "employee",
         "cost_center",
         "expense_category",
         "amount_usd",
         "reimbursement",
-        first_label(CLAIM_STATES, otherwise="open").alias("state"),
+        "state",
         F.zeroifnull("exceptions").alias("exceptions"),
         F.coalesce("exception_codes", F.array()).alias("exception_codes"),
     )

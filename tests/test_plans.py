@@ -6,7 +6,15 @@ import pytest
 
 from tallyhouse.camp.timetable import staffing_gaps
 from tallyhouse.changes.employees import preview_employee_deletes
-from tallyhouse.expenses import audit, exceptions, listings, reports, spend, table_functions
+from tallyhouse.expenses import (
+    audit,
+    exceptions,
+    listings,
+    publish,
+    reports,
+    spend,
+    table_functions,
+)
 from tallyhouse.model import CAMP_MODEL, EXPENSE_MODEL
 from tallyhouse.plans import verdicts
 from tallyhouse.quality import keys
@@ -79,6 +87,18 @@ def test_top_spenders_are_trimmed_before_the_shuffle(spark, sample_folder):
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
+def claim_facts(spark, source):
+    tables = open_tables(spark, source)
+    return publish._claim_facts(tables["expense_reports"], tables)
+
+
+def test_claim_facts_shuffle_neither_timestamps_nor_parts_of_names(spark, sample_folder):
+    shuffled = re.findall(r"Exchange .*\n(.*)", physical_plan(claim_facts(spark, sample_folder)))
+    claims = [columns for columns in shuffled if "report_id" in columns]
+    assert len(claims) == 2 and all("month#" in each and "state#" in each for each in claims)
+    assert not re.search(r"(_date|_name)#\d+[,\]]", "".join(claims))
+
+
 @pytest.fixture(scope="module")
 def hot_tables(spark, sample_folder):
     """The sample tables with one employee, expense and instructor on a third of the rows each."""
@@ -107,6 +127,7 @@ def hot_tables(spark, sample_folder):
         (exceptions.detect_claim_exceptions, 2),
         (audit.approval_state_conflicts, 2),
         (spend.spend_rollup, 2),
+        (claim_facts, 2),
         (staffing_gaps, 1),
     ],
 )

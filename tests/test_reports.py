@@ -8,7 +8,7 @@ import pytest
 from tallyhouse.errors import ConstraintViolation
 from tallyhouse.expenses import publish, reports, table_functions
 from tallyhouse.sources import Store
-from tests.company import COMPANY, TODAY, ago, report
+from tests.company import COMPANY, TODAY, ago, employee, expense, report
 from tests.support import assert_rows, tables_of, values
 
 
@@ -103,3 +103,30 @@ def test_rebuilding_a_month_of_claim_facts_leaves_the_others(spark, company, tar
     fewer = company | tables_of(spark, expense_reports=[*may[:2], report(9, 2, 1, 31, "1")])
     publish.build_claim_facts(spark, fewer, target, months=[date(2024, 5, 15)])
     assert values(Store(spark, target)["claim_facts"], "report_id") == [1, 2, 8]
+
+
+def test_claim_facts_keep_reports_with_missing_unknown_and_repeated_values(spark):
+    paid = report(1, 1, 1, 1, "5", paid_date=TODAY, approve_date=None)
+    tables = tables_of(
+        spark,
+        employees=[employee(1), employee(2, last_name=None), employee(None)],
+        expenses=[expense(1, "Taxi", "4"), expense(None, "Meals", "9")],
+        expense_exceptions=[
+            {"expense_id": expense_id, "exception_code": code}
+            for expense_id, code in [(9, "B "), (9, "b"), (9, "a"), (9, None), (None, "c")]
+        ],
+        expense_reports=[
+            paid,
+            paid,
+            report(2, 2, 9, 30, None),
+            report(3, None, None, 1, "1", creation_date=None, approve_date=None),
+        ],
+    )
+    assert_rows(
+        publish.build_claim_facts(spark, tables),
+        [
+            *[(1, date(2024, 5, 1), "Kim No1", 10, "Taxi", 4, 5, "paid", 0, [])] * 2,
+            (2, date(2024, 4, 1), None, 10, None, None, None, "approved", 4, ["a", "b"]),
+            (3, None, None, None, None, None, 1, "open", 0, []),
+        ],
+    )
