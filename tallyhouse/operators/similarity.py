match_misspelt_approvers: make patterns only where an edit can lie

Symptom: Matching misspelt approvers shuffled more than twice its input, although few names have a near match.
Evidence: Of 74 MB shuffled for 0.03 GB of input, 61 MB were 3,979,181 one-hole patterns, two for each character of nearly every name, and they gave 6,521 pairs.
Fix: Names are cut into thirds, and a semi-join keeps a third only if the rest of the name equals the rest of one on the other side. Patterns are made for those thirds alone, which misses no pair. The semi-joins are merged, never broadcast. match_misspelt_categories shares the step.
Effect: at 1 GB of input CPU 239 -> 214 s, shuffle 0.89 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.10 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 319 -> 111 MB; at 6 GB of input CPU 619 -> 500 s, shuffle 5.34 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.63 GB, longest task 22 -> 9 s, peak JVM execution memory of a task 277 -> 319 MB; with hot keys, at 1 GB of input CPU 243 -> 222 s, shuffle 0.88 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.10 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 319 -> 107 MB.

@@ -4,6 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
+from tallyhouse.sources.folders import materialize
+
+# Many names share a half, their first or last name, while few share two thirds.
+_PARTS = 3
 
 # What lies before and after each stretch of this many characters is hashed once for all its holes.
 _STRETCH = 256
@@ -15,16 +19,27 @@ def one_edit_apart(left: DataFrame, right: DataFrame) -> DataFrame:
     Each side has one column of distinct texts. Two texts are one edit apart exactly when a
     one-character hole, cut into or wedged into each, leaves the same text before and after it.
     Joining on those patterns yields matches only, so the work grows with the result.
+
+    A text has two such holes for each character. They are made only in those of its thirds outside
+    which it equals a text of the other side, since an edit can lie nowhere else.
     """
     [left_text], [right_text] = left.columns, right.columns
+    left_parts = _parts(left, slack=1)
+    right_parts = materialize(_equal_outside(_parts(right, slack=0), left_parts).drop("_part"))
+    left_parts = (
+        _equal_outside(left_parts, right_parts)
+        .groupBy(left_text, "_part")
+        .agg(F.min("_start").alias("_start"), F.max("_end").alias("_end"))
+    )
     matches = (
-        _patterns(left, right, "left_id")
-        .join(_patterns(right, left, "right_id").drop("hole").hint("merge"), "pattern")
+        _patterns(left_parts, left_text, "left_id")
+        .join(_patterns(right_parts, right_text, "right_id").drop("hole").hint("merge"), "pattern")
         .groupBy("left_id", "right_id")
         .agg(F.min("hole").alias("_hole"))
     )
+    near = right_parts.select(right_text).distinct()
     matches = lookup(matches, left.withColumn("left_id", F.xxhash64(left_text)), "left_id")
-    matches = lookup(matches, right.withColumn("right_id", F.xxhash64(right_text)), "right_id")
+    matches = lookup(matches, near.withColumn("right_id", F.xxhash64(right_text)), "right_id")
     # Only hashes were joined, so confirm each pair on its texts.
     confirmed = matches.where(_differ_only_at(F.col("_hole"), F.col(left_text), F.col(right_text)))
     return confirmed.select(left_text, right_text)
@@ -41,24 +56,55 @@ def _differ_only_at(hole: Column, one: Column, other: Column) -> Column:
     )
 
 
-def _patterns(texts: DataFrame, others: DataFrame, id_column: str) -> DataFrame:
-    """The hashed one-hole patterns of the texts whose length is within one of another's."""
-    [text], [other] = texts.columns, others.columns
-    near_lengths = F.sequence(F.length(other) - 1, F.length(other) + 1)
-    lengths = others.select(F.explode(near_lengths).alias("size"))
-    comparable = lookup(texts.withColumn("size", F.length(text)), lengths.distinct(), "size")
+def _parts(texts: DataFrame, slack: int) -> DataFrame:
+    """The ``_start`` and ``_end`` of each text's parts, with a hash of what lies ``_outside`` each.
+
+    A text is also cut to line up with texts that are up to ``slack`` characters shorter or longer.
+    """
+    [text] = texts.columns
+    sizes = f"sequence(greatest(length({text}) - {slack}, 0), length({text}) + {slack})"
+    outside = f"xxhash64(_size, left({text}, _start), substr({text}, _end + 1))"
+    return (
+        texts.selectExpr("*", f"explode({sizes}) AS _size")
+        .selectExpr("*", f"explode(sequence(0, {_PARTS - 1})) AS _part")
+        .selectExpr(
+            "*",
+            f"int(_size * _part DIV {_PARTS}) AS _start",
+            f"int(_size * (_part + 1) DIV {_PARTS}) + length({text}) - _size AS _end",
+        )
+        .where("_start <= _end")
+        .selectExpr(text, "_part", "_start", "_end", f"{outside} AS _outside")
+    )
+
+
+def _equal_outside(parts: DataFrame, others: DataFrame) -> DataFrame:
+    """A semi-join makes no pairs, so it stays linear however many texts are alike.
+
+    The sides are merged, since Spark would size exploded rows by their files and broadcast them.
+    """
+    known = others.select("_outside").distinct().hint("merge")
+    return lookup(parts, known, "_outside", "left_semi")
+
+
+def _patterns(parts: DataFrame, text: str, id_column: str) -> DataFrame:
+    """The hashed one-hole patterns of texts, for the holes from ``_start`` to ``_end``."""
+    stretches = f"sequence(_start - _start % {_STRETCH}, _end, {_STRETCH})"
+    first = "2 * greatest(_start - skipped, 0)"
+    last = f"least(2 * (_end - skipped), {2 * _STRETCH - 1})"
     tails = [f"xxhash64(substr({text}, skipped + {_STRETCH + gap}))" for gap in (1, 2)]
     return (
-        comparable.selectExpr("*", f"explode(sequence(0, size, {_STRETCH})) AS skipped")
+        parts.selectExpr("*", f"explode({stretches}) AS skipped")
         .selectExpr(
             f"xxhash64({text}) AS {id_column}",
+            "_start",
+            "_end",
             "skipped",
             f"xxhash64(left({text}, skipped)) AS head",
             f"substr({text}, skipped + 1, {_STRETCH + 1}) AS middle",
             f"array({', '.join(tails)}) AS tails",
         )
         # Even holes lie between two characters, odd ones replace a character.
-        .selectExpr("*", f"explode(sequence(0, least(2 * length(middle), {2 * _STRETCH - 1})))")
+        .selectExpr("*", f"explode(sequence({first}, {last}))")
         .selectExpr("*", "col DIV 2 AS place", "col % 2 AS gap")
         .selectExpr(
             id_column,

@@ -106,7 +106,7 @@ def test_one_edit_pairs_equal_a_comparison_of_all_pairs(spark):
 
 def test_an_edit_is_found_anywhere_in_a_long_text(spark):
     text = "".join(Random(1).choices("abcdé", k=40_000))
-    places = [0, 255, 256, 257, 511, 512, 39_999, 40_000]
+    places = [0, 255, 256, 257, 511, 512, 13_332, 13_333, 26_665, 26_666, 39_999, 40_000]
     edits = product(places, ("", "z"), (0, 1))
     edited = {text[:n] + new + text[n + cut :] for n, new, cut in edits} - {text}
     pairs = one_edit_apart(
@@ -116,6 +116,43 @@ def test_an_edit_is_found_anywhere_in_a_long_text(spark):
     assert set(values(pairs, "typed")) == edited
 
 
+def test_an_edit_is_found_at_every_place_of_every_length(spark):
+    known = ["abcdefghijk"[:size] for size in range(12)]
+    edits = product(known, range(12), ("", "z"), (0, 1))
+    typed = {text[:n] + new + text[n + cut :] for text, n, new, cut in edits}
+    pairs = one_edit_apart(
+        literal_table(spark, zip([*typed, None]), "typed string"),
+        literal_table(spark, zip([*known, None]), "known string"),
+    )
+    assert_rows(pairs, [pair for pair in product(typed, known) if is_one_edit(*pair)])
+
+
+@pytest.mark.parametrize("typed, known", [([], ["a"]), (["a"], []), ([None], [None, ""])])
+def test_nothing_is_one_edit_from_a_missing_text(spark, typed, known):
+    pairs = one_edit_apart(
+        literal_table(spark, zip(typed), "typed string"),
+        literal_table(spark, zip(known), "known string"),
+    )
+    assert pairs.columns == ["typed", "known"] and pairs.isEmpty()
+
+
+def test_texts_that_are_near_none_are_not_shuffled_once_for_each_hole(spark):
+    # Made-up names with one first name, and a made-up misspelling of one of them.
+    known = spark.range(1000).selectExpr("'alexandra ' || left(md5(string(id)), 10) AS known")
+    name = known.first().known
+    pairs = one_edit_apart(literal_table(spark, [(name[1:],)], "typed string"), known)
+    assert sum(plan_metrics(pairs, "ShuffleExchangeExec", "shuffleRecordsWritten")) < 1000
+    assert_rows(pairs, [(name[1:], name)])
+
+
+def test_parts_of_texts_are_never_broadcast(spark):
+    typed = literal_table(spark, [("abcd",)], "typed string")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        plan = executed_plan(one_edit_apart(typed, typed.selectExpr("left(typed, 3) AS known")))
+    joins = [line for line in plan.splitlines() if "LeftSemi" in line]
+    assert joins and all("SortMergeJoin" in join for join in joins)
+
+
 @pytest.mark.parametrize("tasks", [8, 211])
 def test_copies_for_hot_keys_grow_with_the_tasks_and_not_their_square(spark, monkeypatch, tasks):
     monkeypatch.setattr("tallyhouse.operators.joins.shuffle_tasks", lambda _: tasks)
